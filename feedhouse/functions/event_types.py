@@ -42,3 +42,8 @@ def category_of(event_type: Column) -> Column:
     for name, types in reversed(CATEGORY_TYPES.items()):
         category = F.when(event_type.isin(*types), name).otherwise(category)
     return category
+
+
+def fact_category(event_type: Column) -> Column:
+    """The category that a fact row gets. A null type joins no dimension row, so it has none."""
+    return F.when(event_type.isNotNull(), category_of(event_type))

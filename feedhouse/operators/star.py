@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedhouse import schemas
-from feedhouse.functions.event_types import category_of
+from feedhouse.functions.event_types import category_of, fact_category
 from feedhouse.functions.times import day_of, hour_floor
 from feedhouse.operators.joins import fits_broadcast, lookup_join
 from feedhouse.operators.merge import irregular_keys
@@ -52,8 +52,7 @@ def fact_rows(
 
 def source_facts(source: DataFrame, *carried: str) -> DataFrame:
     """Fact rows straight from the source: what the joins give when the dimensions are complete."""
-    event_type = F.col("event_type")
-    category = F.when(event_type.isNotNull(), category_of(event_type))
+    category = fact_category(F.col("event_type"))
     staged = staging_rows(source, *carried).withColumn("event_category", category)
     return staged.select(*schemas.FACTS.names, *carried)
 

@@ -18,9 +18,9 @@ from feedhouse.plans.lakehouse import Lakehouse, Warehouse, source_table
 from feedhouse.plans.warehouse_load import copy_to_warehouse
 from feedhouse.session import run_together
 from feedhouse.sources import bronze
-from feedhouse.sources.inputs import load
+from feedhouse.sources.inputs import load, load_all
 from feedhouse.sources.tables import Table
-from feedhouse.sources.workspace import work_folder
+from feedhouse.sources.workspace import work_folder, work_path
 
 NEXT_RUN = Lookback(run_time=datetime(2024, 6, 22, 13, 10))
 START_OF_TODAY = datetime(2024, 6, 22)
@@ -49,14 +49,14 @@ def contract_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def contract_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the raw lines into accepted and quarantined ones and return the latter."""
     lines = load(spark, data_dir, "archive_lines")
-    checked = landing.split_lines(lines, _new_path(spark, "checked_lines")).read()
+    checked = landing.split_lines(lines, work_path(spark, "checked_lines")).read()
     quarantined = checked.where(F.col("outcome") == "quarantined")
     return quarantined.select("fetch_id", "line_no", "violation", "field", "raw_line")
 
 
 def bronze_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flatten the valid records of unchecked gzip files, passing over corrupt lines."""
-    path = _new_path(spark, "unchecked")
+    path = work_path(spark, "unchecked")
     load(spark, data_dir, "archive_lines").select("raw_line").write.text(path, compression="gzip")
     flat = cleaning.flatten(contract.valid_records(bronze.read_lines(spark, path)))
     names = ("actor_id", "actor_login", "repo_id", "repo_name")
@@ -112,7 +112,7 @@ def silver_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 def silver_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the bronze records that do not reach silver, each with its reason."""
     records = load(spark, data_dir, "bronze_events")
-    return silver.quarantine_rejects(records, _new_path(spark, "rejects")).read()
+    return silver.quarantine_rejects(records, work_path(spark, "rejects")).read()
 
 
 def silver_incremental_merge(
@@ -131,7 +131,7 @@ def warehouse_copy(
 ) -> DataFrame:
     """Refresh silver, copy it into the warehouse source table and return that table."""
     table = _new_lakehouse(spark).silver
-    source = source_table(spark, _new_path(spark, "source"))
+    source = source_table(spark, work_path(spark, "source"))
     held = cleaning.with_event_date(load(spark, data_dir, "warehouse_events"))
     run_together(
         spark,
@@ -147,7 +147,7 @@ def table_overwrite_roundtrip(
 ) -> DataFrame:
     """Overwrite yesterday's copy of the warehouse source with today's and read it back."""
     events = load(spark, data_dir, "warehouse_events")
-    table = Table(spark, _new_path(spark, "events"), events.schema, file_format=file_format)
+    table = Table(spark, work_path(spark, "events"), events.schema, file_format=file_format)
     table.overwrite(events.where(F.col("loaded_at") < time_literal(START_OF_TODAY)))
     return table.overwrite(events).read()
 
@@ -234,7 +234,7 @@ def hourly_runs_catch_up(
 ) -> DataFrame:
     """Run the staging model once for each missed hour; every row names the run that added it."""
     schema = schemas.columns(schemas.STAGING, inserted_at=schemas.TIME)
-    staging = Table(spark, _new_path(spark, "staging"), schema, "event_day")
+    staging = Table(spark, work_path(spark, "staging"), schema, "event_day")
     missed = [Lookback(last_run - timedelta(hours=hours)) for hours in range(runs)]
     gold.catch_up_staging(load(spark, data_dir, "warehouse_events"), staging, missed)
     return staging.read()
@@ -257,7 +257,7 @@ def hourly_rollup_refresh(
 ) -> DataFrame:
     """Update the hourly counts of the stored staging table for a merge; returns the changes."""
     staged = load(spark, data_dir, "stored_staging")
-    counts = Table(spark, _new_path(spark, "hourly_counts"), schemas.HOURLY_COUNTS)
+    counts = Table(spark, work_path(spark, "hourly_counts"), schemas.HOURLY_COUNTS)
     counts.overwrite(rollup.hourly_counts(staged))
     batch = star.staging_rows(lookback.recent_events(load(spark, data_dir, "warehouse_events")))
     return rollup.refresh_rollup(counts, staged, batch)
@@ -318,18 +318,14 @@ def archive_to_gold_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     return hourly_run.layer_sizes(lakehouse)
 
 
-def _archives(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return load(spark, data_dir, "archive_fetches"), load(spark, data_dir, "archive_lines")
+def _archives(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+    return load_all(spark, data_dir, "archive_fetches", "archive_lines")
 
 
 def _relations(spark: SparkSession, data_dir: str, *names: str) -> dict[str, DataFrame]:
     return {name: load(spark, data_dir, _RELATION_INPUTS[name]) for name in names}
 
 
-def _new_path(spark: SparkSession, name: str) -> str:
-    return f"{work_folder(spark, name)}/{name}"
-
-
 def _new_lakehouse(spark: SparkSession) -> Lakehouse:
     return Lakehouse(spark, work_folder(spark, "lakehouse"))
 

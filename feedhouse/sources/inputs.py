@@ -20,3 +20,8 @@ INPUT_SCHEMAS = {
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet``, a file or a folder, with its declared schema."""
     return spark.read.schema(INPUT_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+
+
+def load_all(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
+    """Read several tables, in the order of their names."""
+    return [load(spark, data_dir, name) for name in names]

@@ -32,9 +32,14 @@ def work_folder(spark: SparkSession, label: str) -> str:
     return folder.uri
 
 
+def work_path(spark: SparkSession, name: str) -> str:
+    """A path that does not exist yet, in a work folder of its own."""
+    return f"{work_folder(spark, name)}/{name}"
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once and keep them until the application ends."""
-    return write_and_read(rows, f"{work_folder(rows.sparkSession, 'result')}/rows")
+    return write_and_read(rows, work_path(rows.sparkSession, "rows"))
 
 
 def write_and_read(rows: DataFrame, path: str) -> DataFrame:

@@ -2,6 +2,10 @@
 
 import pytest
 
+from feedhouse.audits import expected_sql as audits_sql
+from feedhouse.audits import queries as audits
+from feedhouse.marts import expected_sql as marts_sql
+from feedhouse.marts import queries as marts
 from feedhouse.plans import expected_sql as plans_sql
 from feedhouse.plans import queries as plans
 from tests.comparison import assert_matches_sql
@@ -39,6 +43,31 @@ EXPECTED = {
     plans.archive_to_gold: plans_sql.FACTS_OF_ARCHIVES,
     plans.archive_to_gold_next_hour: plans_sql.FACTS_OF_TWO_RUNS,
     plans.archive_to_gold_restart: plans_sql.LAYER_SIZES,
+    audits.archive_gaps: audits_sql.UNCOVERED_STRETCHES,
+    audits.feed_schema_drift: audits_sql.KEY_INVENTORY,
+    audits.silver_funnel: audits_sql.CLEANING_FUNNEL,
+    audits.duplicate_id_conflicts: audits_sql.REPEATED_IDS,
+    audits.name_collisions: audits_sql.FOLDED_NAMES,
+    audits.hourly_volume_anomalies: audits_sql.VOLUME_ANOMALIES,
+    audits.late_events_lost: audits_sql.LOST_EVENTS,
+    audits.lookback_coverage: audits_sql.MISSED_BY_LOOKBACK,
+    audits.source_staging_reconciliation: audits_sql.RECONCILIATION,
+    audits.fact_integrity_audit: audits_sql.FACT_INTEGRITY,
+    marts.push_commits: marts_sql.COMMITS,
+    marts.issue_response_times: marts_sql.ISSUE_RESPONSES,
+    marts.repo_name_history: marts_sql.NAME_HISTORY,
+    marts.hourly_category_activity: marts_sql.HOURLY_BY_CATEGORY,
+    marts.daily_repo_activity: marts_sql.DAILY_ACTIVITY,
+    marts.top_repos_daily: marts_sql.BUSIEST_REPOS,
+    marts.owner_rollup: marts_sql.ACTIVITY_BY_OWNER,
+    marts.trending_repos: marts_sql.TRENDING_REPOS,
+    marts.contributor_concentration: marts_sql.CONCENTRATION,
+    marts.release_cadence: marts_sql.RELEASES,
+    marts.actor_profiles: marts_sql.PROFILES,
+    marts.active_actors_rolling: marts_sql.ROLLING_ACTIVE,
+    marts.actor_retention: marts_sql.WEEKLY_RETENTION,
+    marts.actor_sessions: marts_sql.SESSIONS,
+    marts.actor_bursts: marts_sql.BURSTS,
 }
 
 
