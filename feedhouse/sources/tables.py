@@ -70,6 +70,10 @@ class Table:
         self._write(rows, "overwrite")
         return self
 
+    def create_if_missing(self) -> Self:
+        """Build the table without rows, unless it exists."""
+        return self if self.exists() else self.overwrite(self.spark.createDataFrame([], self.schema))
+
     def append(self, rows: DataFrame) -> None:
         """Add rows without touching any stored file, or build the table from them."""
         self.recover()
@@ -125,7 +129,7 @@ class Table:
             return
         # Rebalancing gathers each day into few files and splits a day that is too large for one.
         writer = rows.hint("rebalance", self.partition_by).write
-        with parallel_folder_writes(self.spark):
+        with parallel_folder_writes(rows.sparkSession):
             writer.option("partitionOverwriteMode", overwrite_mode).save(
                 self.path, self.file_format, mode, self.partition_by
             )
@@ -169,7 +173,7 @@ class Revision:
         """Add rows to the revision and return them as written."""
         name = f"rows-{len(self._parts)}"
         rows = rows.select(*self._table.schema.names)
-        self._parts[name] = write_and_read(rows, f"{self._folder.uri}/{name}")
+        self._parts[name] = write_and_read(self._table.spark, rows, f"{self._folder.uri}/{name}")
         return self._parts[name]
 
     def commit(self, partitions: Collection[Partition]) -> None:

@@ -39,13 +39,14 @@ def work_path(spark: SparkSession, name: str) -> str:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once and keep them until the application ends."""
-    return write_and_read(rows, work_path(rows.sparkSession, "rows"))
+    spark = rows.sparkSession
+    return write_and_read(spark, rows, work_path(spark, "rows"))
 
 
-def write_and_read(rows: DataFrame, path: str) -> DataFrame:
-    """Write rows to a new folder and return them as read from there."""
+def write_and_read(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
+    """Write rows to a new folder and return them as ``spark`` reads them from there."""
     rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 class Scratch:
@@ -64,4 +65,4 @@ class Scratch:
     def keep(self, rows: DataFrame) -> DataFrame:
         """Compute rows once and keep them for the rest of the block."""
         self._kept += 1
-        return write_and_read(rows, f"{self._folder.uri}/{self._kept}")
+        return write_and_read(self._folder.spark, rows, f"{self._folder.uri}/{self._kept}")

@@ -8,6 +8,8 @@ from feedhouse.marts import expected_sql as marts_sql
 from feedhouse.marts import queries as marts
 from feedhouse.plans import expected_sql as plans_sql
 from feedhouse.plans import queries as plans
+from feedhouse.streaming import expected_sql as streaming_sql
+from feedhouse.streaming import queries as streaming
 from tests.comparison import assert_matches_sql
 
 EXPECTED = {
@@ -68,6 +70,13 @@ EXPECTED = {
     marts.actor_retention: marts_sql.WEEKLY_RETENTION,
     marts.actor_sessions: marts_sql.SESSIONS,
     marts.actor_bursts: marts_sql.BURSTS,
+    streaming.stream_bronze_to_silver: streaming_sql.STREAMED_SILVER,
+    streaming.stream_contract_split: streaming_sql.LINES_BY_OUTCOME,
+    streaming.stream_fact_upsert: streaming_sql.LATEST_FACTS,
+    streaming.stream_dimension_keys: streaming_sql.DIMENSION_KEYS,
+    streaming.stream_hourly_counts: streaming_sql.HOURLY_EVENTS,
+    streaming.stream_repo_surges: streaming_sql.REPO_SURGES,
+    streaming.stream_load_monitor: streaming_sql.LOAD_COUNTERS,
 }
 
 
