@@ -1,4 +1,6 @@
-"""Control over where a column is computed."""
+"""General helpers for writing column expressions."""
+
+from collections.abc import Collection
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,3 +17,9 @@ def compute_once(rows: DataFrame, **columns: Column) -> DataFrame:
     values = F.struct(*(column.alias(name) for name, column in columns.items()))
     computed = rows.select(*others, F.inline(F.array(values)))
     return computed.select(*dict.fromkeys([*rows.columns, *columns]))
+
+
+def is_one_of(column: Column, values: Collection) -> Column:
+    """Like ``isin``, but None among the values matches null, and the answer is never null."""
+    named = sorted(value for value in values if value is not None)
+    return F.when(column.isNull(), None in values).otherwise(column.isin(named))

@@ -1,17 +1,15 @@
 """Joining many rows with a lookup when a few keys may hold most of those rows."""
 
-from __future__ import annotations
-
-from dataclasses import dataclass
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedhouse.functions.evaluation import is_one_of
+
 # A key is hot if it holds at least this share of the rows, and at least this many of them.
 HOT_SHARE = 0.01
 HOT_MIN_ROWS = 10_000
 
-SALT = "_salt"
+_SALT = "_salt"
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -23,51 +21,47 @@ def fits_broadcast(rows: DataFrame) -> bool:
 def lookup_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """Join without sending all rows of a frequent key to one task.
 
-    A lookup that passes the size check is broadcast. Beyond that, one pass over the key column
-    finds the hot keys, which are then salted. ``how`` is inner, left, left_semi or left_anti.
+    A lookup that passes the size check is broadcast. Beyond that, the hot keys are salted.
+    ``how`` is inner, left, left_semi or left_anti.
     """
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), key, how)
-    hot = HotKeys.find(rows, key)
-    return hot.spread(rows).join(hot.replicate(lookup), hot.join_columns, how).drop(SALT)
+    return SaltedRows(rows, key).join(lookup, how)
+
+
+def hot_keys(rows: DataFrame, key: str) -> list:
+    """The hot values of a column, at most ``1 / HOT_SHARE``, found with a sketch of fixed size."""
+    top = F.call_function("approx_top_k", F.col(key), F.lit(int(1 / HOT_SHARE)), F.lit(1000))
+    total, frequent = rows.select(F.count("*"), top).first()
+    return [value for value, count in frequent if count >= max(HOT_SHARE * total, HOT_MIN_ROWS)]
 
 
-@dataclass(frozen=True)
-class HotKeys:
-    """The most frequent values of a join key, and the number of salts to spread each over.
+class SaltedRows:
+    """Rows prepared for joins on a key: those of each hot key are spread over many salts.
 
     Both sides of a salted join arrive straight from a shuffle. That is the shape in which adaptive
     execution splits what skew is left, such as a flood of identical rows, which share a salt.
     """
 
-    key: str
-    values: tuple
-    salts: int
-
-    @classmethod
-    def find(cls, rows: DataFrame, key: str) -> HotKeys:
-        """Find the hot keys, at most ``1 / HOT_SHARE`` of them, with a sketch of fixed size."""
-        top = F.call_function("approx_top_k", F.col(key), F.lit(int(1 / HOT_SHARE)), F.lit(1000))
-        total, frequent = rows.select(F.count("*"), top).first()
-        least = max(HOT_SHARE * total, HOT_MIN_ROWS)
-        values = tuple(value for value, count in frequent if count >= least)
-        partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        return cls(key, values, salts=4 * partitions)
-
-    @property
-    def join_columns(self) -> list[str]:
-        return [self.key, SALT]
-
-    def spread(self, rows: DataFrame) -> DataFrame:
-        """Give each row a salt. It derives from the row, so a retried task assigns the same."""
-        return rows.withColumn(SALT, F.pmod(F.xxhash64(*rows.columns), self._salts_of_key()))
-
-    def replicate(self, lookup: DataFrame) -> DataFrame:
-        """Repeat the lookup rows of hot keys once for every salt."""
-        return lookup.withColumn(SALT, F.explode(F.sequence(F.lit(0), self._salts_of_key() - 1)))
+    def __init__(self, rows: DataFrame, key: str) -> None:
+        self._rows = rows
+        self._key = key
+        self._salts = None if fits_broadcast(rows) else self._salts_of_key()
+
+    def join(self, lookup: DataFrame, how: str = "inner") -> DataFrame:
+        """Join with a lookup, whose rows for the hot keys are repeated for every salt."""
+        if self._salts is None:
+            return self._rows.join(lookup, self._key, how)
+        # The salt derives from the row and not from chance, so a retried task assigns the same.
+        own_salt = F.pmod(F.xxhash64(*self._rows.columns), self._salts)
+        every_salt = F.explode(F.sequence(F.lit(0), self._salts - 1))
+        return (
+            self._rows.withColumn(_SALT, own_salt)
+            .join(lookup.withColumn(_SALT, every_salt), [self._key, _SALT], how)
+            .drop(_SALT)
+        )
 
     def _salts_of_key(self) -> Column:
-        key = F.col(self.key)
-        named = [value for value in self.values if value is not None]
-        is_hot = F.when(key.isNull(), None in self.values).otherwise(key.isin(named))
-        return F.when(is_hot, self.salts).otherwise(1).cast("long")
+        partitions = int(self._rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        is_hot = is_one_of(F.col(self._key), hot_keys(self._rows, self._key))
+        return F.when(is_hot, 4 * partitions).otherwise(1).cast("long")

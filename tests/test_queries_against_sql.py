@@ -6,6 +6,8 @@ from feedhouse.audits import expected_sql as audits_sql
 from feedhouse.audits import queries as audits
 from feedhouse.marts import expected_sql as marts_sql
 from feedhouse.marts import queries as marts
+from feedhouse.network import expected_sql as network_sql
+from feedhouse.network import queries as network
 from feedhouse.plans import expected_sql as plans_sql
 from feedhouse.plans import queries as plans
 from feedhouse.streaming import expected_sql as streaming_sql
@@ -77,6 +79,10 @@ EXPECTED = {
     streaming.stream_hourly_counts: streaming_sql.HOURLY_EVENTS,
     streaming.stream_repo_surges: streaming_sql.REPO_SURGES,
     streaming.stream_load_monitor: streaming_sql.LOAD_COUNTERS,
+    network.related_repos: network_sql.RELATED_REPOS,
+    network.approx_similar_repos: network_sql.SIMILAR_REPOS,
+    network.repo_influence_rank: network_sql.INFLUENCE,
+    network.repo_communities: network_sql.COMMUNITIES,
 }
 
 
