@@ -37,20 +37,21 @@ def issue_responses(records: DataFrame) -> DataFrame:
     step = F.when(kind == "IssueCommentEvent", "commented").when(
         action.isin("opened", "closed"), action
     )
-    issue = F.struct("repo_id", F.col("details.issue.number").alias("issue_number"))
+    issue = ["repo_id", "issue_number"]
     steps = materialize(
         compute_once(issue_events, details=_payload(_ISSUE_PAYLOAD))
-        .select(issue.alias("issue"), step.alias("step"), time)
-        .dropna(subset=["issue.repo_id", "issue.issue_number", "step", "created_at_ts"])
+        .withColumns({"issue_number": F.col("details.issue.number"), "step": step})
+        .select(*issue, "step", time)
+        .dropna()
     )
 
     def first(wanted: str) -> Column:
         return F.min(F.when((F.col("step") == wanted) & (time >= F.col("opened_at")), time))
 
-    openings = steps.where(F.col("step") == "opened").groupBy("issue")
+    openings = steps.where(F.col("step") == "opened").groupBy(*issue)
     return (
-        lookup_join(steps, openings.agg(F.min(time).alias("opened_at")), "issue")
-        .groupBy("issue.repo_id", "issue.issue_number", "opened_at")
+        lookup_join(steps, openings.agg(F.min(time).alias("opened_at")), issue)
+        .groupBy(*issue, "opened_at")
         .agg(first("commented").alias("first_comment_at"), first("closed").alias("closed_at"))
         .withColumns(
             {

@@ -1,16 +1,18 @@
 """Joining many rows with a lookup when a few keys may hold most of those rows."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedhouse.functions.evaluation import is_one_of
-
 # A key is hot if it holds at least this share of the rows, and at least this many of them.
 HOT_SHARE = 0.01
-HOT_MIN_ROWS = 10_000
+HOT_MIN_ROWS = 1000
 
 _SALT = "_salt"
 
+type Key = str | Sequence[str]
+
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether Spark's size estimate is within the session's limit for broadcast joins."""
@@ -18,20 +20,20 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
 
 
-def lookup_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
+def lookup_join(rows: DataFrame, lookup: DataFrame, key: Key, how: str = "inner") -> DataFrame:
     """Join without sending all rows of a frequent key to one task.
 
     A lookup that passes the size check is broadcast. Beyond that, the hot keys are salted.
     ``how`` is inner, left, left_semi or left_anti.
     """
     if fits_broadcast(lookup):
-        return rows.join(F.broadcast(lookup), key, how)
+        return rows.join(F.broadcast(lookup), _columns_of(key), how)
     return SaltedRows(rows, key).join(lookup, how)
 
 
-def hot_keys(rows: DataFrame, key: str) -> list:
-    """The hot values of a column, at most ``1 / HOT_SHARE``, found with a sketch of fixed size."""
-    top = F.call_function("approx_top_k", F.col(key), F.lit(int(1 / HOT_SHARE)), F.lit(1000))
+def hot_values(rows: DataFrame, value: Column) -> list:
+    """The hot values, at most ``1 / HOT_SHARE``, found in one pass with a sketch of fixed size."""
+    top = F.call_function("approx_top_k", value, F.lit(int(1 / HOT_SHARE)), F.lit(1000))
     total, frequent = rows.select(F.count("*"), top).first()
     return [value for value, count in frequent if count >= max(HOT_SHARE * total, HOT_MIN_ROWS)]
 
@@ -43,9 +45,9 @@ class SaltedRows:
     execution splits what skew is left, such as a flood of identical rows, which share a salt.
     """
 
-    def __init__(self, rows: DataFrame, key: str) -> None:
+    def __init__(self, rows: DataFrame, key: Key) -> None:
         self._rows = rows
-        self._key = key
+        self._key = _columns_of(key)
         self._salts = None if fits_broadcast(rows) else self._salts_of_key()
 
     def join(self, lookup: DataFrame, how: str = "inner") -> DataFrame:
@@ -57,11 +59,16 @@ class SaltedRows:
         every_salt = F.explode(F.sequence(F.lit(0), self._salts - 1))
         return (
             self._rows.withColumn(_SALT, own_salt)
-            .join(lookup.withColumn(_SALT, every_salt), [self._key, _SALT], how)
+            .join(lookup.withColumn(_SALT, every_salt), [*self._key, _SALT], how)
             .drop(_SALT)
         )
 
     def _salts_of_key(self) -> Column:
         partitions = int(self._rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        is_hot = is_one_of(F.col(self._key), hot_keys(self._rows, self._key))
+        key_hash = F.xxhash64(*self._key)
+        is_hot = key_hash.isin(hot_values(self._rows, key_hash))
         return F.when(is_hot, 4 * partitions).otherwise(1).cast("long")
+
+
+def _columns_of(key: Key) -> list[str]:
+    return [key] if isinstance(key, str) else list(key)

@@ -1,10 +1,12 @@
-"""Top-k reports."""
+"""Ranking rows within groups of any size."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+_SHARDS = 256
+
 
 def top_per_group(
     rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], places: int
@@ -22,3 +24,18 @@ def most_frequent(value: str, count: str) -> Column:
     """An aggregate: the non-null value with the greatest count, ties going to the least value."""
     ranked = F.struct((-F.col(count)).alias("rank"), F.col(value))
     return F.min(F.when(F.col(value).isNotNull(), ranked))[value]
+
+
+def rank_by_count(rows: DataFrame, group: str, count: str, name: str) -> DataFrame:
+    """Number all rows of each group from 1 in ``rank``, by falling count; ties fall in a fixed order.
+
+    No task sorts a whole group. Rows of equal count are dealt into shards by name and numbered
+    there, and each shard is shifted by the sizes of the shards before it.
+    """
+    shard = [group, count, "shard"]
+    sharded = rows.withColumn("shard", F.pmod(F.xxhash64(name), F.lit(_SHARDS)))
+    in_order = Window.partitionBy(group).orderBy(F.desc(count), "shard")
+    before = F.sum(F.count("*")).over(in_order) - F.count("*")
+    offsets = sharded.groupBy(*shard).agg(before.alias("offset"))
+    rank = F.col("offset") + F.row_number().over(Window.partitionBy(*shard).orderBy(name))
+    return sharded.join(offsets, shard).select(*rows.columns, rank.alias("rank"))

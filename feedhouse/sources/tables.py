@@ -18,7 +18,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from feedhouse.functions.evaluation import is_one_of
 from feedhouse.session import setting
 from feedhouse.sources.locations import Location, OwnFolder
 from feedhouse.sources.workspace import write_and_read
@@ -100,7 +99,9 @@ class Table:
 
     def in_partitions(self, partitions: Collection[Partition]) -> Column:
         """A condition, never null, that Spark answers from the folder names alone."""
-        return is_one_of(self.partition, partitions)
+        named = sorted(value for value in partitions if value is not None)
+        partition = self.partition
+        return F.when(partition.isNull(), None in partitions).otherwise(partition.isin(named))
 
     def partitions_of(self, rows: DataFrame) -> set[Partition]:
         """The partitions in which the rows lie: at most one value for each folder."""
