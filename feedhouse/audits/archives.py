@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from feedhouse.functions.strict_json import json_type, member
 from feedhouse.functions.times import HOUR, slot_of, slot_start
-from feedhouse.operators.contract import parse_lines
+from feedhouse.operators.contract import judge_fetches, parse_lines, valid_records
+from feedhouse.operators.joins import lookup_join
+from feedhouse.sources.workspace import materialize
 
 _MEMBERS = "map<string, variant>"
 
@@ -47,6 +49,45 @@ def uncovered_stretches(verdicts: DataFrame) -> DataFrame:
     )
 
 
+def replacement_changes(fetches: DataFrame, lines: DataFrame) -> DataFrame:
+    """For each accepted file that replaces another of its hour: the ids kept, added and dropped.
+
+    Landing keeps only an hour's last file, so dropped ids leave bronze without any other trace.
+    """
+    hour = Window.partitionBy("archive_hour")
+    tried_again = fetches.withColumn("attempts", F.count("*").over(hour)).where("attempts > 1")
+    lines = lookup_join(lines, tried_again, "fetch_id", "left_semi")
+    in_order = hour.orderBy("fetched_at", "fetch_id")
+    replacement = ["archive_hour", "old_fetch_id", "new_fetch_id"]
+    sides = materialize(
+        judge_fetches(tried_again, lines)
+        .where(F.col("verdict") == "accepted")
+        .select("archive_hour", F.lag("fetch_id").over(in_order), "fetch_id")
+        .toDF(*replacement)
+        .dropna()
+        .withColumn("fetch_id", F.explode(F.array("old_fetch_id", "new_fetch_id")))
+    )
+
+    ids = lookup_join(valid_records(lines, "fetch_id").select("fetch_id", "id"), sides, "fetch_id")
+    is_event = F.col("id").isNotNull()
+    in_old, in_new = F.col("in_old"), F.col("in_new")
+    return (
+        # The rows without an id keep a replacement in the report when both files are empty.
+        ids.unionByName(sides, allowMissingColumns=True)
+        .groupBy(*replacement, "id")
+        .agg(
+            F.bool_or(is_event & (F.col("fetch_id") == F.col("old_fetch_id"))).alias("in_old"),
+            F.bool_or(is_event & (F.col("fetch_id") == F.col("new_fetch_id"))).alias("in_new"),
+        )
+        .groupBy(*replacement)
+        .agg(
+            F.count_if(in_old & in_new).alias("kept_ids"),
+            F.count_if(~in_old & in_new).alias("added_ids"),
+            F.count_if(in_old & ~in_new).alias("dropped_ids"),
+        )
+    )
+
+
 def key_inventory(fetches: DataFrame, lines: DataFrame) -> DataFrame:
     """Every key path of up to two levels, by JSON type, with the hours in which it was seen."""
     document = member(F.col("envelope"), as_type=_MEMBERS)

@@ -24,6 +24,19 @@ SELECT min(archive_hour) AS first_hour, max(archive_hour) AS last_hour, count(*)
     sum(attempts)::BIGINT AS attempts, sum(rejected_files)::BIGINT AS rejected_files
 FROM uncovered GROUP BY stretch"""
 
+REPLACEMENT_CHANGES = f"""
+WITH {VERDICTS},
+files AS (
+    SELECT archive_hour, fetched_at, fetch_id, list_distinct(list(id ->> '$')) AS ids
+    FROM verdicts LEFT JOIN checked USING (fetch_id) WHERE verdict = 'accepted' GROUP BY ALL),
+pairs AS (
+    SELECT archive_hour, lag(fetch_id) OVER w AS old_fetch_id, fetch_id AS new_fetch_id,
+        lag(ids) OVER w AS old_ids, ids AS new_ids
+    FROM files WINDOW w AS (PARTITION BY archive_hour ORDER BY fetched_at, fetch_id))
+SELECT archive_hour, old_fetch_id, new_fetch_id, len(list_intersect(old_ids, new_ids)) AS kept_ids,
+    len(new_ids) - kept_ids AS added_ids, len(old_ids) - kept_ids AS dropped_ids
+FROM pairs WHERE old_fetch_id IS NOT NULL"""
+
 KEY_INVENTORY = f"""
 WITH {CHECKED_LINES},
 top_level AS (
@@ -105,6 +118,16 @@ SELECT loaded_at::DATE AS load_day, lookback_hours, count(*) AS loaded_rows,
 FROM (SELECT *, unnest([1, 2, 3, 6, 12, 24, 48, 96]) AS lookback_hours FROM warehouse_events)
 WHERE created_at_ts IS NOT NULL GROUP BY load_day, lookback_hours"""
 
+COLUMN_PROFILE = " UNION ALL ".join(
+    f"""
+    SELECT '{name}' AS column_name, count(*) AS row_count, count(*) - count({name}) AS null_rows,
+        count(*) FILTER ({name}::VARCHAR = '') AS empty_rows,
+        count(DISTINCT {name}) AS distinct_values, max(copies) AS top_value_rows
+    FROM (SELECT {name}, count({name}) OVER (PARTITION BY {name}) AS copies FROM warehouse_events)
+    HAVING row_count > 0"""
+    for name in ("id", "type", "actor_login", "repo_name", "created_at_ts", "loaded_at")
+)
+
 RECONCILIATION = """
 WITH source AS (SELECT id AS event_id, * EXCLUDE (id, loaded_at) FROM warehouse_events),
 staging AS (SELECT * EXCLUDE (event_day, event_hour) FROM stored_staging),

@@ -13,6 +13,12 @@ def archive_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return archives.uncovered_stretches(judge_fetches(fetches, lines))
 
 
+def archive_replacement_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each hour that was received again gained and lost by its later file."""
+    fetches, lines = load_all(spark, data_dir, "archive_fetches", "archive_lines")
+    return archives.replacement_changes(fetches, lines)
+
+
 def feed_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys and JSON types that the raw feed really carries, and when each was seen."""
     return archives.key_inventory(*load_all(spark, data_dir, "archive_fetches", "archive_lines"))
@@ -53,6 +59,11 @@ def approx_load_lag_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return lateness.lag_quantiles(load(spark, data_dir, "warehouse_events"))
 
 
+def quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How filled, how varied and how skewed each column of the warehouse source is."""
+    return warehouse.column_profile(load(spark, data_dir, "warehouse_events"))
+
+
 def source_staging_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The events that are missing, extra or different in staging compared with the source."""
     return warehouse.reconcile(*load_all(spark, data_dir, "warehouse_events", "stored_staging"))

@@ -1,8 +1,8 @@
-"""Audits that compare the warehouse's tables with each other."""
+"""Audits of the warehouse's tables, each alone and compared with each other."""
 
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedhouse.functions.event_types import fact_category
@@ -12,6 +12,29 @@ from feedhouse.operators.star import staging_rows
 _VERSION = ("event_id", "event_type", "actor_login", "repo_name", "created_at_ts")
 
 
+def column_profile(rows: DataFrame) -> DataFrame:
+    """Each column's rows, nulls, empty texts, exact distinct values and greatest repetition."""
+    value, count = F.col("value"), F.col("count")
+
+    def rows_where(condition: Column) -> Column:
+        return F.sum(F.when(condition, count).otherwise(0))
+
+    return (
+        rows.select(*(F.col(name).cast("string") for name in rows.columns))
+        .unpivot([], rows.columns, "column_name", "value")
+        .groupBy("column_name", value)
+        .count()
+        .groupBy("column_name")
+        .agg(
+            F.sum(count).alias("row_count"),
+            rows_where(value.isNull()).alias("null_rows"),
+            rows_where(value == "").alias("empty_rows"),
+            F.count(value).alias("distinct_values"),
+            F.max(F.when(value.isNotNull(), count).otherwise(0)).alias("top_value_rows"),
+        )
+    )
+
+
 def reconcile(source: DataFrame, staged: DataFrame) -> DataFrame:
     """The ids whose distinct versions differ between the source and staging.
 

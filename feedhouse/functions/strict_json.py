@@ -8,6 +8,18 @@ one JSON value if, and only if, the envelope parses and its second element is th
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The first three letters of Spark's name for each type that parsed JSON can have.
+_TYPE_WORDS = {
+    "STR": "string",
+    "BIG": "number",
+    "DEC": "number",
+    "DOU": "number",
+    "BOO": "boolean",
+    "OBJ": "object",
+    "ARR": "array",
+    "VOI": "null",
+}
+
 
 def parse_envelope(text: Column) -> Column:
     """Parse text into the envelope that the other functions of this module take."""
@@ -26,20 +38,19 @@ def member(envelope: Column, *path: str, as_type: str = "variant") -> Column:
     return F.try_variant_get(envelope, ".".join(("$[0]", *path)), as_type)
 
 
+def is_object(value: Column) -> Column:
+    """Whether a variant is a JSON object. Its members are not looked at."""
+    return value.try_cast("struct<>").isNotNull()
+
+
+def is_string(value: Column) -> Column:
+    """Whether a variant is a JSON string."""
+    return F.schema_of_variant(value).eqNullSafe("STRING")
+
+
 def json_type(value: Column) -> Column:
     """The word for a variant's JSON type, or SQL null if there is no value at all."""
-    # The first three letters of Spark's name for each type that parsed JSON can have.
-    words = {
-        "STR": "string",
-        "OBJ": "object",
-        "BIG": "number",
-        "DEC": "number",
-        "DOU": "number",
-        "BOO": "boolean",
-        "ARR": "array",
-        "VOI": "null",
-    }
-    word_of = F.create_map(*(F.lit(text) for pair in words.items() for text in pair))
+    word_of = F.create_map(*(F.lit(text) for pair in _TYPE_WORDS.items() for text in pair))
     return word_of[F.substring(F.schema_of_variant(value), 1, 3)]
 
 

@@ -4,7 +4,7 @@ None of these expressions consults the session time zone. ``date_trunc`` and ``t
 do, which shifts their results around daylight saving changes, so they are not used.
 """
 
-from datetime import UTC, datetime, timedelta
+from datetime import date, datetime, timedelta, timezone
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -21,7 +21,7 @@ _ISO_TIME = (
 
 def as_utc(moment: datetime) -> datetime:
     """The zoneless UTC form of a moment; one without a zone is taken to be in UTC already."""
-    return moment.astimezone(UTC).replace(tzinfo=None) if moment.tzinfo else moment
+    return moment.astimezone(timezone.utc).replace(tzinfo=None) if moment.tzinfo else moment
 
 
 def time_literal(moment: datetime) -> Column:
@@ -29,6 +29,16 @@ def time_literal(moment: datetime) -> Column:
     return F.lit(as_utc(moment).isoformat()).cast("timestamp_ntz")
 
 
+def midnight(day: date) -> Column:
+    """The first moment of a day as a ``timestamp_ntz`` literal."""
+    return F.lit(day.isoformat()).cast("timestamp_ntz")
+
+
+def utc_time(instant: Column) -> Column:
+    """The zoneless UTC form of a ``timestamp`` column."""
+    return midnight(date(1970, 1, 1)) + F.unix_micros(instant) * F.lit(MICROSECOND)
+
+
 def parse_time(text: Column) -> Column:
     """The UTC time of ISO-8601 text, null for anything else. No offset means UTC."""
     clock = F.regexp_extract(text, _ISO_TIME, 1)

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from feedhouse.functions.names import owner_of
 from feedhouse.operators.joins import lookup_join
 from feedhouse.operators.ranking import rank_by_count, top_per_group
+from feedhouse.operators.repetition import repeat_rows
 from feedhouse.sources.workspace import materialize
 
 # No owner's name holds a slash, so this names the chart of the whole site.
@@ -23,7 +24,6 @@ _SITE = "/"
 _SITE_AFFINITY = 0.5
 # The events with an owner at which an account's affinity to that owner reaches one half.
 _HALF_AFFINITY_EVENTS = 3
-_RANKS_PER_PAGE = 1000
 
 _LINK = ["actor_login", "repo_name"]
 
@@ -68,13 +68,7 @@ def _wanted_ranks(charted: DataFrame, places: int) -> DataFrame:
     affinity = F.when(F.col("chart") == _SITE, _SITE_AFFINITY).otherwise(
         events / (events + _HALF_AFFINITY_EVENTS)
     )
-    first, last = F.col("first_rank"), F.col("last_rank")
-    return (
-        charted.groupBy("actor_login", "chart")
-        .agg(affinity.alias("affinity"), (F.count("*") + places).alias("last_rank"))
-        .withColumn("first_rank", F.explode(F.sequence(F.lit(1), last, F.lit(_RANKS_PER_PAGE))))
-        # An account that works everywhere wants many pages of ranks; each goes to its own task.
-        .repartition("actor_login", "first_rank")
-        .withColumn("rank", F.explode(F.sequence(first, F.least(last, first + _RANKS_PER_PAGE - 1))))
-        .select("actor_login", "chart", "rank", "affinity")
+    wanted = charted.groupBy("actor_login", "chart").agg(
+        affinity.alias("affinity"), (F.count("*") + places).alias("last_rank")
     )
+    return repeat_rows(wanted, "last_rank", number="rank").drop("last_rank")

@@ -36,6 +36,28 @@ SELECT repo_id, issue_number, opened_at,
 FROM opened JOIN steps USING (repo_id, issue_number) WHERE t >= opened_at
 GROUP BY repo_id, issue_number, opened_at"""
 
+PULL_REQUEST_CYCLES = f"""
+WITH {BRONZE_RECORDS},
+parsed AS (SELECT *, CASE WHEN json_valid(payload) THEN payload::JSON END AS doc FROM records),
+steps AS (
+    SELECT repo_id, TRY_CAST(doc ->> '$.pull_request.number' AS BIGINT) AS pull_number,
+        type = 'PullRequestReviewEvent' AS is_review, doc ->> '$.review.state' AS state,
+        CASE WHEN type = 'PullRequestEvent' THEN doc ->> 'action' END AS action,
+        (doc ->> '$.pull_request.merged') = 'true' AS is_merged, created_at_ts AS t
+    FROM parsed WHERE repo_id IS NOT NULL AND created_at_ts IS NOT NULL
+        AND json_type(doc, '$.pull_request.number') IN ('BIGINT', 'UBIGINT')),
+opened AS (
+    SELECT repo_id, pull_number, min(t) AS opened_at FROM steps WHERE action = 'opened' GROUP BY ALL)
+SELECT repo_id, pull_number, opened_at,
+    min(t) FILTER (is_review) AS first_review_at,
+    min(t) FILTER (is_review AND state = 'approved') AS approved_at,
+    min(t) FILTER (action = 'closed') AS closed_at,
+    min(t) FILTER (action = 'closed' AND is_merged) AS merged_at,
+    date_sub('second', opened_at, first_review_at) AS seconds_to_review,
+    date_sub('second', opened_at, merged_at) AS seconds_to_merge
+FROM opened JOIN steps USING (repo_id, pull_number) WHERE t >= opened_at
+GROUP BY repo_id, pull_number, opened_at"""
+
 NAME_HISTORY = f"""
 WITH {BRONZE_RECORDS},
 points AS (

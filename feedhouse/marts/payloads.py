@@ -12,6 +12,9 @@ from feedhouse.sources.workspace import materialize
 
 _PUSH_PAYLOAD = "ref string, commits array<struct<sha: string, message: string>>"
 _ISSUE_PAYLOAD = "action string, issue struct<number: bigint>"
+_PULL_PAYLOAD = """
+    action string, pull_request struct<number: bigint, merged: boolean>, review struct<state: string>
+"""
 
 
 def commits(records: DataFrame) -> DataFrame:
@@ -32,33 +35,39 @@ def commits(records: DataFrame) -> DataFrame:
 
 def issue_responses(records: DataFrame) -> DataFrame:
     """How long each issue waited for its first comment and for being closed, from its opening."""
-    kind, action, time = F.col("type"), F.col("details.action"), F.col("created_at_ts")
-    issue_events = flatten(records.where(kind.isin("IssuesEvent", "IssueCommentEvent")))
-    step = F.when(kind == "IssueCommentEvent", "commented").when(
+    action = F.col("details.action")
+    step = F.when(F.col("type") == "IssueCommentEvent", "commented").when(
         action.isin("opened", "closed"), action
     )
-    issue = ["repo_id", "issue_number"]
-    steps = materialize(
-        compute_once(issue_events, details=_payload(_ISSUE_PAYLOAD))
-        .withColumns({"issue_number": F.col("details.issue.number"), "step": step})
-        .select(*issue, "step", time)
-        .dropna()
+    steps = _with_details(records, _ISSUE_PAYLOAD, "IssuesEvent", "IssueCommentEvent").withColumns(
+        {"issue_number": F.col("details.issue.number"), "step": step}
+    )
+    reached = _milestones(steps, "issue_number", first_comment_at=["commented"], closed_at=["closed"])
+    return reached.withColumns(
+        {"seconds_to_comment": _wait("first_comment_at"), "seconds_to_close": _wait("closed_at")}
     )
 
-    def first(wanted: str) -> Column:
-        return F.min(F.when((F.col("step") == wanted) & (time >= F.col("opened_at")), time))
 
-    openings = steps.where(F.col("step") == "opened").groupBy(*issue)
-    return (
-        lookup_join(steps, openings.agg(F.min(time).alias("opened_at")), issue)
-        .groupBy(*issue, "opened_at")
-        .agg(first("commented").alias("first_comment_at"), first("closed").alias("closed_at"))
-        .withColumns(
-            {
-                "seconds_to_comment": seconds_between(F.col("opened_at"), F.col("first_comment_at")),
-                "seconds_to_close": seconds_between(F.col("opened_at"), F.col("closed_at")),
-            }
-        )
+def pull_request_cycles(records: DataFrame) -> DataFrame:
+    """When each pull request was opened, first reviewed, approved, closed and merged."""
+    action, is_review = F.col("details.action"), F.col("type") == "PullRequestReviewEvent"
+    step = (
+        F.when(is_review & (F.col("details.review.state") == "approved"), "approved")
+        .when(is_review, "reviewed")
+        .when((action == "closed") & F.col("details.pull_request.merged"), "merged")
+        .when(action.isin("opened", "closed"), action)
+    )
+    events = _with_details(records, _PULL_PAYLOAD, "PullRequestEvent", "PullRequestReviewEvent")
+    reached = _milestones(
+        events.withColumns({"pull_number": F.col("details.pull_request.number"), "step": step}),
+        "pull_number",
+        first_review_at=["reviewed", "approved"],
+        approved_at=["approved"],
+        closed_at=["closed", "merged"],
+        merged_at=["merged"],
+    )
+    return reached.withColumns(
+        {"seconds_to_review": _wait("first_review_at"), "seconds_to_merge": _wait("merged_at")}
     )
 
 
@@ -80,3 +89,23 @@ def name_history(records: DataFrame) -> DataFrame:
 
 def _payload(schema: str) -> Column:
     return F.from_json("payload", schema, {"allowSingleQuotes": "false"})
+
+
+def _with_details(records: DataFrame, schema: str, *types: str) -> DataFrame:
+    return compute_once(flatten(records.where(F.col("type").isin(*types))), details=_payload(schema))
+
+
+def _milestones(steps: DataFrame, number: str, **milestones: list[str]) -> DataFrame:
+    """For each numbered item, when it was opened and when it first took a milestone's ``step``."""
+    item, step, time = ["repo_id", number], F.col("step"), F.col("created_at_ts")
+    steps = materialize(steps.select(*item, step, time).dropna())
+    openings = steps.where(step == "opened").groupBy(*item).agg(F.min(time).alias("opened_at"))
+    firsts = [
+        F.min(F.when(step.isin(wanted) & (time >= F.col("opened_at")), time)).alias(name)
+        for name, wanted in milestones.items()
+    ]
+    return lookup_join(steps, openings, item).groupBy(*item, "opened_at").agg(*firsts)
+
+
+def _wait(milestone: str) -> Column:
+    return seconds_between(F.col("opened_at"), F.col(milestone))

@@ -18,6 +18,11 @@ def issue_response_times(spark: SparkSession, data_dir: str) -> DataFrame:
     return payloads.issue_responses(load(spark, data_dir, "bronze_events"))
 
 
+def pull_request_cycle_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each pull request waited for its first review and for being merged."""
+    return payloads.pull_request_cycles(load(spark, data_dir, "bronze_events"))
+
+
 def repo_name_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each repository's names over time, to follow it across the name-keyed dimension."""
     return payloads.name_history(load(spark, data_dir, "bronze_events"))

@@ -1,8 +1,9 @@
-"""Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020).
+"""Connected components by repeated contraction.
 
-Every node merges into the first of itself and its neighbours, in an order that is drawn anew for
-each pass. That removes a constant share of the nodes on average whatever the shape of the graph,
-so even a chain needs only a logarithmic number of passes, each on less data than the one before.
+Every node merges into the first of itself and its neighbours, in the order of their hashes. That
+order is as good as random, so even a chain loses a constant share of its nodes in every pass. A
+merged node keeps the least hash of its members, so a large one swallows nearly all its neighbours.
+Each pass runs on less data than the one before, and their number grows only logarithmically.
 """
 
 from pyspark.sql import DataFrame
@@ -31,7 +32,7 @@ def _leaders(network: Network) -> DataFrame:
     edges = network.links.select(F.col("actor").alias("left"), F.col("repo").alias("right"))
     merges: list[DataFrame] = []
     while not merges or not edges.isEmpty():
-        merges.append(network.keep(_first_neighbours(edges, seed=len(merges))))
+        merges.append(network.keep(_first_neighbours(edges)))
         edges = network.keep(_contract(edges, merges[-1]))
 
     # Following the merges from the last to the first keeps every join as small as its pass.
@@ -43,9 +44,9 @@ def _leaders(network: Network) -> DataFrame:
     return leaders
 
 
-def _first_neighbours(edges: DataFrame, seed: int) -> DataFrame:
+def _first_neighbours(edges: DataFrame) -> DataFrame:
     pairs = F.stack(F.lit(2), "left", "right", "right", "left").alias("node", "neighbour")
-    own_order, order = (F.xxhash64(F.lit(seed), name) for name in ("node", "neighbour"))
+    own_order, order = F.xxhash64("node"), F.xxhash64("neighbour")
     leader = F.when(own_order < F.min(order), F.col("node")).otherwise(F.min_by("neighbour", order))
     return edges.select(pairs).groupBy("node").agg(leader.alias("leader"))
 

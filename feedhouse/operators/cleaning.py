@@ -13,6 +13,15 @@ from feedhouse.operators.versions import Survivor
 # Of the copies of an id the earliest survives; the other columns only break ties.
 EARLIEST_COPY = Survivor("id", ("created_at_ts", "type", "actor_login", "repo_name"), F.min)
 
+# The columns that an event needs, and the reason for rejecting one in which a column is null.
+_NULL_REASONS = {
+    "id": "null_id",
+    "actor_login": "null_actor",
+    "repo_name": "null_repo",
+    "created_at_ts": "bad_time",
+    "type": "null_type",
+}
+
 
 def flatten(records: DataFrame) -> DataFrame:
     """Lift the ids and names out of their structs and parse the time. Nothing is cleaned."""
@@ -27,6 +36,16 @@ def flatten(records: DataFrame) -> DataFrame:
     return compute_once(flat.drop("actor", "repo"), created_at_ts=parse_time(F.col("created_at")))
 
 
+def drop_incomplete(events: DataFrame) -> DataFrame:
+    """Drop the events that lack their id, type, a name or a valid time. Empty text is a value."""
+    return events.dropna(subset=[*_NULL_REASONS])
+
+
+def keep_allowed_types(events: DataFrame) -> DataFrame:
+    """Keep the events whose type is exactly one of those that silver admits."""
+    return events.where(F.col("type").isin(*SILVER_TYPES))
+
+
 def normalize_names(events: DataFrame) -> DataFrame:
     """Lower-case both names and strip their outer spaces."""
     return events.withColumns(
@@ -34,16 +53,15 @@ def normalize_names(events: DataFrame) -> DataFrame:
     )
 
 
-def reject_reason() -> Column:
-    """The first rule that a flattened event breaks, or null if it may enter silver."""
-    return (
-        F.when(F.col("id").isNull(), "null_id")
-        .when(F.col("actor_login").isNull(), "null_actor")
-        .when(F.col("repo_name").isNull(), "null_repo")
-        .when(F.col("created_at_ts").isNull(), "bad_time")
-        .when(F.col("type").isin(*SILVER_TYPES), None)
-        .otherwise("disallowed_type")
-    )
+def with_event_date(events: DataFrame) -> DataFrame:
+    """Add the column by which flat events are partitioned."""
+    return events.withColumn("event_date", day_of(F.col("created_at_ts")))
+
+
+def passing_events(records: DataFrame) -> DataFrame:
+    """Every complete record of an allowed type, as a silver row. An id may still come twice."""
+    events = normalize_names(drop_incomplete(flatten(keep_allowed_types(records))))
+    return with_event_date(events).select(*schemas.SILVER.names)
 
 
 def clean_events(records: DataFrame) -> DataFrame:
@@ -52,19 +70,18 @@ def clean_events(records: DataFrame) -> DataFrame:
     Filtering comes before deduplication, so a bad copy never hides a good one and dropped records
     are never shuffled.
     """
-    passing = flatten(records).where(reject_reason().isNull())
-    events = normalize_names(passing).select(*schemas.FLAT_EVENT.names)
-    return with_event_date(EARLIEST_COPY.choose(events))
+    return EARLIEST_COPY.choose(passing_events(records))
+
+
+def reject_reason() -> Column:
+    """The first rule that a flattened event breaks, or null if it may enter silver."""
+    nulls = [F.when(F.isnull(name), reason) for name, reason in _NULL_REASONS.items()]
+    return F.coalesce(*nulls, F.when(~F.col("type").isin(*SILVER_TYPES), "disallowed_type"))
 
 
 def rejected_events(records: DataFrame) -> DataFrame:
     """Every record that :func:`clean_events` drops, with the ``reason``."""
     events = normalize_names(flatten(records)).select(*schemas.FLAT_EVENT.names)
-    survivors = clean_events(records).select(*events.columns)
-    reason = F.coalesce(reject_reason(), F.lit("duplicate"))
-    return events.exceptAll(survivors).withColumn("reason", reason)
-
-
-def with_event_date(events: DataFrame) -> DataFrame:
-    """Add the column by which flat events are partitioned."""
-    return events.withColumn("event_date", day_of(F.col("created_at_ts")))
+    failing = events.withColumn("reason", reject_reason()).where(F.col("reason").isNotNull())
+    surplus = EARLIEST_COPY.losers(passing_events(records).select(*events.columns))
+    return failing.union(surplus.withColumn("reason", F.lit("duplicate")))

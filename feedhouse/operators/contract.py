@@ -8,7 +8,8 @@ from feedhouse.functions.evaluation import compute_once
 from feedhouse.functions.strict_json import (
     holds_one_value,
     is_blank,
-    json_type,
+    is_object,
+    is_string,
     member,
     parse_envelope,
 )
@@ -16,11 +17,11 @@ from feedhouse.functions.strict_json import (
 # The keys that every record needs and their JSON types, in the order in which they are checked.
 # Other keys are allowed, and the format of the time is left to the silver job.
 REQUIRED_KEYS = {
-    "id": "string",
-    "type": "string",
-    "actor": "object",
-    "repo": "object",
-    "created_at": "string",
+    "id": is_string,
+    "type": is_string,
+    "actor": is_object,
+    "repo": is_object,
+    "created_at": is_string,
 }
 
 HTTP_OK = 200
@@ -50,23 +51,26 @@ def check_lines(lines: DataFrame) -> DataFrame:
     return checked.select(*lines.columns, "breach.*", outcome.alias("outcome"))
 
 
-def valid_records(lines: DataFrame) -> DataFrame:
+def valid_records(lines: DataFrame, *carried: str) -> DataFrame:
     """The lines that meet the contract, as bronze records; all other lines give no row."""
     valid = parse_lines(lines).where(_first_breach().isNull())
     keys = [
         member(F.col("envelope"), key.name, as_type=key.dataType.simpleString()).alias(key.name)
         for key in schemas.BRONZE_RECORD
     ]
-    return valid.select(*keys)
+    return valid.select(*keys, *carried)
 
 
-def required_key_types(lines: DataFrame) -> DataFrame:
-    """For each non-blank line, the JSON type of each required key; null if it has no value."""
-    types = [
-        F.when(F.col("is_json"), F.nullif(_type_of(key), F.lit("null"))).alias(key)
+def required_values(lines: DataFrame) -> DataFrame:
+    """For each non-blank line, the value of each required key, of whatever type.
+
+    A value is null if it is absent or JSON null, or if the line is not exactly one JSON object.
+    """
+    values = [
+        F.when(F.col("is_json") & ~F.is_variant_null(_value(key)), _value(key)).alias(key)
         for key in REQUIRED_KEYS
     ]
-    return parse_lines(lines).select(*types)
+    return parse_lines(lines).select(*values)
 
 
 def judge_fetches(fetches: DataFrame, lines: DataFrame) -> DataFrame:
@@ -99,25 +103,22 @@ def judge_fetches(fetches: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
-def _type_of(*path: str) -> Column:
-    return json_type(member(F.col("envelope"), *path))
+def _value(*path: str) -> Column:
+    return member(F.col("envelope"), *path)
 
 
 def _first_breach() -> Column:
     """A parsed line's (``violation``, ``field``), or null if it meets the contract."""
 
-    def breach(violation: str, field: str | None = None) -> Column:
+    def breach(violation: Column | str, field: str | None = None) -> Column:
         return F.struct(
             F.lit(violation).alias("violation"), F.lit(field).cast("string").alias("field")
         )
 
     result = F.when(~F.col("is_json"), breach("invalid_json"))
-    for key, expected in REQUIRED_KEYS.items():
-        # Typing a whole record is costly, so it is done only for lines that lack a key.
-        reason = (
-            F.when(_type_of(key).isNotNull(), breach("wrong_type", key))
-            .when(_type_of() == "object", breach("missing_key", key))
-            .otherwise(breach("not_object"))
-        )
-        result = result.when(~_type_of(key).eqNullSafe(expected), reason)
+    result = result.when(~is_object(_value()), breach("not_object"))
+    for key, has_its_type in REQUIRED_KEYS.items():
+        value = _value(key)
+        violation = F.when(value.isNull(), "missing_key").otherwise("wrong_type")
+        result = result.when(~has_its_type(value), breach(violation, key))
     return result

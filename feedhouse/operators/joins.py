@@ -11,11 +11,14 @@ HOT_MIN_ROWS = 1000
 
 _SALT = "_salt"
 
-type Key = str | Sequence[str]
+Key = str | Sequence[str]
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark's size estimate is within the session's limit for broadcast joins."""
+    """Whether Spark's size estimate is within the session's limit for broadcast joins.
+
+    The estimate starts from the size of the files that are read and gives no credit for filters.
+    """
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
 
@@ -24,11 +27,29 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, key: Key, how: str = "inner"
     """Join without sending all rows of a frequent key to one task.
 
     A lookup that passes the size check is broadcast. Beyond that, the hot keys are salted.
-    ``how`` is inner, left, left_semi or left_anti.
+    ``how`` is inner, left, left_semi or left_anti; for the last two the lookup may repeat its keys
+    any number of times.
     """
+    only_filters = how in ("left_semi", "left_anti")
+    if only_filters:
+        lookup = lookup.select(*_columns_of(key))
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), _columns_of(key), how)
-    return SaltedRows(rows, key).join(lookup, how)
+    return SaltedRows(rows, key).join(lookup.distinct() if only_filters else lookup, how)
+
+
+def within_key_range(rows: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """Narrow a large table down to the rows that can match a batch, before joining the two.
+
+    Ids grow with time, so most files lie outside the range of a batch's ids. Spark skips those by
+    their statistics, and the cost of an hourly run does not grow with the table's history.
+    """
+    if fits_broadcast(rows):
+        return rows
+    # The bounds travel as text, which no time zone setting can shift.
+    bounds = batch.select(F.min(key).cast("string"), F.max(key).cast("string")).first()
+    least, greatest = (F.lit(bound).cast(rows.schema[key].dataType) for bound in bounds)
+    return rows.where(F.col(key).between(least, greatest))
 
 
 def hot_values(rows: DataFrame, value: Column) -> list:

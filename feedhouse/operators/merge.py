@@ -1,7 +1,7 @@
 """Merging batches into lake tables by key, without a transactional table format.
 
-A partition that loses no row is never rewritten: new rows are appended to it. Every merge can be
-repeated after a failure, and then loses no row and repeats no non-null key.
+A partition that loses no row is never rewritten: new rows are added to it as new files. Every
+merge can be repeated after a failure, and then loses no row and repeats no non-null key.
 """
 
 from collections.abc import Collection
@@ -9,9 +9,10 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedhouse.operators.joins import lookup_join
+from feedhouse.operators.joins import fits_broadcast, lookup_join, within_key_range
 from feedhouse.operators.versions import Survivor
 from feedhouse.sources.tables import Partition, Revision, Table
+from feedhouse.sources.workspace import Scratch
 
 
 def delete_insert(
@@ -20,43 +21,27 @@ def delete_insert(
     """Delete the stored rows whose key occurs in the batch, then add every batch row.
 
     A null key matches nothing, and repeats within the batch are kept. All stored rows of the
-    partitions in ``replacing`` are deleted too. A table that does not exist is built from the batch.
+    partitions in ``replacing`` are deleted too. A missing table is built from the batch.
     """
     if not table.exists():
-        table.overwrite(batch)
+        table.revise(batch)
         return
 
     with Revision(table) as revision:
-        stored = table.read()
-        batch = revision.stage(batch)
-        keys = batch.select(key).distinct()
+        batch = revision.draft.append(batch).read()
+        stored = table.read().where(~table.in_partitions(replacing))
 
         # A key may have moved from any day, so all days are searched, but only their key column.
-        located = stored.select(key, table.partition.alias("partition"))
-        matches = lookup_join(located, keys, key, "left_semi")
-        involved = (
-            matches.select("partition", F.lit(True).alias("is_stale"))
-            .union(batch.select(table.partition, F.lit(False)))
-            .distinct()
-            .collect()
-        )
-        stale = {partition for partition, is_stale in involved if is_stale} - set(replacing)
-        rewritten = stale | set(replacing)
-        appended = {partition for partition, _ in involved} - rewritten
-
-        # Adding before deleting means that a stop in between leaves a copy too many, which the
-        # repeated merge removes, and never a row too few.
-        if appended:
-            table.append(batch.where(table.in_partitions(appended)))
+        others = set(stored.columns) - {key, table.partition_by}
+        searched = within_key_range(stored.drop(*others), batch, key)
+        stale = table.partitions_of(lookup_join(searched, batch, key, "left_semi"))
         if stale:
-            losing = stored.where(table.in_partitions(stale))
-            revision.stage(lookup_join(losing, keys, key, "left_anti"))
-        if rewritten:
-            revision.commit(rewritten)
+            _carry_over(stored.where(table.in_partitions(stale)), batch.select(key), revision)
+        revision.commit(replacing=stale | set(replacing))
 
 
 def irregular_keys(rows: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
-    """The rows' distinct non-null keys that the dimension lacks or repeats, with their ``matches``."""
+    """The rows' distinct non-null keys that a dimension lacks or repeats, with ``matches``."""
     used = rows.where(F.col(key).isNotNull()).select(key, F.lit(False).alias("is_stored"))
     stored = dimension.select(key, F.lit(True).alias("is_stored"))
     return (
@@ -72,21 +57,20 @@ def merge_keys(table: Table, rows: DataFrame, key: str) -> None:
     """Delete and insert the rows' distinct non-null keys in a table that holds only that key.
 
     Keys that are stored exactly once would be replaced by themselves and are left out, so the
-    usual run appends a few new names and does not rewrite the table.
+    usual run adds a few new names and does not rewrite the table.
     """
-    table.recover()
-    stored = table.read() if table.exists() else rows.where(F.lit(False))
-    delete_insert(table, irregular_keys(rows, stored, key), key)
+    delete_insert(table, irregular_keys(rows, table.recovered_rows(), key), key)
 
 
 def better_versions(stored: DataFrame, batch: DataFrame, rule: Survivor) -> DataFrame:
     """The rows that change when each key of the batch keeps its best version, stored or new.
 
-    ``previous`` is the best version that was stored, or null for a new key. A key that a stopped
-    merge left stored twice counts as changed, so that merging again repairs it.
+    ``stored`` has one row for each key. ``previous`` is that row, or null for a new key.
     """
-    keys = batch.select(rule.key).distinct()
-    rivals = stored.join(keys, rule.key, "left_semi")
+    keys = batch.select(rule.key)
+    rivals = within_key_range(stored, batch, rule.key).join(
+        keys if fits_broadcast(keys) else keys.distinct(), rule.key, "left_semi"
+    )
     version = rule.version(stored.columns).alias("version")
     versions = batch.select(rule.key, version, F.lit(False).alias("is_stored")).union(
         rivals.select(rule.key, version, F.lit(True))
@@ -94,15 +78,34 @@ def better_versions(stored: DataFrame, batch: DataFrame, rule: Survivor) -> Data
     compared = versions.groupBy(rule.key).agg(
         rule.extreme(F.col("version")).alias("best"),
         rule.extreme(F.when(F.col("is_stored"), F.col("version"))).alias("previous"),
-        F.count_if("is_stored").alias("stored_rows"),
     )
-    is_settled = (F.col("stored_rows") == 1) & F.col("best").eqNullSafe(F.col("previous"))
-    changed = compared.where(~is_settled).select(rule.key, "best.*", "previous")
-    return changed.select(*stored.columns, "previous")
+    changed = compared.where(~F.col("best").eqNullSafe(F.col("previous")))
+    return changed.select(rule.key, "best.*", "previous").select(*stored.columns, "previous")
+
+
+def apply_changes(table: Table, changes: DataFrame, key: str) -> None:
+    """Store what :func:`better_versions` found. Each change tells where its old row lies."""
+    replaced = changes.where(F.col("previous").isNotNull()).select(key, "previous.*")
+    with Revision(table) as revision:
+        revision.draft.append(changes)
+        stale = table.partitions_of(replaced)
+        if stale:
+            losing = table.read().where(table.in_partitions(stale))
+            _carry_over(losing, replaced.select(key), revision)
+        revision.commit(replacing=stale)
 
 
 def merge_best(table: Table, batch: DataFrame, rule: Survivor) -> None:
     """Merge a batch so that each key keeps its best version, in whatever order batches arrive."""
-    table.recover()
-    changes = better_versions(table.read(), batch, rule) if table.exists() else rule.choose(batch)
-    delete_insert(table, changes, rule.key)
+    if not table.exists():
+        table.revise(rule.choose(batch))
+        return
+    with Scratch(table.spark) as scratch:
+        changes = scratch.keep(better_versions(table.recovered_rows(), batch, rule))
+        apply_changes(table, changes, rule.key)
+
+
+def _carry_over(rows: DataFrame, deleted_keys: DataFrame, revision: Revision) -> None:
+    """Copy the rows that stay to the draft. After a broadcast join they still lie day by day."""
+    kept = lookup_join(rows, deleted_keys, deleted_keys.columns, "left_anti")
+    revision.draft.append(kept, rebalance=not fits_broadcast(deleted_keys))

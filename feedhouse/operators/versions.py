@@ -6,6 +6,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedhouse.operators.joins import lookup_join
+from feedhouse.operators.repetition import repeat_rows
+from feedhouse.sources.workspace import materialize
+
 
 @dataclass(frozen=True)
 class Survivor:
@@ -28,3 +32,15 @@ class Survivor:
         """One row for each key."""
         best = self.extreme(self.version(rows.columns)).alias("best")
         return rows.groupBy(self.key).agg(best).select(self.key, "best.*").select(*rows.columns)
+
+    def losers(self, rows: DataFrame) -> DataFrame:
+        """All rows that :meth:`choose` leaves out. Keys must not be null.
+
+        ``exceptAll`` would give the same rows, but builds all copies of a row in one task's memory.
+        """
+        repeated = rows.groupBy(self.key).count().where(F.col("count") > 1)
+        copies = lookup_join(rows, materialize(repeated), self.key, "left_semi")
+        versions = materialize(copies.groupBy(*rows.columns).count())
+        chosen = self.choose(versions.drop("count")).withColumn("count", F.lit(-1))
+        left = versions.union(chosen).groupBy(*rows.columns).agg(F.sum("count").alias("count"))
+        return repeat_rows(left, "count").select(*rows.columns)

@@ -1,5 +1,6 @@
 """What is checked where: the two gates of the silver job and the warehouse's data tests."""
 
+import logging
 from collections.abc import Callable, Mapping
 from functools import reduce
 
@@ -10,6 +11,7 @@ from feedhouse import schemas
 from feedhouse.functions.event_types import SILVER_TYPES, WAREHOUSE_TYPES
 from feedhouse.operators.contract import REQUIRED_KEYS
 from feedhouse.operators.quality import (
+    QualityError,
     Suite,
     accepted_values,
     allowed_values,
@@ -18,6 +20,8 @@ from feedhouse.operators.quality import (
     unique,
 )
 
+log = logging.getLogger(__name__)
+
 BRONZE_GATE = Suite("bronze gate", tuple(not_null(column) for column in REQUIRED_KEYS))
 
 SILVER_GATE = Suite(
@@ -62,7 +66,7 @@ DATA_TESTS = (
 )
 
 # Tables by the name of their suite in DATA_TESTS.
-type Relations = Mapping[str, DataFrame]
+Relations = Mapping[str, DataFrame]
 
 
 def run_data_tests(relations: Relations) -> DataFrame:
@@ -72,6 +76,19 @@ def run_data_tests(relations: Relations) -> DataFrame:
     )
 
 
+def enforce_data_tests(relations: Relations) -> None:
+    """Run all tests, then raise :class:`QualityError` naming those that failed, if any did."""
+    outcomes = run_data_tests(relations).collect()
+    failed = [
+        f"{outcome.test_name} on {outcome.relation}.{outcome.column_name} ({outcome.failures})"
+        for outcome in outcomes
+        if not outcome.passed
+    ]
+    log.info("%d of %d data tests passed", len(outcomes) - len(failed), len(outcomes))
+    if failed:
+        raise QualityError(f"data tests: failed {', '.join(failed)}")
+
+
 def repeated_keys(relations: Relations) -> DataFrame:
     """The keys behind failing ``unique`` tests."""
     failing = _for_each(relations, lambda suite, rows: suite.failing_values(rows, "unique"))

@@ -190,6 +190,20 @@ SILVER_GATE_OUTCOMES = " UNION ALL ".join(
     )
 )
 
+FLAT_RECORDS = f"""
+SELECT id, type, actor.login AS actor_login, repo.name AS repo_name,
+    {PARSED_TIME} AS created_at_ts, created_at_ts::DATE AS event_date
+FROM bronze_events"""
+
+COMPLETE_RECORDS = f"FROM ({FLAT_RECORDS}) WHERE COLUMNS(*) IS NOT NULL"
+
+ALLOWED_RECORDS = f"FROM ({FLAT_RECORDS}) WHERE type IN {SILVER_TYPES}"
+
+RESPELLED_RECORDS = f"""
+SELECT * REPLACE (
+    lower(trim(actor_login, ' ')) AS actor_login, lower(trim(repo_name, ' ')) AS repo_name)
+FROM ({FLAT_RECORDS})"""
+
 SILVER_EVENTS = f"WITH {BRONZE_RECORDS} {_survivors('records')}"
 
 REJECTED_RECORDS = f"""
@@ -226,6 +240,14 @@ WHOLE_SOURCE = "SELECT * FROM warehouse_events"
 FULL_STAGING = f"WITH {STAGED_SOURCE} SELECT * EXCLUDE (loaded_at) FROM staged"
 MERGED_STAGING = f"WITH {_MERGED_STAGING} SELECT * FROM merged"
 
+STAGING_WITH_LAST_LOADS = f"""
+WITH {STAGED_SOURCE},
+batch AS (
+    SELECT * EXCLUDE (loaded_at) FROM staged
+    WHERE loaded_at > TIMESTAMP '2024-06-22 12:10:00'
+        AND loaded_at <= TIMESTAMP '2024-06-22 13:10:00')
+{_merged("stored_staging", "batch", "event_id")}"""
+
 FULL_ACTORS = "SELECT DISTINCT actor_login FROM stored_staging WHERE actor_login IS NOT NULL"
 MERGED_ACTORS = _merged_names("stored_actors", "stored_staging", "actor_login")
 
@@ -266,6 +288,17 @@ other_days AS (
     WHERE event_day IS NULL OR event_day NOT BETWEEN DATE '2024-06-10' AND DATE '2024-06-22')
 {_merged("other_days", "batch", "event_id")}"""
 
+REPAIRED_FACTS = f"""
+WITH names AS (
+    SELECT event_id,
+        if(count(DISTINCT actor_login) = 1, min(actor_login), NULL) AS staged_actor,
+        if(count(DISTINCT repo_name) = 1, min(repo_name), NULL) AS staged_repo
+    FROM stored_staging GROUP BY event_id)
+SELECT event_id, coalesce(actor_login, staged_actor) AS actor_login, event_type,
+    {CATEGORY} AS event_category, coalesce(repo_name, staged_repo) AS repo_name, created_at_ts,
+    created_at_ts::DATE AS event_day, date_trunc('hour', created_at_ts) AS event_hour
+FROM stored_facts LEFT JOIN names USING (event_id)"""
+
 CHANGED_HOURLY_COUNTS = f"""
 WITH {_MERGED_STAGING}
 SELECT event_hour, event_type,

@@ -11,7 +11,7 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedhouse.functions.times import as_utc, time_literal
+from feedhouse.functions.times import as_utc, midnight, time_literal
 from feedhouse.operators import star
 from feedhouse.operators.merge import delete_insert, merge_keys
 from feedhouse.plans.lakehouse import Warehouse
@@ -44,7 +44,7 @@ class Lookback:
 
     def recent_events(self, events: DataFrame) -> DataFrame:
         """The events from ``first_time`` on. Of silver, only the folders of those days are read."""
-        if "event_date" in events.columns:
+        if _lies_by_day(events):
             events = events.where(F.col("event_date") >= self.first_time.date())
         return events.where(F.col("created_at_ts") >= time_literal(self.first_time))
 
@@ -62,7 +62,18 @@ def update_staging(source: DataFrame, staging: Table, lookback: Lookback | None
     if lookback and staging.exists():
         delete_insert(staging, star.staging_rows(lookback.recent_events(source)), "event_id")
     else:
-        staging.overwrite(star.staging_rows(source))
+        staging.overwrite(star.staging_rows(source), rebalance=not _lies_by_day(source))
+
+
+def merge_loads(source: DataFrame, staging: Table, after: datetime, until: datetime) -> None:
+    """Merge into staging what was loaded between two runs, however old its events are.
+
+    Choosing rows by ``loaded_at`` instead of by their own time loses no late event. The price is
+    that a late correction rewrites the day on which its event lies.
+    """
+    loaded_at = F.col("loaded_at")
+    loads = source.where((loaded_at > time_literal(after)) & (loaded_at <= time_literal(until)))
+    delete_insert(staging, star.staging_rows(loads), "event_id")
 
 
 def update_dimensions(
@@ -98,7 +109,8 @@ def update_facts(staged: DataFrame, warehouse: Warehouse, lookback: Lookback | N
         batch = star.fact_rows(lookback.recent_events(staged), *dimensions)
         delete_insert(warehouse.facts, batch, "event_id")
     else:
-        warehouse.facts.overwrite(star.fact_rows(staged, *dimensions))
+        # Staging lies by day, and dimensions that were built from it are joined without a shuffle.
+        warehouse.facts.overwrite(star.fact_rows(staged, *dimensions), rebalance=False)
 
 
 def catch_up_staging(source: DataFrame, staging: Table, runs: Iterable[Lookback]) -> None:
@@ -113,13 +125,16 @@ def catch_up_staging(source: DataFrame, staging: Table, runs: Iterable[Lookback]
         delete_insert(staging, batch.withColumn("inserted_at", now), "event_id")
 
 
-def backfill_facts(source: DataFrame, warehouse: Warehouse, first_day: date, last_day: date) -> None:
+def backfill_facts(
+    source: DataFrame, warehouse: Warehouse, first_day: date, last_day: date
+) -> None:
     """Reload a range of days into the fact table, after adding their names to the dimensions."""
     if first_day > last_day:
         raise ValueError(f"The first day, {first_day}, is after the last, {last_day}")
-    if "event_date" in source.columns:
+    if _lies_by_day(source):
         source = source.where(F.col("event_date").between(first_day, last_day))
-    batch = star.source_facts(source).where(F.col("event_day").between(first_day, last_day))
+    time, end = F.col("created_at_ts"), midnight(last_day + timedelta(days=1))
+    batch = star.source_facts(source.where((time >= midnight(first_day)) & (time < end)))
     run_together(
         warehouse.spark,
         lambda: merge_keys(warehouse.actors, batch, "actor_login"),
@@ -127,3 +142,8 @@ def backfill_facts(source: DataFrame, warehouse: Warehouse, first_day: date, las
     )
     days = [str(first_day + timedelta(days)) for days in range((last_day - first_day).days + 1)]
     delete_insert(warehouse.facts, batch, "event_id", replacing=days)
+
+
+def _lies_by_day(events: DataFrame) -> bool:
+    """Whether flat events come from a table that is partitioned like silver."""
+    return "event_date" in events.columns

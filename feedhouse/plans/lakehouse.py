@@ -28,16 +28,20 @@ class Warehouse:
         self.event_types = Table(spark, f"{root}/gold/dim_event_types", schemas.EVENT_TYPES)
         self.facts = Table(spark, f"{root}/gold/fact_events", schemas.FACTS, "event_day")
 
-    def relations(self) -> dict[str, DataFrame]:
-        """Every table's rows, under the name by which tests and reports refer to it."""
+    def tables(self) -> dict[str, Table]:
+        """Every table, under the name by which tests and reports refer to it."""
         return {
-            "staging": self.staging.read(),
-            "dim_actors": self.actors.read(),
-            "dim_repos": self.repos.read(),
-            "dim_event_types": self.event_types.read(),
-            "fact": self.facts.read(),
+            "staging": self.staging,
+            "dim_actors": self.actors,
+            "dim_repos": self.repos,
+            "dim_event_types": self.event_types,
+            "fact": self.facts,
         }
 
+    def relations(self) -> dict[str, DataFrame]:
+        """The rows of every table, by its name."""
+        return {name: table.read() for name, table in self.tables().items()}
+
 
 class Lakehouse:
     """All layers below one folder."""

@@ -12,11 +12,10 @@ from feedhouse import schemas
 from feedhouse.functions.strict_json import is_blank
 from feedhouse.functions.times import time_literal
 from feedhouse.operators.contract import check_lines, judge_fetches
-from feedhouse.operators.joins import lookup_join
+from feedhouse.operators.joins import lookup_join, within_key_range
 from feedhouse.operators.versions import Survivor
 from feedhouse.sources import bronze
-from feedhouse.sources.tables import Table
-from feedhouse.sources.workspace import Scratch
+from feedhouse.sources.tables import Revision, Table
 
 log = logging.getLogger(__name__)
 
@@ -51,23 +50,22 @@ def land(
     of them is its last accepted fetch, so a 404, a failed download, a rejected file and an older
     copy all leave it untouched. The ledger is written last: a stopped run lands its hours again.
     """
-    spark = fetches.sparkSession
-    ledger = ledger_table(spark, bronze_path)
+    ledger = ledger_table(fetches.sparkSession, bronze_path)
     if hours is not None:
         fetches = fetches.where(F.col("archive_hour").isin([time_literal(hour) for hour in hours]))
-    if ledger.exists():
-        fetches = fetches.join(ledger.read(), "fetch_id", "left_anti")
+    judged = ledger.recovered_rows()
+    fetches = fetches.join(judged, "fetch_id", "left_anti")
+    lines = within_key_range(lines, fetches, "fetch_id")
 
-    with Scratch(spark) as scratch:
-        new_lines = lookup_join(lines, fetches.select("fetch_id"), "fetch_id", "left_semi")
-        verdicts = scratch.keep(judge_fetches(fetches, new_lines))
+    with Revision(ledger) as revision:
+        new_lines = lookup_join(lines, fetches, "fetch_id", "left_semi")
+        verdicts = revision.draft.append(judge_fetches(fetches, new_lines)).read()
         summary = _summarize(verdicts)
         if summary.accepted:
-            known = verdicts.unionByName(ledger.read()) if ledger.exists() else verdicts
-            latest = LAST_FETCH.choose(known.where(F.col("verdict") == "accepted"))
-            files = latest.join(verdicts.select("fetch_id"), "fetch_id", "left_semi")
+            accepted = verdicts.unionByName(judged).where(F.col("verdict") == "accepted")
+            files = LAST_FETCH.choose(accepted).join(judged, "fetch_id", "left_anti")
             bronze.replace_hours(_lines_of(files, lines), bronze_path)
-        ledger.append(verdicts)
+        revision.commit()
 
     level = logging.WARNING if summary.rejected or summary.failed else logging.INFO
     log.log(level, "Landed in %s: %s; verdicts are in %s", bronze_path, summary, ledger.path)
@@ -87,7 +85,7 @@ def split_lines(lines: DataFrame, path: str) -> Table:
     This is the lenient alternative to :func:`land`: a bad line no longer costs its whole file.
     """
     table = Table(lines.sparkSession, path, schemas.CHECKED_LINES, "outcome")
-    return table.overwrite(check_lines(lines))
+    return table.overwrite(check_lines(lines), rebalance=False)
 
 
 def _lines_of(files: DataFrame, lines: DataFrame) -> DataFrame:

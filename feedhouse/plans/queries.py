@@ -4,15 +4,16 @@ Each function works in a new shared work folder, starting from written copies of
 where the job needs a target, and returns its result as read back.
 """
 
-from datetime import date, datetime, timedelta
+from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedhouse import schemas
-from feedhouse.functions.times import time_literal
+from feedhouse.functions.times import HOUR, time_literal
 from feedhouse.operators import cleaning, contract, star
-from feedhouse.plans import checks, gold, hourly_run, landing, rollup, silver
+from feedhouse.plans import checks, gold, hourly_run, landing, maintenance, rollup, silver
 from feedhouse.plans.gold import Lookback
 from feedhouse.plans.lakehouse import Lakehouse, Warehouse, source_table
 from feedhouse.plans.warehouse_load import copy_to_warehouse
@@ -86,7 +87,7 @@ def bronze_partition_scan(
 
 def bronze_gate_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the bronze gate finds in unchecked raw lines."""
-    records = contract.required_key_types(load(spark, data_dir, "archive_lines"))
+    records = contract.required_values(load(spark, data_dir, "archive_lines"))
     return checks.BRONZE_GATE.report(records).select(
         "column_name",
         F.col("row_count").alias("record_count"),
@@ -101,6 +102,32 @@ def silver_gate_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return checks.SILVER_GATE.report(events)
 
 
+def flatten_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every bronze record in the shape of a silver row, before any cleaning rule."""
+    flat = cleaning.flatten(load(spark, data_dir, "bronze_events"))
+    return cleaning.with_event_date(flat).select(*schemas.SILVER.names)
+
+
+def drop_incomplete(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The flattened records that have both names and a valid time."""
+    return cleaning.drop_incomplete(flatten_events(spark, data_dir))
+
+
+def allowed_event_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The flattened records of the types that silver admits."""
+    return cleaning.keep_allowed_types(flatten_events(spark, data_dir))
+
+
+def normalize_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The flattened records with their names as silver spells them."""
+    return cleaning.normalize_names(flatten_events(spark, data_dir))
+
+
+def dedup_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The surviving copy of each id: a dry run of the silver job, without gates or writes."""
+    return cleaning.clean_events(load(spark, data_dir, "bronze_events"))
+
+
 def silver_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lay the bronze records out as files, rebuild silver from them and return it."""
     lakehouse = _new_lakehouse(spark)
@@ -123,7 +150,9 @@ def silver_incremental_merge(
     is_new = F.col("archive_hour") >= time_literal(new_from)
     table = _new_lakehouse(spark).silver
     table.overwrite(cleaning.clean_events(records.where(~is_new)))
-    return silver.merge_into_silver(records.where(is_new), table)
+    changes = silver.merge_into_silver(records.where(is_new), table)
+    checks.SILVER_GATE.enforce(table.read())
+    return changes
 
 
 def warehouse_copy(
@@ -161,11 +190,20 @@ def staging_build(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def staging_upsert(spark: SparkSession, data_dir: str, lookback: Lookback = NEXT_RUN) -> DataFrame:
     """Merge the source's look-back window into the stored staging table."""
-    staging = _new_warehouse(spark).staging.overwrite(load(spark, data_dir, "stored_staging"))
+    staging = _stored_warehouse(spark, data_dir, "staging").staging
     gold.update_staging(load(spark, data_dir, "warehouse_events"), staging, lookback)
     return staging.read()
 
 
+def staging_load_merge(
+    spark: SparkSession, data_dir: str, run_time: datetime = NEXT_RUN.run_time
+) -> DataFrame:
+    """Merge the last hour's loads into the stored staging table, late events included."""
+    staging = _stored_warehouse(spark, data_dir, "staging").staging
+    gold.merge_loads(load(spark, data_dir, "warehouse_events"), staging, run_time - HOUR, run_time)
+    return staging.read()
+
+
 def dim_actors_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the actor dimension in full from the stored staging table."""
     actors = _new_warehouse(spark).actors
@@ -177,7 +215,7 @@ def dim_actors_upsert(
     spark: SparkSession, data_dir: str, lookback: Lookback = NEXT_RUN
 ) -> DataFrame:
     """Merge the recently staged logins into the stored actor dimension."""
-    actors = _new_warehouse(spark).actors.overwrite(load(spark, data_dir, "stored_actors"))
+    actors = _stored_warehouse(spark, data_dir, "actors").actors
     gold.update_names(load(spark, data_dir, "stored_staging"), actors, lookback)
     return actors.read()
 
@@ -189,9 +227,11 @@ def dim_repos_build(spark: SparkSession, data_dir: str) -> DataFrame:
     return repos.read()
 
 
-def dim_repos_upsert(spark: SparkSession, data_dir: str, lookback: Lookback = NEXT_RUN) -> DataFrame:
+def dim_repos_upsert(
+    spark: SparkSession, data_dir: str, lookback: Lookback = NEXT_RUN
+) -> DataFrame:
     """Merge the recently staged names into the stored repository dimension."""
-    repos = _new_warehouse(spark).repos.overwrite(load(spark, data_dir, "stored_repos"))
+    repos = _stored_warehouse(spark, data_dir, "repos").repos
     gold.update_names(load(spark, data_dir, "stored_staging"), repos, lookback)
     return repos.read()
 
@@ -205,7 +245,7 @@ def dim_event_types_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_upsert(spark: SparkSession, data_dir: str, lookback: Lookback = NEXT_RUN) -> DataFrame:
     """Merge the staged look-back window into the stored facts, with dimensions that may lag."""
-    warehouse = _stored_gold_zone(spark, data_dir)
+    warehouse = _stored_warehouse(spark, data_dir, "actors", "repos", "facts")
     staged = load(spark, data_dir, "stored_staging")
     gold.rebuild_event_types(staged, warehouse.event_types)
     gold.update_facts(staged, warehouse, lookback)
@@ -223,8 +263,7 @@ def gold_incremental_run(
     spark: SparkSession, data_dir: str, lookback: Lookback = NEXT_RUN
 ) -> DataFrame:
     """An hourly run of the gold job on the stored tables; returns the fact table."""
-    warehouse = _stored_gold_zone(spark, data_dir)
-    warehouse.staging.overwrite(load(spark, data_dir, "stored_staging"))
+    warehouse = _stored_warehouse(spark, data_dir, "staging", "actors", "repos", "facts")
     gold.run_gold(load(spark, data_dir, "warehouse_events"), warehouse, lookback)
     return warehouse.facts.read()
 
@@ -235,7 +274,7 @@ def hourly_runs_catch_up(
     """Run the staging model once for each missed hour; every row names the run that added it."""
     schema = schemas.columns(schemas.STAGING, inserted_at=schemas.TIME)
     staging = Table(spark, work_path(spark, "staging"), schema, "event_day")
-    missed = [Lookback(last_run - timedelta(hours=hours)) for hours in range(runs)]
+    missed = [Lookback(last_run - hours * HOUR) for hours in range(runs)]
     gold.catch_up_staging(load(spark, data_dir, "warehouse_events"), staging, missed)
     return staging.read()
 
@@ -247,11 +286,18 @@ def fact_day_backfill(
     last_day: date = date(2024, 6, 22),
 ) -> DataFrame:
     """Reload a range of days into the stored facts from the source."""
-    warehouse = _stored_gold_zone(spark, data_dir)
+    warehouse = _stored_warehouse(spark, data_dir, "actors", "repos", "facts")
     gold.backfill_facts(load(spark, data_dir, "warehouse_events"), warehouse, first_day, last_day)
     return warehouse.facts.read()
 
 
+def fact_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mend the stored facts' missing names and stale categories, days and hours."""
+    facts = _stored_warehouse(spark, data_dir, "facts").facts
+    maintenance.repair_facts(facts, load(spark, data_dir, "stored_staging"))
+    return facts.read()
+
+
 def hourly_rollup_refresh(
     spark: SparkSession, data_dir: str, lookback: Lookback = NEXT_RUN
 ) -> DataFrame:
@@ -298,7 +344,7 @@ def archive_to_gold_next_hour(
     """Two runs an hour apart, a full build and then a merge; returns the fact table."""
     fetches, lines = _archives(spark, data_dir)
     lakehouse = _new_lakehouse(spark)
-    for run_time in (last_run - timedelta(hours=1), last_run):
+    for run_time in (last_run - HOUR, last_run):
         seen = hourly_run.fetched_by(fetches, run_time)
         hourly_run.run_all(seen, lines, lakehouse, Lookback(run_time))
     return lakehouse.warehouse.facts.read()
@@ -334,13 +380,12 @@ def _new_warehouse(spark: SparkSession) -> Warehouse:
     return _new_lakehouse(spark).warehouse
 
 
-def _stored_gold_zone(spark: SparkSession, data_dir: str) -> Warehouse:
-    """A warehouse that holds copies of the stored name dimensions and facts."""
+def _stored_warehouse(spark: SparkSession, data_dir: str, *tables: str) -> Warehouse:
+    """A warehouse that holds written copies of some of the stored tables."""
     warehouse = _new_warehouse(spark)
-    run_together(
-        spark,
-        lambda: warehouse.actors.overwrite(load(spark, data_dir, "stored_actors")),
-        lambda: warehouse.repos.overwrite(load(spark, data_dir, "stored_repos")),
-        lambda: warehouse.facts.overwrite(load(spark, data_dir, "stored_facts")),
+    copies = (
+        partial(getattr(warehouse, table).overwrite, load(spark, data_dir, f"stored_{table}"))
+        for table in tables
     )
+    run_together(spark, *copies)
     return warehouse

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedhouse.operators.joins import lookup_join
+from feedhouse.operators.joins import lookup_join, within_key_range
 from feedhouse.sources.tables import WHOLE_TABLE, Table
 from feedhouse.sources.workspace import Scratch, materialize
 
@@ -21,15 +21,17 @@ def refresh_rollup(rollup: Table, staged: DataFrame, batch: DataFrame) -> DataFr
     Only the hours that lose or gain a row are counted. They are counted afresh instead of being
     adjusted by a difference, so a run that stops before the staging merge can be repeated.
     """
-    rollup.recover()
-    stored = rollup.read()
-    ids = batch.select("event_id").distinct()
-    deleted = lookup_join(staged, ids, "event_id", "left_semi")
+    stored = rollup.recovered_rows()
+    staged = staged.select("event_id", *_GROUP)
 
     with Scratch(rollup.spark) as scratch:
+        batch = scratch.keep(batch.select(*staged.columns))
+        searched = within_key_range(staged, batch, "event_id")
+        deleted = lookup_join(searched, batch, "event_id", "left_semi")
         hours = scratch.keep(deleted.unionByName(batch).select("event_hour").distinct())
-        touched = lookup_join(staged, hours, "event_hour", "left_semi")
-        merged = lookup_join(touched, ids, "event_id", "left_anti").unionByName(batch)
+        nearby = within_key_range(staged, hours, "event_hour")
+        touched = lookup_join(nearby, hours, "event_hour", "left_semi")
+        merged = lookup_join(touched, batch, "event_id", "left_anti").unionByName(batch)
         old = lookup_join(stored, hours, "event_hour", "left_semi")
         changes = materialize(
             old.withColumnRenamed("events", "old_events")
@@ -39,5 +41,6 @@ def refresh_rollup(rollup: Table, staged: DataFrame, batch: DataFrame) -> DataFr
         )
 
     recounted = changes.where(F.col("new_events") > 0).select(*_GROUP, "new_events")
-    rollup.rewrite(stored.join(changes, _GROUP, "left_anti").union(recounted), WHOLE_TABLE)
+    unchanged = stored.join(changes, _GROUP, "left_anti")
+    rollup.revise(unchanged.union(recounted), replacing=[WHOLE_TABLE])
     return changes

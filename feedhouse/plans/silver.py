@@ -7,12 +7,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedhouse import schemas
-from feedhouse.operators.cleaning import EARLIEST_COPY, clean_events, rejected_events
-from feedhouse.operators.merge import better_versions, delete_insert
+from feedhouse.operators import cleaning
+from feedhouse.operators.merge import apply_changes, better_versions
 from feedhouse.plans.checks import BRONZE_GATE, SILVER_GATE
 from feedhouse.sources import bronze
-from feedhouse.sources.tables import Table
-from feedhouse.sources.workspace import Scratch, materialize
+from feedhouse.sources.tables import WHOLE_TABLE, Revision, Table
+from feedhouse.sources.workspace import Keep, Scratch, materialize
 
 log = logging.getLogger(__name__)
 
@@ -25,20 +25,6 @@ class SilverSummary:
     records_kept: int
 
 
-def gate_and_clean(records: DataFrame, scratch: Scratch) -> tuple[DataFrame, SilverSummary]:
-    """Pass records through the bronze gate, the cleaning rules and the silver gate.
-
-    The records are read once: the gates and the caller work from narrow Parquet copies.
-    """
-    unused = set(records.columns) - set(schemas.BRONZE_RECORD.names)
-    records = scratch.keep(records.drop(*unused))
-    records_read = BRONZE_GATE.enforce(records)
-    events = scratch.keep(clean_events(records))
-    summary = SilverSummary(records_read, records_kept=SILVER_GATE.enforce(events))
-    log.info("Both gates passed: %s", summary)
-    return events, summary
-
-
 def refresh_silver(bronze_path: str, silver: Table) -> SilverSummary:
     """Rebuild the silver table from every landed file."""
     return replace_silver(bronze.read_records(silver.spark, bronze_path), silver)
@@ -46,24 +32,31 @@ def refresh_silver(bronze_path: str, silver: Table) -> SilverSummary:
 
 def replace_silver(records: DataFrame, silver: Table) -> SilverSummary:
     """Replace the silver table with the cleaned records. A failed gate leaves it as it was."""
-    with Scratch(silver.spark) as scratch:
-        events, summary = gate_and_clean(records, scratch)
-        silver.overwrite(events)
+    with Scratch(silver.spark) as scratch, Revision(silver) as revision:
+        records = _parsed_once(records, scratch)
+        records_read = BRONZE_GATE.enforce(records)
+        events = revision.draft.overwrite(cleaning.clean_events(records)).read()
+        summary = SilverSummary(records_read, records_kept=SILVER_GATE.enforce(events))
+        revision.commit(replacing=[WHOLE_TABLE])
+    log.info("Replaced %s: %s", silver.path, summary)
     return summary
 
 
-def merge_into_silver(records: DataFrame, silver: Table) -> DataFrame:
+def merge_into_silver(records: DataFrame, silver: Table, keep: Keep = materialize) -> DataFrame:
     """Merge new records so that silver equals a refresh, and return the rows that changed.
 
     A stored event is its id's best copy so far, so older bronze records are not needed again.
-    ``change_kind`` is ``inserted`` or ``replaced``, the latter with a ``previous_event_date``.
+    Both gates are passed before silver is touched. ``change_kind`` is ``inserted`` or
+    ``replaced``, the latter with a ``previous_event_date``; ``keep`` stores these changes.
     """
-    silver.recover()
     with Scratch(silver.spark) as scratch:
-        events, _ = gate_and_clean(records, scratch)
-        changes = materialize(better_versions(silver.read(), events, EARLIEST_COPY))
-    delete_insert(silver, changes, "id")
-    SILVER_GATE.enforce(silver.read())
+        records = _parsed_once(records, scratch)
+        BRONZE_GATE.enforce(records)
+        batch = cleaning.passing_events(records)
+        changes = keep(better_versions(silver.recovered_rows(), batch, cleaning.EARLIEST_COPY))
+    changed_rows = SILVER_GATE.enforce(changes)
+    apply_changes(silver, changes, "id")
+    log.info("Merged %d changed events into %s", changed_rows, silver.path)
 
     kind = F.when(F.col("previous").isNull(), "inserted").otherwise("replaced")
     return changes.select(
@@ -76,4 +69,11 @@ def merge_into_silver(records: DataFrame, silver: Table) -> DataFrame:
 def quarantine_rejects(records: DataFrame, path: str) -> Table:
     """Write every record that does not reach silver to a table partitioned by ``reason``."""
     schema = schemas.columns(schemas.FLAT_EVENT, reason=schemas.TEXT)
-    return Table(records.sparkSession, path, schema, "reason").overwrite(rejected_events(records))
+    table = Table(records.sparkSession, path, schema, "reason")
+    return table.overwrite(cleaning.rejected_events(records))
+
+
+def _parsed_once(records: DataFrame, scratch: Scratch) -> DataFrame:
+    """A Parquet copy without payloads, so that the gate and the cleaning share one JSON scan."""
+    unused = set(records.columns) - set(schemas.BRONZE_RECORD.names)
+    return scratch.keep(records.drop(*unused))

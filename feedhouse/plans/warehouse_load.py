@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 
 from feedhouse import schemas
 from feedhouse.functions.times import time_literal
+from feedhouse.operators.joins import within_key_range
 from feedhouse.operators.merge import delete_insert
 from feedhouse.sources.tables import Table
 
@@ -19,8 +20,7 @@ def copy_to_warehouse(silver: DataFrame, source: Table, loaded_at: datetime) ->
 
     Unchanged rows keep their ``loaded_at``, so copying again changes nothing.
     """
-    source.recover()
-    if source.exists():
-        columns = schemas.FLAT_EVENT.names
-        silver = silver.join(source.read().select(*columns).distinct(), columns, "left_anti")
-    delete_insert(source, silver.withColumn("loaded_at", time_literal(loaded_at)), "id")
+    columns = schemas.FLAT_EVENT.names
+    held = within_key_range(source.recovered_rows(), silver, "id").select(*columns).distinct()
+    changed = silver.join(held, columns, "left_anti")
+    delete_insert(source, changed.withColumn("loaded_at", time_literal(loaded_at)), "id")

@@ -3,22 +3,34 @@
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+T = TypeVar("T")
+
+# The jobs give the same results in any session; these settings only make them faster.
+_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Rebalanced writes make one file for each partition of this size.
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
+    # A join whose shuffled partitions turn out smaller than this is hashed instead of sorted.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "128m",
+    # A run repeats the same few hundred plans, whose compiled code is worth keeping.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+}
+
 
 def session_builder(app_name: str = "feedhouse") -> SparkSession.Builder:
     """A builder with the settings that suit the jobs; master and sizes are left to the caller."""
-    return (
-        SparkSession.builder.appName(app_name)
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.sql.adaptive.enabled", "true")
-        .config("spark.sql.adaptive.skewJoin.enabled", "true")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        .config("spark.ui.enabled", "false")
-        .config("spark.ui.showConsoleProgress", "false")
-    )
+    return SparkSession.builder.appName(app_name).config(map=_SETTINGS)
 
 
 @contextmanager
@@ -35,7 +47,7 @@ def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
         spark.conf.set(key, before)
 
 
-def run_together[T](spark: SparkSession, *steps: Callable[[], T]) -> list[T]:
+def run_together(spark: SparkSession, *steps: Callable[[], T]) -> list[T]:
     """Run independent steps side by side, wait for all of them and raise the first failure."""
     with ThreadPoolExecutor(len(steps)) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]

@@ -3,32 +3,36 @@
 from __future__ import annotations
 
 import uuid
+from functools import cached_property
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
 class Location:
     """A file or folder on local disk, HDFS or an object store."""
 
-    def __init__(self, spark: SparkSession, uri: str) -> None:
+    def __init__(self, spark: SparkSession, uri: str, files: JavaObject | None = None) -> None:
         self.spark = spark
         self.uri = uri.rstrip("/")
-        self._path = self._java_class("org.apache.hadoop.fs.Path")(self.uri)
-        self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+        self.name = self.uri.rpartition("/")[2]
+        self._files = files or self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> Location:
-        return Location(self.spark, f"{self.uri}/{name}")
+        return Location(self.spark, f"{self.uri}/{name}", self._files)
 
     def exists(self) -> bool:
+        """Whether there is a file or folder here."""
         return self._files.exists(self._path)
 
     def children(self) -> list[Location]:
-        """What a folder holds; nothing if it does not exist."""
-        if not self.exists():
+        """What a folder holds; nothing if this is no folder."""
+        if not self._files.isDirectory(self._path):
             return []
         return [self / status.getPath().getName() for status in self._files.listStatus(self._path)]
 
     def read_text(self) -> str:
+        """The content of a small file."""
         stream = self._files.open(self._path)
         try:
             return bytes(stream.readAllBytes()).decode()
@@ -37,31 +41,48 @@ class Location:
 
     def write_text(self, text: str) -> None:
         """Create a small file that appears whole or not at all."""
-        draft = self._path.suffix(f".{uuid.uuid4().hex}")
-        stream = self._files.create(draft, False)
+        draft = Location(self.spark, f"{self.uri}.{uuid.uuid4().hex}", self._files)
+        stream = self._files.create(draft._path, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if not self._files.rename(draft, self._path):
-            raise OSError(f"Could not create {self.uri}")
+        draft._rename(self)
 
-    def _java_class(self, name: str):
-        return getattr(self.spark._jvm, name)
+    def move_into(self, folder: Location) -> None:
+        """Add this file or folder to another folder. Nothing that is there gets replaced."""
+        target = folder / self.name
+        if target.exists():
+            for child in self.children():
+                child.move_into(target)
+        else:
+            self._files.mkdirs(folder._path)
+            self._rename(target)
+
+    @cached_property
+    def _path(self) -> JavaObject:
+        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.uri)
+
+    def _rename(self, target: Location) -> None:
+        if not self._files.rename(self._path, target._path):
+            raise OSError(f"Could not move {self.uri} to {target.uri}")
 
 
 class OwnFolder(Location):
     """A new folder with a unique name. It is the only kind of location that can be removed."""
 
     def __init__(self, parent: Location, label: str) -> None:
-        super().__init__(parent.spark, f"{parent.uri}/{label}-{uuid.uuid4().hex}")
+        super().__init__(parent.spark, f"{parent.uri}/{label}-{uuid.uuid4().hex}", parent._files)
         self._files.mkdirs(self._path)
 
     def remove_file(self, name: str) -> None:
+        """Remove one file of this folder."""
         self._files.delete((self / name)._path, False)
 
     def remove(self) -> None:
+        """Remove this folder with all that it holds."""
         self._files.delete(self._path, True)
 
     def remove_at_exit(self) -> None:
+        """Have this folder removed when the application ends."""
         self._files.deleteOnExit(self._path)

@@ -9,10 +9,8 @@ from __future__ import annotations
 import json
 import logging
 from collections.abc import Collection
-from contextlib import AbstractContextManager
-from dataclasses import dataclass
-from functools import reduce
-from typing import Self
+from contextlib import AbstractContextManager, nullcontext
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,17 +18,17 @@ from pyspark.sql.types import StructType
 
 from feedhouse.session import setting
 from feedhouse.sources.locations import Location, OwnFolder
-from feedhouse.sources.workspace import write_and_read
 
 log = logging.getLogger(__name__)
 
-# The value of a table's partition column as text. None stands for the partition of null values,
-# and for the whole of a table that is not partitioned.
-type Partition = str | None
-WHOLE_TABLE = (None,)
+# The value of a table's partition column as text; None is the partition of null values.
+Partition = str | None
+# Stands for all partitions, and is the only partition of a table that is not partitioned.
+WHOLE_TABLE = "*"
 
 _NULL_PARTITION_FOLDER = "__HIVE_DEFAULT_PARTITION__"
-_PLAN = "plan.json"
+_DRAFT = "rows"
+_REPLACED = "replaced.json"
 _APPLIED = "applied"
 
 
@@ -45,7 +43,12 @@ def parallel_folder_writes(spark: SparkSession) -> AbstractContextManager[None]:
 
 @dataclass(frozen=True)
 class Table:
-    """A folder of files with a declared schema, optionally partitioned by a date or a word."""
+    """A folder of files with a declared schema, optionally partitioned by a date or a word.
+
+    Writes to a partitioned table ``rebalance`` their rows: each day is gathered into few files,
+    and a day that is too large for one task is split. Rows that are read from another table with
+    the same partitions can do without that shuffle.
+    """
 
     spark: SparkSession
     path: str
@@ -61,29 +64,46 @@ class Table:
         """All rows. Refuses a half-written table rather than returning part of it."""
         if not self._is_written() or self._pending_revisions():
             raise UnfinishedTableError(f"{self.path} is missing or its last write did not finish")
-        reader = self.spark.read.format(self.file_format).schema(self.schema)
-        return reader.load(self.path).select(*self.schema.names)
+        return self._load(self.path)
+
+    def recovered_rows(self) -> DataFrame:
+        """What a merge starts from: the recovered table, or no rows if it was never built."""
+        self.recover()
+        if not self._is_vacant():
+            return self.read()
+        nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema)
+        return self.spark.range(0).select(*nulls).limit(0)
 
-    def overwrite(self, rows: DataFrame) -> Self:
+    def files(self) -> DataFrame:
+        """The ``partition``, ``file_path`` and ``file_size`` of every file that holds rows."""
+        about_file = ("_metadata.file_path", "_metadata.file_size")
+        return self.read().select(self.partition.alias("partition"), *about_file).distinct()
+
+    def overwrite(self, rows: DataFrame, *, rebalance: bool = True) -> Table:
         """Replace the whole table with rows that do not come from it."""
         self.recover()
-        self._write(rows, "overwrite")
+        self._write(rows, "overwrite", rebalance)
         return self
 
-    def create_if_missing(self) -> Self:
-        """Build the table without rows, unless it exists."""
-        return self if self.exists() else self.overwrite(self.spark.createDataFrame([], self.schema))
+    def overwrite_partitions(self, rows: DataFrame) -> None:
+        """Replace the partitions that occur in rows that do not come from the table."""
+        if not self.exists():
+            self.revise(rows)
+            return
+        self.recover()
+        self._write(rows, "overwrite", rebalance=True, dynamic=True)
 
-    def append(self, rows: DataFrame) -> None:
-        """Add rows without touching any stored file, or build the table from them."""
+    def append(self, rows: DataFrame, *, rebalance: bool = True) -> Table:
+        """Add rows as new files. A stop may leave only some of them; :meth:`revise` never does."""
         self.recover()
-        self._write(rows, "append" if self._is_written() else "overwrite")
+        self._write(rows, "append", rebalance)
+        return self
 
-    def rewrite(self, rows: DataFrame, partitions: Collection[Partition]) -> None:
-        """Replace some partitions with the rows that lie in them, which may come from the table."""
+    def revise(self, rows: DataFrame, replacing: Collection[Partition] = ()) -> None:
+        """Add rows, which may come from the table, in place of all that some partitions hold."""
         with Revision(self) as revision:
-            revision.stage(rows)
-            revision.commit(partitions)
+            revision.draft.append(rows)
+            revision.commit(replacing)
 
     def recover(self) -> None:
         """Finish the revision that a stopped run had committed, if there is one."""
@@ -95,7 +115,7 @@ class Table:
     @property
     def partition(self) -> Column:
         """The partition of a row."""
-        return (F.col(self.partition_by) if self.partition_by else F.lit(None)).cast("string")
+        return F.col(self.partition_by).cast("string") if self.partition_by else F.lit(WHOLE_TABLE)
 
     def in_partitions(self, partitions: Collection[Partition]) -> Column:
         """A condition, never null, that Spark answers from the folder names alone."""
@@ -114,72 +134,85 @@ class Table:
     def _is_written(self) -> bool:
         return Location(self.spark, f"{self.path}/_SUCCESS").exists()
 
+    def _is_vacant(self) -> bool:
+        """Whether the folder holds neither a table nor files of unknown state."""
+        if self._is_written():
+            return False
+        children = Location(self.spark, self.path).children()
+        return all(child.name.startswith(("_", ".")) for child in children)
+
     def _pending_revisions(self) -> list[Location]:
         return [
             folder
             for folder in self._revisions.children()
-            if (folder / _PLAN).exists() and not (folder / _APPLIED).exists()
+            if (folder / _REPLACED).exists() and not (folder / _APPLIED).exists()
         ]
 
-    def _write(self, rows: DataFrame, mode: str, overwrite_mode: str = "static") -> None:
+    def _load(self, path: str) -> DataFrame:
+        return self.spark.read.load(path, self.file_format, self.schema).select(*self.schema.names)
+
+    def _write(self, rows: DataFrame, mode: str, rebalance: bool, dynamic: bool = False) -> None:
         rows = rows.select(*self.schema.names)
-        if not self.partition_by:
-            rows.write.save(self.path, self.file_format, mode)
-            return
-        # Rebalancing gathers each day into few files and splits a day that is too large for one.
-        writer = rows.hint("rebalance", self.partition_by).write
-        with parallel_folder_writes(rows.sparkSession):
-            writer.option("partitionOverwriteMode", overwrite_mode).save(
-                self.path, self.file_format, mode, self.partition_by
-            )
+        if rebalance and self.partition_by:
+            rows = rows.hint("rebalance", self.partition_by)
+        writer = rows.write.option("partitionOverwriteMode", "dynamic" if dynamic else "static")
+        writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        with parallel_folder_writes(rows.sparkSession) if self.partition_by else nullcontext():
+            writer.save(self.path, self.file_format, mode, self.partition_by)
 
     def _apply(self, revision: Location) -> None:
-        """Overwrite partitions from a committed revision. Doing so twice changes nothing."""
-        plan = json.loads((revision / _PLAN).read_text())
-        parts = [f"{revision.uri}/{part}" for part in plan["parts"]]
-        staged = self.spark.read.schema(self.schema).parquet(*parts)
-        self._write(staged.where(self.in_partitions(plan["filled"])), "overwrite", "dynamic")
-        if self.partition_by:
+        """Put a committed revision in place. Doing so again, even halfway, changes nothing."""
+        replaced = json.loads((revision / _REPLACED).read_text())
+        draft = revision / _DRAFT
+        if WHOLE_TABLE in replaced:
+            self._write(self._load(draft.uri), "overwrite", rebalance=False)
+            return
+
+        root = Location(self.spark, self.path)
+        folders = {f"{self.partition_by}={value or _NULL_PARTITION_FOLDER}" for value in replaced}
+        drafted = {child.name for child in draft.children()}
+        for name in drafted - folders:
+            (draft / name).move_into(root)
+        if folders:
+            rows = self._load(draft.uri).where(self.in_partitions(replaced))
+            self._write(rows, "overwrite", rebalance=False, dynamic=True)
             # A dynamic overwrite skips the partitions that get no rows.
-            nothing = staged.drop(self.partition_by).where(F.lit(False))
-            for value in plan["emptied"]:
-                folder = f"{self.path}/{self.partition_by}={value or _NULL_PARTITION_FOLDER}"
-                nothing.write.save(folder, self.file_format, "overwrite")
+            for name in folders - drafted:
+                nothing = rows.drop(self.partition_by).limit(0)
+                nothing.write.save((root / name).uri, self.file_format, "overwrite")
 
 
 class Revision:
-    """New content for some partitions of a table, written beside it before it replaces them.
+    """A change to a table, written to a ``draft`` beside it before the table is touched.
 
     Spark overwrites a partition by dropping the old files and then moving the new ones in. A run
     that stopped between the two would lose the partition's unchanged rows for good. With a
-    committed copy beside the table, :meth:`Table.recover` repeats the overwrite instead.
+    committed draft beside the table, :meth:`Table.recover` finishes the change instead. A draft
+    that was not committed, because a check on it failed for example, leaves no trace.
     """
 
     def __init__(self, table: Table) -> None:
         table.recover()
         self._table = table
         self._folder = OwnFolder(table._revisions, "revision")
-        self._parts: dict[str, DataFrame] = {}
+        self.draft = replace(table, path=(self._folder / _DRAFT).uri)
 
-    def __enter__(self) -> Self:
+    def __enter__(self) -> Revision:
         return self
 
     def __exit__(self, *_failure: object) -> None:
-        if not (self._folder / _PLAN).exists():
+        if not (self._folder / _REPLACED).exists():
             self._folder.remove()
 
-    def stage(self, rows: DataFrame) -> DataFrame:
-        """Add rows to the revision and return them as written."""
-        name = f"rows-{len(self._parts)}"
-        rows = rows.select(*self._table.schema.names)
-        self._parts[name] = write_and_read(self._table.spark, rows, f"{self._folder.uri}/{name}")
-        return self._parts[name]
-
-    def commit(self, partitions: Collection[Partition]) -> None:
-        """Make each of the partitions hold exactly the staged rows that lie in it."""
-        staged = reduce(DataFrame.unionByName, self._parts.values())
-        filled = self._table.partitions_of(staged) & set(partitions)
-        plan = {"parts": [*self._parts], "filled": [*filled], "emptied": [*set(partitions) - filled]}
-        (self._folder / _PLAN).write_text(json.dumps(plan))
+    def commit(self, replacing: Collection[Partition] = ()) -> None:
+        """Add the draft's rows to the table, in place of all that some partitions hold.
+
+        The draft's files for all other partitions are moved in, so they are written only once.
+        """
+        if self._table._is_vacant():
+            replacing = ()
+        elif not self._table._is_written() and WHOLE_TABLE not in replacing:
+            raise UnfinishedTableError(f"{self._table.path} holds files but no finished table")
+        (self._folder / _REPLACED).write_text(json.dumps([*replacing]))
         self._table._apply(self._folder)
-        self._folder.remove_file(_PLAN)
+        self._folder.remove_file(_REPLACED)

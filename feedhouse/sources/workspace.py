@@ -4,8 +4,10 @@ Intermediate results are written there as Parquet. That cuts their lineage, keep
 executors are lost, and tells Spark their true size, from which it chooses how to join them.
 """
 
+from __future__ import annotations
+
 import tempfile
-from typing import Self
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,6 +15,9 @@ from feedhouse.sources.locations import Location, OwnFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# A way to compute rows once: :func:`materialize` or :meth:`Scratch.keep`.
+Keep = Callable[[DataFrame], DataFrame]
+
 
 def shared_folder(spark: SparkSession) -> Location:
     """The session's checkpoint folder. Only a local session may go without naming one."""
@@ -40,13 +45,7 @@ def work_path(spark: SparkSession, name: str) -> str:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once and keep them until the application ends."""
     spark = rows.sparkSession
-    return write_and_read(spark, rows, work_path(spark, "rows"))
-
-
-def write_and_read(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
-    """Write rows to a new folder and return them as ``spark`` reads them from there."""
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _write_and_read(spark, rows, work_path(spark, "rows"))
 
 
 class Scratch:
@@ -56,7 +55,7 @@ class Scratch:
         self._folder = OwnFolder(shared_folder(spark), "scratch")
         self._kept = 0
 
-    def __enter__(self) -> Self:
+    def __enter__(self) -> Scratch:
         return self
 
     def __exit__(self, *_failure: object) -> None:
@@ -65,4 +64,9 @@ class Scratch:
     def keep(self, rows: DataFrame) -> DataFrame:
         """Compute rows once and keep them for the rest of the block."""
         self._kept += 1
-        return write_and_read(self._folder.spark, rows, f"{self._folder.uri}/{self._kept}")
+        return _write_and_read(self._folder.spark, rows, f"{self._folder.uri}/{self._kept}")
+
+
+def _write_and_read(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)

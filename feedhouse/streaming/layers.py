@@ -11,13 +11,12 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from feedhouse import schemas
 from feedhouse.functions.names import dimension_keys
-from feedhouse.operators.cleaning import EARLIEST_COPY
 from feedhouse.operators.contract import check_lines
 from feedhouse.operators.merge import merge_best
 from feedhouse.operators.star import source_facts
 from feedhouse.operators.versions import Survivor
-from feedhouse.plans.silver import gate_and_clean
-from feedhouse.sources.tables import Table
+from feedhouse.plans.silver import merge_into_silver
+from feedhouse.sources.tables import WHOLE_TABLE, Table
 from feedhouse.sources.workspace import Scratch
 
 # Of the versions of an event the one loaded last survives; the other columns only break ties.
@@ -33,7 +32,8 @@ def split_by_contract(lines: DataFrame, path: str) -> DataStreamWriter:
 
     One sink writes both, so a line is parsed once and the two folders commit together.
     """
-    return check_lines(lines).writeStream.format("parquet").partitionBy("outcome").option("path", path)
+    writer = check_lines(lines).writeStream.format("parquet")
+    return writer.partitionBy("outcome").option("path", path)
 
 
 def keep_silver_current(records: DataFrame, silver: Table) -> DataStreamWriter:
@@ -41,8 +41,7 @@ def keep_silver_current(records: DataFrame, silver: Table) -> DataStreamWriter:
 
     def merge(batch: DataFrame, _batch_id: int) -> None:
         with Scratch(silver.spark) as scratch:
-            events, _ = gate_and_clean(batch, scratch)
-            merge_best(silver, events, EARLIEST_COPY)
+            merge_into_silver(batch, silver, scratch.keep)
 
     return records.writeStream.foreachBatch(merge)
 
@@ -54,8 +53,8 @@ def live_facts_table(spark: SparkSession, path: str) -> Table:
 
 def keep_facts_current(source: DataFrame, facts: Table) -> DataStreamWriter:
     """Merge each batch of warehouse rows, keeping the latest version of every event."""
-    identified = source_facts(source.where(F.col("id").isNotNull()), "loaded_at")
-    return identified.writeStream.foreachBatch(lambda batch, _: merge_best(facts, batch, LATEST_LOAD))
+    rows = source_facts(source.where(F.col("id").isNotNull()), "loaded_at")
+    return rows.writeStream.foreachBatch(lambda batch, _: merge_best(facts, batch, LATEST_LOAD))
 
 
 def dimension_keys_table(spark: SparkSession, path: str) -> Table:
@@ -67,15 +66,16 @@ def dimension_keys_table(spark: SparkSession, path: str) -> Table:
         first_seen=schemas.TIME,
         last_seen=schemas.TIME,
     )
-    return Table(spark, path, schema, "dimension")
+    return Table(spark, path, schema)
 
 
 def known_keys(actors: DataFrame, repos: DataFrame) -> DataFrame:
     """The first content of a :func:`dimension_keys_table`: the stored names, not yet seen."""
-    names = actors.select(F.lit("actor"), "actor_login").union(repos.select(F.lit("repo"), "repo_name"))
     never = F.lit(None).cast(schemas.TIME)
     return (
-        names.toDF(*_KEY)
+        actors.select(F.lit("actor"), "actor_login")
+        .union(repos.select(F.lit("repo"), "repo_name"))
+        .toDF(*_KEY)
         .dropna()
         .distinct()
         .withColumns({"is_new": F.lit(False), "first_seen": never, "last_seen": never})
@@ -92,9 +92,8 @@ def keep_dimension_keys_current(source: DataFrame, keys: Table) -> DataStreamWri
     ).where(F.col("key_value").isNotNull())
 
     def merge(batch: DataFrame, _batch_id: int) -> None:
-        keys.create_if_missing().recover()
         merged = (
-            keys.read()
+            keys.recovered_rows()
             .unionByName(batch)
             .groupBy(*_KEY)
             .agg(
@@ -103,6 +102,6 @@ def keep_dimension_keys_current(source: DataFrame, keys: Table) -> DataStreamWri
                 F.max("last_seen").alias("last_seen"),
             )
         )
-        keys.rewrite(merged, ["actor", "repo"])
+        keys.revise(merged, replacing=[WHOLE_TABLE])
 
     return sightings.writeStream.foreachBatch(merge)

@@ -1,19 +1,17 @@
 """Live counters over the stream of warehouse loads. No row is ever too late for them."""
 
 from dataclasses import dataclass
-from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
 from feedhouse import schemas
 from feedhouse.functions.event_types import WAREHOUSE_TYPES
-from feedhouse.functions.times import HOUR, day_of, hour_floor, slot_of, slot_start
-from feedhouse.operators.joins import lookup_join
-from feedhouse.operators.merge import delete_insert
+from feedhouse.functions.times import HOUR, day_of, hour_floor
+from feedhouse.operators.sliding import SlidingWindows
 from feedhouse.sources.tables import Table
-from feedhouse.sources.workspace import Scratch
 
 
 def load_counters(source: DataFrame) -> DataFrame:
@@ -44,68 +42,53 @@ class DistinctCounter:
     """Exact counts of distinct ``member`` values for each ``group`` and window of event time.
 
     Without a limit on lateness, every member has to be remembered for good. That memory is a table
-    partitioned by day instead of stream state: a batch appends to it and recounts only the windows
+    partitioned by day instead of stream state: a batch appends to it and recounts only the days
     that it touches. Members appended twice count once, so repeating a batch changes nothing.
     """
 
     group: str
     member: str
-    start_name: str
-    count_name: str
-    length: timedelta = HOUR
-    slide: timedelta = HOUR
+    windows: SlidingWindows
     at_least: int = 1
 
     def counts_table(self, spark: SparkSession, folder: str) -> Table:
-        """The windows that have ``at_least`` members."""
-        types = {self.start_name: schemas.TIME, self.group: schemas.TEXT}
-        schema = schemas.columns(**types, **{self.count_name: schemas.LONG}, day=schemas.DATE)
-        return Table(spark, f"{folder}/counts", schema, "day")
-
-    def members_table(self, spark: SparkSession, folder: str) -> Table:
-        """Who was seen in which ``slot``, the stretch between two window starts."""
-        types = {self.group: schemas.TEXT, self.member: schemas.TEXT}
-        schema = schemas.columns(**types, slot=schemas.LONG, day=schemas.DATE)
-        return Table(spark, f"{folder}/members", schema, "day")
+        """The ``window_start`` and number of ``members`` of each window that has enough."""
+        schema = schemas.columns(
+            **{self.group: schemas.TEXT}, window_start=schemas.TIME, members=schemas.LONG
+        )
+        return _by_day(spark, f"{folder}/counts", schema)
+
+    def marks_table(self, spark: SparkSession, folder: str) -> Table:
+        """Who was seen in which windows."""
+        names = {self.group: schemas.TEXT, self.member: schemas.TEXT}
+        schema = schemas.columns(**names, block=schemas.LONG, marks=schemas.LONG)
+        return _by_day(spark, f"{folder}/marks", schema)
 
     def keep_current(self, source: DataFrame, folder: str) -> DataStreamWriter:
         """Maintain both tables below a folder from a stream of flat events."""
-        members = self.members_table(source.sparkSession, folder)
+        marks = self.marks_table(source.sparkSession, folder)
         counts = self.counts_table(source.sparkSession, folder)
-        slot = slot_of(F.col("created_at_ts"), self.slide).alias("slot")
-        sightings = source.select(self.group, self.member, slot).dropna()
-        return sightings.writeStream.foreachBatch(lambda batch, _: self._add(batch, members, counts))
-
-    def _add(self, sightings: DataFrame, members: Table, counts: Table) -> None:
-        slot, window = F.col("slot"), F.col("window")
-        reach = self.length // self.slide - 1
-        windows_of_slot = F.explode(F.sequence(slot - reach, slot))
-        members.append(sightings.distinct().withColumn("day", self._day(slot)))
-
-        with Scratch(members.spark) as scratch:
-            slots = sightings.select(slot).distinct()
-            touched = scratch.keep(slots.select(windows_of_slot.alias("window")).distinct())
-            covered = touched.select(F.explode(F.sequence(window, window + reach)).alias("slot"))
-            days = members.partitions_of(covered.withColumn("day", self._day(slot)))
-
-            nearby = members.read().where(members.in_partitions(days))
-            recount = (
-                lookup_join(nearby.withColumn("window", windows_of_slot), touched, "window")
-                .groupBy(self.group, window)
-                .agg(F.count_distinct(self.member).alias(self.count_name))
-                .where(F.col(self.count_name) >= self.at_least)
-                .withColumn(self.start_name, slot_start(window, self.slide))
-            )
-            delete_insert(counts, recount.withColumn("day", self._day(window)), self.start_name)
-
-    def _day(self, slot: Column) -> Column:
-        return day_of(slot_start(slot, self.slide))
+
+        def add(batch: DataFrame, _batch_id: int) -> None:
+            marks.append(batch)
+            touched = marks.read().where(marks.in_partitions(marks.partitions_of(batch)))
+            recount = self.windows.count(touched, [self.group, "day"], self.member, self.at_least)
+            counts.overwrite_partitions(recount)
+
+        sightings = source.select(self.group, self.member, "created_at_ts").dropna()
+        day = day_of(self.windows.start_of(F.col("block")))
+        marked = self.windows.mark(sightings, "created_at_ts").withColumn("day", day)
+        return marked.writeStream.foreachBatch(add)
 
 
 # Events for each hour and type, where an event that is delivered again counts once.
-HOURLY_EVENTS = DistinctCounter("type", "id", "event_hour", "events")
+HOURLY_EVENTS = DistinctCounter("type", "id", SlidingWindows(length=HOUR, slide=HOUR))
 
 # Hours, starting at every quarter, in which at least three accounts are active in one repository.
 REPO_SURGES = DistinctCounter(
-    "repo_name", "actor_login", "window_start", "actors", slide=timedelta(minutes=15), at_least=3
+    "repo_name", "actor_login", SlidingWindows(length=HOUR, slide=HOUR / 4), at_least=3
 )
+
+
+def _by_day(spark: SparkSession, path: str, schema: StructType) -> Table:
+    return Table(spark, path, schemas.columns(schema, day=schemas.DATE), "day")

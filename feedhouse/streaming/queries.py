@@ -28,7 +28,7 @@ def stream_bronze_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
         bronze.append_records(records, lakehouse.bronze_path)
         stream = bronze.stream_records(spark, lakehouse.bronze_path)
         drain(layers.keep_silver_current(stream, lakehouse.silver), checkpoint)
-    return lakehouse.silver.create_if_missing().read()
+    return lakehouse.silver.recovered_rows()
 
 
 def stream_contract_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,13 +61,13 @@ def stream_dimension_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_hourly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live counts of distinct events for each hour and type."""
     counts = _counted(spark, data_dir, monitors.HOURLY_EVENTS)
-    return counts.select("event_hour", F.col("type").alias("event_type"), "events")
+    return counts.select("window_start", "type", "members").toDF("event_hour", "event_type", "events")
 
 
 def stream_repo_surges(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sliding hours in which several accounts are active in one repository."""
     surges = _counted(spark, data_dir, monitors.REPO_SURGES)
-    return surges.select("repo_name", "window_start", "actors")
+    return surges.select("repo_name", "window_start", F.col("members").alias("actors"))
 
 
 def stream_load_monitor(spark: SparkSession, data_dir: str) -> DataFrame:

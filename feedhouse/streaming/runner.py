@@ -19,9 +19,8 @@ def deliveries(rows: DataFrame, arrival: str, count: int = 3) -> Iterator[DataFr
     """All rows, cut into deliveries of about equal size in the order of their ``arrival`` column."""
     shares = [part / count for part in range(1, count)]
     cuts = rows.select(F.percentile_approx(arrival, shares, 100)).first()[0] or []
-    number = F.lit(0)
-    for position, cut in enumerate(cuts, start=1):
+    for cut in cuts:
         bound = time_literal(cut) if isinstance(cut, datetime) else F.lit(cut)
-        number = F.when(F.col(arrival) > bound, position).otherwise(number)
-    for position in range(len(cuts) + 1):
-        yield rows.where(number == position)
+        yield rows.where(F.col(arrival) <= bound)
+        rows = rows.where((F.col(arrival) > bound) | F.col(arrival).isNull())
+    yield rows

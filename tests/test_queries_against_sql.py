@@ -22,6 +22,11 @@ EXPECTED = {
     plans.bronze_partition_scan: plans_sql.RECORDS_OF_DAYS,
     plans.bronze_gate_report: plans_sql.BRONZE_GATE_OUTCOMES,
     plans.silver_gate_report: plans_sql.SILVER_GATE_OUTCOMES,
+    plans.flatten_events: plans_sql.FLAT_RECORDS,
+    plans.drop_incomplete: plans_sql.COMPLETE_RECORDS,
+    plans.allowed_event_types: plans_sql.ALLOWED_RECORDS,
+    plans.normalize_names: plans_sql.RESPELLED_RECORDS,
+    plans.dedup_events: plans_sql.SILVER_EVENTS,
     plans.silver_refresh: plans_sql.SILVER_EVENTS,
     plans.silver_rejects: plans_sql.REJECTED_RECORDS,
     plans.silver_incremental_merge: plans_sql.SILVER_CHANGES,
@@ -29,6 +34,7 @@ EXPECTED = {
     plans.table_overwrite_roundtrip: plans_sql.WHOLE_SOURCE,
     plans.staging_build: plans_sql.FULL_STAGING,
     plans.staging_upsert: plans_sql.MERGED_STAGING,
+    plans.staging_load_merge: plans_sql.STAGING_WITH_LAST_LOADS,
     plans.dim_actors_build: plans_sql.FULL_ACTORS,
     plans.dim_actors_upsert: plans_sql.MERGED_ACTORS,
     plans.dim_repos_build: plans_sql.FULL_REPOS,
@@ -39,6 +45,7 @@ EXPECTED = {
     plans.gold_incremental_run: plans_sql.FACTS_AFTER_HOURLY_RUN,
     plans.hourly_runs_catch_up: plans_sql.CAUGHT_UP_STAGING,
     plans.fact_day_backfill: plans_sql.BACKFILLED_FACTS,
+    plans.fact_repair: plans_sql.REPAIRED_FACTS,
     plans.hourly_rollup_refresh: plans_sql.CHANGED_HOURLY_COUNTS,
     plans.declared_tests_report: plans_sql.DATA_TEST_OUTCOMES,
     plans.unique_violations: plans_sql.REPEATED_KEYS,
@@ -48,6 +55,7 @@ EXPECTED = {
     plans.archive_to_gold_next_hour: plans_sql.FACTS_OF_TWO_RUNS,
     plans.archive_to_gold_restart: plans_sql.LAYER_SIZES,
     audits.archive_gaps: audits_sql.UNCOVERED_STRETCHES,
+    audits.archive_replacement_changes: audits_sql.REPLACEMENT_CHANGES,
     audits.feed_schema_drift: audits_sql.KEY_INVENTORY,
     audits.silver_funnel: audits_sql.CLEANING_FUNNEL,
     audits.duplicate_id_conflicts: audits_sql.REPEATED_IDS,
@@ -55,10 +63,12 @@ EXPECTED = {
     audits.hourly_volume_anomalies: audits_sql.VOLUME_ANOMALIES,
     audits.late_events_lost: audits_sql.LOST_EVENTS,
     audits.lookback_coverage: audits_sql.MISSED_BY_LOOKBACK,
+    audits.quality_profile: audits_sql.COLUMN_PROFILE,
     audits.source_staging_reconciliation: audits_sql.RECONCILIATION,
     audits.fact_integrity_audit: audits_sql.FACT_INTEGRITY,
     marts.push_commits: marts_sql.COMMITS,
     marts.issue_response_times: marts_sql.ISSUE_RESPONSES,
+    marts.pull_request_cycle_times: marts_sql.PULL_REQUEST_CYCLES,
     marts.repo_name_history: marts_sql.NAME_HISTORY,
     marts.hourly_category_activity: marts_sql.HOURLY_BY_CATEGORY,
     marts.daily_repo_activity: marts_sql.DAILY_ACTIVITY,
