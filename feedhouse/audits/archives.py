@@ -90,7 +90,7 @@ def replacement_changes(fetches: DataFrame, lines: DataFrame) -> DataFrame:
 
 def key_inventory(fetches: DataFrame, lines: DataFrame) -> DataFrame:
     """Every key path of up to two levels, by JSON type, with the hours in which it was seen."""
-    document = member(F.col("envelope"), as_type=_MEMBERS)
+    document = member(as_type=_MEMBERS)
     found = F.array_distinct(F.flatten(F.transform(F.map_entries(document), _typed_paths)))
     per_file = (
         parse_lines(lines)

@@ -5,9 +5,11 @@ The text is therefore parsed inside an envelope, ``[<text>,<hash of the text>]``
 one JSON value if, and only if, the envelope parses and its second element is that hash.
 """
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedhouse.functions.evaluation import compute_once
+
 # The first three letters of Spark's name for each type that parsed JSON can have.
 _TYPE_WORDS = {
     "STR": "string",
@@ -21,21 +23,28 @@ _TYPE_WORDS = {
 }
 
 
-def parse_envelope(text: Column) -> Column:
-    """Parse text into the envelope that the other functions of this module take."""
-    return F.try_parse_json(
-        F.concat(F.lit("["), text, F.lit(","), F.xxhash64(text).cast("string"), F.lit("]"))
-    )
-
+def parse_json(rows: DataFrame, column: str) -> DataFrame:
+    """Parse a text column once. Adds ``is_json``, and the envelope that :func:`member` reads.
 
-def holds_one_value(envelope: Column, text: Column) -> Column:
-    """Whether the text that an envelope was parsed from is exactly one JSON value."""
-    return F.try_variant_get(envelope, "$[1]", "bigint").eqNullSafe(F.xxhash64(text))
+    Of a repeated key the last counts. Spark offers that only as a session setting, which it reads
+    when the query runs, so the setting is switched on here and stays on.
+    """
+    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    seal = F.xxhash64(column)
+    wrapped = F.concat(F.lit("["), column, F.lit(","), seal.cast("string"), F.lit("]"))
+    parsed = compute_once(rows, envelope=F.try_parse_json(wrapped))
+    found_seal = F.try_variant_get("envelope", "$[1]", "bigint")
+    return parsed.withColumn("is_json", found_seal.eqNullSafe(seal))
 
 
-def member(envelope: Column, *path: str, as_type: str = "variant") -> Column:
+def member(*path: str, as_type: str = "variant") -> Column:
     """The value at a path of keys in the parsed text; null if absent or not castable."""
-    return F.try_variant_get(envelope, ".".join(("$[0]", *path)), as_type)
+    return F.try_variant_get("envelope", ".".join(("$[0]", *path)), as_type)
+
+
+def as_integer(value: Column) -> Column:
+    """A variant as ``bigint`` if it is a JSON integer; null for fractions and digits in quotes."""
+    return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast("bigint"))
 
 
 def is_object(value: Column) -> Column:

@@ -27,5 +27,6 @@ def segment_accounts(events: DataFrame, segments: int = 4, seed: int = 0) -> Dat
         return mixes.withColumn("segment", F.lit(0))
 
     points = VectorAssembler(inputCols=[*_SHARES.values()], outputCol="features").transform(mixes)
-    model = KMeans(k=segments, seed=seed, maxIter=50, predictionCol="segment").fit(points)
-    return model.transform(points).drop("features")
+    # The row solver copes with fewer distinct points than segments; the block solver fails.
+    k_means = KMeans(k=segments, seed=seed, maxIter=50, solver="row", predictionCol="segment")
+    return k_means.fit(points).transform(points).drop("features")

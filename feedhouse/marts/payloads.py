@@ -3,46 +3,42 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedhouse.functions.evaluation import compute_once
+from feedhouse.functions.strict_json import as_integer, member, parse_json
 from feedhouse.functions.times import seconds_between
 from feedhouse.operators.cleaning import flatten, normalize_names
 from feedhouse.operators.joins import lookup_join
 from feedhouse.operators.sequences import value_runs
 from feedhouse.sources.workspace import materialize
 
-_PUSH_PAYLOAD = "ref string, commits array<struct<sha: string, message: string>>"
-_ISSUE_PAYLOAD = "action string, issue struct<number: bigint>"
-_PULL_PAYLOAD = """
-    action string, pull_request struct<number: bigint, merged: boolean>, review struct<state: string>
-"""
-
 
 def commits(records: DataFrame) -> DataFrame:
     """One row for each distinct commit of each push, numbered within the push from 1."""
-    pushes = compute_once(records.where(F.col("type") == "PushEvent"), push=_payload(_PUSH_PAYLOAD))
+    pushed = member("commits", as_type="array<struct<sha: string, message: string>>")
     return (
-        pushes.select("id", "repo", "push.ref", F.posexplode("push.commits").alias("at", "commit"))
+        _with_payload(records, "PushEvent")
         .select(
             F.col("id").alias("event_id"),
             F.col("repo.id").alias("repo_id"),
-            "ref",
-            (F.col("at") + 1).alias("commit_no"),
-            "commit.*",
+            member("ref", as_type="string").alias("ref"),
+            pushed.alias("commits"),
         )
+        .select("event_id", "repo_id", "ref", F.posexplode("commits").alias("at", "commit"))
+        .select("event_id", "repo_id", "ref", (F.col("at") + 1).alias("commit_no"), "commit.*")
         .distinct()
     )
 
 
 def issue_responses(records: DataFrame) -> DataFrame:
     """How long each issue waited for its first comment and for being closed, from its opening."""
-    action = F.col("details.action")
-    step = F.when(F.col("type") == "IssueCommentEvent", "commented").when(
-        action.isin("opened", "closed"), action
-    )
-    steps = _with_details(records, _ISSUE_PAYLOAD, "IssuesEvent", "IssueCommentEvent").withColumns(
-        {"issue_number": F.col("details.issue.number"), "step": step}
+    action, is_comment = member("action", as_type="string"), F.col("type") == "IssueCommentEvent"
+    step = F.when(is_comment, "commented").when(action.isin("opened", "closed"), action)
+    events = _with_payload(records, "IssuesEvent", "IssueCommentEvent")
+    reached = _milestones(
+        events.withColumns({"issue_number": as_integer(member("issue", "number")), "step": step}),
+        "issue_number",
+        first_comment_at=["commented"],
+        closed_at=["closed"],
     )
-    reached = _milestones(steps, "issue_number", first_comment_at=["commented"], closed_at=["closed"])
     return reached.withColumns(
         {"seconds_to_comment": _wait("first_comment_at"), "seconds_to_close": _wait("closed_at")}
     )
@@ -50,16 +46,17 @@ def issue_responses(records: DataFrame) -> DataFrame:
 
 def pull_request_cycles(records: DataFrame) -> DataFrame:
     """When each pull request was opened, first reviewed, approved, closed and merged."""
-    action, is_review = F.col("details.action"), F.col("type") == "PullRequestReviewEvent"
+    action, is_review = member("action", as_type="string"), F.col("type") != "PullRequestEvent"
     step = (
-        F.when(is_review & (F.col("details.review.state") == "approved"), "approved")
+        F.when(is_review & (member("review", "state", as_type="string") == "approved"), "approved")
         .when(is_review, "reviewed")
-        .when((action == "closed") & F.col("details.pull_request.merged"), "merged")
+        .when((action == "closed") & member("pull_request", "merged", as_type="boolean"), "merged")
         .when(action.isin("opened", "closed"), action)
     )
-    events = _with_details(records, _PULL_PAYLOAD, "PullRequestEvent", "PullRequestReviewEvent")
+    number = as_integer(member("pull_request", "number"))
+    events = _with_payload(records, "PullRequestEvent", "PullRequestReviewEvent")
     reached = _milestones(
-        events.withColumns({"pull_number": F.col("details.pull_request.number"), "step": step}),
+        events.withColumns({"pull_number": number, "step": step}),
         "pull_number",
         first_review_at=["reviewed", "approved"],
         approved_at=["approved"],
@@ -87,18 +84,14 @@ def name_history(records: DataFrame) -> DataFrame:
     )
 
 
-def _payload(schema: str) -> Column:
-    return F.from_json("payload", schema, {"allowSingleQuotes": "false"})
-
-
-def _with_details(records: DataFrame, schema: str, *types: str) -> DataFrame:
-    return compute_once(flatten(records.where(F.col("type").isin(*types))), details=_payload(schema))
+def _with_payload(records: DataFrame, *types: str) -> DataFrame:
+    return parse_json(records.where(F.col("type").isin(*types)), "payload").where("is_json")
 
 
 def _milestones(steps: DataFrame, number: str, **milestones: list[str]) -> DataFrame:
     """For each numbered item, when it was opened and when it first took a milestone's ``step``."""
     item, step, time = ["repo_id", number], F.col("step"), F.col("created_at_ts")
-    steps = materialize(steps.select(*item, step, time).dropna())
+    steps = materialize(flatten(steps).select(*item, step, time).dropna())
     openings = steps.where(step == "opened").groupBy(*item).agg(F.min(time).alias("opened_at"))
     firsts = [
         F.min(F.when(step.isin(wanted) & (time >= F.col("opened_at")), time)).alias(name)

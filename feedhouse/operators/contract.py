@@ -5,14 +5,7 @@ from pyspark.sql import functions as F
 
 from feedhouse import schemas
 from feedhouse.functions.evaluation import compute_once
-from feedhouse.functions.strict_json import (
-    holds_one_value,
-    is_blank,
-    is_object,
-    is_string,
-    member,
-    parse_envelope,
-)
+from feedhouse.functions.strict_json import is_blank, is_object, is_string, member, parse_json
 
 # The keys that every record needs and their JSON types, in the order in which they are checked.
 # Other keys are allowed, and the format of the time is left to the silver job.
@@ -29,15 +22,8 @@ HTTP_NOT_FOUND = 404
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
-    """Drop blank lines and parse the others once, adding ``envelope`` and ``is_json``.
-
-    Of a repeated key the last counts. Spark offers that only as a session setting, which it reads
-    when the query runs, so the setting is switched on here and stays on.
-    """
-    lines.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    line = F.col("raw_line")
-    parsed = compute_once(lines.where(~is_blank(line)), envelope=parse_envelope(line))
-    return parsed.withColumn("is_json", holds_one_value(F.col("envelope"), line))
+    """Drop blank lines and parse the others."""
+    return parse_json(lines.where(~is_blank(F.col("raw_line"))), "raw_line")
 
 
 def check_lines(lines: DataFrame) -> DataFrame:
@@ -55,7 +41,7 @@ def valid_records(lines: DataFrame, *carried: str) -> DataFrame:
     """The lines that meet the contract, as bronze records; all other lines give no row."""
     valid = parse_lines(lines).where(_first_breach().isNull())
     keys = [
-        member(F.col("envelope"), key.name, as_type=key.dataType.simpleString()).alias(key.name)
+        member(key.name, as_type=key.dataType.simpleString()).alias(key.name)
         for key in schemas.BRONZE_RECORD
     ]
     return valid.select(*keys, *carried)
@@ -67,7 +53,7 @@ def required_values(lines: DataFrame) -> DataFrame:
     A value is null if it is absent or JSON null, or if the line is not exactly one JSON object.
     """
     values = [
-        F.when(F.col("is_json") & ~F.is_variant_null(_value(key)), _value(key)).alias(key)
+        F.when(F.col("is_json") & ~F.is_variant_null(member(key)), member(key)).alias(key)
         for key in REQUIRED_KEYS
     ]
     return parse_lines(lines).select(*values)
@@ -103,10 +89,6 @@ def judge_fetches(fetches: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
-def _value(*path: str) -> Column:
-    return member(F.col("envelope"), *path)
-
-
 def _first_breach() -> Column:
     """A parsed line's (``violation``, ``field``), or null if it meets the contract."""
 
@@ -116,9 +98,9 @@ def _first_breach() -> Column:
         )
 
     result = F.when(~F.col("is_json"), breach("invalid_json"))
-    result = result.when(~is_object(_value()), breach("not_object"))
+    result = result.when(~is_object(member()), breach("not_object"))
     for key, has_its_type in REQUIRED_KEYS.items():
-        value = _value(key)
+        value = member(key)
         violation = F.when(value.isNull(), "missing_key").otherwise("wrong_type")
         result = result.when(~has_its_type(value), breach(violation, key))
     return result

@@ -6,6 +6,7 @@ import pytest
 
 from feedhouse.session import session_builder, setting
 from feedhouse.sources.workspace import SHARED_FOLDER_SETTING
+from tests.odd_tables import OddRows, write_tables
 
 pytest.register_assert_rewrite("tests.comparison")
 
@@ -16,6 +17,7 @@ def spark(tmp_path_factory):
         session_builder("feedhouse-tests")
         .master("local[4]")
         .config("spark.driver.memory", "4g")
+        .config("spark.sql.artifact.isolation.enabled", "false")
         .config("spark.sql.shuffle.partitions", "4")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("catalog")))
@@ -38,6 +40,16 @@ def large_data_dir():
     return f"{os.environ['TEST_DATA_DIR']}/sf0.1"
 
 
+@pytest.fixture(scope="session")
+def odd_data_dir(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("odd"), OddRows(1).tables())
+
+
+@pytest.fixture(scope="session")
+def empty_data_dir(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("empty"), {})
+
+
 @pytest.fixture
 def without_broadcast(spark):
     """Make every table count as large, so that the paths for large tables run."""

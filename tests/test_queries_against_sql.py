@@ -10,6 +10,7 @@ from feedhouse.network import expected_sql as network_sql
 from feedhouse.network import queries as network
 from feedhouse.plans import expected_sql as plans_sql
 from feedhouse.plans import queries as plans
+from feedhouse.session import run_together
 from feedhouse.streaming import expected_sql as streaming_sql
 from feedhouse.streaming import queries as streaming
 from tests.comparison import assert_matches_sql
@@ -97,5 +98,8 @@ EXPECTED = {
 
 
 @pytest.mark.parametrize("query", EXPECTED, ids=lambda query: query.__name__)
-def test_query_returns_what_its_sql_states(spark, data_dir, query):
-    assert_matches_sql(query(spark, data_dir), EXPECTED[query], data_dir)
+def test_query_returns_what_its_sql_states(spark, data_dir, odd_data_dir, empty_data_dir, query):
+    def compare_on(folder):
+        return lambda: assert_matches_sql(query(spark, folder), EXPECTED[query], folder)
+
+    run_together(spark, *map(compare_on, (data_dir, odd_data_dir, empty_data_dir)))
