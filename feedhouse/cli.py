@@ -8,6 +8,7 @@ import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date, datetime, timezone
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -25,8 +26,7 @@ from feedhouse.sources import bronze
 from feedhouse.sources.downloads import read_downloads
 from feedhouse.sources.inputs import load_all
 from feedhouse.streaming import queries as streaming_queries
-from feedhouse.streaming.layers import keep_silver_current
-from feedhouse.streaming.runner import drain
+from feedhouse.streaming.layers import merge_new_files
 
 log = logging.getLogger(__name__)
 
@@ -67,7 +67,10 @@ def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 def _run(spark: SparkSession, options: Namespace) -> None:
     """The hourly run: land new archives, refresh silver and update gold."""
     lakehouse = Lakehouse(spark, options.lakehouse)
-    hourly_run.run_all(*_archives(spark, options), lakehouse, _lookback(options))
+    merge = partial(merge_new_files, checkpoint=f"{options.lakehouse}/silver.checkpoint")
+    update = merge if options.merge_silver else silver.refresh_silver
+    fetches, lines = _archives(spark, options)
+    hourly_run.run_all(fetches, lines, lakehouse, _lookback(options), update_silver=update)
 
 
 def _land(spark: SparkSession, options: Namespace) -> None:
@@ -89,8 +92,7 @@ def _silver(spark: SparkSession, options: Namespace) -> None:
 
 def _stream(spark: SparkSession, options: Namespace) -> None:
     """Merge the bronze files that a checkpoint has not seen into silver."""
-    records = bronze.stream_records(spark, options.bronze, maxBytesPerTrigger=options.batch_bytes)
-    drain(keep_silver_current(records, silver_table(spark, options.silver)), options.checkpoint)
+    merge_new_files(options.bronze, silver_table(spark, options.silver), options.checkpoint)
 
 
 def _copy(spark: SparkSession, options: Namespace) -> None:
@@ -170,16 +172,16 @@ def _parser() -> ArgumentParser:
             add_options(added)
         return added
 
-    add(_run, "lakehouse", sharing=[_archive_options, _lookback_options])
+    add(_run, "lakehouse", sharing=[_archive_options, _lookback_options]).add_argument(
+        "--merge-silver", action="store_true", help="merge new files instead of rebuilding silver"
+    )
     add(_land, "bronze", sharing=[_archive_options]).add_argument(
         "--hours", nargs="+", type=datetime.fromisoformat, help="land only these: 2024-06-22T12"
     )
     add(_silver, "bronze", "silver").add_argument(
         "--merge-from", type=date.fromisoformat, metavar="DAY", help="merge instead of rebuilding"
     )
-    add(_stream, "bronze", "silver", "checkpoint").add_argument(
-        "--batch-bytes", type=int, default=10 << 30, help="compressed bytes in one batch"
-    )
+    add(_stream, "bronze", "silver", "checkpoint")
     add(_copy, "silver", "source", sharing=[_run_time_option])
     add(_gold, "warehouse", sharing=[_event_options, _lookback_options])
     backfill = add(_backfill, "warehouse", sharing=[_event_options])

@@ -9,9 +9,8 @@ def compute_once(rows: DataFrame, **columns: Column) -> DataFrame:
 
     Spark pushes a filter on a derived column below the projection and evaluates the expression
     again for every mention, which multiplies the cost of parsing. It never pushes a filter through
-    a generator, so the columns are produced by one that yields a single row.
+    a generator, so the computed columns are passed through one that yields a single row.
     """
-    others = [name for name in rows.columns if name not in columns]
-    values = F.struct(*(column.alias(name) for name, column in columns.items()))
-    computed = rows.select(*others, F.inline(F.array(values)))
-    return computed.select(*dict.fromkeys([*rows.columns, *columns]))
+    computed = rows.withColumns(columns)
+    others = [name for name in computed.columns if name not in columns]
+    return computed.select(*others, F.inline(F.array(F.struct(*columns)))).select(computed.columns)

@@ -15,6 +15,9 @@ from feedhouse.functions.times import HOUR, slot_of
 from feedhouse.learning.scoring import area_under_roc, learn_score
 from feedhouse.sources.workspace import materialize
 
+# The periods in which events are tested for a rhythm: from a day down to a timer's jitter.
+_RHYTHM_SECONDS = (86_400, 3600, 600, 120)
+
 
 def behaviour(events: DataFrame) -> DataFrame:
     """One row for each account, with its number of ``events`` and then the model's features."""
@@ -26,11 +29,12 @@ def behaviour(events: DataFrame) -> DataFrame:
         "weekend_share": F.count_if(F.weekday(time) >= 5) / rows,
         "code_share": F.count_if(F.col("type").isin(*CATEGORY_TYPES["Code"])) / rows,
     }
-    cycles = {"hour": F.hour(time) / 24, "minute": F.minute(time) / 60, "second": F.second(time) / 60}
-    for name, phase in cycles.items():
-        features[f"same_{name}"] = _alignment(phase)
+    second_of_day = F.hour(time) * 3600 + F.minute(time) * 60 + F.second(time)
+    for period in _RHYTHM_SECONDS:
+        alignment = _alignment(second_of_day / period)
+        features[f"rhythm_{period}"] = alignment
         # A few events align by chance, so alignment also enters weighted by the evidence for it.
-        features[f"same_{name}_often"] = _alignment(phase) * F.log1p(active_hours)
+        features[f"lasting_rhythm_{period}"] = alignment * F.log1p(active_hours)
     return (
         events.where(F.col("actor_login").isNotNull())
         .groupBy("actor_login")
@@ -46,10 +50,12 @@ def score_accounts(events: DataFrame, labels: DataFrame, test_from: date) -> Dat
         .when(F.col("reviewed_on") < test_from, "train")
         .otherwise("test")
     )
-    labelled = materialize(accounts.join(labels, "actor_login", "left").withColumn("label_use", label_use))
+    labelled = materialize(accounts.join(labels, "actor_login", "left"))
+    labelled = labelled.withColumn("label_use", label_use)
     training = labelled.where(F.col("label_use") == "train")
     score = learn_score(training, accounts.drop("actor_login", "events").columns, "is_automated")
-    return labelled.select("actor_login", "events", "label_use", score.alias("score"), "is_automated")
+    scored = labelled.withColumn("score", score)
+    return scored.select("actor_login", "events", "label_use", "score", "is_automated")
 
 
 def held_out_auc(scored: DataFrame) -> float | None:

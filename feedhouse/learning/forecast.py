@@ -1,12 +1,12 @@
 """Forecasting the hourly event volume of each category."""
 
-from datetime import date, datetime, time
+from datetime import date
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedhouse.functions.event_types import CATEGORIES, category_of
-from feedhouse.functions.times import day_of, hour_floor, time_literal
+from feedhouse.functions.times import day_of, hour_floor, midnight
 from feedhouse.sources.workspace import materialize
 
 
@@ -36,7 +36,7 @@ def forecast_volume(
         .agg(F.median("events").alias("level"))
     )
 
-    start = time_literal(datetime.combine(first_day, time.min))
+    start = midnight(first_day)
     wanted = events.sparkSession.range(days * 24).select(
         F.explode(F.lit([*CATEGORIES])).alias("event_category"),
         F.timestamp_add("HOUR", "id", start).alias("event_hour"),

@@ -46,9 +46,7 @@ def within_key_range(rows: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     """
     if fits_broadcast(rows):
         return rows
-    # The bounds travel as text, which no time zone setting can shift.
-    bounds = batch.select(F.min(key).cast("string"), F.max(key).cast("string")).first()
-    least, greatest = (F.lit(bound).cast(rows.schema[key].dataType) for bound in bounds)
+    least, greatest = batch.select(F.min(key), F.max(key)).first()
     return rows.where(F.col(key).between(least, greatest))
 
 

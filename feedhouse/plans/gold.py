@@ -11,12 +11,13 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedhouse.functions.times import as_utc, midnight, time_literal
+from feedhouse.functions.times import as_utc, time_literal
 from feedhouse.operators import star
 from feedhouse.operators.merge import delete_insert, merge_keys
 from feedhouse.plans.lakehouse import Warehouse
 from feedhouse.session import run_together
 from feedhouse.sources.tables import Table
+from feedhouse.sources.workspace import Scratch
 
 
 @dataclass(frozen=True)
@@ -106,8 +107,11 @@ def update_facts(staged: DataFrame, warehouse: Warehouse, lookback: Lookback | N
     """Build or merge the fact table, with the dimensions as they stand."""
     dimensions = (warehouse.actors.read(), warehouse.repos.read(), warehouse.event_types.read())
     if lookback and warehouse.facts.exists():
-        batch = star.fact_rows(lookback.recent_events(staged), *dimensions)
-        delete_insert(warehouse.facts, batch, "event_id")
+        # Spark skips no file by a zoneless time, and a stored day may disagree with its row's time.
+        # So one column is scanned for the days that hold recent rows, and only those are read.
+        recent, staging = lookback.recent_events(staged), warehouse.staging
+        recent = recent.where(staging.in_partitions(staging.partitions_of(recent)))
+        delete_insert(warehouse.facts, star.fact_rows(recent, *dimensions), "event_id")
     else:
         # Staging lies by day, and dimensions that were built from it are joined without a shuffle.
         warehouse.facts.overwrite(star.fact_rows(staged, *dimensions), rebalance=False)
@@ -118,12 +122,23 @@ def catch_up_staging(source: DataFrame, staging: Table, runs: Iterable[Lookback]
 
     If the table has a column ``inserted_at``, it records the run that added each row.
     """
-    for run in sorted(runs, key=lambda run: run.run_time):
+
+    def load(rows: DataFrame, run: Lookback) -> None:
         now = time_literal(run.run_time)
-        seen = source.where(F.col("loaded_at") <= now)
-        batch = star.staging_rows(run.recent_events(seen) if staging.exists() else seen)
+        batch = star.staging_rows(rows.where(F.col("loaded_at") <= now))
         delete_insert(staging, batch.withColumn("inserted_at", now), "event_id")
 
+    runs = sorted(runs, key=lambda run: run.run_time)
+    if runs and not staging.exists():
+        load(source, runs.pop(0))
+    if not runs:
+        return
+    with Scratch(staging.spark) as scratch:
+        widest = min(runs, key=lambda run: run.first_time)
+        recent = scratch.keep(widest.recent_events(source))
+        for run in runs:
+            load(run.recent_events(recent), run)
+
 
 def backfill_facts(
     source: DataFrame, warehouse: Warehouse, first_day: date, last_day: date
@@ -133,8 +148,7 @@ def backfill_facts(
         raise ValueError(f"The first day, {first_day}, is after the last, {last_day}")
     if _lies_by_day(source):
         source = source.where(F.col("event_date").between(first_day, last_day))
-    time, end = F.col("created_at_ts"), midnight(last_day + timedelta(days=1))
-    batch = star.source_facts(source.where((time >= midnight(first_day)) & (time < end)))
+    batch = star.source_facts(source).where(F.col("event_day").between(first_day, last_day))
     run_together(
         warehouse.spark,
         lambda: merge_keys(warehouse.actors, batch, "actor_login"),

@@ -1,7 +1,7 @@
 """The whole scheduled job: land the archives, refresh silver and update gold."""
 
 import logging
-from collections.abc import Iterator
+from collections.abc import Callable
 from datetime import datetime
 from functools import reduce
 
@@ -13,29 +13,39 @@ from feedhouse.plans import gold, landing
 from feedhouse.plans.gold import Lookback
 from feedhouse.plans.lakehouse import Lakehouse
 from feedhouse.plans.silver import refresh_silver
+from feedhouse.sources.tables import Table
 
 log = logging.getLogger(__name__)
 
-STAGES = ("bronze", "silver", "staging", "dimensions", "fact")
-
 
 def run_all(
     fetches: DataFrame,
     lines: DataFrame,
     lakehouse: Lakehouse,
     lookback: Lookback | None = None,
-    stop_after: str = STAGES[-1],
+    *,
+    update_silver: Callable[[str, Table], object] = refresh_silver,
+    stop_after: str = "fact",
 ) -> None:
     """Run the stages in order, each only when the one before has finished.
 
     A failure stops the run. Every stage can be repeated, so the remedy is to run again on the same
-    folders.
+    folders. ``update_silver`` takes the bronze folder and the silver table.
     """
-    if stop_after not in STAGES:
-        raise ValueError(f"Unknown stage {stop_after!r}; the stages are {', '.join(STAGES)}")
-    for stage in _finished_stages(fetches, lines, lakehouse, lookback):
-        log.info("Finished stage %s", stage)
-        if stage == stop_after:
+    silver, warehouse = lakehouse.silver, lakehouse.warehouse
+    stages = {
+        "bronze": lambda: landing.land(fetches, lines, lakehouse.bronze_path),
+        "silver": lambda: update_silver(lakehouse.bronze_path, silver),
+        "staging": lambda: gold.update_staging(silver.read(), warehouse.staging, lookback),
+        "dimensions": lambda: gold.update_dimensions(warehouse.staging.read(), warehouse, lookback),
+        "fact": lambda: gold.update_facts(warehouse.staging.read(), warehouse, lookback),
+    }
+    if stop_after not in stages:
+        raise ValueError(f"Unknown stage {stop_after!r}; the stages are {', '.join(stages)}")
+    for name, stage in stages.items():
+        stage()
+        log.info("Finished stage %s", name)
+        if name == stop_after:
             return
 
 
@@ -56,20 +66,3 @@ def layer_sizes(lakehouse: Lakehouse) -> DataFrame:
         for layer, rows in layers.items()
     )
     return reduce(DataFrame.union, sizes)
-
-
-def _finished_stages(
-    fetches: DataFrame, lines: DataFrame, lakehouse: Lakehouse, lookback: Lookback | None
-) -> Iterator[str]:
-    warehouse = lakehouse.warehouse
-    landing.land(fetches, lines, lakehouse.bronze_path)
-    yield "bronze"
-    refresh_silver(lakehouse.bronze_path, lakehouse.silver)
-    yield "silver"
-    gold.update_staging(lakehouse.silver.read(), warehouse.staging, lookback)
-    yield "staging"
-    staged = warehouse.staging.read()
-    gold.update_dimensions(staged, warehouse, lookback)
-    yield "dimensions"
-    gold.update_facts(staged, warehouse, lookback)
-    yield "fact"

@@ -20,6 +20,7 @@ from feedhouse.plans.warehouse_load import copy_to_warehouse
 from feedhouse.session import run_together
 from feedhouse.sources import bronze
 from feedhouse.sources.inputs import load, load_all
+from feedhouse.sources.snapshots import replace_snapshot
 from feedhouse.sources.tables import Table
 from feedhouse.sources.workspace import work_folder, work_path
 
@@ -172,13 +173,14 @@ def warehouse_copy(
 
 
 def table_overwrite_roundtrip(
-    spark: SparkSession, data_dir: str, file_format: str = "parquet"
+    spark: SparkSession, data_dir: str, table_format: str = "parquet"
 ) -> DataFrame:
     """Overwrite yesterday's copy of the warehouse source with today's and read it back."""
     events = load(spark, data_dir, "warehouse_events")
-    table = Table(spark, work_path(spark, "events"), events.schema, file_format=file_format)
-    table.overwrite(events.where(F.col("loaded_at") < time_literal(START_OF_TODAY)))
-    return table.overwrite(events).read()
+    path = work_path(spark, "events")
+    yesterdays = events.where(F.col("loaded_at") < time_literal(START_OF_TODAY))
+    replace_snapshot(yesterdays, path, table_format)
+    return replace_snapshot(events, path, table_format)
 
 
 def staging_build(spark: SparkSession, data_dir: str) -> DataFrame:

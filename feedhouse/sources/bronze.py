@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from feedhouse import schemas
 from feedhouse.functions.evaluation import compute_once
-from feedhouse.sources.tables import parallel_folder_writes
+from feedhouse.sources.tables import gathered_by_folder
 
 _DAY_FOLDERS = {"year": schemas.INT, "month": schemas.INT, "day": schemas.INT}
 
@@ -62,9 +62,7 @@ def stream_records(spark: SparkSession, bronze_path: str, **options: str | int)
 
 def _write_lines(lines: DataFrame, bronze_path: str, folders: list[str], mode: str) -> None:
     parts = [F.extract(F.lit(name), F.col("archive_hour")).alias(name) for name in folders]
-    # Gzip files cannot be split for reading, so rebalancing cuts a large hour into several.
-    writer = lines.select("raw_line", *parts).hint("rebalance", *folders).write
-    if mode == "overwrite":
-        writer = writer.option("partitionOverwriteMode", "dynamic")
-    with parallel_folder_writes(lines.sparkSession):
-        writer.mode(mode).partitionBy(*folders).text(bronze_path, compression="gzip")
+    options = {"partitionOverwriteMode": "dynamic"} if mode == "overwrite" else {}
+    # Gzip files cannot be split for reading, so it matters that a large hour is cut into several.
+    with gathered_by_folder(lines.select("raw_line", *parts), *folders) as gathered:
+        gathered.write.save(bronze_path, "text", mode, folders, compression="gzip", **options)

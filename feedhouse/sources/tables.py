@@ -8,8 +8,8 @@ from __future__ import annotations
 
 import json
 import logging
-from collections.abc import Collection
-from contextlib import AbstractContextManager, nullcontext
+from collections.abc import Collection, Iterator
+from contextlib import contextmanager, nullcontext
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -26,6 +26,9 @@ Partition = str | None
 # Stands for all partitions, and is the only partition of a table that is not partitioned.
 WHOLE_TABLE = "*"
 
+# Hashing days into fewer pieces than this would put several into one task while others idle.
+_LEAST_SHUFFLE_PIECES = 128
+
 _NULL_PARTITION_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 _DRAFT = "rows"
 _REPLACED = "replaced.json"
@@ -36,9 +39,16 @@ class UnfinishedTableError(RuntimeError):
     """A table was never written, or its last write stopped halfway."""
 
 
-def parallel_folder_writes(spark: SparkSession) -> AbstractContextManager[None]:
-    """Keep a write of few rows to many folders parallel: its cost lies in opening the files."""
-    return setting(spark, "spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k")
+@contextmanager
+def gathered_by_folder(rows: DataFrame, *folders: str) -> Iterator[DataFrame]:
+    """The rows to write within the block: few files for each folder, but a large folder split.
+
+    Even few rows are spread over all cores, because their cost lies in opening the files.
+    """
+    spark = rows.sparkSession
+    pieces = max(int(spark.conf.get("spark.sql.shuffle.partitions")), _LEAST_SHUFFLE_PIECES)
+    with setting(spark, "spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k"):
+        yield rows.hint("rebalance", pieces, *folders)
 
 
 @dataclass(frozen=True)
@@ -54,7 +64,6 @@ class Table:
     path: str
     schema: StructType
     partition_by: str | None = None
-    file_format: str = "parquet"
 
     def exists(self) -> bool:
         """Whether the table has been built, so that later runs merge into it."""
@@ -149,16 +158,15 @@ class Table:
         ]
 
     def _load(self, path: str) -> DataFrame:
-        return self.spark.read.load(path, self.file_format, self.schema).select(*self.schema.names)
+        return self.spark.read.schema(self.schema).parquet(path).select(*self.schema.names)
 
     def _write(self, rows: DataFrame, mode: str, rebalance: bool, dynamic: bool = False) -> None:
         rows = rows.select(*self.schema.names)
-        if rebalance and self.partition_by:
-            rows = rows.hint("rebalance", self.partition_by)
-        writer = rows.write.option("partitionOverwriteMode", "dynamic" if dynamic else "static")
-        writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        with parallel_folder_writes(rows.sparkSession) if self.partition_by else nullcontext():
-            writer.save(self.path, self.file_format, mode, self.partition_by)
+        gathers = rebalance and self.partition_by
+        with gathered_by_folder(rows, self.partition_by) if gathers else nullcontext(rows) as rows:
+            writer = rows.write.option("partitionOverwriteMode", "dynamic" if dynamic else "static")
+            writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+            writer.parquet(self.path, mode, self.partition_by)
 
     def _apply(self, revision: Location) -> None:
         """Put a committed revision in place. Doing so again, even halfway, changes nothing."""
@@ -179,7 +187,7 @@ class Table:
             # A dynamic overwrite skips the partitions that get no rows.
             for name in folders - drafted:
                 nothing = rows.drop(self.partition_by).limit(0)
-                nothing.write.save((root / name).uri, self.file_format, "overwrite")
+                nothing.write.parquet((root / name).uri, "overwrite")
 
 
 class Revision:

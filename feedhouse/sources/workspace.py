@@ -66,6 +66,10 @@ class Scratch:
         self._kept += 1
         return _write_and_read(self._folder.spark, rows, f"{self._folder.uri}/{self._kept}")
 
+    def folder(self, label: str) -> str:
+        """A new, empty folder for the rest of the block."""
+        return OwnFolder(self._folder, label).uri
+
 
 def _write_and_read(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)

@@ -16,8 +16,10 @@ from feedhouse.operators.merge import merge_best
 from feedhouse.operators.star import source_facts
 from feedhouse.operators.versions import Survivor
 from feedhouse.plans.silver import merge_into_silver
+from feedhouse.sources import bronze
 from feedhouse.sources.tables import WHOLE_TABLE, Table
 from feedhouse.sources.workspace import Scratch
+from feedhouse.streaming.runner import drain
 
 # Of the versions of an event the one loaded last survives; the other columns only break ties.
 LATEST_LOAD = Survivor(
@@ -46,6 +48,17 @@ def keep_silver_current(records: DataFrame, silver: Table) -> DataStreamWriter:
     return records.writeStream.foreachBatch(merge)
 
 
+def merge_new_files(
+    bronze_path: str, silver: Table, checkpoint: str, batch_bytes: int = 100 << 30
+) -> None:
+    """Merge the bronze files that a checkpoint has not seen into silver, and stop.
+
+    Unlike a refresh, this keeps the events that an hour lost when its file was replaced.
+    """
+    records = bronze.stream_records(silver.spark, bronze_path, maxBytesPerTrigger=batch_bytes)
+    drain(keep_silver_current(records, silver), checkpoint)
+
+
 def live_facts_table(spark: SparkSession, path: str) -> Table:
     """A fact table that records when each event's version was loaded."""
     return Table(spark, path, schemas.columns(schemas.FACTS, loaded_at=schemas.TIME), "event_day")
@@ -83,7 +96,10 @@ def known_keys(actors: DataFrame, repos: DataFrame) -> DataFrame:
 
 
 def keep_dimension_keys_current(source: DataFrame, keys: Table) -> DataStreamWriter:
-    """Add each batch's new names and widen the periods of the known ones."""
+    """Add each batch's new names and widen the periods of the known ones.
+
+    Active names lie all over the table, so it is rewritten whole; it has one row for each name.
+    """
     sightings = source.select(
         dimension_keys(F.col("actor_login"), F.col("repo_name")),
         F.lit(True).alias("is_new"),

@@ -1,5 +1,6 @@
 """Live counters over the stream of warehouse loads. No row is ever too late for them."""
 
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,7 @@ from feedhouse import schemas
 from feedhouse.functions.event_types import WAREHOUSE_TYPES
 from feedhouse.functions.times import HOUR, day_of, hour_floor
 from feedhouse.operators.sliding import SlidingWindows
+from feedhouse.session import setting
 from feedhouse.sources.tables import Table
 
 
@@ -37,6 +39,11 @@ def keep_totals_current(totals: DataFrame, table: Table) -> DataStreamWriter:
     return writer.foreachBatch(lambda batch, _: table.overwrite(batch))
 
 
+def small_state(spark: SparkSession) -> AbstractContextManager[None]:
+    """Start streams of few groups in this block, or each shuffle partition gets a state store."""
+    return setting(spark, "spark.sql.shuffle.partitions", "2")
+
+
 @dataclass(frozen=True)
 class DistinctCounter:
     """Exact counts of distinct ``member`` values for each ``group`` and window of event time.

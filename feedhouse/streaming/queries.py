@@ -11,24 +11,25 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from feedhouse import schemas
-from feedhouse.plans.lakehouse import Lakehouse
+from feedhouse.plans.lakehouse import silver_table
 from feedhouse.sources import bronze
 from feedhouse.sources.inputs import load, load_all
 from feedhouse.sources.tables import Table
 from feedhouse.sources.workspace import work_folder, work_path
 from feedhouse.streaming import layers, monitors
-from feedhouse.streaming.runner import deliveries, drain
+from feedhouse.streaming.runner import replay
 
 
 def stream_bronze_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep silver current as gzip JSON-lines files land, and return it."""
-    lakehouse = Lakehouse(spark, work_folder(spark, "lakehouse"))
-    checkpoint = work_path(spark, "checkpoint")
-    for records in deliveries(load(spark, data_dir, "bronze_events"), "archive_hour"):
-        bronze.append_records(records, lakehouse.bronze_path)
-        stream = bronze.stream_records(spark, lakehouse.bronze_path)
-        drain(layers.keep_silver_current(stream, lakehouse.silver), checkpoint)
-    return lakehouse.silver.recovered_rows()
+    silver = silver_table(spark, work_path(spark, "silver"))
+
+    def job(inbox: str) -> DataStreamWriter:
+        return layers.keep_silver_current(bronze.stream_records(spark, inbox), silver)
+
+    records = load(spark, data_dir, "bronze_events")
+    replay(records, "archive_hour", job, format="json", compression="gzip")
+    return silver.recovered_rows()
 
 
 def stream_contract_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,7 +48,7 @@ def stream_fact_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Maintain the fact table from warehouse loads, with the latest version of each event."""
     facts = layers.live_facts_table(spark, work_path(spark, "facts"))
     _replay_loads(spark, data_dir, lambda stream: layers.keep_facts_current(stream, facts))
-    return facts.read()
+    return facts.recovered_rows()
 
 
 def stream_dimension_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,14 +79,15 @@ def stream_load_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     def job(stream: DataFrame) -> DataStreamWriter:
         return monitors.keep_totals_current(monitors.load_counters(stream), table)
 
-    _replay_loads(spark, data_dir, job)
-    return table.read()
+    with monitors.small_state(spark):
+        _replay_loads(spark, data_dir, job)
+    return table.recovered_rows()
 
 
 def _counted(spark: SparkSession, data_dir: str, counter: monitors.DistinctCounter) -> DataFrame:
     folder = work_folder(spark, "counter")
     _replay_loads(spark, data_dir, lambda stream: counter.keep_current(stream, folder))
-    return counter.counts_table(spark, folder).read()
+    return counter.counts_table(spark, folder).recovered_rows()
 
 
 def _replay_loads(
@@ -95,9 +97,5 @@ def _replay_loads(
 
 
 def _replay(rows: DataFrame, arrival: str, job: Callable[[DataFrame], DataStreamWriter]) -> None:
-    spark = rows.sparkSession
-    folder = work_folder(spark, "replay")
-    for delivery in deliveries(rows, arrival):
-        delivery.write.mode("append").parquet(f"{folder}/inbox")
-        stream = spark.readStream.schema(rows.schema).parquet(f"{folder}/inbox")
-        drain(job(stream), f"{folder}/checkpoint")
+    reader = rows.sparkSession.readStream.schema(rows.schema).option("recursiveFileLookup", True)
+    replay(rows, arrival, lambda inbox: job(reader.parquet(inbox)), format="parquet")

@@ -1,26 +1,50 @@
 """Running a streaming job on what has arrived, and replaying a table through one."""
 
-from collections.abc import Iterator
-from datetime import datetime
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from feedhouse.functions.times import time_literal
+from feedhouse.sources.locations import Location
+from feedhouse.sources.workspace import Scratch
 
 
 def drain(job: DataStreamWriter, checkpoint: str) -> None:
     """Process the files that arrived since the job last ran with this checkpoint, then stop."""
-    job.option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination()
-
-
-def deliveries(rows: DataFrame, arrival: str, count: int = 3) -> Iterator[DataFrame]:
-    """All rows, cut into deliveries of about equal size in the order of their ``arrival`` column."""
-    shares = [part / count for part in range(1, count)]
-    cuts = rows.select(F.percentile_approx(arrival, shares, 100)).first()[0] or []
-    for cut in cuts:
-        bound = time_literal(cut) if isinstance(cut, datetime) else F.lit(cut)
-        yield rows.where(F.col(arrival) <= bound)
-        rows = rows.where((F.col(arrival) > bound) | F.col(arrival).isNull())
-    yield rows
+    job.trigger(availableNow=True).start(checkpointLocation=checkpoint).awaitTermination()
+
+
+def replay(
+    rows: DataFrame,
+    arrival: str,
+    job: Callable[[str], DataStreamWriter],
+    deliveries: int = 3,
+    **write_options: str,
+) -> None:
+    """Feed all rows to a job, which is given the inbox folder that it must stream from.
+
+    The rows come in deliveries of about equal size, in the order of their ``arrival`` column.
+    After each the job is started from its checkpoint, works off the new files and stops.
+    """
+    spark = rows.sparkSession
+    numbered = rows.withColumn("delivery", _part_number(rows, arrival, deliveries))
+    with Scratch(spark) as scratch:
+        waiting, inbox, checkpoint = map(scratch.folder, ("waiting", "inbox", "checkpoint"))
+        numbered.write.save(waiting, mode="append", partitionBy="delivery", **write_options)
+        writer = job(inbox)
+        for number in range(deliveries):
+            delivery = Location(spark, f"{waiting}/delivery={number}")
+            if delivery.exists():
+                delivery.move_into(Location(spark, inbox))
+            drain(writer, checkpoint)
+
+
+def _part_number(rows: DataFrame, arrival: str, count: int) -> Column:
+    shares = [part / count for part in range(1, count + 1)]
+    ends = rows.select(F.percentile_approx(arrival, shares, 100).cast("array<string>")).first()[0]
+    number = F.lit(0)
+    for part, end in zip(range(1, count), ends or []):
+        is_later = F.col(arrival) > F.lit(end).cast(rows.schema[arrival].dataType)
+        number = F.when(is_later, part).otherwise(number)
+    return number

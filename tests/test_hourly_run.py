@@ -80,7 +80,7 @@ def test_scheduled_runs_on_downloaded_files(run, lakehouse, tmp_path):
 
     review = line("review", type="PullRequestReviewEvent")
     write_gzip(tmp_path / "in/2024-06-22-12.json.gz", review, OLD)
-    assert run(hourly) == 0
+    assert run(f"{hourly} --merge-silver") == 0
     assert fact_ids(lakehouse) == ["first", "review"]
     assert run(data_tests) == 1
 

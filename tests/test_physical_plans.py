@@ -8,10 +8,11 @@ from feedhouse.operators import cleaning, contract, star
 from feedhouse.operators.joins import fits_broadcast, within_key_range
 from feedhouse.plans.checks import BRONZE_GATE
 from feedhouse.plans.gold import Lookback
+from feedhouse.plans.lakehouse import silver_table
 from feedhouse.session import setting
 from feedhouse.sources.inputs import load, load_all
 from feedhouse.sources.workspace import materialize
-from tests.samples import at, frame
+from tests.samples import at, frame, record, records
 
 
 @pytest.fixture
@@ -33,7 +34,7 @@ def test_cleaning_reads_no_payload_and_shuffles_once(spark, data_dir, plan_of):
     assert "payload" not in plan
     assert "In(type, [" in plan
     assert "partial_min" in plan
-    assert plan.count("regexp_extract") == 1
+    assert re.findall(r"(\w+) .*regexp_extract", plan) == ["Project"]
     assert shuffles(plan) == 1
 
 
@@ -48,9 +49,11 @@ def test_all_row_checks_share_one_scan(spark, data_dir, plan_of):
     assert plan.count("FileScan") == 1
 
 
-def test_the_look_back_reaches_the_scan(spark, data_dir, plan_of):
-    recent = Lookback(at("22 13:10")).recent_events(load(spark, data_dir, "warehouse_events"))
-    assert "GreaterThanOrEqual(created_at_ts,2024-06-22T12:00)" in plan_of(recent)
+def test_the_look_back_prunes_the_days_of_silver(spark, tmp_path, plan_of):
+    silver = silver_table(spark, f"{tmp_path}/silver")
+    silver.overwrite(cleaning.clean_events(records(spark, record("1"))))
+    plan = plan_of(Lookback(at("22 00:10")).recent_events(silver.read()))
+    assert re.search(r"PartitionFilters: \[[^]]*event_date#\d+ >= 2024-06-21", plan)
 
 
 def test_a_batchs_key_range_reaches_the_scan(spark, data_dir, plan_of, without_broadcast):

@@ -10,7 +10,7 @@ from feedhouse import schemas
 from feedhouse.plans.lakehouse import silver_table
 from feedhouse.sources.tables import Table
 from feedhouse.streaming import layers, monitors
-from feedhouse.streaming.runner import deliveries, drain
+from feedhouse.streaming.runner import drain, replay
 from tests.comparison import rows_of
 from tests.samples import at, event, events, frame, line, record, records
 
@@ -32,10 +32,16 @@ def deliver(spark, tmp_path):
     return run
 
 
-def test_deliveries_hold_every_row_once(spark):
-    rows = frame(spark, "arrival int", [(value,) for value in (1, 1, 1, 1, 2, 3, None)])
-    first, second, third = deliveries(rows, "arrival")
-    assert rows_of(first) + rows_of(second) + rows_of(third) == rows_of(rows)
+def test_a_replay_brings_every_row_once_in_the_order_of_arrival(spark):
+    rows = frame(spark, "arrival int", [(value,) for value in (3, 3, 2, 2, 1, 1, None)])
+    batches = []
+
+    def job(inbox):
+        stream = spark.readStream.schema(rows.schema).parquet(inbox, recursiveFileLookup=True)
+        return stream.writeStream.foreachBatch(lambda batch, _: batches.append(rows_of(batch)))
+
+    replay(rows, "arrival", job, format="parquet")
+    assert batches == [{(1,): 2, (None,): 1}, {(2,): 2}, {(3,): 2}]
 
 
 def test_a_better_copy_that_comes_later_replaces_the_silver_row(spark, deliver, tmp_path):

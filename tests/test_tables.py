@@ -2,7 +2,6 @@
 
 import shutil
 from collections import Counter
-from dataclasses import replace
 from datetime import date
 from pathlib import Path
 
@@ -10,6 +9,7 @@ import pytest
 
 from feedhouse import schemas
 from feedhouse.sources.locations import Location
+from feedhouse.sources.snapshots import replace_snapshot
 from feedhouse.sources.tables import WHOLE_TABLE, Revision, Table, UnfinishedTableError
 from tests.comparison import rows_of
 from tests.samples import Stop, data_files, frame
@@ -29,13 +29,17 @@ def table(spark, missing):
     return missing.overwrite(frame(spark, SCHEMA, STORED))
 
 
-@pytest.mark.parametrize("file_format", ["parquet", "orc"])
-def test_an_overwrite_leaves_nothing_of_the_old_content(spark, missing, file_format):
-    table = replace(missing, file_format=file_format)
-    table.overwrite(frame(spark, SCHEMA, [("old", THIRD)]))
+def test_an_overwrite_leaves_nothing_of_the_old_content(spark, missing):
+    table = missing.overwrite(frame(spark, SCHEMA, [("old", THIRD)]))
     assert rows_of(table.overwrite(frame(spark, SCHEMA, STORED * 2)).read()) == Counter(STORED * 2)
 
 
+def test_a_snapshot_is_kept_in_the_given_format(spark, tmp_path):
+    for rows in ([("old", THIRD)], STORED):
+        copy = replace_snapshot(frame(spark, SCHEMA, rows), f"{tmp_path}/copy", "orc")
+    assert rows_of(copy) == rows_of(spark.read.orc(f"{tmp_path}/copy")) == Counter(STORED)
+
+
 def test_a_missing_table_cannot_be_read_but_can_be_merged_into(missing):
     assert not missing.exists()
     assert missing.recovered_rows().schema == SCHEMA
