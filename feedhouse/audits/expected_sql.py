@@ -81,7 +81,8 @@ FROM bronze_events GROUP BY id HAVING count(*) > 1"""
 FOLDED_NAMES = """
 SELECT dimension, lower(trim(spelling, ' ')) AS clean_name, count(DISTINCT spelling) AS spellings,
     count(DISTINCT numeric_id) AS numeric_ids, count(*) AS records
-FROM (SELECT 'actor' AS dimension, actor.login AS spelling, actor.id AS numeric_id FROM bronze_events
+FROM (
+    SELECT 'actor' AS dimension, actor.login AS spelling, actor.id AS numeric_id FROM bronze_events
     UNION ALL SELECT 'repo', repo.name, repo.id FROM bronze_events)
 WHERE spelling IS NOT NULL GROUP BY ALL HAVING spellings > 1 OR numeric_ids > 1"""
 

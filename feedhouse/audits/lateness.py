@@ -51,14 +51,9 @@ def lag_quantiles(source: DataFrame, accuracy: int = 5000) -> DataFrame:
     """Each load day's median and tail lag in seconds, off by at most ``1 / accuracy`` in rank."""
     quantiles = F.percentile_approx("lag", [percent / 100 for percent in _PERCENTILES], accuracy)
     lag = seconds_between(F.col("created_at_ts"), F.col("loaded_at"))
-    return (
-        _lags_by_load_day(source, lag)
-        .groupBy("load_day")
-        .agg(
-            F.count("*").alias("row_count"),
-            *(quantiles[at].alias(f"p{percent}_seconds") for at, percent in enumerate(_PERCENTILES)),
-        )
-    )
+    named = [quantiles[at].alias(f"p{percent}_seconds") for at, percent in enumerate(_PERCENTILES)]
+    days = _lags_by_load_day(source, lag).groupBy("load_day")
+    return days.agg(F.count("*").alias("row_count"), *named)
 
 
 def _lag_hours() -> Column:

@@ -30,9 +30,11 @@ _LINK = ["actor_login", "repo_name"]
 
 def recommend(links: DataFrame, places: int = 10) -> DataFrame:
     """For each linked account, the best ``places`` repositories that it has no link to."""
-    charted = links.withColumn("chart", F.explode(F.array(owner_of(F.col("repo_name")), F.lit(_SITE))))
+    charts_of_repo = F.array(owner_of(F.col("repo_name")), F.lit(_SITE))
+    charted = links.withColumn("chart", F.explode(charts_of_repo))
+    charts = materialize(_charts(charted))
     scores = (
-        lookup_join(_wanted_ranks(charted, places), materialize(_charts(charted)), ["chart", "rank"])
+        lookup_join(_wanted_ranks(charted, places), charts, ["chart", "rank"])
         .groupBy(*_LINK)
         .agg(F.max(F.col("affinity") * F.col("share")).alias("score"))
         .join(links, _LINK, "left_anti")
@@ -59,11 +61,12 @@ def _charts(charted: DataFrame) -> DataFrame:
     entries = charted.groupBy("chart", "repo_name").agg(F.count("*").alias("actors"))
     totals = entries.groupBy("chart").agg(F.sum("actors").alias("total"))
     ranked = rank_by_count(lookup_join(entries, totals, "chart"), "chart", "actors", "repo_name")
-    return ranked.select("chart", "rank", "repo_name", (F.col("actors") / F.col("total")).alias("share"))
+    share = F.col("actors") / F.col("total")
+    return ranked.select("chart", "rank", "repo_name", share.alias("share"))
 
 
 def _wanted_ranks(charted: DataFrame, places: int) -> DataFrame:
-    """For each account and chart, its ``affinity`` and every ``rank`` that can be among its best."""
+    """Each account's ``affinity`` to a chart, with every ``rank`` that can be among its best."""
     events = F.sum("weight")
     affinity = F.when(F.col("chart") == _SITE, _SITE_AFFINITY).otherwise(
         events / (events + _HALF_AFFINITY_EVENTS)

@@ -13,11 +13,13 @@ _SHARES = {category: f"{category.lower()}_share" for category in CATEGORIES}
 
 def activity_mix(events: DataFrame) -> DataFrame:
     """The share of each category among each account's events."""
-    category = category_of(F.col("type"))
+    typed = events.dropna(subset=["actor_login", "type"])
+    typed = typed.withColumn("category", category_of(F.col("type")))
     shares = [
-        (F.count_if(category == name) / F.count("*")).alias(share) for name, share in _SHARES.items()
+        (F.count_if(F.col("category") == name) / F.count("*")).alias(share)
+        for name, share in _SHARES.items()
     ]
-    return events.dropna(subset=["actor_login", "type"]).groupBy("actor_login").agg(*shares)
+    return typed.groupBy("actor_login").agg(*shares)
 
 
 def segment_accounts(events: DataFrame, segments: int = 4, seed: int = 0) -> DataFrame:

@@ -47,7 +47,8 @@ steps AS (
     FROM parsed WHERE repo_id IS NOT NULL AND created_at_ts IS NOT NULL
         AND json_type(doc, '$.pull_request.number') IN ('BIGINT', 'UBIGINT')),
 opened AS (
-    SELECT repo_id, pull_number, min(t) AS opened_at FROM steps WHERE action = 'opened' GROUP BY ALL)
+    SELECT repo_id, pull_number, min(t) AS opened_at
+    FROM steps WHERE action = 'opened' GROUP BY ALL)
 SELECT repo_id, pull_number, opened_at,
     min(t) FILTER (is_review) AS first_review_at,
     min(t) FILTER (is_review AND state = 'approved') AS approved_at,
@@ -98,7 +99,8 @@ FROM facts WHERE event_type IS NOT NULL AND repo_name IS NOT NULL AND event_day
 GROUP BY event_day, event_category, repo_name QUALIFY place <= 10"""
 
 ACTIVITY_BY_OWNER = """
-SELECT CASE grouping(owner, repo_name) WHEN 0 THEN 'repo' WHEN 1 THEN 'owner' ELSE 'all' END AS level,
+SELECT
+    CASE grouping(owner, repo_name) WHEN 0 THEN 'repo' WHEN 1 THEN 'owner' ELSE 'all' END AS level,
     owner, repo_name, count(*) AS events,
     count(DISTINCT repo_name) AS repos, count(DISTINCT actor_login) AS actors
 FROM (SELECT *, split_part(repo_name, '/', 1) AS owner FROM warehouse_events)
@@ -135,7 +137,8 @@ FROM shares GROUP BY repo_name"""
 RELEASES = """
 WITH releases AS (
     SELECT repo_name, created_at_ts AS released_at,
-        lag(created_at_ts) OVER (PARTITION BY repo_name ORDER BY created_at_ts) AS previous_release_at
+        lag(created_at_ts) OVER (PARTITION BY repo_name ORDER BY created_at_ts)
+            AS previous_release_at
     FROM warehouse_events
     WHERE type = 'ReleaseEvent' AND repo_name IS NOT NULL AND created_at_ts IS NOT NULL
     GROUP BY repo_name, created_at_ts),
@@ -151,7 +154,8 @@ FROM releases LEFT JOIN pushed USING (repo_name, released_at)"""
 PROFILES = f"""
 WITH {_TIMED},
 days AS (
-    SELECT actor_login, day - (row_number() OVER (PARTITION BY actor_login ORDER BY day))::INT AS run
+    SELECT actor_login,
+        day - (row_number() OVER (PARTITION BY actor_login ORDER BY day))::INT AS run
     FROM timed GROUP BY actor_login, day),
 streaks AS (
     SELECT actor_login, max(n) AS longest_streak

@@ -119,11 +119,11 @@ def concentration(events: DataFrame) -> DataFrame:
 def releases(events: DataFrame) -> DataFrame:
     """Every release with the one before it and the pushes made in between."""
     is_release = F.col("type") == "ReleaseEvent"
-    pusher = F.when(~is_release, F.col("actor_login"))
+    pusher = F.when(~is_release, F.col("actor_login")).alias("pusher")
     steps = (
         events.dropna(subset=["repo_name", "created_at_ts"])
         .where(F.col("type").isin("PushEvent", "ReleaseEvent"))
-        .groupBy("repo_name", "created_at_ts", is_release.alias("is_release"), pusher.alias("pusher"))
+        .groupBy("repo_name", "created_at_ts", is_release.alias("is_release"), pusher)
         .agg(F.count_if(~is_release).alias("pushes"))
     )
     return (

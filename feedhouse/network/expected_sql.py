@@ -28,7 +28,8 @@ _SCORE_STEPS = ",".join(
             0.15 / (SELECT count(*) FROM scores_0) + 0.85 * sum(got * share_of_actor) AS score
         FROM links JOIN (
             SELECT actor_login, sum(score * share_of_repo) AS got
-            FROM links JOIN scores_{step} USING (repo_name) GROUP BY actor_login) USING (actor_login)
+            FROM links JOIN scores_{step} USING (repo_name) GROUP BY actor_login
+        ) USING (actor_login)
         GROUP BY repo_name)"""
     for step in range(15)
 )
@@ -51,6 +52,7 @@ _LABEL_STEPS = ",".join(
 )
 
 COMMUNITIES = f"""
-WITH {_LINKS}, labels_0 AS (SELECT DISTINCT repo_name, repo_name AS label FROM links), {_LABEL_STEPS}
+WITH {_LINKS}, labels_0 AS (SELECT DISTINCT repo_name, repo_name AS label FROM links),
+{_LABEL_STEPS}
 SELECT repo_name, label AS community, count(*) OVER (PARTITION BY label) AS community_repos
 FROM labels_10"""

@@ -95,7 +95,7 @@ def _candidates(members: DataFrame, needed: Column) -> DataFrame:
     comes_first = (F.col("cut") < F.col("other_cut")) | (
         (F.col("cut") == F.col("other_cut")) & (F.col("repo_name") < F.col("other_name"))
     )
-    # The join multiplies rows. It is shuffled even when small, or one task would make a whole hub's.
+    # The join multiplies rows, so even a small one is shuffled: its blocks go to different tasks.
     return (
         rare.withColumn("block", F.pmod(F.xxhash64("repo_name"), blocks))
         .join(others.hint("merge"), ["actor_login", "block"])

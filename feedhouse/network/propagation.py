@@ -6,7 +6,7 @@ with millions of links is spread over many tasks on the way out and on the way b
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedhouse.network.graph import Network, open_network
@@ -25,22 +25,23 @@ def influence(links: DataFrame, iterations: int = 15, damping: float = 0.85) ->
         # A node's rate is what it passes on for each unit of link weight.
         received, total_weight = F.sum(F.col("rate") * F.col("weight")), F.sum("weight")
 
+        def scored(links: DataFrame, score: Column) -> DataFrame:
+            totals = (score.alias("score"), total_weight.alias("total_weight"))
+            return links.groupBy("repo").agg(*totals)
+
         def step(scores: DataFrame) -> DataFrame:
             rates = scores.select("repo", (F.col("score") / F.col("total_weight")).alias("rate"))
             actors = network.from_repos(rates).groupBy("actor")
             back = network.from_actors(actors.agg((received / total_weight).alias("rate")))
-            score = (1 - damping) * even_share + damping * received
-            return back.groupBy("repo").agg(score.alias("score"), total_weight.alias("total_weight"))
+            return scored(back, (1 - damping) * even_share + damping * received)
 
-        start = network.links.groupBy("repo").agg(
-            F.lit(even_share).alias("score"), total_weight.alias("total_weight")
-        )
+        start = scored(network.links, F.lit(even_share))
         scores = network.named(_iterate(network, start, step, iterations), "repo")
     return scores.select(F.col("node_name").alias("repo_name"), "score")
 
 
 def communities(links: DataFrame, iterations: int = 5) -> DataFrame:
-    """Label propagation: every node takes the label that has most link weight among its partners."""
+    """Label propagation: each node takes the label with most link weight among its partners."""
 
     def vote(labelled_links: DataFrame, voter: str) -> DataFrame:
         totals = labelled_links.groupBy(voter, "label").agg(F.sum("weight").alias("weight"))

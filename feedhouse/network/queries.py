@@ -15,7 +15,7 @@ def related_repos(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_similar_repos(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mirrors, renames and sibling projects: pairs that share at least half of their contributors."""
+    """Mirrors, renames and sibling projects: pairs that share half their contributors or more."""
     pairs = overlapping_repos(_links(spark, data_dir), min_jaccard=0.5, min_actors=4)
     return pairs.drop("shared_actors")
 

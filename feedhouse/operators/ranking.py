@@ -27,7 +27,7 @@ def most_frequent(value: str, count: str) -> Column:
 
 
 def rank_by_count(rows: DataFrame, group: str, count: str, name: str) -> DataFrame:
-    """Number all rows of each group from 1 in ``rank``, by falling count; ties fall in a fixed order.
+    """Number all rows of each group from 1 in ``rank``, by falling count, ties in a fixed order.
 
     No task sorts a whole group. Rows of equal count are dealt into shards by name and numbered
     there, and each shard is shifted by the sizes of the shards before it.

@@ -35,7 +35,7 @@ def trailing_counts(rows: DataFrame, key: str, time: str, span: timedelta) -> Da
     """
     width = 6 * span
     own_slice = slot_of(F.col(time), width)
-    # A time near the end of its slice also goes to the next one, whose first spans reach back to it.
+    # A time near the end of its slice also goes to the next, whose first spans reach back to it.
     slices = F.sequence(own_slice, slot_of(F.col(time) + F.lit(span), width))
     ticks = (
         rows.groupBy(key, time)
@@ -67,8 +67,8 @@ def with_nearest_marks(rows: DataFrame, key: str, time: str, is_mark: Column) ->
     )
 
     within = Window.partitionBy(key, "slice")
-    micros = slot_of(F.col(time), MICROSECOND)
-    previous = F.max("mark").over(within.orderBy(micros).rangeBetween(Window.unboundedPreceding, -1))
+    forwards = within.orderBy(slot_of(F.col(time), MICROSECOND))
+    previous = F.max("mark").over(forwards.rangeBetween(Window.unboundedPreceding, -1))
     following = F.min("mark").over(within.orderBy(F.desc(time)))
     return sliced.join(carried, [key, "slice"]).select(
         *rows.columns,

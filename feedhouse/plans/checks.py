@@ -106,7 +106,7 @@ def unaccepted_types(relations: Relations) -> DataFrame:
 
 
 def rows_with_nulls(relations: Relations) -> DataFrame:
-    """The events behind failing ``not_null`` tests of the source and staging, once for each null."""
+    """The events behind failing ``not_null`` tests of the source and staging, once per null."""
 
     def failing(suite: Suite, rows: DataFrame) -> DataFrame:
         found = suite.failing_rows(rows, "not_null")

@@ -32,7 +32,7 @@ def append_records(events: DataFrame, bronze_path: str) -> None:
 
 
 def read_lines(spark: SparkSession, bronze_path: str) -> DataFrame:
-    """Each ``raw_line`` with its ``year``, ``month``, ``day`` and ``hour`` folder, if it has one."""
+    """Each ``raw_line`` with its ``year``, ``month``, ``day`` and ``hour`` folder, or nulls."""
     lines = spark.read.text(bronze_path, lineSep="\n").withColumnRenamed("value", "raw_line")
     absent = [name for name in (*_DAY_FOLDERS, "hour") if name not in lines.columns]
     return lines.withColumns({name: F.lit(None).cast("int") for name in absent})

@@ -62,7 +62,8 @@ def stream_dimension_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_hourly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live counts of distinct events for each hour and type."""
     counts = _counted(spark, data_dir, monitors.HOURLY_EVENTS)
-    return counts.select("window_start", "type", "members").toDF("event_hour", "event_type", "events")
+    names = {"window_start": "event_hour", "type": "event_type", "members": "events"}
+    return counts.select(*names).withColumnsRenamed(names)
 
 
 def stream_repo_surges(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -28,17 +28,18 @@ def breach_in_python(text):
         return INVALID_JSON
     if not isinstance(value, dict):
         return ("not_object", None)
-    for key, kind in {"id": str, "type": str, "actor": dict, "repo": dict, "created_at": str}.items():
+    kinds = {"id": str, "type": str, "actor": dict, "repo": dict, "created_at": str}
+    for key, kind in kinds.items():
         if not isinstance(value.get(key), kind):
             return ("wrong_type" if key in value else "missing_key", key)
     return ACCEPTED
 
 
 def test_a_line_must_be_exactly_one_strict_json_value(spark):
-    texts = [VALID + VALID, f"{VALID},{VALID}", f"{VALID},1]", f"{VALID}]", f"{VALID} x", VALID[:-1]]
+    texts = [VALID + VALID, f"{VALID},{VALID}", f"{VALID},1]", f"{VALID}]", f"{VALID} x"]
     texts += [VALID.replace('"', "'"), with_member(""), "<html>", f"{VALID} // note", ","]
     texts += [with_member(f'"n": {number}') for number in ("NaN", "Infinity", "01", "1.", "+1")]
-    texts += [with_member('"s": "\t"'), with_member('"s": "\\x"'), "\xa0"]
+    texts += [with_member('"s": "\t"'), with_member('"s": "\\x"'), "\xa0", VALID[:-1]]
     assert breaches(spark, texts) == dict.fromkeys(texts, INVALID_JSON)
 
 
@@ -62,7 +63,10 @@ def test_the_first_failing_key_is_named(spark):
 
 
 def test_of_a_repeated_key_the_last_counts(spark):
-    expected = {with_member('"repo": null'): ("wrong_type", "repo"), '{"id": 7,' + VALID[1:]: ACCEPTED}
+    expected = {
+        with_member('"repo": null'): ("wrong_type", "repo"),
+        '{"id": 7,' + VALID[1:]: ACCEPTED,
+    }
     assert breaches(spark, expected) == expected
 
 
@@ -81,7 +85,8 @@ def test_damaged_lines_are_judged_like_pythons_parser_judges_them(spark):
     texts = set()
     for _ in range(2000):
         cut = draw.randrange(len(VALID))
-        texts.add(VALID[:cut] + draw.choice([*'{}[]",:\\ 0ex', ""]) + VALID[cut + draw.randrange(3) :])
+        inserted = draw.choice([*'{}[]",:\\ 0ex', ""])
+        texts.add(VALID[:cut] + inserted + VALID[cut + draw.randrange(3) :])
     assert breaches(spark, texts) == {text: breach_in_python(text) for text in texts}
 
 

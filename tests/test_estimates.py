@@ -42,7 +42,8 @@ def test_rolling_actors(spark, folder, source):
     estimated = marts.approx_rolling_repo_actors(spark, folder).collect()
     assert sorted(row[:2] for row in estimated) == sorted(seen)
     for repo, day, estimate in estimated:
-        exact = len(set().union(*(seen.get((repo, day - timedelta(back)), ()) for back in range(7))))
+        week = [seen.get((repo, day - timedelta(back)), ()) for back in range(7)]
+        exact = len(set().union(*week))
         assert abs(estimate - exact) <= max(0.05 * exact, 1)
 
 
@@ -67,5 +68,6 @@ def test_lag_quantiles(spark, folder, source):
     assert {row[:2] for row in estimated} == {(day, len(lags)) for day, lags in by_day.items()}
     for day, count, *quantiles in estimated:
         for share, estimate in zip((0.5, 0.9, 0.99), quantiles, strict=True):
-            first, last = math.floor((share - 0.002) * count), math.ceil((share + 0.002) * count) + 1
+            first = math.floor((share - 0.002) * count)
+            last = math.ceil((share + 0.002) * count) + 1
             assert estimate in by_day[day][max(first - 1, 0) : last]

@@ -18,7 +18,10 @@ from tests.samples import Stop, at, data_files, event, events, frame
 
 RUN = Lookback(at("22 13:10"))
 HISTORY = [event("old", "01 12:00"), event("moves", "20 12:00")]
-ARRIVALS = [event("moves", "22 12:30", "bo", "bo/lib", "IssuesEvent"), event("late", "22 11:00", "cy")]
+ARRIVALS = [
+    event("moves", "22 12:30", "bo", "bo/lib", "IssuesEvent"),
+    event("late", "22 11:00", "cy"),
+]
 
 
 @pytest.fixture

@@ -1,5 +1,7 @@
 """The whole job, from the library and from the command line. The corrupted line is made up."""
 
+from pathlib import Path
+
 import pytest
 
 from feedhouse import cli
@@ -49,8 +51,8 @@ def test_a_job_that_stops_in_every_stage_ends_like_an_undisturbed_one(
         if not stops or stops[0] not in table.path:
             return write(table, rows, *arguments, **options)
         del stops[0]
-        writer = rows.limit(1).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
-        writer.parquet(table.path, "overwrite", table.partition_by)
+        rows.limit(1).write.parquet(table.path, "overwrite", table.partition_by)
+        Path(table.path, "_SUCCESS").unlink()
         raise Stop
 
     monkeypatch.setattr(Table, "_write", write_half)

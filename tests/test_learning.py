@@ -65,7 +65,8 @@ def test_every_account_is_scored_without_regard_to_test_labels_or_spelling(spark
         for rows in (source, labels.withColumn("is_automated", flipped))
     ]
     again = automation.score_accounts(*changed, HELD_OUT_FROM).collect()
-    assert {(r.actor_login[::-1], r.score) for r in again} == {(r.actor_login, r.score) for r in scored}
+    scores = {row.actor_login: row.score for row in scored}
+    assert {row.actor_login[::-1]: row.score for row in again} == scores
 
 
 def test_without_labels_nothing_is_claimed(spark):
@@ -107,7 +108,8 @@ def test_segments_are_tight_and_each_account_is_in_the_nearest(spark, request, f
 def test_equal_mixes_share_a_segment_even_with_fewer_mixes_than_segments(spark):
     rows = [event("1"), event("1"), event("2", login=""), event("3", login="bo", type="Odd")]
     rows += [event("4", login=None), event("5", login="cy", type=None)]
-    found = {row.actor_login: row for row in segments.segment_accounts(events(spark, *rows)).collect()}
+    segmented = segments.segment_accounts(events(spark, *rows))
+    found = {row.actor_login: row for row in segmented.collect()}
     assert {login: row.code_share for login, row in found.items()} == {"ann": 1, "": 1, "bo": 0}
     assert found["ann"].segment == found[""].segment != found["bo"].segment
 

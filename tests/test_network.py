@@ -77,11 +77,12 @@ def test_a_light_link_does_not_join_two_communities(spark, without_broadcast):
 
 
 @pytest.mark.parametrize(
-    ("min_shared", "min_jaccard", "min_actors"), [(1, 0.0, 1), (3, 0.0, 1), (1, 0.5, 4), (2, 0.3, 1)]
+    ("min_shared", "min_jaccard", "min_actors"),
+    [(1, 0.0, 1), (3, 0.0, 1), (1, 0.5, 4), (2, 0.3, 1)],
 )
 def test_overlapping_repositories(spark, min_shared, min_jaccard, min_actors):
     pairs = random_pairs(14, 60, 330) + [("hub", f"n{no}") for no in range(50)]
-    members = {name: others for (kind, name), others in neighbours_in(pairs).items() if kind == "repo"}
+    members = {name: {login for login, repo in pairs if repo == name} for _, name in pairs}
     expected = []
     for (name_a, a), (name_b, b) in itertools.combinations(sorted(members.items()), 2):
         shared, jaccard = len(a & b), len(a & b) / len(a | b)

@@ -66,7 +66,7 @@ def test_facts_need_no_shuffle_even_if_the_dimensions_are_too_large_to_broadcast
     spark, large_data_dir, plan_of
 ):
     staged = load(spark, large_data_dir, "stored_staging")
-    names = [materialize(star.name_dimension(staged, name)) for name in ("actor_login", "repo_name")]
+    names = [materialize(star.name_dimension(staged, key)) for key in ("actor_login", "repo_name")]
     types = materialize(star.event_type_dimension(staged))
     with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "5k"):
         assert not any(map(fits_broadcast, names))
@@ -74,7 +74,7 @@ def test_facts_need_no_shuffle_even_if_the_dimensions_are_too_large_to_broadcast
     assert shuffles(plan) == 0
 
 
-def test_nothing_is_broadcast_beyond_the_sessions_limit(spark, data_dir, plan_of, without_broadcast):
+def test_nothing_is_broadcast_beyond_the_limit(spark, data_dir, plan_of, without_broadcast):
     staged, *names = load_all(spark, data_dir, "stored_staging", "stored_actors", "stored_repos")
     plan = plan_of(star.fact_rows(staged, *names, star.event_type_dimension(staged)))
     assert "Broadcast" not in plan

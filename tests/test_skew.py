@@ -94,7 +94,8 @@ def test_many_copies_of_one_row_are_made_by_many_tasks(spark, many_tasks):
 
 def test_ranks_have_no_gaps_and_follow_the_counts(spark):
     entries = [(no % 2, no % 7, f"name{no}") for no in range(1200)]
-    ranked = rank_by_count(frame(spark, "chart int, n int, name string", entries), "chart", "n", "name")
+    charts = frame(spark, "chart int, n int, name string", entries)
+    ranked = rank_by_count(charts, "chart", "n", "name")
     for _, chart in itertools.groupby(ranked.orderBy("chart", "rank").collect(), lambda r: r.chart):
         ranks, counts = zip(*((row.rank, row.n) for row in chart))
         assert list(ranks) == list(range(1, 601))

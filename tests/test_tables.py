@@ -76,7 +76,9 @@ def test_a_revision_that_is_not_committed_leaves_no_trace(spark, table):
 
 
 @pytest.mark.parametrize("replacing", [[str(FIRST)], [WHOLE_TABLE]])
-def test_no_row_is_lost_if_a_run_stops_with_the_old_files_gone(spark, table, monkeypatch, replacing):
+def test_no_row_is_lost_if_a_run_stops_with_the_old_files_gone(
+    spark, table, monkeypatch, replacing
+):
     rows = table.read() if WHOLE_TABLE in replacing else table.read().where(f"day = '{FIRST}'")
 
     def drop_files_and_stop(*_arguments):
