@@ -5,7 +5,7 @@ A command exits with 0 if all went well and with 1 if the data failed a contract
 
 import inspect
 import logging
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
 from datetime import date, datetime, timezone
 from functools import partial
@@ -69,13 +69,14 @@ def _run(spark: SparkSession, options: Namespace) -> None:
     lakehouse = Lakehouse(spark, options.lakehouse)
     merge = partial(merge_new_files, checkpoint=f"{options.lakehouse}/silver.checkpoint")
     update = merge if options.merge_silver else silver.refresh_silver
-    fetches, lines = _archives(spark, options)
+    fetches, lines = _archives(spark, options, lakehouse.bronze_path)
     hourly_run.run_all(fetches, lines, lakehouse, _lookback(options), update_silver=update)
 
 
 def _land(spark: SparkSession, options: Namespace) -> None:
     """Check new archives against the raw contract and land the accepted ones."""
-    summary = landing.land(*_archives(spark, options), options.bronze, options.hours)
+    fetches, lines = _archives(spark, options, options.bronze)
+    summary = landing.land(fetches, lines, options.bronze, options.hours)
     if summary.rejected or summary.failed:
         raise QualityError(f"{summary.rejected} files were rejected, {summary.failed} failed")
 
@@ -140,9 +141,10 @@ def _query(spark: SparkSession, options: Namespace) -> None:
         result.show(truncate=60)
 
 
-def _archives(spark: SparkSession, options: Namespace) -> Sequence[DataFrame]:
+def _archives(spark: SparkSession, options: Namespace, bronze_path: str) -> Sequence[DataFrame]:
     if options.downloads:
-        return read_downloads(spark, options.downloads)
+        known = landing.ledger_table(spark, bronze_path).recovered_rows()
+        return read_downloads(spark, options.downloads, known)
     return load_all(spark, options.data, "archive_fetches", "archive_lines")
 
 
@@ -190,9 +192,7 @@ def _parser() -> ArgumentParser:
     add(_test, "warehouse", sharing=[_event_options])
     add(_repair, "warehouse")
     add(_compact, "warehouse")
-    query = add(_query, "data")
-    query.add_argument("name", choices=sorted(named_queries()), metavar="NAME", help="%(choices)s")
-    query.add_argument("--output", metavar="FOLDER", help="a new folder for the whole result")
+    add(_query, "data", sharing=[_query_options])
     return parser
 
 
@@ -220,3 +220,13 @@ def _lookback_options(parser: ArgumentParser) -> None:
     parser.add_argument("--lookback-hours", type=int, default=1, help="for staging and facts")
     parser.add_argument("--lookback-days", type=int, default=1, help="for the name dimensions")
     parser.add_argument("--full-refresh", action="store_true", help="rebuild instead of merging")
+
+
+def _query_options(parser: ArgumentParser) -> None:
+    queries = dict(sorted(named_queries().items()))
+    parser.add_argument("name", choices=queries, metavar="NAME", help="one of the queries below")
+    parser.add_argument("--output", metavar="FOLDER", help="a new folder for the whole result")
+    parser.formatter_class = RawDescriptionHelpFormatter
+    parser.epilog = "\n".join(
+        f"{name:31}{query.__doc__.splitlines()[0]}" for name, query in queries.items()
+    )

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from feedhouse.operators.joins import lookup_join
 from feedhouse.sources.workspace import Scratch, materialize
 
-# An actor's repositories meet their partners in blocks of about this many, each in its own task.
+# Long lists of repositories or actors are joined in blocks of about this many, spread over tasks.
 _BLOCK_SIZE = 500
 # Keeps a product that is a whole number from being rounded up by a floating-point error.
 _EPSILON = 1e-9
@@ -84,10 +84,9 @@ def _candidates(members: DataFrame, needed: Column) -> DataFrame:
     both, so only the first repository's spare actors remain to be looked up.
     """
     rare = members.where(F.col("reach") <= F.col("cut"))
-    blocks = F.ceil(F.col("reach") / _BLOCK_SIZE)
     others = rare.select(
         "actor_login",
-        F.explode(F.sequence(F.lit(0), blocks - 1)).alias("block"),
+        _every_block(among="reach"),
         F.col("repo_name").alias("other_name"),
         F.col("size").alias("other_size"),
         F.col("cut").alias("other_cut"),
@@ -97,7 +96,7 @@ def _candidates(members: DataFrame, needed: Column) -> DataFrame:
     )
     # The join multiplies rows, so even a small one is shuffled: its blocks go to different tasks.
     return (
-        rare.withColumn("block", F.pmod(F.xxhash64("repo_name"), blocks))
+        rare.select("*", _own_block("repo_name", among="reach"))
         .join(others.hint("merge"), ["actor_login", "block"])
         .where(comes_first & (F.least("size", "other_size") >= needed))
         .groupBy("repo_name", "size", "spare", "other_name", "other_size")
@@ -107,13 +106,29 @@ def _candidates(members: DataFrame, needed: Column) -> DataFrame:
 
 
 def _with_shared_actors(candidates: DataFrame, members: DataFrame) -> DataFrame:
-    spare = members.where(F.col("reach") > F.col("cut")).select("repo_name", "actor_login")
+    """Look the first repository's spare actors up in the other one, a block of them at a time."""
+    spare = members.where(F.col("reach") > F.col("cut")).select(
+        "repo_name", _own_block("actor_login", among="spare"), "actor_login"
+    )
     of_other = members.select(
         F.col("repo_name").alias("other_name"), "actor_login", F.lit(True).alias("is_shared")
     )
+    blocks = materialize(candidates.select("*", _every_block(among="spare")))
+    probes = lookup_join(blocks, spare, ["repo_name", "block"], "left")
     return (
-        candidates.join(spare, "repo_name", "left")
-        .join(of_other, ["other_name", "actor_login"], "left")
+        lookup_join(probes, of_other, ["other_name", "actor_login"], "left")
         .groupBy(*candidates.columns)
         .agg((F.col("rare") + F.count("is_shared")).alias("shared_actors"))
     )
+
+
+def _own_block(name: str, among: str) -> Column:
+    return F.pmod(F.xxhash64(name), _block_count(among)).alias("block")
+
+
+def _every_block(among: str) -> Column:
+    return F.explode(F.sequence(F.lit(0), _block_count(among) - 1)).alias("block")
+
+
+def _block_count(among: str) -> Column:
+    return F.floor(F.col(among) / _BLOCK_SIZE) + 1

@@ -60,34 +60,31 @@ def hot_values(rows: DataFrame, value: Column) -> list:
 class SaltedRows:
     """Rows prepared for joins on a key: those of each hot key are spread over many salts.
 
-    Both sides of a salted join arrive straight from a shuffle. That is the shape in which adaptive
-    execution splits what skew is left, such as a flood of identical rows, which share a salt.
+    A salt derives from the row and from the number of the task that holds it. So even a flood of
+    identical rows is spread, and a retried task assigns the same salts, which chance would not.
+    Skew below :data:`HOT_SHARE` is left to adaptive execution.
     """
 
     def __init__(self, rows: DataFrame, key: Key) -> None:
         self._rows = rows
         self._key = _columns_of(key)
-        self._salts = None if fits_broadcast(rows) else self._salts_of_key()
+        self._hot_hashes = [] if fits_broadcast(rows) else hot_values(rows, F.xxhash64(*self._key))
 
     def join(self, lookup: DataFrame, how: str = "inner") -> DataFrame:
         """Join with a lookup, whose rows for the hot keys are repeated for every salt."""
-        if self._salts is None:
+        if not self._hot_hashes:
             return self._rows.join(lookup, self._key, how)
-        # The salt derives from the row and not from chance, so a retried task assigns the same.
-        own_salt = F.pmod(F.xxhash64(*self._rows.columns), self._salts)
-        every_salt = F.explode(F.sequence(F.lit(0), self._salts - 1))
+        partitions = int(self._rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        is_hot = F.xxhash64(*self._key).isin(self._hot_hashes)
+        salts = F.when(is_hot, 4 * partitions).otherwise(1).cast("long")
+        own_salt = F.pmod(F.xxhash64(F.spark_partition_id(), *self._rows.columns), salts)
+        every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
         return (
             self._rows.withColumn(_SALT, own_salt)
             .join(lookup.withColumn(_SALT, every_salt), [*self._key, _SALT], how)
             .drop(_SALT)
         )
 
-    def _salts_of_key(self) -> Column:
-        partitions = int(self._rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        key_hash = F.xxhash64(*self._key)
-        is_hot = key_hash.isin(hot_values(self._rows, key_hash))
-        return F.when(is_hot, 4 * partitions).otherwise(1).cast("long")
-
 
 def _columns_of(key: Key) -> list[str]:
     return [key] if isinstance(key, str) else list(key)

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from feedhouse.functions.times import MICROSECOND, slot_of
+from feedhouse.operators.joins import lookup_join
 
 SLICE = timedelta(minutes=15)
 
@@ -25,7 +26,7 @@ def with_session_start(rows: DataFrame, key: str, time: str, gap: timedelta) ->
     continues = F.col("first") - F.lag("last").over(across) <= F.lit(gap)
     start = F.max(F.when(continues, None).otherwise(F.col("first"))).over(across)
     starts = slices.select(key, "slice", start.alias("session_start"))
-    return sliced.join(starts, [key, "slice"]).drop("slice")
+    return lookup_join(sliced, starts, [key, "slice"]).drop("slice")
 
 
 def trailing_counts(rows: DataFrame, key: str, time: str, span: timedelta) -> DataFrame:

@@ -29,15 +29,16 @@ def repair_facts(facts: Table, staged: DataFrame) -> set[Partition]:
 
     with Scratch(facts.spark) as scratch:
         nameless = stored.where(F.greatest(*map(F.isnull, _NAMES))).select("event_id")
-        names = (
+        names = scratch.keep(
             lookup_join(staged, scratch.keep(nameless), "event_id", "left_semi")
             .groupBy("event_id")
             .agg(*(_agreed_value(name).alias(f"staged_{name}") for name in _NAMES))
         )
-        rows = lookup_join(stored, scratch.keep(names), "event_id", "left")
-        faulty_days = facts.partitions_of(rows.where(~is_sound))
+        checked = lookup_join(stored, names, "event_id", "left")
+        faulty_days = facts.partitions_of(checked.where(~is_sound))
         if faulty_days:
-            rows = rows.where(facts.in_partitions(faulty_days)).withColumns(mended)
+            rows = stored.where(facts.in_partitions(faulty_days))
+            rows = lookup_join(rows, names, "event_id", "left").withColumns(mended)
             facts.revise(rows, replacing=faulty_days)
     return faulty_days
 

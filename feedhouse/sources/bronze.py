@@ -1,5 +1,6 @@
 """The bronze layer: gzip JSON-lines files in ``year=/month=/day=`` folders without zero padding."""
 
+from collections.abc import Iterator
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,6 +8,7 @@ from pyspark.sql import functions as F
 
 from feedhouse import schemas
 from feedhouse.functions.evaluation import compute_once
+from feedhouse.sources.locations import Location
 from feedhouse.sources.tables import gathered_by_folder
 
 _DAY_FOLDERS = {"year": schemas.INT, "month": schemas.INT, "day": schemas.INT}
@@ -43,13 +45,17 @@ def read_records(
 ) -> DataFrame:
     """The landed records of a range of days, with the folders they lie in.
 
-    Only the declared keys are kept, so payloads are never materialised, and files of other days
-    are never opened. A line that is no JSON object reads as nulls, which the bronze gate refuses.
+    Only the declared keys are kept, so payloads are never materialised, and the folders of other
+    days are not even listed. A line that is no JSON object reads as nulls, which the bronze gate
+    refuses.
     """
-    schema = schemas.columns(schemas.BRONZE_RECORD, **_DAY_FOLDERS)
-    records = spark.read.schema(schema).json(bronze_path, lineSep="\n", allowSingleQuotes=False)
+    reader = spark.read.schema(schemas.columns(schemas.BRONZE_RECORD, **_DAY_FOLDERS))
+    paths = [bronze_path]
     if (first_day, last_day) != (date.min, date.max):
-        records = records.where(F.make_date(*_DAY_FOLDERS).between(first_day, last_day))
+        bounds = [(day.year, day.month, day.day) for day in (first_day, last_day)]
+        paths = list(_day_folders(Location(spark, bronze_path), *bounds))
+        reader = reader.option("basePath", bronze_path)
+    records = reader.json(paths, lineSep="\n", allowSingleQuotes=False)
     # A filter that reached the JSON reader would judge a repeated key by its first value.
     return compute_once(records, **{name: F.col(name) for name in schemas.BRONZE_RECORD.names})
 
@@ -60,6 +66,21 @@ def stream_records(spark: SparkSession, bronze_path: str, **options: str | int)
     return reader.json(bronze_path, lineSep="\n", allowSingleQuotes=False, recursiveFileLookup=True)
 
 
+def _day_folders(
+    folder: Location, first: tuple[int, ...], last: tuple[int, ...], above: tuple[int, ...] = ()
+) -> Iterator[str]:
+    """The existing folders from one (year, month, day) to another, found level by level."""
+    if len(above) == len(_DAY_FOLDERS):
+        yield folder.uri
+        return
+    for child in folder.children():
+        number = child.name.partition("=")[2]
+        if number.isdigit():
+            place = (*above, int(number))
+            if first[: len(place)] <= place <= last:
+                yield from _day_folders(child, first, last, place)
+
+
 def _write_lines(lines: DataFrame, bronze_path: str, folders: list[str], mode: str) -> None:
     parts = [F.extract(F.lit(name), F.col("archive_hour")).alias(name) for name in folders]
     options = {"partitionOverwriteMode": "dynamic"} if mode == "overwrite" else {}

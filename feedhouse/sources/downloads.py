@@ -13,13 +13,21 @@ _ARCHIVE_NAME = r"(\d{4}-\d\d-\d\d)-([01]?\d|2[0-3])\.json\.gz$"
 _ARCHIVE_FILES = {"pathGlobFilter": "*.json.gz", "recursiveFileLookup": True}
 
 
-def read_downloads(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
-    """The fetches and the numbered lines of all ``.json.gz`` files below a folder or a pattern.
+def read_downloads(
+    spark: SparkSession, folder: str, known: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """The fetches and the numbered lines of the ``.json.gz`` files below a folder or a pattern.
 
     Each file is one successful fetch, made when the file was last written, so a file that is
-    downloaded again is a new fetch. A file whose name does not tell its hour is an error.
+    downloaded again is a new fetch. The files of ``known`` fetches are not opened. A file whose
+    name does not tell its hour is an error.
     """
-    return _fetches(spark, folder), _lines(spark, folder)
+    fetches = _fetches(spark, folder)
+    if known is not None:
+        fetches = fetches.join(known, "fetch_id", "left_anti")
+    # One number for each new file, which is less than Spark's own listing of the folder.
+    fetch_ids = [row.fetch_id for row in fetches.select("fetch_id").collect()]
+    return fetches, _lines(spark, folder, fetch_ids)
 
 
 def _fetches(spark: SparkSession, folder: str) -> DataFrame:
@@ -39,10 +47,11 @@ def _fetches(spark: SparkSession, folder: str) -> DataFrame:
     return fetches.drop("path")
 
 
-def _lines(spark: SparkSession, folder: str) -> DataFrame:
+def _lines(spark: SparkSession, folder: str, fetch_ids: list[int]) -> DataFrame:
+    text = spark.read.text(folder, lineSep="\n", **_ARCHIVE_FILES)
     # One task reads a gzip file from its start to its end, so its lines get consecutive ids.
     lines = materialize(
-        spark.read.text(folder, lineSep="\n", **_ARCHIVE_FILES).select(
+        text.where(_fetch_id().isin(fetch_ids)).select(
             _fetch_id(), F.monotonically_increasing_id().alias("position"), "value"
         )
     )

@@ -94,6 +94,16 @@ def test_overlapping_repositories(spark, min_shared, min_jaccard, min_actors):
     assert rows_of(overlapping_repos(links_of(spark, pairs), **limits)) == Counter(expected)
 
 
+def test_large_repositories_are_compared_in_blocks(spark, without_broadcast):
+    def repo(name, first, end):
+        return spark.range(first, end).select(F.col("id").cast("string"), F.lit(name))
+
+    # The 1,200 actors that also work in the third repository are set aside by the other two.
+    links = repo("a", 0, 4000).union(repo("b", 1000, 5000)).union(repo("c", 2000, 3200))
+    pairs = overlapping_repos(links.toDF("actor_login", "repo_name"), min_jaccard=0.5)
+    assert rows_of(pairs) == {("a", "b", 3000, 0.6): 1}
+
+
 def test_accounts_that_work_everywhere_do_not_pair_all_repositories(spark):
     """Pairing the repositories of either hub would make five billion rows."""
     number = F.col("id")

@@ -74,6 +74,13 @@ def test_a_salted_join_equals_a_plain_one_and_spreads_hot_keys(spark, skewed, ma
     assert largest_task_share(joined) < 0.15
 
 
+def test_a_flood_of_identical_rows_is_spread_too(spark, many_tasks):
+    copies = spark.range(0, 6400, 1, 64).select((F.col("id") * 0).alias("key"))
+    joined = lookup_join(copies, spark.range(5).toDF("key"), "key")
+    assert joined.count() == 6400
+    assert largest_task_share(joined) < 0.2
+
+
 def test_hot_values_are_found(skewed):
     assert hot_values(skewed.dropna(), F.col("key")) == [0]
 
