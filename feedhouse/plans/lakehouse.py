@@ -21,6 +21,7 @@ class Warehouse:
     """The staging zone and the gold zone below one folder."""
 
     def __init__(self, spark: SparkSession, root: str) -> None:
+        root = root.rstrip("/")
         self.spark = spark
         self.staging = Table(spark, f"{root}/staging/events", schemas.STAGING, "event_day")
         self.actors = Table(spark, f"{root}/gold/dim_actors", schemas.ACTORS)
@@ -47,6 +48,7 @@ class Lakehouse:
     """All layers below one folder."""
 
     def __init__(self, spark: SparkSession, root: str) -> None:
+        root = root.rstrip("/")
         self.spark = spark
         self.bronze_path = f"{root}/bronze"
         self.silver = silver_table(spark, f"{root}/silver")

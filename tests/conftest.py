@@ -15,7 +15,8 @@ pytest.register_assert_rewrite("tests.comparison")
 def spark(tmp_path_factory):
     session = (
         session_builder("feedhouse-tests")
-        .master("local[4]")
+        .master("local[4,2]")
+        .config("spark.stage.maxConsecutiveAttempts", "100")
         .config("spark.driver.memory", "4g")
         .config("spark.sql.artifact.isolation.enabled", "false")
         .config("spark.sql.shuffle.partitions", "4")
