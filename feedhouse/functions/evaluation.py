@@ -1,8 +1,29 @@
-"""Control over where a column is computed."""
+"""Control over how often, and in how many tasks, a costly column is computed."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Spark gives a scanning task at least this many compressed bytes; a parsing task needs far fewer.
+_SCAN_TASK_BYTES = 4 << 20
+_PARSE_TASK_BYTES = 200 << 10
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """Spark's size estimate. It starts from the files' sizes and gives no credit for filters."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+def spread_if_small(rows: DataFrame) -> DataFrame:
+    """Deal out rows that a scan would leave to few cores, such as those of one hourly file.
+
+    An input that keeps all cores busy anyway is never shuffled.
+    """
+    if rows.isStreaming:
+        return rows
+    size, cores = estimated_bytes(rows), rows.sparkSession.sparkContext.defaultParallelism
+    tasks = min(cores, size // _PARSE_TASK_BYTES)
+    return rows.repartition(tasks) if tasks > 1 and 2 * size < cores * _SCAN_TASK_BYTES else rows
+
 
 def compute_once(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add or replace columns so that each is evaluated once for each row.

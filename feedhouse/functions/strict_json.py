@@ -8,7 +8,7 @@ one JSON value if, and only if, the envelope parses and its second element is th
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedhouse.functions.evaluation import compute_once
+from feedhouse.functions.evaluation import compute_once, spread_if_small
 
 # The first three letters of Spark's name for each type that parsed JSON can have.
 _TYPE_WORDS = {
@@ -32,7 +32,7 @@ def parse_json(rows: DataFrame, column: str) -> DataFrame:
     rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     seal = F.xxhash64(column)
     wrapped = F.concat(F.lit("["), column, F.lit(","), seal.cast("string"), F.lit("]"))
-    parsed = compute_once(rows, envelope=F.try_parse_json(wrapped))
+    parsed = compute_once(spread_if_small(rows), envelope=F.try_parse_json(wrapped))
     found_seal = F.try_variant_get("envelope", "$[1]", "bigint")
     return parsed.withColumn("is_json", found_seal.eqNullSafe(seal))
 

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedhouse.functions.evaluation import estimated_bytes
+
 # A key is hot if it holds at least this share of the rows, and at least this many of them.
 HOT_SHARE = 0.01
 HOT_MIN_ROWS = 1000
@@ -15,12 +17,9 @@ Key = str | Sequence[str]
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark's size estimate is within the session's limit for broadcast joins.
-
-    The estimate starts from the size of the files that are read and gives no credit for filters.
-    """
+    """Whether Spark's size estimate is within the session's limit for broadcast joins."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
+    return estimated_bytes(rows) <= limit
 
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, key: Key, how: str = "inner") -> DataFrame:

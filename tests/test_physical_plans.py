@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from feedhouse.functions.evaluation import spread_if_small
 from feedhouse.operators import cleaning, contract, star
 from feedhouse.operators.joins import fits_broadcast, within_key_range
 from feedhouse.plans.checks import BRONZE_GATE
@@ -44,6 +45,11 @@ def test_the_contract_parses_each_line_once_without_a_shuffle(spark, data_dir, p
     assert shuffles(plan) == 0
 
 
+@pytest.mark.parametrize(("rows", "expected"), [(10, 0), (100_000, 1), (10**12, 0)])
+def test_only_inputs_that_leave_cores_idle_are_spread(spark, plan_of, rows, expected):
+    assert shuffles(plan_of(spread_if_small(spark.range(rows)))) == expected
+
+
 def test_all_row_checks_share_one_scan(spark, data_dir, plan_of):
     plan = plan_of(BRONZE_GATE.report(load(spark, data_dir, "bronze_events")))
     assert plan.count("FileScan") == 1
