@@ -41,7 +41,7 @@ def within_key_range(rows: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     """Narrow a large table down to the rows that can match a batch, before joining the two.
 
     Ids grow with time, so most files lie outside the range of a batch's ids. Spark skips those by
-    their statistics, and the cost of an hourly run does not grow with the table's history.
+    their statistics, and their rows are neither read nor shuffled.
     """
     if fits_broadcast(rows):
         return rows

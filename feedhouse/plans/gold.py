@@ -154,7 +154,7 @@ def backfill_facts(
         lambda: merge_keys(warehouse.actors, batch, "actor_login"),
         lambda: merge_keys(warehouse.repos, batch, "repo_name"),
     )
-    days = [str(first_day + timedelta(days)) for days in range((last_day - first_day).days + 1)]
+    days = [str(first_day + timedelta(ahead)) for ahead in range((last_day - first_day).days + 1)]
     delete_insert(warehouse.facts, batch, "event_id", replacing=days)
 
 

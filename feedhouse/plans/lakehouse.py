@@ -43,6 +43,11 @@ class Warehouse:
         """The rows of every table, by its name."""
         return {name: table.read() for name, table in self.tables().items()}
 
+    def create_views(self) -> None:
+        """Let ``spark.sql`` query the tables as they are now, under the same names."""
+        for name, rows in self.relations().items():
+            rows.createOrReplaceTempView(name)
+
 
 class Lakehouse:
     """All layers below one folder."""

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedhouse.operators.joins import lookup_join, within_key_range
-from feedhouse.sources.tables import WHOLE_TABLE, Table
+from feedhouse.sources.tables import Table
 from feedhouse.sources.workspace import Scratch, materialize
 
 _GROUP = ["event_hour", "event_type"]
@@ -40,6 +40,5 @@ def refresh_rollup(rollup: Table, staged: DataFrame, batch: DataFrame) -> DataFr
         )
 
     recounted = changes.where(F.col("new_events") > 0).select(*_GROUP, "new_events")
-    unchanged = stored.join(changes, _GROUP, "left_anti")
-    rollup.revise(unchanged.union(recounted), replacing=[WHOLE_TABLE])
+    rollup.overwrite(stored.join(changes, _GROUP, "left_anti").union(recounted))
     return changes

@@ -9,8 +9,9 @@ from __future__ import annotations
 import json
 import logging
 from collections.abc import Collection, Iterator
-from contextlib import contextmanager, nullcontext
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass, replace
+from urllib.parse import quote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -89,30 +90,35 @@ class Table:
         return self.read().select(self.partition.alias("partition"), *about_file).distinct()
 
     def overwrite(self, rows: DataFrame, *, rebalance: bool = True) -> Table:
-        """Replace the whole table with rows that do not come from it."""
+        """Build or replace the whole table. The old rows stay until all new ones are computed."""
         self.recover()
-        self._write(rows, "overwrite", rebalance)
+        if self._is_vacant():
+            self._write(rows, "overwrite", rebalance=rebalance)
+        else:
+            self.revise(rows, [WHOLE_TABLE], rebalance=rebalance)
         return self
 
-    def overwrite_partitions(self, rows: DataFrame) -> None:
-        """Replace the partitions that occur in rows that do not come from the table."""
-        if not self.exists():
-            self.revise(rows)
-            return
-        self.recover()
-        self._write(rows, "overwrite", rebalance=True, dynamic=True)
+    def revise(
+        self, rows: DataFrame, replacing: Collection[Partition] = (), *, rebalance: bool = True
+    ) -> None:
+        """Add rows, which may come from the table, in place of all that some partitions hold."""
+        with Revision(self) as revision:
+            revision.draft.append(rows, rebalance=rebalance)
+            revision.commit(replacing)
 
     def append(self, rows: DataFrame, *, rebalance: bool = True) -> Table:
-        """Add rows as new files. A stop may leave only some of them; :meth:`revise` never does."""
+        """Add rows without a draft. A stop may leave only some of them."""
         self.recover()
-        self._write(rows, "append", rebalance)
+        self._write(rows, "append", rebalance=rebalance)
         return self
 
-    def revise(self, rows: DataFrame, replacing: Collection[Partition] = ()) -> None:
-        """Add rows, which may come from the table, in place of all that some partitions hold."""
-        with Revision(self) as revision:
-            revision.draft.append(rows)
-            revision.commit(replacing)
+    def overwrite_partitions(self, rows: DataFrame) -> None:
+        """Replace the partitions that occur in the rows without a draft. After a stop, repeat."""
+        self.recover()
+        if self._is_written():
+            self._write(rows, "overwrite", rebalance=True, dynamic=True)
+        else:
+            self.revise(rows)
 
     def recover(self) -> None:
         """Finish the revision that a stopped run had committed, if there is one."""
@@ -160,34 +166,43 @@ class Table:
     def _load(self, path: str) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(path).select(*self.schema.names)
 
-    def _write(self, rows: DataFrame, mode: str, rebalance: bool, dynamic: bool = False) -> None:
-        rows = rows.select(*self.schema.names)
-        gathers = rebalance and self.partition_by
-        with gathered_by_folder(rows, self.partition_by) if gathers else nullcontext(rows) as rows:
-            writer = rows.write.option("partitionOverwriteMode", "dynamic" if dynamic else "static")
-            writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-            writer.parquet(self.path, mode, self.partition_by)
+    def _write(
+        self, rows: DataFrame, mode: str, *, rebalance: bool = False, dynamic: bool = False
+    ) -> None:
+        options = {
+            "partitionOverwriteMode": "dynamic" if dynamic else "static",
+            "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
+        }
+        with ExitStack() as stack:
+            rows = rows.select(*self.schema.names)
+            if rebalance and self.partition_by:
+                rows = stack.enter_context(gathered_by_folder(rows, self.partition_by))
+            rows.write.options(**options).parquet(self.path, mode, self.partition_by)
+
+    def _folder_of(self, partition: Partition) -> str:
+        return f"{self.partition_by}={quote(partition or _NULL_PARTITION_FOLDER, safe='+')}"
 
     def _apply(self, revision: Location) -> None:
         """Put a committed revision in place. Doing so again, even halfway, changes nothing."""
         replaced = json.loads((revision / _REPLACED).read_text())
         draft = revision / _DRAFT
         if WHOLE_TABLE in replaced:
-            self._write(self._load(draft.uri), "overwrite", rebalance=False)
+            self._write(self._load(draft.uri), "overwrite")
             return
 
         root = Location(self.spark, self.path)
-        folders = {f"{self.partition_by}={value or _NULL_PARTITION_FOLDER}" for value in replaced}
+        folders = set(map(self._folder_of, replaced))
         drafted = {child.name for child in draft.children()}
         for name in drafted - folders:
             (draft / name).move_into(root)
         if folders:
             rows = self._load(draft.uri).where(self.in_partitions(replaced))
-            self._write(rows, "overwrite", rebalance=False, dynamic=True)
+            self._write(rows, "overwrite", dynamic=True)
             # A dynamic overwrite skips the partitions that get no rows.
             for name in folders - drafted:
-                nothing = rows.drop(self.partition_by).limit(0)
-                nothing.write.parquet((root / name).uri, "overwrite")
+                if (root / name).exists():
+                    nothing = rows.drop(self.partition_by).limit(0)
+                    nothing.write.parquet((root / name).uri, "overwrite")
 
 
 class Revision:

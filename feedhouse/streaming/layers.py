@@ -17,7 +17,7 @@ from feedhouse.operators.star import source_facts
 from feedhouse.operators.versions import Survivor
 from feedhouse.plans.silver import merge_into_silver
 from feedhouse.sources import bronze
-from feedhouse.sources.tables import WHOLE_TABLE, Table
+from feedhouse.sources.tables import Table
 from feedhouse.sources.workspace import Scratch
 from feedhouse.streaming.runner import drain
 
@@ -118,6 +118,6 @@ def keep_dimension_keys_current(source: DataFrame, keys: Table) -> DataStreamWri
                 F.max("last_seen").alias("last_seen"),
             )
         )
-        keys.revise(merged, replacing=[WHOLE_TABLE])
+        keys.overwrite(merged)
 
     return sightings.writeStream.foreachBatch(merge)

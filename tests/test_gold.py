@@ -68,6 +68,13 @@ def test_the_first_run_builds_in_full_and_the_next_merges(spark, warehouse, any_
     assert data_files(warehouse.facts.path, "event_day=2024-06-01") == untouched
 
 
+def test_the_star_can_be_queried_with_sql(spark, warehouse):
+    gold.run_gold(events(spark, *HISTORY), warehouse)
+    warehouse.create_views()
+    query = "SELECT actor_login, count(*) FROM fact JOIN dim_actors USING (actor_login) GROUP BY 1"
+    assert rows_of(spark.sql(query)) == {("ann", 2): 1}
+
+
 @pytest.mark.parametrize("stopped", ["staging", "dim_actors", "fact"])
 def test_a_run_that_stops_in_a_merge_can_be_repeated(spark, warehouse, monkeypatch, stopped):
     gold.run_gold(events(spark, *HISTORY), warehouse)

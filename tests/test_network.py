@@ -7,11 +7,11 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from feedhouse.network import propagation
-from feedhouse.network.components import connected_components
+from feedhouse.network import propagation, queries
 from feedhouse.network.graph import weighted_links
 from feedhouse.network.overlap import overlapping_repos
 from tests.comparison import rows_of
+from tests.odd_tables import write_tables
 from tests.samples import event, events
 
 
@@ -20,10 +20,13 @@ def random_pairs(actors, repos, count):
     return [(f"n{draw.randrange(actors)}", f"n{draw.randrange(repos)}") for _ in range(count)]
 
 
-def links_of(spark, pairs):
+def events_of(pairs):
     ignored = [(None, "n1"), ("", "n1"), ("n1", ""), ("n1", None), ("ci[Bot]", "n1")]
-    rows = (event("1", login=login, repo=repo) for login, repo in pairs + ignored)
-    return weighted_links(events(spark, *rows))
+    return [event("1", login=login, repo=repo) for login, repo in pairs + ignored]
+
+
+def links_of(spark, pairs):
+    return weighted_links(events(spark, *events_of(pairs)))
 
 
 def neighbours_in(pairs):
@@ -34,7 +37,7 @@ def neighbours_in(pairs):
     return neighbours
 
 
-def test_components(spark, any_size):
+def test_components(spark, tmp_path, any_size):
     chain = [(f"c{no // 2}", f"c{(no + 1) // 2}") for no in range(200)]
     star = [(f"s{no}", "hub") for no in range(150)]
     pairs = chain + star + random_pairs(90, 90, 100)
@@ -47,10 +50,11 @@ def test_components(spark, any_size):
         repos = [name for kind, name in component if kind == "repo"]
         sizes = (len(component) - len(repos), len(repos))
         expected += [(*node, min(repos), *sizes) for node in component]
-    assert rows_of(connected_components(links_of(spark, pairs))) == Counter(expected)
+    data_dir = write_tables(tmp_path, {"warehouse_events": events_of(pairs)})
+    assert rows_of(queries.collaboration_components(spark, data_dir)) == Counter(expected)
 
 
-def test_the_core_is_what_peeling_leaves(spark, any_size):
+def test_the_core_is_what_peeling_leaves(spark, tmp_path, any_size):
     # A band in which all but the outer nodes have three links; it unravels from its ends.
     band = [(f"b{no}", f"b{no + step}") for no in range(20) for step in range(3)]
     pairs = band + random_pairs(30, 30, 130)
@@ -60,7 +64,8 @@ def test_the_core_is_what_peeling_leaves(spark, any_size):
         core = {node: others - weak for node, others in core.items() if node not in weak}
     assert core
     expected = Counter((*node, len(others)) for node, others in core.items())
-    assert rows_of(propagation.dense_core(links_of(spark, pairs))) == expected
+    data_dir = write_tables(tmp_path, {"warehouse_events": events_of(pairs)})
+    assert rows_of(queries.collaboration_core(spark, data_dir)) == expected
 
 
 def test_influence_adds_up_to_one_and_flows_to_the_shared_repository(spark, without_broadcast):

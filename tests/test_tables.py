@@ -6,6 +6,8 @@ from datetime import date
 from pathlib import Path
 
 import pytest
+from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from feedhouse import schemas
 from feedhouse.sources.locations import Location
@@ -34,6 +36,13 @@ def test_an_overwrite_leaves_nothing_of_the_old_content(spark, missing):
     assert rows_of(table.overwrite(frame(spark, SCHEMA, STORED * 2)).read()) == Counter(STORED * 2)
 
 
+def test_an_overwrite_that_fails_leaves_the_old_content(table):
+    failing = table.read().withColumn("key", F.raise_error("bad input").cast("string"))
+    with pytest.raises(PySparkException, match="bad input"):
+        table.overwrite(failing)
+    assert rows_of(table.read()) == Counter(STORED)
+
+
 def test_a_snapshot_is_kept_in_the_given_format(spark, tmp_path):
     for rows in ([("old", THIRD)], STORED):
         copy = replace_snapshot(frame(spark, SCHEMA, rows), f"{tmp_path}/copy", "orc")
