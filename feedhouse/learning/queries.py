@@ -43,7 +43,7 @@ def repo_recommendations(
     events = load(spark, data_dir, "warehouse_events")
     is_history = day_of(F.col("created_at_ts")) < held_out_from
     links = materialize(weighted_links(events.where(is_history)))
-    recommended = materialize(recommendations.recommend(links))
+    recommended = recommendations.recommend(links)
     hits = recommendations.hit_rate(recommended, links, weighted_links(events.where(~is_history)))
     log.info("Share of testable accounts that joined a recommended repository: %s", hits)
     return recommended

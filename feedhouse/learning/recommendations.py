@@ -17,7 +17,7 @@ from feedhouse.functions.names import owner_of
 from feedhouse.operators.joins import lookup_join
 from feedhouse.operators.ranking import rank_by_count, top_per_group
 from feedhouse.operators.repetition import repeat_rows
-from feedhouse.sources.workspace import materialize
+from feedhouse.sources.workspace import Keep, Scratch, materialize
 
 # No owner's name holds a slash, so this names the chart of the whole site.
 _SITE = "/"
@@ -32,40 +32,42 @@ def recommend(links: DataFrame, places: int = 10) -> DataFrame:
     """For each linked account, the best ``places`` repositories that it has no link to."""
     charts_of_repo = F.array(owner_of(F.col("repo_name")), F.lit(_SITE))
     charted = links.withColumn("chart", F.explode(charts_of_repo))
-    charts = materialize(_charts(charted))
-    scores = (
-        lookup_join(_wanted_ranks(charted, places), charts, ["chart", "rank"])
-        .groupBy(*_LINK)
-        .agg(F.max(F.col("affinity") * F.col("share")).alias("score"))
-        .join(links, _LINK, "left_anti")
-    )
-    top = top_per_group(scores, ["actor_login"], [F.desc("score"), "repo_name"], places)
-    return top.select("actor_login", "place", "repo_name", "score")
+    with Scratch(links.sparkSession) as scratch:
+        charts = _charts(charted, scratch.keep)
+        scores = (
+            lookup_join(_wanted_ranks(charted, places, scratch.keep), charts, ["chart", "rank"])
+            .groupBy(*_LINK)
+            .agg(F.max(F.col("affinity") * F.col("share")).alias("score"))
+            .join(links, _LINK, "left_anti")
+        )
+        top = top_per_group(scores, ["actor_login"], [F.desc("score"), "repo_name"], places)
+        return materialize(top.select("actor_login", "place", "repo_name", "score"))
 
 
 def hit_rate(recommended: DataFrame, links: DataFrame, later_links: DataFrame) -> float | None:
     """Of the accounts that later joined a known repository, the share that was told of one."""
-    joined = later_links.join(links, _LINK, "left_anti")
-    joined = lookup_join(joined, links.select("repo_name").distinct(), "repo_name", "left_semi")
-    accounts = (
-        joined.join(recommended, _LINK, "left")
-        .groupBy("actor_login")
-        .agg((F.count("place") > 0).cast("int").alias("is_hit"))
-        .join(links.select("actor_login").distinct(), "actor_login", "left_semi")
-    )
-    return accounts.select(F.avg("is_hit")).first()[0]
+    with Scratch(links.sparkSession) as scratch:
+        joined = scratch.keep(later_links.join(links, _LINK, "left_anti"))
+        accounts = (
+            lookup_join(joined, links, "repo_name", "left_semi")
+            .join(recommended, _LINK, "left")
+            .groupBy("actor_login")
+            .agg((F.count("place") > 0).cast("int").alias("is_hit"))
+            .join(links.select("actor_login").distinct(), "actor_login", "left_semi")
+        )
+        return accounts.select(F.avg("is_hit")).first()[0]
 
 
-def _charts(charted: DataFrame) -> DataFrame:
+def _charts(charted: DataFrame, keep: Keep) -> DataFrame:
     """Each chart's repositories with their ``rank`` and their ``share`` of its contributors."""
-    entries = charted.groupBy("chart", "repo_name").agg(F.count("*").alias("actors"))
+    entries = keep(charted.groupBy("chart", "repo_name").agg(F.count("*").alias("actors")))
     totals = entries.groupBy("chart").agg(F.sum("actors").alias("total"))
-    ranked = rank_by_count(lookup_join(entries, totals, "chart"), "chart", "actors", "repo_name")
-    share = F.col("actors") / F.col("total")
-    return ranked.select("chart", "rank", "repo_name", share.alias("share"))
+    ranked = keep(rank_by_count(entries, "chart", "actors", "repo_name"))
+    share = (F.col("actors") / F.col("total")).alias("share")
+    return keep(lookup_join(ranked, totals, "chart").select("chart", "rank", "repo_name", share))
 
 
-def _wanted_ranks(charted: DataFrame, places: int) -> DataFrame:
+def _wanted_ranks(charted: DataFrame, places: int, keep: Keep) -> DataFrame:
     """Each account's ``affinity`` to a chart, with every ``rank`` that can be among its best."""
     events = F.sum("weight")
     affinity = F.when(F.col("chart") == _SITE, _SITE_AFFINITY).otherwise(
@@ -74,4 +76,4 @@ def _wanted_ranks(charted: DataFrame, places: int) -> DataFrame:
     wanted = charted.groupBy("actor_login", "chart").agg(
         affinity.alias("affinity"), (F.count("*") + places).alias("last_rank")
     )
-    return repeat_rows(wanted, "last_rank", number="rank").drop("last_rank")
+    return repeat_rows(keep(wanted), "last_rank", number="rank").drop("last_rank")

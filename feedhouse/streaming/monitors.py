@@ -13,7 +13,7 @@ from feedhouse.functions.event_types import WAREHOUSE_TYPES
 from feedhouse.functions.times import HOUR, day_of, hour_floor
 from feedhouse.operators.sliding import SlidingWindows
 from feedhouse.session import setting
-from feedhouse.sources.tables import Table
+from feedhouse.sources.tables import Revision, Table
 
 
 def load_counters(source: DataFrame) -> DataFrame:
@@ -77,8 +77,10 @@ class DistinctCounter:
         counts = self.counts_table(source.sparkSession, folder)
 
         def add(batch: DataFrame, _batch_id: int) -> None:
-            marks.append(batch)
-            touched = marks.read().where(marks.in_partitions(marks.partitions_of(batch)))
+            with Revision(marks) as revision:
+                days = marks.partitions_of(revision.draft.append(batch).read())
+                revision.commit()
+            touched = marks.read().where(marks.in_partitions(days))
             recount = self.windows.count(touched, [self.group, "day"], self.member, self.at_least)
             counts.overwrite_partitions(recount)
 
