@@ -85,7 +85,7 @@ def _silver(spark: SparkSession, options: Namespace) -> None:
     """Rebuild silver from bronze, or merge the latest days into it."""
     table = silver_table(spark, options.silver)
     if options.merge_from:
-        records = bronze.read_records(spark, options.bronze, first_day=options.merge_from)
+        records = bronze.read_days(spark, options.bronze, first_day=options.merge_from)
         silver.merge_into_silver(records, table)
     else:
         silver.refresh_silver(options.bronze, table)

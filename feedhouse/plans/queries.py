@@ -74,7 +74,7 @@ def bronze_partition_scan(
     """The records in the bronze folders of a range of days; other days' files stay unread."""
     bronze_path = work_folder(spark, "bronze")
     bronze.append_records(load(spark, data_dir, "bronze_events"), bronze_path)
-    return bronze.read_records(spark, bronze_path, first_day, last_day).select(
+    return bronze.read_days(spark, bronze_path, first_day, last_day).select(
         "year",
         "month",
         "day",

@@ -12,6 +12,7 @@ from feedhouse.sources.locations import Location
 from feedhouse.sources.tables import gathered_by_folder
 
 _DAY_FOLDERS = {"year": schemas.INT, "month": schemas.INT, "day": schemas.INT}
+_JSON_OPTIONS = {"lineSep": "\n", "allowSingleQuotes": False}
 
 
 def replace_hours(lines: DataFrame, bronze_path: str) -> None:
@@ -25,8 +26,8 @@ def replace_hours(lines: DataFrame, bronze_path: str) -> None:
 def append_records(events: DataFrame, bronze_path: str) -> None:
     """Write parsed events as JSON lines, in the day folder of their ``archive_hour``.
 
-    This is the bulk path for moving history into a bronze folder of its own. It makes no hour
-    folders, so it does not mix with :func:`replace_hours`.
+    This is the bulk path for moving history into bronze. It makes no hour folders, so
+    :func:`replace_hours` does not replace what it wrote.
     """
     record = F.struct(*events.drop("archive_hour").columns)
     lines = events.select("archive_hour", F.to_json(record).alias("raw_line"))
@@ -40,30 +41,38 @@ def read_lines(spark: SparkSession, bronze_path: str) -> DataFrame:
     return lines.withColumns({name: F.lit(None).cast("int") for name in absent})
 
 
-def read_records(
-    spark: SparkSession, bronze_path: str, first_day: date = date.min, last_day: date = date.max
+def read_records(spark: SparkSession, bronze_path: str) -> DataFrame:
+    """All landed records, whether their files lie in day folders or in hour folders below those.
+
+    Only the declared keys are kept, so payloads are never materialised. A line that is no JSON
+    object reads as nulls, which the bronze gate refuses.
+    """
+    reader = spark.read.schema(schemas.BRONZE_RECORD).options(**_JSON_OPTIONS)
+    return _read_in_full(reader.json(bronze_path, recursiveFileLookup=True))
+
+
+def read_days(
+    spark: SparkSession, bronze_path: str, first_day: date, last_day: date = date.max
 ) -> DataFrame:
-    """The landed records of a range of days, with the folders they lie in.
+    """The records of a range of days, with their ``year``, ``month`` and ``day`` folder.
 
-    Only the declared keys are kept, so payloads are never materialised, and the folders of other
-    days are not even listed. A line that is no JSON object reads as nulls, which the bronze gate
-    refuses.
+    The folders of other days are not even listed.
     """
+    bounds = [(day.year, day.month, day.day) for day in (first_day, last_day)]
+    folders = list(_day_folders(Location(spark, bronze_path), *bounds))
     reader = spark.read.schema(schemas.columns(schemas.BRONZE_RECORD, **_DAY_FOLDERS))
-    paths = [bronze_path]
-    if (first_day, last_day) != (date.min, date.max):
-        bounds = [(day.year, day.month, day.day) for day in (first_day, last_day)]
-        paths = list(_day_folders(Location(spark, bronze_path), *bounds))
-        reader = reader.option("basePath", bronze_path)
-    records = reader.json(paths, lineSep="\n", allowSingleQuotes=False)
-    # A filter that reached the JSON reader would judge a repeated key by its first value.
-    return compute_once(records, **{name: F.col(name) for name in schemas.BRONZE_RECORD.names})
+    return _read_in_full(reader.options(basePath=bronze_path, **_JSON_OPTIONS).json(folders))
 
 
 def stream_records(spark: SparkSession, bronze_path: str, **options: str | int) -> DataFrame:
     """The records of a bronze folder as a stream of arriving files."""
-    reader = spark.readStream.schema(schemas.BRONZE_RECORD).options(**options)
-    return reader.json(bronze_path, lineSep="\n", allowSingleQuotes=False, recursiveFileLookup=True)
+    reader = spark.readStream.schema(schemas.BRONZE_RECORD).options(**_JSON_OPTIONS, **options)
+    return reader.json(bronze_path, recursiveFileLookup=True)
+
+
+def _read_in_full(records: DataFrame) -> DataFrame:
+    """Keep filters out of the JSON reader, which would judge a repeated key by its first value."""
+    return compute_once(records, **{name: F.col(name) for name in schemas.BRONZE_RECORD.names})
 
 
 def _day_folders(
