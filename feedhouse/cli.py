@@ -3,7 +3,6 @@
 A command exits with 0 if all went well and with 1 if the data failed a contract, gate or test.
 """
 
-import inspect
 import logging
 from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
@@ -12,33 +11,20 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedhouse.audits import queries as audit_queries
-from feedhouse.learning import queries as learning_queries
-from feedhouse.marts import queries as mart_queries
-from feedhouse.network import queries as network_queries
+from feedhouse.catalog import named_queries, parameter_types, parse_arguments
 from feedhouse.operators.quality import QualityError
 from feedhouse.plans import checks, gold, hourly_run, landing, maintenance, silver
-from feedhouse.plans import queries as plan_queries
 from feedhouse.plans.lakehouse import Lakehouse, Warehouse, silver_table, source_table
 from feedhouse.plans.warehouse_load import copy_to_warehouse
 from feedhouse.session import session_builder
 from feedhouse.sources import bronze
 from feedhouse.sources.downloads import read_downloads
 from feedhouse.sources.inputs import load_all
-from feedhouse.streaming import queries as streaming_queries
 from feedhouse.streaming.layers import merge_new_files
+from feedhouse.streaming.live import follow_loads
 
 log = logging.getLogger(__name__)
 
-_QUERY_MODULES = (
-    plan_queries,
-    audit_queries,
-    mart_queries,
-    streaming_queries,
-    network_queries,
-    learning_queries,
-)
-
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command, in the active Spark session if there is one, and return its exit code."""
@@ -54,16 +40,6 @@ def main(argv: Sequence[str] | None = None) -> int:
     return 0
 
 
-def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    """The public functions of all ``queries`` modules, by name."""
-    return {
-        name: function
-        for module in _QUERY_MODULES
-        for name, function in inspect.getmembers(module, inspect.isfunction)
-        if function.__module__ == module.__name__ and not name.startswith("_")
-    }
-
-
 def _run(spark: SparkSession, options: Namespace) -> None:
     """The hourly run: land new archives, refresh silver and update gold."""
     lakehouse = Lakehouse(spark, options.lakehouse)
@@ -96,6 +72,11 @@ def _stream(spark: SparkSession, options: Namespace) -> None:
     merge_new_files(options.bronze, silver_table(spark, options.silver), options.checkpoint)
 
 
+def _live(spark: SparkSession, options: Namespace) -> None:
+    """Update the live facts, dimension keys and counters from new warehouse loads."""
+    follow_loads(spark, options.inbox, options.output)
+
+
 def _copy(spark: SparkSession, options: Namespace) -> None:
     """Copy new and changed silver events into a warehouse's source table."""
     events = silver_table(spark, options.silver).read()
@@ -134,7 +115,8 @@ def _compact(spark: SparkSession, options: Namespace) -> None:
 
 def _query(spark: SparkSession, options: Namespace) -> None:
     """Run a named query on the tables of a data folder."""
-    result = named_queries()[options.name](spark, options.data)
+    query = named_queries()[options.name]
+    result = query(spark, options.data, **parse_arguments(query, options.set))
     if options.output:
         result.write.parquet(options.output)
     else:
@@ -184,6 +166,7 @@ def _parser() -> ArgumentParser:
         "--merge-from", type=date.fromisoformat, metavar="DAY", help="merge instead of rebuilding"
     )
     add(_stream, "bronze", "silver", "checkpoint")
+    add(_live, "inbox", "output")
     add(_copy, "silver", "source", sharing=[_run_time_option])
     add(_gold, "warehouse", sharing=[_event_options, _lookback_options])
     backfill = add(_backfill, "warehouse", sharing=[_event_options])
@@ -226,7 +209,12 @@ def _query_options(parser: ArgumentParser) -> None:
     queries = dict(sorted(named_queries().items()))
     parser.add_argument("name", choices=queries, metavar="NAME", help="one of the queries below")
     parser.add_argument("--output", metavar="FOLDER", help="a new folder for the whole result")
+    parser.add_argument(
+        "--set", nargs="+", default=[], metavar="KEY=VALUE", help="parameters, shown in brackets"
+    )
     parser.formatter_class = RawDescriptionHelpFormatter
     parser.epilog = "\n".join(
-        f"{name:31}{query.__doc__.splitlines()[0]}" for name, query in queries.items()
+        f"{name:31}{query.__doc__.splitlines()[0]}"
+        + "".join(f" [{parameter}]" for parameter in parameter_types(query))
+        for name, query in queries.items()
     )

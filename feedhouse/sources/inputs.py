@@ -19,7 +19,8 @@ INPUT_SCHEMAS = {
 
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet``, a file or a folder, with its declared schema."""
-    return spark.read.schema(INPUT_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    schema = INPUT_SCHEMAS[name]
+    return spark.read.schema(schema).parquet(f"{data_dir}/{name}.parquet").select(*schema.names)
 
 
 def load_all(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:

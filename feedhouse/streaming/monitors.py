@@ -30,13 +30,18 @@ def load_counters(source: DataFrame) -> DataFrame:
     )
 
 
-def keep_totals_current(totals: DataFrame, table: Table) -> DataStreamWriter:
-    """Write a streaming aggregate whole after each batch.
-
-    This suits :func:`load_counters`, whose state is one row for each hour.
-    """
-    writer = totals.writeStream.outputMode("complete")
-    return writer.foreachBatch(lambda batch, _: table.overwrite(batch))
+def load_counters_table(spark: SparkSession, path: str) -> Table:
+    """The stored form of :func:`load_counters`."""
+    kinds = ("loaded", "incomplete", "unaccepted", "late", "future")
+    counters = {f"{kind}_rows": schemas.LONG for kind in kinds}
+    schema = schemas.columns(load_hour=schemas.TIME, **counters, newest_event=schemas.TIME)
+    return Table(spark, path, schema)
+
+
+def keep_load_counters_current(source: DataFrame, counters: Table) -> DataStreamWriter:
+    """Write the counters whole after each batch. The stream's state is one row for each hour."""
+    writer = load_counters(source).writeStream.outputMode("complete")
+    return writer.foreachBatch(lambda batch, _: counters.overwrite(batch))
 
 
 def small_state(spark: SparkSession) -> AbstractContextManager[None]:

@@ -5,6 +5,7 @@ from its checkpoint, works off the new files and stops.
 """
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +15,6 @@ from feedhouse import schemas
 from feedhouse.plans.lakehouse import silver_table
 from feedhouse.sources import bronze
 from feedhouse.sources.inputs import load, load_all
-from feedhouse.sources.tables import Table
 from feedhouse.sources.workspace import work_folder, work_path
 from feedhouse.streaming import layers, monitors
 from feedhouse.streaming.runner import replay
@@ -36,7 +36,7 @@ def stream_contract_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split arriving raw lines by the contract, and count both outputs for each fetch."""
     path = work_path(spark, "checked_lines")
     lines = load(spark, data_dir, "archive_lines")
-    _replay(lines, "fetch_id", lambda stream: layers.split_by_contract(stream, path))
+    _replay(lines, "fetch_id", partial(layers.split_by_contract, path=path))
     counts = [
         F.count_if(F.col("outcome") == outcome).alias(f"{outcome}_lines")
         for outcome in ("accepted", "quarantined")
@@ -47,7 +47,7 @@ def stream_contract_split(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_fact_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Maintain the fact table from warehouse loads, with the latest version of each event."""
     facts = layers.live_facts_table(spark, work_path(spark, "facts"))
-    _replay_loads(spark, data_dir, lambda stream: layers.keep_facts_current(stream, facts))
+    _replay_loads(spark, data_dir, partial(layers.keep_facts_current, facts=facts))
     return facts.recovered_rows()
 
 
@@ -55,7 +55,7 @@ def stream_dimension_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Grow the stored actor and repository dimensions from warehouse loads."""
     keys = layers.dimension_keys_table(spark, work_path(spark, "dimension_keys"))
     keys.overwrite(layers.known_keys(*load_all(spark, data_dir, "stored_actors", "stored_repos")))
-    _replay_loads(spark, data_dir, lambda stream: layers.keep_dimension_keys_current(stream, keys))
+    _replay_loads(spark, data_dir, partial(layers.keep_dimension_keys_current, keys=keys))
     return keys.read()
 
 
@@ -74,20 +74,16 @@ def stream_repo_surges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_load_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quality and lateness of every hourly load, kept current as its rows stream in."""
-    schema = monitors.load_counters(load(spark, data_dir, "warehouse_events")).schema
-    table = Table(spark, work_path(spark, "load_counters"), schema)
-
-    def job(stream: DataFrame) -> DataStreamWriter:
-        return monitors.keep_totals_current(monitors.load_counters(stream), table)
-
+    counters = monitors.load_counters_table(spark, work_path(spark, "load_counters"))
+    job = partial(monitors.keep_load_counters_current, counters=counters)
     with monitors.small_state(spark):
         _replay_loads(spark, data_dir, job)
-    return table.recovered_rows()
+    return counters.recovered_rows()
 
 
 def _counted(spark: SparkSession, data_dir: str, counter: monitors.DistinctCounter) -> DataFrame:
     folder = work_folder(spark, "counter")
-    _replay_loads(spark, data_dir, lambda stream: counter.keep_current(stream, folder))
+    _replay_loads(spark, data_dir, partial(counter.keep_current, folder=folder))
     return counter.counts_table(spark, folder).recovered_rows()
 
 

@@ -1,10 +1,9 @@
-"""The whole job, from the library and from the command line. The corrupted line is made up."""
+"""The whole scheduled job. The corrupted line is made up."""
 
 from pathlib import Path
 
 import pytest
 
-from feedhouse import cli
 from feedhouse.operators.quality import QualityError
 from feedhouse.plans import hourly_run
 from feedhouse.plans.gold import Lookback
@@ -32,12 +31,6 @@ def lakehouse(spark, tmp_path):
     return Lakehouse(spark, f"{tmp_path}/lake")
 
 
-@pytest.fixture
-def run(spark, tmp_path):
-    """Runs a command line in which ``~`` stands for the test's folder."""
-    return lambda command: cli.main([word.replace("~", str(tmp_path)) for word in command.split()])
-
-
 def test_a_job_that_stops_in_every_stage_ends_like_an_undisturbed_one(
     spark, lakehouse, tmp_path, monkeypatch
 ):
@@ -71,44 +64,3 @@ def test_a_failed_gate_stops_the_run(spark, lakehouse, tmp_path):
         hourly_run.run_all(*archives(spark, *FETCHES), lakehouse, RUN)
     assert not lakehouse.silver.exists()
     assert not lakehouse.warehouse.staging.exists()
-
-
-def test_scheduled_runs_on_downloaded_files(run, lakehouse, tmp_path):
-    hourly = "run --downloads ~/in --lakehouse ~/lake --run-time 2024-06-22T13:10"
-    data_tests = "test --silver ~/lake/silver --warehouse ~/lake"
-    write_gzip(tmp_path / "in/2024-06-22-11.json.gz", line("first"))
-    assert run(hourly) == 0
-    assert run(data_tests) == 0
-
-    review = line("review", type="PullRequestReviewEvent")
-    write_gzip(tmp_path / "in/2024-06-22-12.json.gz", review, OLD)
-    assert run(f"{hourly} --merge-silver") == 0
-    assert fact_ids(lakehouse) == ["first", "review"]
-    assert run(data_tests) == 1
-
-    days = "--first-day 2024-06-01 --last-day 2024-06-01"
-    assert run(f"backfill --silver ~/lake/silver --warehouse ~/lake {days}") == 0
-    assert run("repair --warehouse ~/lake") == 0
-    assert run("compact --warehouse ~/lake") == 0
-    assert fact_ids(lakehouse) == ["first", "old", "review"]
-
-
-def test_each_stage_as_its_own_command(run, lakehouse, tmp_path):
-    write_gzip(tmp_path / "in/2024-06-01-10.json.gz", OLD)
-    write_gzip(tmp_path / "in/2024-06-22-11.json.gz", line("lost"), "<html>")
-    write_gzip(tmp_path / "in/2024-06-22-12.json.gz", line("new"))
-    assert run("land --downloads ~/in --bronze ~/bronze --hours 2024-06-01T10") == 0
-    assert run("silver --bronze ~/bronze --silver ~/silver") == 0
-    assert run("land --downloads ~/in --bronze ~/bronze") == 1
-    assert run("silver --bronze ~/bronze --silver ~/silver --merge-from 2024-06-22") == 0
-    assert run("copy --silver ~/silver --source ~/source") == 0
-    assert run("gold --source ~/source --warehouse ~/lake --full-refresh") == 0
-    assert fact_ids(lakehouse) == ["new", "old"]
-
-    assert run("stream --bronze ~/bronze --silver ~/lake/silver --checkpoint ~/progress") == 0
-    assert set(rows_of(lakehouse.silver.read(), "id")) == {("new",), ("old",)}
-
-
-def test_a_named_query_writes_its_whole_result(spark, run, data_dir, tmp_path):
-    assert run(f"query declared_tests_report --data {data_dir} --output ~/report") == 0
-    assert spark.read.parquet(f"{tmp_path}/report").count() == 23

@@ -8,7 +8,6 @@ from pyspark.errors import StreamingQueryException
 
 from feedhouse import schemas
 from feedhouse.plans.lakehouse import silver_table
-from feedhouse.sources.tables import Table
 from feedhouse.streaming import layers, monitors
 from feedhouse.streaming.runner import drain, replay
 from tests.comparison import rows_of
@@ -116,11 +115,8 @@ def test_a_surge_is_found_across_batches_and_midnight(spark, deliver, tmp_path):
 def test_load_counters_equal_those_of_the_whole_table(spark, deliver, tmp_path):
     first, second = events(spark, event("1")), events(spark, event("1"), event(None, "01 12:00"))
     expected = monitors.load_counters(first.union(second))
-    table = Table(spark, f"{tmp_path}/counters", expected.schema)
-
-    def job(stream):
-        return monitors.keep_totals_current(monitors.load_counters(stream), table)
-
+    table = monitors.load_counters_table(spark, f"{tmp_path}/counters")
+    job = partial(monitors.keep_load_counters_current, counters=table)
     deliver(job, first)
     deliver(job, second, twice=True)
     assert rows_of(table.read()) == rows_of(expected)
