@@ -90,34 +90,34 @@ def replacement_changes(fetches: DataFrame, lines: DataFrame) -> DataFrame:
 
 def key_inventory(fetches: DataFrame, lines: DataFrame) -> DataFrame:
     """Every key path of up to two levels, by JSON type, with the hours in which it was seen."""
-    document = member(as_type=_MEMBERS)
-    found = F.array_distinct(F.flatten(F.transform(F.map_entries(document), _typed_paths)))
+    # Only a key with a dot lets a line have a path twice. Such lines are counted one by one.
+    has_dot = F.array_join(F.map_keys("document"), "").contains(".")
+    dotted_line = F.when(has_dot, F.col("line_no")).alias("dotted_line")
+    lines_in_group = F.when(F.isnull("dotted_line"), F.count("*")).otherwise(1)
     per_file = (
         parse_lines(lines)
         .where("is_json")
-        .select("fetch_id", F.explode(found).alias("typed_path"))
-        .groupBy("fetch_id", "typed_path")
-        .count()
+        .withColumn("document", member(as_type=_MEMBERS))
+        .select("fetch_id", dotted_line, "document")
+        .select("fetch_id", "dotted_line", F.explode("document").alias("top_key", "top_value"))
+        .select("*", F.inline(_itself_and_its_members(F.col("top_value"))))
+        .withColumn("path", F.concat_ws(".", "top_key", "key"))
+        .groupBy("fetch_id", "dotted_line", "path", json_type(F.col("value")).alias("json_type"))
+        .agg(lines_in_group.alias("lines"))
     )
-    type_and_path = F.split("typed_path", " ", 2)
     return (
-        per_file.join(fetches, "fetch_id")
-        .groupBy(type_and_path[1].alias("path"), type_and_path[0].alias("json_type"))
+        lookup_join(per_file, fetches, "fetch_id")
+        .groupBy("path", "json_type")
         .agg(
-            F.sum("count").alias("line_count"),
+            F.sum("lines").alias("line_count"),
             F.min("archive_hour").alias("first_hour"),
             F.max("archive_hour").alias("last_hour"),
         )
     )
 
 
-def _typed_paths(entry: Column) -> Column:
-    """``"<type> <path>"`` for a top-level entry and for each direct member of its value."""
-
-    def typed(value: Column, *keys: Column) -> Column:
-        return F.concat_ws(" ", json_type(value), F.concat_ws(".", *keys))
-
-    members = F.map_entries(F.try_variant_get(entry["value"], "$", _MEMBERS))
-    nested = F.transform(members, lambda inner: typed(inner["value"], entry["key"], inner["key"]))
-    as_object = F.array_append(nested, F.concat(F.lit("object "), entry["key"]))
-    return F.coalesce(as_object, F.array(typed(entry["value"], entry["key"])))
+def _itself_and_its_members(value: Column) -> Column:
+    """(``key``, ``value``) entries: the value under a null key, then its members if it has any."""
+    itself = F.struct(F.lit(None).cast("string").alias("key"), value.alias("value"))
+    members = F.map_entries(value.try_cast(_MEMBERS))
+    return F.concat(F.array(itself), F.coalesce(members, F.array()))

@@ -10,14 +10,13 @@ from pyspark.sql import functions as F
 
 from feedhouse.functions.evaluation import compute_once, spread_if_small
 
-# The first three letters of Spark's name for each type that parsed JSON can have.
+# The first three letters of Spark's name for each type of parsed JSON other than objects.
 _TYPE_WORDS = {
     "STR": "string",
     "BIG": "number",
     "DEC": "number",
     "DOU": "number",
     "BOO": "boolean",
-    "OBJ": "object",
     "ARR": "array",
     "VOI": "null",
 }
@@ -60,7 +59,8 @@ def is_string(value: Column) -> Column:
 def json_type(value: Column) -> Column:
     """The word for a variant's JSON type, or SQL null if there is no value at all."""
     word_of = F.create_map(*(F.lit(text) for pair in _TYPE_WORDS.items() for text in pair))
-    return word_of[F.substring(F.schema_of_variant(value), 1, 3)]
+    word = word_of[F.substring(F.schema_of_variant(value), 1, 3)]
+    return F.when(is_object(value), "object").otherwise(word)
 
 
 def is_blank(line: Column) -> Column:
