@@ -13,14 +13,15 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
-def spread_if_small(rows: DataFrame) -> DataFrame:
+def spread_if_small(rows: DataFrame, parts: int = 1) -> DataFrame:
     """Deal out rows that a scan would leave to few cores, such as those of one hourly file.
 
-    An input that keeps all cores busy anyway is never shuffled.
+    ``parts`` says in how many turns the rows will be worked on. An input that keeps at least half
+    of the cores busy anyway is never shuffled.
     """
     if rows.isStreaming:
         return rows
-    size, cores = estimated_bytes(rows), rows.sparkSession.sparkContext.defaultParallelism
+    size, cores = estimated_bytes(rows) // parts, rows.sparkSession.sparkContext.defaultParallelism
     tasks = min(cores, size // _PARSE_TASK_BYTES)
     return rows.repartition(tasks) if tasks > 1 and 2 * size < cores * _SCAN_TASK_BYTES else rows
 

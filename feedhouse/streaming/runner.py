@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from feedhouse.functions.evaluation import spread_if_small
 from feedhouse.sources.locations import Location
 from feedhouse.sources.workspace import Scratch
 
@@ -28,7 +29,8 @@ def replay(
     After each the job is started from its checkpoint, works off the new files and stops.
     """
     spark = rows.sparkSession
-    numbered = rows.withColumn("delivery", _part_number(rows, arrival, deliveries))
+    number = _part_number(rows, arrival, deliveries)
+    numbered = spread_if_small(rows, deliveries).withColumn("delivery", number)
     with Scratch(spark) as scratch:
         waiting, inbox, checkpoint = map(scratch.folder, ("waiting", "inbox", "checkpoint"))
         numbered.write.save(waiting, mode="append", partitionBy="delivery", **write_options)
