@@ -108,9 +108,12 @@ def _repair(spark: SparkSession, options: Namespace) -> None:
 
 
 def _compact(spark: SparkSession, options: Namespace) -> None:
-    """Merge the small files that hourly runs leave in the warehouse's tables."""
-    for name, table in Warehouse(spark, options.warehouse).tables().items():
-        log.info("Rewrote %d partitions of %s", len(maintenance.compact(table)), name)
+    """Merge the small files that hourly runs leave in the tables of a lakehouse."""
+    lakehouse = Lakehouse(spark, options.lakehouse)
+    ledger = landing.ledger_table(spark, lakehouse.bronze_path)
+    for table in (ledger, lakehouse.silver, *lakehouse.warehouse.tables().values()):
+        if table.exists():
+            log.info("Rewrote %d partitions of %s", len(maintenance.compact(table)), table.path)
 
 
 def _query(spark: SparkSession, options: Namespace) -> None:
@@ -174,7 +177,7 @@ def _parser() -> ArgumentParser:
     backfill.add_argument("--last-day", required=True, type=date.fromisoformat)
     add(_test, "warehouse", sharing=[_event_options])
     add(_repair, "warehouse")
-    add(_compact, "warehouse")
+    add(_compact, "lakehouse")
     add(_query, "data", sharing=[_query_options])
     return parser
 

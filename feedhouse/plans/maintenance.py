@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedhouse.functions.evaluation import estimated_bytes
 from feedhouse.functions.event_types import fact_category
 from feedhouse.functions.times import day_of, hour_floor
 from feedhouse.operators.joins import lookup_join
@@ -10,6 +11,7 @@ from feedhouse.sources.tables import Partition, Table
 from feedhouse.sources.workspace import Scratch
 
 _NAMES = ("actor_login", "repo_name")
+_FILE_BYTES = 128 << 20
 
 
 def repair_facts(facts: Table, staged: DataFrame) -> set[Partition]:
@@ -54,7 +56,9 @@ def compact(table: Table, small_bytes: int = 8 << 20, tolerated: int = 4) -> set
     crowded = {row.partition for row in counts.collect()}
     if crowded:
         rows = table.read().where(table.in_partitions(crowded))
-        table.revise(rows if table.partition_by else rows.hint("rebalance"), replacing=crowded)
+        if not table.partition_by:
+            rows = rows.coalesce(estimated_bytes(rows) // _FILE_BYTES + 1)
+        table.revise(rows, replacing=crowded)
     return crowded
 
 

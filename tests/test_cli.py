@@ -45,7 +45,7 @@ def test_scheduled_runs_on_downloaded_files(run, lakehouse, tmp_path):
     days = "--first-day 2024-06-01 --last-day 2024-06-01"
     assert run(f"backfill --silver ~/lake/silver --warehouse ~/lake {days}") == 0
     assert run("repair --warehouse ~/lake") == 0
-    assert run("compact --warehouse ~/lake") == 0
+    assert run("compact --lakehouse ~/lake") == 0
     assert fact_ids(lakehouse) == ["first", "old", "review"]
 
 

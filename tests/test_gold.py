@@ -153,3 +153,12 @@ def test_compaction_merges_the_files_of_crowded_days_only(spark, warehouse):
     assert maintenance.compact(staging, tolerated=2) == {"2024-06-20"}
     assert rows_of(staging.read()) == before
     assert len(data_files(staging.path) - quiet_day) == 1
+
+
+def test_compaction_of_a_dimension_leaves_one_file(spark, warehouse):
+    logins = [(f"user{number}",) for number in range(20)]
+    actors = warehouse.actors.overwrite(frame(spark, schemas.ACTORS, logins).repartition(8))
+    assert maintenance.compact(actors)
+    assert rows_of(actors.read()) == Counter(logins)
+    assert len(data_files(actors.path)) == 1
+    assert not maintenance.compact(actors)
