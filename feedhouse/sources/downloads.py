@@ -19,15 +19,17 @@ def read_downloads(
     """The fetches and the numbered lines of the ``.json.gz`` files below a folder or a pattern.
 
     Each file is one successful fetch, made when the file was last written, so a file that is
-    downloaded again is a new fetch. The files of ``known`` fetches are not opened. A file whose
-    name does not tell its hour is an error.
+    downloaded again is a new fetch. The files of ``known`` fetches are not opened. A file that is
+    no whole gzip file, or whose name does not tell its hour, is an error.
     """
     fetches = _fetches(spark, folder)
     if known is not None:
         fetches = fetches.join(known, "fetch_id", "left_anti")
     # One number for each new file, which is less than Spark's own listing of the folder.
     fetch_ids = [row.fetch_id for row in fetches.select("fetch_id").collect()]
-    return fetches, _lines(spark, folder, fetch_ids)
+    lines = _lines(spark, folder, fetch_ids)
+    # A file that changed or went in the meantime would otherwise pass for an empty one.
+    return fetches.join(_fetches(spark, folder), "fetch_id", "left_semi"), lines
 
 
 def _fetches(spark: SparkSession, folder: str) -> DataFrame:

@@ -29,8 +29,8 @@ def replay(
     After each the job is started from its checkpoint, works off the new files and stops.
     """
     spark = rows.sparkSession
-    number = _part_number(rows, arrival, deliveries)
-    numbered = spread_if_small(rows, deliveries).withColumn("delivery", number)
+    part = _part_number(rows, arrival, deliveries)
+    numbered = spread_if_small(rows, deliveries).withColumn("delivery", part)
     with Scratch(spark) as scratch:
         waiting, inbox, checkpoint = map(scratch.folder, ("waiting", "inbox", "checkpoint"))
         numbered.write.save(waiting, mode="append", partitionBy="delivery", **write_options)
