@@ -33,6 +33,11 @@ def session_builder(app_name: str = "feedhouse") -> SparkSession.Builder:
     return SparkSession.builder.appName(app_name).config(map=_SETTINGS)
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Into how many partitions the session shuffles, before small ones are merged."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 @contextmanager
 def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
     """Give a session setting another value for the length of a block."""
