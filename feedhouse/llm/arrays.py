@@ -35,6 +35,11 @@ def window_hashes(values: np.ndarray, width: int, base: int = FIRST_BASE) -> np.
     return hashes
 
 
+def fingerprints(values: np.ndarray, width: int, starts: np.ndarray) -> list[np.ndarray]:
+    """Two independent hashes of the windows at some positions, 128 bits together."""
+    return [window_hashes(values, width, base)[starts] for base in (FIRST_BASE, SECOND_BASE)]
+
+
 def offsets_of(sizes: np.ndarray) -> np.ndarray:
     """Where consecutive stretches of these sizes begin, and where the last one ends."""
     return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
@@ -88,6 +93,13 @@ def texts_of(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.StringArray.from_buffers(len(offsets) - 1, bounds, pa.py_buffer(data))
 
 
+def without(data: np.ndarray, offsets: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """The texts less some ranges of bytes, which are in order and each within one text."""
+    edges = np.concatenate([[0], np.column_stack([starts, ends]).ravel(), [len(data)]])
+    stays = np.repeat(np.arange(len(edges) - 1) % 2 == 0, np.diff(edges))
+    return texts_of(data[stays], offsets - offsets_of(ends - starts)[starts.searchsorted(offsets)])
+
+
 @dataclass(frozen=True)
 class Tokens:
     """The tokens of several texts in a row: ``codes`` point into the ``distinct`` strings."""
@@ -121,10 +133,15 @@ class Tokens:
         return np.arange(len(self.codes)) - np.repeat(self.offsets[:-1], self.sizes)
 
     @cached_property
-    def hashes(self) -> np.ndarray:
-        """A 64-bit hash of each token, the same in every task."""
+    def distinct_hashes(self) -> np.ndarray:
+        """A 64-bit hash of each distinct string, the same in every task."""
         strings = self.distinct.cast(pa.binary()).to_numpy(zero_copy_only=False)
-        return np.fromiter(map(xxh3_64_intdigest, strings), np.uint64, len(strings))[self.codes]
+        return np.fromiter(map(xxh3_64_intdigest, strings), np.uint64, len(strings))
+
+    @cached_property
+    def hashes(self) -> np.ndarray:
+        """The hash of each token."""
+        return self.distinct_hashes[self.codes]
 
     def window_starts(self, width: int) -> np.ndarray:
         """The tokens at which ``width`` consecutive tokens of one text begin."""
@@ -134,3 +151,44 @@ class Tokens:
 def words(texts: pa.Array) -> Tokens:
     """The stretches of characters between ASCII white space: space, and tab to carriage return."""
     return Tokens.of(pc.ascii_split_whitespace(texts))
+
+
+@dataclass(frozen=True)
+class Spans:
+    """Half-open ranges in several texts, in order and apart from each other."""
+
+    owners: np.ndarray
+    starts: np.ndarray
+    ends: np.ndarray
+    offsets: np.ndarray
+
+    @classmethod
+    def merged(cls, owners: np.ndarray, starts: np.ndarray, ends: np.ndarray, texts: int) -> Spans:
+        """Join the ranges of each text that overlap or touch."""
+        starts, ends = np.sort(owners << 32 | starts), np.sort(owners << 32 | ends)
+        is_gap = np.ones(len(starts) + 1, bool)
+        is_gap[1:-1] = ends[:-1] < starts[1:]
+        starts, ends = starts[is_gap[:-1]], ends[is_gap[1:]]
+        offsets = np.searchsorted(starts >> 32, np.arange(texts + 1))
+        return cls(starts >> 32, starts & 0xFFFFFFFF, ends & 0xFFFFFFFF, offsets)
+
+    def lengths(self) -> np.ndarray:
+        """How much of each text the ranges cover."""
+        return sums(self.ends - self.starts, self.offsets)
+
+    def to_arrow(self) -> pa.ListArray:
+        """A list of ``start`` and ``end`` for each text."""
+        return lists(struct(start=self.starts, end=self.ends), self.offsets)
+
+
+class Postings:
+    """Values filed under keys, which are integers below ``key_limit``."""
+
+    def __init__(self, keys: np.ndarray, values: np.ndarray, key_limit: int) -> None:
+        self.sizes = np.bincount(keys, minlength=key_limit).astype(np.int32)
+        self._starts = offsets_of(self.sizes).astype(np.int32)
+        self._values = values[np.argsort(keys)]
+
+    def of(self, keys: np.ndarray | list[int]) -> np.ndarray:
+        """The values of each of these keys in turn."""
+        return self._values[ranges(self._starts[keys], self.sizes[keys])]

@@ -1,7 +1,7 @@
 """Running array code on executors, in slices whose size does not depend on the input's."""
 
 import os
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from pathlib import Path
 
 import numpy as np
@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import DataType
 
+from feedhouse.llm import arrays
+
 # Array code needs some tens of bytes for each byte of text, and is fastest within the CPU's cache.
 SLICE_BYTES = 1 << 20
 
@@ -40,7 +42,10 @@ def map_column(
     data_type: str,
     slice_bytes: int = SLICE_BYTES,
 ) -> Column:
-    """Apply a function from an array of texts or lists to an array of as many results."""
+    """Apply a function from an array to as many results.
+
+    The array holds texts, lists, or structs that begin with one of these.
+    """
     _put_library_on_worker_path()
     arrow_type = to_arrow_type(DataType.fromDDL(data_type))
 
@@ -62,6 +67,26 @@ def text_slices(
             yield batch[part]
 
 
+def whole_groups(
+    batches: Batches, keys: Sequence[str], column: str
+) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    """Slices of sorted rows that cut no group, with their groups' offsets.
+
+    Unlike ``applyInArrow`` this hands over many small groups at once. The caller bounds their size.
+    """
+
+    def grouped(batch: pa.RecordBatch) -> tuple[pa.RecordBatch, np.ndarray]:
+        return batch, arrays.group_offsets(*(batch[key].to_numpy() for key in keys))
+
+    unfinished: list[pa.RecordBatch] = []
+    for part in text_slices(batches, column=column):
+        batch, offsets = grouped(pa.concat_batches([*unfinished, part]))
+        if len(offsets) > 2:
+            yield batch[: offsets[-2]], offsets[:-1]
+        unfinished = [batch[offsets[-2] :]]
+    yield from map(grouped, unfinished)
+
+
 def summed(parts: Iterable[pa.Table], most_rows: int = 1 << 20) -> Iterator[Columns]:
     """Add up the last column of tables by all their others, holding about so many rows at most."""
 
@@ -82,6 +107,8 @@ def summed(parts: Iterable[pa.Table], most_rows: int = 1 << 20) -> Iterator[Colu
 
 
 def _slices(array: pa.Array, slice_bytes: int) -> Iterator[slice]:
+    if pa.types.is_struct(array.type):
+        array = array.field(0)
     measure = pc.list_value_length if pa.types.is_list(array.type) else pc.binary_length
     sizes = measure(array).fill_null(0).to_numpy().astype(np.int64)
     firsts = np.flatnonzero(np.diff((np.cumsum(sizes) - sizes) // slice_bytes, prepend=-1))
