@@ -4,7 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedhouse.llm import piece_encoding, warc
+from feedhouse.llm.decontamination import find_contamination
 from feedhouse.llm.host_quality import judge_quality
+from feedhouse.llm.line_dedup import dedup_lines
+from feedhouse.llm.near_dedup import find_near_duplicates
+from feedhouse.llm.substring_dedup import remove_repeated_passages
+from feedhouse.llm.suffix_dedup import remove_repeated_bytes
+from feedhouse.llm.suffix_tree import SuffixTreeModel
 from feedhouse.llm.token_counts import count_tokens
 from feedhouse.sources.workspace import work_path
 
@@ -16,12 +22,60 @@ def load(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFra
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without the lines that repeat an earlier one, exactly or nearly."""
+    n_removed = F.size("removed_lines").cast("long").alias("n_removed")
+    return dedup_lines(load(spark, data_dir)).select("doc_id", "n_lines", n_removed, "text")
+
+
+def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document lie in repeated passages, and a digest of the others."""
+    single_spaced = F.regexp_replace(F.coalesce("text", F.lit("")), r"[ \t-\r]{2,}|[\t-\r]", " ")
+    digest = F.sha2(F.trim(single_spaced), 256).alias("kept_sha256")
+    cleaned = remove_repeated_passages(load(spark, data_dir))
+    return cleaned.select("doc_id", "n_words", "n_removed", digest)
+
+
+def decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document quotes benchmark items, and which."""
+    judged = find_contamination(load(spark, data_dir), load(spark, data_dir, "benchmark"))
+    return judged.select("doc_id", "contaminated", "item_ids", "similarity")
+
+
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's size in bytes and tokens, and whether it overflows a model's context."""
     over_limit = (F.col("n_tokens") > CONTEXT_TOKENS).alias("over_limit")
     return count_tokens(load(spark, data_dir)).select("doc_id", "n_bytes", "n_tokens", over_limit)
 
 
+def suffix_tree_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log10 probability of every document under a model of four fifths of them."""
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 5).eqNullSafe(1)
+    docs = load(spark, data_dir)
+    model = SuffixTreeModel.fit(docs.where(~held_out))
+    return model.score(docs).select(
+        *("doc_id", held_out.alias("held_out"), "n_tokens", "n_known"),
+        F.lit(model.train_tokens).cast("long").alias("train_tokens"),
+        *("base_score", "score"),
+    )
+
+
+def near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near copies, named after its least id."""
+    kept = F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept")
+    grouped = find_near_duplicates(load(spark, data_dir))
+    return grouped.select("doc_id", "n_shingles", "component_id", kept)
+
+
+def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many bytes of each document lie in long repeats, and a digest of the others."""
+    return remove_repeated_bytes(load(spark, data_dir)).select(
+        *("doc_id", "n_bytes", "n_removed"),
+        F.size("removed_bytes").cast("long").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    )
+
+
 def host_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's measures, and whether it and its host pass the quality rules."""
     base_failed = F.arrays_overlap("failed_rules", F.lit(["too_short", "repeated_words"]))
