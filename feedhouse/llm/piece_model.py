@@ -136,17 +136,21 @@ class PieceModel:
         ids, offsets = id_lists.flatten().to_numpy().copy(), arrays.offsets_of(sizes)
         if len(ids) and not 0 <= ids.min() <= ids.max() < len(self._is_visible):
             raise ValueError("Some ids are not in the vocabulary")
-        visible = np.append(np.flatnonzero(self._is_visible[ids]), len(ids))
+        is_visible = self._is_visible[ids]
+        visible = np.append(np.flatnonzero(is_visible), len(ids))
         firsts = visible[visible.searchsorted(offsets[:-1])]
         ids[firsts[firsts < offsets[1:]]] += len(self._is_visible)
 
+        # Bytes form no character across a control piece, such as the end of a sentence.
         data, bounds = arrays.bytes_of(self._surfaces.take(ids))
-        spellings = np.split(data, bounds[offsets[1:-1]])
-        texts = [spelling.tobytes().decode(errors="replace_each_byte") for spelling in spellings]
+        cuts = np.union1d(offsets, np.flatnonzero(~is_visible))
+        spellings = np.split(data, bounds[cuts[1:-1]])
+        parts = [spelling.tobytes().decode(errors="replace_each_byte") for spelling in spellings]
+        texts = pc.binary_join(arrays.lists(pa.array(parts), cuts.searchsorted(offsets)), "")
         probe = _shortest_filled(sizes)
         if sizes[probe]:
-            _check(texts[probe], self.library.decode(id_lists[probe].as_py()))
-        return pa.array(texts, pa.string())
+            _check(texts[probe].as_py(), self.library.decode(id_lists[probe].as_py()))
+        return texts
 
     def _packed_ids(self, pre_tokens: list[str]) -> list[bytes]:
         packed = list(map(self._remembered.get, pre_tokens))
