@@ -11,12 +11,14 @@ from feedhouse.sources.workspace import materialize
 
 
 def forecast_volume(
-    events: DataFrame, first_day: date, days: int = 7, history_days: int = 21
+    events: DataFrame, first_day: date, days: int = 7, half_weight_days: int = 28
 ) -> DataFrame:
     """Forecast every category and hour of the days from ``first_day``, beside what really came.
 
     Weekdays and weekends are modelled apart. A forecast is the median volume of such a day, which
     outages and rushes do not move, times the hour's share of the day and the category's share.
+    All earlier days count: each by its volume, so that a few stray times make no typical day, and
+    less with age, by half after ``half_weight_days``.
     """
     counts = materialize(
         events.dropna(subset=["type", "created_at_ts"])
@@ -26,14 +28,14 @@ def forecast_volume(
         )
         .agg(F.count("*").alias("actual_events"))
     )
-    history = _with_calendar(counts).where(
-        F.datediff(F.lit(first_day), "day").between(1, history_days)
-    )
+    age = F.datediff(F.lit(first_day), "day")
+    weight = F.col("actual_events") / (1 + (age / half_weight_days) ** 2)
+    history = _with_calendar(counts).where(age >= 1).withColumn("weight", weight)
     level = (
         history.groupBy("is_weekend", "day")
-        .agg(F.sum("actual_events").alias("events"))
+        .agg(F.sum("actual_events").alias("events"), F.ceil(F.sum("weight")).alias("weight"))
         .groupBy("is_weekend")
-        .agg(F.median("events").alias("level"))
+        .agg(F.percentile("events", 0.5, F.col("weight")).alias("level"))
     )
 
     start = midnight(first_day)
@@ -62,6 +64,6 @@ def _with_calendar(hours: DataFrame) -> DataFrame:
 
 def _shares(history: DataFrame, column: str) -> DataFrame:
     """For weekdays and for weekends, the share of the events that each value of a column has."""
-    events = F.sum("actual_events")
+    events = F.sum("weight")
     share = events / F.sum(events).over(Window.partitionBy("is_weekend"))
     return history.groupBy("is_weekend", column).agg(share.alias(f"{column}_share"))

@@ -1,6 +1,7 @@
 """The models, learned from the tables of a data folder.
 
-Everything from ``held_out_from`` on is kept from the model and used to log its accuracy.
+Everything from ``held_out_from`` on is kept from the model and used to measure its accuracy. That
+is logged, and stored in the metadata of the column ``score``, with which it is written to Parquet.
 """
 
 import logging
@@ -27,8 +28,7 @@ def automation_classifier(
     """How likely each account is run by a script, so that reports can leave automation out."""
     events, labels = load_all(spark, data_dir, "warehouse_events", "account_labels")
     scored = automation.score_accounts(events, labels, held_out_from)
-    log.info("Area under the ROC curve on the test accounts: %s", automation.held_out_auc(scored))
-    return scored.drop("is_automated")
+    return _reported(scored.drop("is_automated"), area_under_roc=automation.held_out_auc(scored))
 
 
 def actor_segments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,8 +45,7 @@ def repo_recommendations(
     links = materialize(weighted_links(events.where(is_history)))
     recommended = recommendations.recommend(links)
     hits = recommendations.hit_rate(recommended, links, weighted_links(events.where(~is_history)))
-    log.info("Share of testable accounts that joined a recommended repository: %s", hits)
-    return recommended
+    return _reported(recommended, hit_rate=hits)
 
 
 def hourly_volume_forecast(
@@ -61,5 +60,10 @@ def actor_return_prediction(
 ) -> DataFrame:
     """How likely each known account is to be active in the coming week."""
     scored = returning.score_returns(load(spark, data_dir, "warehouse_events"), held_out_from)
-    log.info("Area under the ROC curve: %s", area_under_roc(scored, "returned"))
-    return scored
+    return _reported(scored, area_under_roc=area_under_roc(scored, "returned"))
+
+
+def _reported(scored: DataFrame, **accuracy: float | None) -> DataFrame:
+    log.info("Accuracy on held-out data: %s", accuracy)
+    measured = {name: value for name, value in accuracy.items() if value is not None}
+    return scored.withMetadata("score", measured)

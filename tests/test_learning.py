@@ -30,6 +30,10 @@ def exact_auc(scores, truths):
     return (scores.rank()[truths].sum() - positives * (positives + 1) / 2) / (positives * negatives)
 
 
+def reported(result, measure):
+    return pytest.approx(result.schema["score"].metadata[measure], abs=0.005)
+
+
 def visits(source):
     """The repositories of each person."""
     named = source.dropna(subset=["actor_login", "repo_name", "created_at_ts"])
@@ -46,10 +50,11 @@ def test_the_area_under_the_curve_counts_ties_half(spark):
 
 
 def test_scripts_are_recognised_among_held_out_accounts(spark, large_data_dir):
-    scored = queries.automation_classifier(spark, large_data_dir).toPandas()
+    result = queries.automation_classifier(spark, large_data_dir)
+    scored = result.toPandas()
     tested = scored.query("label_use == 'test'").merge(read(large_data_dir, "account_labels"))
     assert (tested.reviewed_on >= HELD_OUT_FROM).all()
-    assert exact_auc(tested.score, tested.is_automated) >= 0.8
+    assert reported(result, "area_under_roc") == exact_auc(tested.score, tested.is_automated) >= 0.8
 
 
 def test_every_account_is_scored_without_regard_to_test_labels_or_spelling(spark, odd_data_dir):
@@ -76,8 +81,9 @@ def test_without_labels_nothing_is_claimed(spark):
 
 
 def test_returning_accounts_are_predicted(spark, large_data_dir):
-    scored = queries.actor_return_prediction(spark, large_data_dir).toPandas()
-    assert exact_auc(scored.score, scored.returned) >= 0.75
+    result = queries.actor_return_prediction(spark, large_data_dir)
+    scored = result.toPandas()
+    assert reported(result, "area_under_roc") == exact_auc(scored.score, scored.returned) >= 0.75
 
 
 def test_return_scores_come_from_history_alone(spark, odd_data_dir):
@@ -123,14 +129,16 @@ def test_recommendations_beat_the_most_popular_repositories(spark, large_data_di
         login: set(islice((repo for repo in chart if repo not in visited), 10))
         for login, visited in known.items()
     }
-    rows = queries.repo_recommendations(spark, large_data_dir).toPandas()
-    recommended = rows.groupby("actor_login").repo_name.agg(set).to_dict()
+    result = queries.repo_recommendations(spark, large_data_dir)
+    recommended = result.toPandas().groupby("actor_login").repo_name.agg(set).to_dict()
 
     def hits(lists):
         return sum(bool(lists[login] & later.get(login, set())) for login in known)
 
     assert all(len(recommended[login] - visited) == 10 for login, visited in known.items())
     assert hits(recommended) > hits(popular)
+    joined = ((later.get(login, set()) - known[login]) & popularity.keys() for login in known)
+    assert reported(result, "hit_rate") == hits(recommended) / sum(map(bool, joined))
 
 
 def test_all_unvisited_repositories_are_recommended_if_there_are_few(spark, odd_data_dir):
@@ -164,3 +172,13 @@ def test_the_forecast_covers_every_hour_and_comes_from_history_alone(spark, odd_
 
     blind = forecast.forecast_volume(source.where(HISTORY), HELD_OUT_FROM)
     assert rows_of(blind.drop("actual_events")) == rows_of(hours.drop("actual_events"))
+
+
+def test_history_of_any_age_moves_the_forecast(spark):
+    def at_nine(*rows):
+        hours = forecast.forecast_volume(events(spark, *rows), date(2024, 8, 5))
+        wanted = "event_category = 'Code' AND event_hour = '2024-08-05 09:00'"
+        return hours.where(wanted).first().forecast_events
+
+    assert at_nine(event("1", "28 12:00")) == 0
+    assert 0 < at_nine(event("1", "28 12:00"), event("2", "03 09:00")) < 0.5
