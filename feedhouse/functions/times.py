@@ -17,6 +17,10 @@ _ISO_TIME = (
     r"\A(\d{4}-\d\d-\d\d[T ]\d\d:\d\d(?::\d\d(?:\.\d+)?)?)"
     r"(?:Z|[+-](?:[01]\d|2[0-3])(?::?[0-5]\d)?)?\z"
 )
+# The parts of the rarer forms: without separators, without minutes, or with a decimal comma.
+_ISO_PARTS = (
+    r"\A(\d{4})-?(\d\d)-?(\d\d)[T ](\d\d)(?::?(\d\d)(?::?(\d\d)(?:[.,](\d+))?)?)?(?=[Z+-]|\z)"
+)
 
 
 def as_utc(moment: datetime) -> datetime:
@@ -40,7 +44,14 @@ def utc_time(instant: Column) -> Column:
 
 
 def parse_time(text: Column) -> Column:
-    """The UTC time of ISO-8601 text, null for anything else. No offset means UTC."""
+    """The UTC time of an ISO-8601 calendar date and time, else null. No offset means UTC."""
+    spelled_out = F.regexp_replace(text, _ISO_PARTS, r"$1-$2-$3T$4:$5:$6.$7\0")
+    completed = F.regexp_replace(spelled_out, r"(?<=:)(?=:?\.0(?:[Z+-]|\z))", "00")
+    rare_form = F.when(text.rlike(_ISO_PARTS), _parse_usual_form(completed))
+    return F.coalesce(_parse_usual_form(text), rare_form)
+
+
+def _parse_usual_form(text: Column) -> Column:
     clock = F.regexp_extract(text, _ISO_TIME, 1)
     offset = F.replace(F.substr(text, F.length(clock) + 1), F.lit(":"))
     hhmm = F.rpad(offset, 5, "0").try_cast("int")

@@ -33,10 +33,16 @@ def test_only_iso_times_are_parsed_and_all_end_up_in_utc(spark, any_time_zone):
         "2024-06-22T05:00:00-0700": noon,
         "2024-06-23T00:00+12": noon,
         "2024-06-22T12:00:00.250Z": noon.replace(microsecond=250_000),
+        "2024-06-22T12:00:00,5Z": noon.replace(microsecond=500_000),
+        "2024-06-22T12Z": noon,
+        "2024-06-22 12": noon,
+        "20240622T120000Z": noon,
+        "20240622T1330+0130": noon,
         "2024-03-10T02:30:00": datetime(2024, 3, 10, 2, 30),
     }
     invalid = ["", "now", "2024", "12:00", "22/06/2024 12:00", "2024-06-31T12:00:00Z", None]
     invalid += ["2024-06-22T25:00:00Z", "2024-06-22T12:00:00Z\n", "2024-06-22T12:00:00 UTC"]
+    invalid += ["20240631T12Z", "2024-06-22T1", "2024-06-22T12:Z", "20240622"]
     assert_maps(spark, times.parse_time, expected | dict.fromkeys(invalid))
 
 
