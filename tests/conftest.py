@@ -1,12 +1,16 @@
 """The Spark session and the data folders that all tests share."""
 
 import os
+from collections import Counter
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from feedhouse.session import session_builder, setting
 from feedhouse.sources.workspace import SHARED_FOLDER_SETTING
 from tests.odd_tables import OddRows, write_tables
+from tests.samples import data_files
 
 pytest.register_assert_rewrite("tests.comparison")
 
@@ -51,6 +55,31 @@ def empty_data_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"), {})
 
 
+@pytest.fixture
+def result_of(spark, tmp_path):
+    """Runs a named query on a data folder that holds just the given rows."""
+
+    def run(query, **rows):
+        return Counter(map(tuple, query(spark, write_tables(tmp_path, rows)).collect()))
+
+    return run
+
+
+@pytest.fixture
+def written_rows(spark, monkeypatch):
+    """The path and the number of rows of every Parquet write that a test makes."""
+    writes, write = [], DataFrameWriter.parquet
+
+    def counted(writer, path, *arguments, **options):
+        before = data_files(path)
+        write(writer, path, *arguments, **options)
+        added = map(pq.read_metadata, data_files(path) - before)
+        writes.append((path, sum(file.num_rows for file in added)))
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", counted)
+    return writes
+
+
 @pytest.fixture
 def without_broadcast(spark):
     """Make every table count as large, so that the paths for large tables run."""

@@ -48,6 +48,13 @@ def line(*args, **kwargs) -> str:
     return json.dumps(dict(zip(schemas.BRONZE_RECORD.names, record(*args, **kwargs))))
 
 
+def landed(*args, hour="22 12:00", repo_id=2, payload=None, **kwargs) -> tuple:
+    """A :func:`record` with its payload and the hour of its file."""
+    id, type, actor, repo, time = record(*args, **kwargs)
+    text = payload and json.dumps(payload)
+    return id, type, actor, {**repo, "id": repo_id}, time, None, text, at(hour)
+
+
 def archives(spark: SparkSession, *fetches: tuple) -> tuple[DataFrame, DataFrame]:
     """The two archive tables from (fetch id, hour, time of the fetch, status, lines) tuples."""
     attempts = [(id, at(hour), at(time), status) for id, hour, time, status, _ in fetches]
@@ -60,6 +67,12 @@ def event(id, time="22 12:00", login="ann", repo="ann/app", type="PushEvent", lo
     return (id, type, login, repo, at(time), at(loaded))
 
 
+def staged(*args, **kwargs) -> tuple:
+    """An :func:`event` as a row of staging."""
+    *names, time, _ = event(*args, **kwargs)
+    return *names, time, time and time.date(), time and time.replace(minute=0)
+
+
 def events(spark: SparkSession, *rows: tuple) -> DataFrame:
     return frame(spark, schemas.WAREHOUSE_EVENTS, rows)
 
@@ -71,4 +84,5 @@ def write_gzip(path: Path, *lines: str) -> None:
 
 def data_files(*folder: str) -> set[Path]:
     """The Parquet and gzip files below a folder. Spark never uses a file name twice."""
-    return {path for path in Path(*folder).rglob("*") if path.suffix in (".parquet", ".gz")}
+    root = Path(str(Path(*folder)).removeprefix("file:"))
+    return {path for path in root.rglob("*") if path.suffix in (".parquet", ".gz")}
