@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feedhouse.catalog import named_queries, parameter_types, parse_arguments
 from feedhouse.operators.quality import QualityError
-from feedhouse.plans import checks, gold, hourly_run, landing, maintenance, silver
+from feedhouse.plans import arrivals, checks, gold, hourly_run, landing, maintenance, silver
 from feedhouse.plans.lakehouse import Lakehouse, Warehouse, silver_table, source_table
 from feedhouse.plans.warehouse_load import copy_to_warehouse
 from feedhouse.session import session_builder
@@ -41,20 +41,24 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 
 def _run(spark: SparkSession, options: Namespace) -> None:
-    """The hourly run: land new archives, refresh silver and update gold."""
+    """The hourly run: land new archives, refresh silver and update gold; then report bad files."""
     lakehouse = Lakehouse(spark, options.lakehouse)
-    merge = partial(merge_new_files, checkpoint=f"{options.lakehouse}/silver.checkpoint")
-    update = merge if options.merge_silver else silver.refresh_silver
-    fetches, lines = _archives(spark, options, lakehouse.bronze_path)
-    hourly_run.run_all(fetches, lines, lakehouse, _lookback(options), update_silver=update)
+    merge = partial(merge_new_files, checkpoint=lakehouse.checkpoint)
+    source = options.source and source_table(spark, options.source)
+    summary = hourly_run.run_all(
+        *_archives(spark, options, lakehouse.bronze_path),
+        lakehouse,
+        _lookback(options),
+        update_silver=merge if options.merge_silver else silver.refresh_silver,
+        copy=hourly_run.Copy(source, options.run_time) if source else None,
+    )
+    summary.enforce()
 
 
 def _land(spark: SparkSession, options: Namespace) -> None:
     """Check new archives against the raw contract and land the accepted ones."""
-    fetches, lines = _archives(spark, options, options.bronze)
-    summary = landing.land(fetches, lines, options.bronze, options.hours)
-    if summary.rejected or summary.failed:
-        raise QualityError(f"{summary.rejected} files were rejected, {summary.failed} failed")
+    fetches, lines = _archives(spark, options, options.bronze, options.hours)
+    landing.land(fetches, lines, options.bronze, options.hours).enforce()
 
 
 def _silver(spark: SparkSession, options: Namespace) -> None:
@@ -68,8 +72,11 @@ def _silver(spark: SparkSession, options: Namespace) -> None:
 
 
 def _stream(spark: SparkSession, options: Namespace) -> None:
-    """Merge the bronze files that a checkpoint has not seen into silver."""
-    merge_new_files(options.bronze, silver_table(spark, options.silver), options.checkpoint)
+    """Merge new and replaced bronze files into silver, and optionally on into a warehouse."""
+    warehouse = options.warehouse and Warehouse(spark, options.warehouse)
+    carry_on = partial(arrivals.carry_to_gold, warehouse=warehouse) if warehouse else None
+    table = silver_table(spark, options.silver)
+    merge_new_files(options.bronze, table, options.checkpoint, carry_on)
 
 
 def _live(spark: SparkSession, options: Namespace) -> None:
@@ -85,13 +92,20 @@ def _copy(spark: SparkSession, options: Namespace) -> None:
 
 def _gold(spark: SparkSession, options: Namespace) -> None:
     """Build staging, the dimensions and the facts, or merge the look-back window into them."""
-    gold.run_gold(_events(spark, options), Warehouse(spark, options.warehouse), _lookback(options))
+    warehouse, by_day = Warehouse(spark, options.warehouse), bool(options.silver)
+    gold.run_gold(_events(spark, options), warehouse, _lookback(options), by_day=by_day)
+
+
+def _loads(spark: SparkSession, options: Namespace) -> None:
+    """Merge the source's new loads into all gold models, however late their events are."""
+    warehouse = Warehouse(spark, options.warehouse)
+    gold.merge_loads(spark.read.parquet(options.source), warehouse, options.run_time, options.after)
 
 
 def _backfill(spark: SparkSession, options: Namespace) -> None:
     """Reload a range of days into the fact table."""
-    warehouse = Warehouse(spark, options.warehouse)
-    gold.backfill_facts(_events(spark, options), warehouse, options.first_day, options.last_day)
+    warehouse, days = Warehouse(spark, options.warehouse), (options.first_day, options.last_day)
+    gold.backfill_facts(_events(spark, options), warehouse, *days, by_day=bool(options.silver))
 
 
 def _test(spark: SparkSession, options: Namespace) -> None:
@@ -111,7 +125,8 @@ def _compact(spark: SparkSession, options: Namespace) -> None:
     """Merge the small files that hourly runs leave in the tables of a lakehouse."""
     lakehouse = Lakehouse(spark, options.lakehouse)
     ledger = landing.ledger_table(spark, lakehouse.bronze_path)
-    for table in (ledger, lakehouse.silver, *lakehouse.warehouse.tables().values()):
+    records = ledger, arrivals.copies_table(lakehouse.silver), lakehouse.warehouse.merged_loads
+    for table in (*records, lakehouse.silver, *lakehouse.warehouse.tables().values()):
         if table.exists():
             log.info("Rewrote %d partitions of %s", len(maintenance.compact(table)), table.path)
 
@@ -126,10 +141,12 @@ def _query(spark: SparkSession, options: Namespace) -> None:
         result.show(truncate=60)
 
 
-def _archives(spark: SparkSession, options: Namespace, bronze_path: str) -> Sequence[DataFrame]:
+def _archives(
+    spark: SparkSession, options: Namespace, bronze_path: str, hours: list[datetime] | None = None
+) -> Sequence[DataFrame]:
     if options.downloads:
         known = landing.ledger_table(spark, bronze_path).recovered_rows()
-        return read_downloads(spark, options.downloads, known)
+        return read_downloads(spark, options.downloads, known, hours)
     return load_all(spark, options.data, "archive_fetches", "archive_lines")
 
 
@@ -159,19 +176,26 @@ def _parser() -> ArgumentParser:
             add_options(added)
         return added
 
-    add(_run, "lakehouse", sharing=[_archive_options, _lookback_options]).add_argument(
+    run = add(_run, "lakehouse", sharing=[_archive_options, _lookback_options])
+    run.add_argument(
         "--merge-silver", action="store_true", help="merge new files instead of rebuilding silver"
     )
+    run.add_argument("--source", metavar="FOLDER", help="copy silver here, and let gold read that")
     add(_land, "bronze", sharing=[_archive_options]).add_argument(
         "--hours", nargs="+", type=datetime.fromisoformat, help="land only these: 2024-06-22T12"
     )
     add(_silver, "bronze", "silver").add_argument(
-        "--merge-from", type=date.fromisoformat, metavar="DAY", help="merge instead of rebuilding"
+        "--merge-from", type=date.fromisoformat, metavar="DAY", help="only add and improve events"
+    )
+    add(_stream, "bronze", "silver", "checkpoint").add_argument(
+        "--warehouse", metavar="FOLDER", help="make the same changes in the gold models"
     )
-    add(_stream, "bronze", "silver", "checkpoint")
     add(_live, "inbox", "output")
     add(_copy, "silver", "source", sharing=[_run_time_option])
     add(_gold, "warehouse", sharing=[_event_options, _lookback_options])
+    add(_loads, "source", "warehouse", sharing=[_run_time_option]).add_argument(
+        "--after", type=datetime.fromisoformat, default=datetime.min, help="a first run's start"
+    )
     backfill = add(_backfill, "warehouse", sharing=[_event_options])
     backfill.add_argument("--first-day", required=True, type=date.fromisoformat)
     backfill.add_argument("--last-day", required=True, type=date.fromisoformat)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from feedhouse.functions.event_types import category_of
 from feedhouse.functions.names import dimension_keys
 from feedhouse.functions.times import day_of, hour_floor
+from feedhouse.operators.joins import frequent_items
 
 # A HyperLogLog sketch has at most 2**14 buckets, 8 KB, for a standard error of 0.8%.
 _SKETCH_BITS = 14
@@ -75,10 +76,8 @@ def heavy_keys(events: DataFrame, share: float = 0.005, error: float = 0.001) ->
     most_reported = math.ceil(1 / (share - error))
 
     def frequent(dimension: str, name: str) -> DataFrame:
-        top = F.call_function("approx_top_k", F.col(name), F.lit(most_reported), F.lit(counters))
         return (
-            events.where(F.col(name).isNotNull())
-            .select(F.count("*").alias("total"), top.alias("top"))
+            frequent_items(events, F.col(name), most_reported, counters)
             .select("total", F.inline("top").alias("key_value", "approx_events"))
             .where(F.col("approx_events") >= (share - error / 2) * F.col("total"))
             .select(F.lit(dimension).alias("dimension"), "key_value", "approx_events")

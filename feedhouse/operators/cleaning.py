@@ -58,10 +58,10 @@ def with_event_date(events: DataFrame) -> DataFrame:
     return events.withColumn("event_date", day_of(F.col("created_at_ts")))
 
 
-def passing_events(records: DataFrame) -> DataFrame:
+def passing_events(records: DataFrame, *carried: str) -> DataFrame:
     """Every complete record of an allowed type, as a silver row. An id may still come twice."""
     events = normalize_names(drop_incomplete(flatten(keep_allowed_types(records))))
-    return with_event_date(events).select(*schemas.SILVER.names)
+    return with_event_date(events).select(*schemas.SILVER.names, *carried)
 
 
 def clean_events(records: DataFrame) -> DataFrame:

@@ -62,19 +62,25 @@ def required_values(lines: DataFrame) -> DataFrame:
 def judge_fetches(fetches: DataFrame, lines: DataFrame) -> DataFrame:
     """Give every download attempt a ``verdict`` and count its valid and invalid lines.
 
-    One invalid line makes a file ``rejected``. A 404 is ``not_available``, which only means that
-    the hour is not published yet; no answer or any other status is ``failed``.
+    One invalid line makes a file ``rejected``, and the first gives the ``violation`` and ``field``.
+    A 404 is ``not_available``, which only means that the hour is not published yet. No answer or
+    any other status is ``failed``, with the fetch's ``failure`` as violation if it has that column.
     """
-    invalid = F.col("violation").isNotNull()
+    invalid, lines_of_kind = F.col("violation").isNotNull(), F.col("lines")
+    first_breach = F.struct("first_invalid_line_no", "violation", "field")
     counts = (
         check_lines(lines)
+        .groupBy("fetch_id", "violation", "field")
+        .agg(F.count("*").alias("lines"), F.min("line_no").alias("first_invalid_line_no"))
         .groupBy("fetch_id")
         .agg(
-            F.count_if(~invalid).alias("valid_lines"),
-            F.count_if(invalid).alias("invalid_lines"),
-            F.min(F.when(invalid, F.col("line_no"))).alias("first_invalid_line_no"),
+            F.sum(F.when(~invalid, lines_of_kind)).alias("valid_lines"),
+            F.sum(F.when(invalid, lines_of_kind)).alias("invalid_lines"),
+            F.min(F.when(invalid, first_breach)).alias("breach"),
         )
+        .select("fetch_id", "valid_lines", "invalid_lines", "breach.*")
     )
+    failure = F.col("failure") if "failure" in fetches.columns else F.lit(None)
     status = F.col("http_status")
     verdict = (
         F.when(status == HTTP_NOT_FOUND, "not_available")
@@ -85,7 +91,8 @@ def judge_fetches(fetches: DataFrame, lines: DataFrame) -> DataFrame:
     return (
         fetches.join(counts, "fetch_id", "left")
         .fillna(0, ["valid_lines", "invalid_lines"])
-        .withColumn("verdict", verdict)
+        .withColumns({"violation": F.coalesce(failure, "violation"), "verdict": verdict})
+        .drop("failure")
     )
 
 

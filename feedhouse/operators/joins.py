@@ -1,25 +1,37 @@
 """Joining many rows with a lookup when a few keys may hold most of those rows."""
 
-from collections.abc import Sequence
+from __future__ import annotations
 
+import math
+import re
+from collections import defaultdict
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from copy import copy
+
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedhouse.functions.evaluation import estimated_bytes
+from feedhouse.session import shuffle_partitions
 
-# A key is hot if it holds at least this share of the rows, and at least this many of them.
+# A key is hot if it would fill half a shuffle partition or holds this share, and has so many rows.
 HOT_SHARE = 0.01
 HOT_MIN_ROWS = 1000
 
 _SALT = "_salt"
+_SKETCH_GROUPS = 64
+_MOST_SKETCH_COUNTERS = 1_000_000
 
 Key = str | Sequence[str]
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether Spark's size estimate is within the session's limit for broadcast joins."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(rows) <= limit
+    limit = rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", limit.strip().lower()).groups()
+    return estimated_bytes(rows) <= int(number) * 1024 ** ("", *"kmgtp").index(unit)
 
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, key: Key, how: str = "inner") -> DataFrame:
@@ -37,52 +49,88 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, key: Key, how: str = "inner"
     return SaltedRows(rows, key).join(lookup.distinct() if only_filters else lookup, how)
 
 
-def within_key_range(rows: DataFrame, batch: DataFrame, key: str) -> DataFrame:
-    """Narrow a large table down to the rows that can match a batch, before joining the two.
+def frequent_items(rows: DataFrame, value: Column, most: int, counters: int) -> DataFrame:
+    """The ``total`` of non-null values and the ``top`` items with their counts, if there are any.
 
-    Ids grow with time, so most files lie outside the range of a batch's ids. Spark skips those by
-    their statistics, and their rows are neither read nor shuffled.
+    Counts are off by at most ``3.5 / counters`` of the total. Every task makes a sketch of that
+    size, and these are merged in two levels so that no task receives them all.
     """
-    if fits_broadcast(rows):
-        return rows
-    least, greatest = batch.select(F.min(key), F.max(key)).first()
-    return rows.where(F.col(key).between(least, greatest))
+    size = F.lit(counters)
+    sketches = (
+        rows.select(value.alias("value"), (F.spark_partition_id() % _SKETCH_GROUPS).alias("group"))
+        .where(F.col("value").isNotNull())
+        .groupBy("group")
+        .agg(
+            F.count("*").alias("total"),
+            F.call_function("approx_top_k_accumulate", F.col("value"), size).alias("sketch"),
+        )
+    )
+    merged = F.call_function("approx_top_k_combine", F.col("sketch"), size)
+    top = F.call_function("approx_top_k_estimate", merged, F.lit(most))
+    return sketches.groupBy(F.lit(True)).agg(F.sum("total").alias("total"), top.alias("top"))
 
 
-def hot_values(rows: DataFrame, value: Column) -> list:
-    """The hot values, at most ``1 / HOT_SHARE``, found in one pass with a sketch of fixed size."""
-    top = F.call_function("approx_top_k", value, F.lit(int(1 / HOT_SHARE)), F.lit(1000))
-    total, frequent = rows.select(F.count("*"), top).first()
-    return [value for value, count in frequent if count >= max(HOT_SHARE * total, HOT_MIN_ROWS)]
+def hot_values(rows: DataFrame, value: Column) -> dict[object, float]:
+    """The share of each hot value. There are at most 100, or two for each shuffle partition."""
+    share = min(HOT_SHARE, 0.5 / shuffle_partitions(rows.sparkSession))
+    counters = min(math.ceil(10 / share), _MOST_SKETCH_COUNTERS)
+    return {
+        item: count / found.total
+        for found in frequent_items(rows, value, counters // 10, counters).collect()
+        for item, count in found.top
+        if count >= max(share * found.total, HOT_MIN_ROWS)
+    }
 
 
 class SaltedRows:
-    """Rows prepared for joins on a key: those of each hot key are spread over many salts.
+    """Rows prepared for joins on a key: those of each hot key are spread over several salts.
 
-    A salt derives from the row and from the number of the task that holds it. So even a flood of
-    identical rows is spread, and a retried task assigns the same salts, which chance would not.
-    Skew below :data:`HOT_SHARE` is left to adaptive execution.
+    Each salt gets at most a quarter of a partition's rows, so nothing is left for adaptive
+    execution to split, which it cannot do beside an aggregate. A salt derives from the row and from
+    the number of the task that holds it. So even a flood of identical rows is spread, and a retried
+    task assigns the same salts, which chance would not.
     """
 
     def __init__(self, rows: DataFrame, key: Key) -> None:
-        self._rows = rows
-        self._key = _columns_of(key)
-        self._hot_hashes = [] if fits_broadcast(rows) else hot_values(rows, F.xxhash64(*self._key))
+        self._rows, self._key, self._salts = rows, _columns_of(key), None
+        key_hash = F.xxhash64(*self._key)
+        if not fits_broadcast(rows) and (shares := hot_values(rows, key_hash)):
+            self._salts = _salt_count(key_hash, shares, shuffle_partitions(rows.sparkSession))
+            own_salt = F.pmod(F.xxhash64(F.spark_partition_id(), *_hashable(rows)), self._salts)
+            self._rows, self._key = rows.withColumn(_SALT, own_salt), [*self._key, _SALT]
 
     def join(self, lookup: DataFrame, how: str = "inner") -> DataFrame:
         """Join with a lookup, whose rows for the hot keys are repeated for every salt."""
-        if not self._hot_hashes:
-            return self._rows.join(lookup, self._key, how)
-        partitions = int(self._rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        is_hot = F.xxhash64(*self._key).isin(self._hot_hashes)
-        salts = F.when(is_hot, 4 * partitions).otherwise(1).cast("long")
-        own_salt = F.pmod(F.xxhash64(F.spark_partition_id(), *self._rows.columns), salts)
-        every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
-        return (
-            self._rows.withColumn(_SALT, own_salt)
-            .join(lookup.withColumn(_SALT, every_salt), [*self._key, _SALT], how)
-            .drop(_SALT)
-        )
+        if self._salts is not None:
+            lookup = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), self._salts - 1)))
+        return self._rows.join(lookup, self._key, how).drop(_SALT)
+
+    @contextmanager
+    def laid_out(self) -> Iterator[SaltedRows]:
+        """The rows shuffled and sorted once, so that the joins of a block move only their lookups.
+
+        They keep their lineage, from which the share of a lost executor is computed again.
+        """
+        partitions, arranged = shuffle_partitions(self._rows.sparkSession), copy(self)
+        ordered = self._rows.repartition(partitions, *self._key).sortWithinPartitions(*self._key)
+        arranged._rows = ordered.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            ordered.count()
+            yield arranged
+        finally:
+            ordered.unpersist()
+
+
+def _salt_count(key_hash: Column, shares: dict[int, float], partitions: int) -> Column:
+    by_count = defaultdict(list)
+    for hashed, share in shares.items():
+        by_count[2 ** max(math.ceil(math.log2(4 * share * partitions)), 1)].append(hashed)
+    counts = (F.when(key_hash.isin(hashes), count) for count, hashes in by_count.items())
+    return F.coalesce(*counts, F.lit(1)).cast("long")
+
+
+def _hashable(rows: DataFrame) -> list[str]:
+    return [name for name, data_type in rows.dtypes if "map<" not in data_type]
 
 
 def _columns_of(key: Key) -> list[str]:

@@ -6,40 +6,52 @@ merge can be repeated after a failure, and then loses no row and repeats no non-
 
 from collections.abc import Collection
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedhouse.operators.joins import fits_broadcast, lookup_join, within_key_range
+from feedhouse.operators.joins import fits_broadcast, lookup_join
+from feedhouse.operators.key_ranges import within_key_ranges
 from feedhouse.operators.versions import Survivor
 from feedhouse.sources.tables import Partition, Revision, Table
-from feedhouse.sources.workspace import Scratch
+from feedhouse.sources.workspace import Keep, Scratch
 
 
 def delete_insert(
-    table: Table, batch: DataFrame, key: str, *, replacing: Collection[Partition] = ()
+    table: Table,
+    batch: DataFrame,
+    key: str,
+    *,
+    replacing: Collection[Partition] = (),
+    deleting: DataFrame | None = None,
 ) -> None:
     """Delete the stored rows whose key occurs in the batch, then add every batch row.
 
-    A null key matches nothing, and repeats within the batch are kept. All stored rows of the
-    partitions in ``replacing`` are deleted too. A missing table is built from the batch.
+    A null key matches nothing, and repeats within the batch are kept. The stored rows of the
+    partitions in ``replacing`` and of the keys in ``deleting`` go too. A missing table is built.
     """
     if not table.exists():
         table.revise(batch)
         return
 
     with Revision(table) as revision:
-        batch = revision.draft.append(batch).read()
+        keys = revision.draft.append(batch).read().select(key)
+        keys = keys if deleting is None else keys.union(deleting.select(key))
         stored = table.read().where(~table.in_partitions(replacing))
-
-        # A key may have moved from any day, so all days are searched, but only their key column.
-        others = set(stored.columns) - {key, table.partition_by}
-        searched = within_key_range(stored.drop(*others), batch, key)
-        stale = table.partitions_of(lookup_join(searched, batch, key, "left_semi"))
+        stale = _partitions_with(table, within_key_ranges(stored, keys, key), keys, key)
         if stale:
-            _carry_over(stored.where(table.in_partitions(stale)), batch.select(key), revision)
+            _carry_over(stored.where(table.in_partitions(stale)), keys, revision)
         revision.commit(replacing=stale | set(replacing))
 
 
+def rows_with_keys(table: Table, batch: DataFrame, key: str) -> DataFrame:
+    """The stored rows whose key is in the batch. Whole rows are read only on the days with one."""
+    stored = table.recovered_rows()
+    if not fits_broadcast(stored):
+        stored = within_key_ranges(stored, batch, key)
+        stored = stored.where(table.in_partitions(_partitions_with(table, stored, batch, key)))
+    return lookup_join(stored, batch, key, "left_semi").select(*stored.columns)
+
+
 def irregular_keys(rows: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
     """The rows' distinct non-null keys that a dimension lacks or repeats, with ``matches``."""
     used = rows.where(F.col(key).isNotNull()).select(key, F.lit(False).alias("is_stored"))
@@ -62,32 +74,47 @@ def merge_keys(table: Table, rows: DataFrame, key: str) -> None:
     delete_insert(table, irregular_keys(rows, table.recovered_rows(), key), key)
 
 
-def better_versions(stored: DataFrame, batch: DataFrame, rule: Survivor) -> DataFrame:
+def better_versions(
+    table: Table, batch: DataFrame, rule: Survivor, revoked: DataFrame | None = None
+) -> DataFrame:
     """The rows that change when each key of the batch keeps its best version, stored or new.
 
-    ``stored`` has one row for each key. ``previous`` is that row, or null for a new key.
+    The table has one row for each key. ``previous`` is that row, or null for a new key. The stored
+    rows of ``revoked`` keys do not compete; such a key ``is_deleted`` if the batch lacks it.
     """
-    keys = batch.select(rule.key)
-    rivals = within_key_range(stored, batch, rule.key).join(
-        keys if fits_broadcast(keys) else keys.distinct(), rule.key, "left_semi"
-    )
-    version = rule.version(stored.columns).alias("version")
-    versions = batch.select(rule.key, version, F.lit(False).alias("is_stored")).union(
-        rivals.select(rule.key, version, F.lit(True))
-    )
-    compared = versions.groupBy(rule.key).agg(
-        rule.extreme(F.col("version")).alias("best"),
-        rule.extreme(F.when(F.col("is_stored"), F.col("version"))).alias("previous"),
+    columns, key = table.schema.names, rule.key
+
+    def in_role(rows: DataFrame, role: str) -> DataFrame:
+        return rows.select(key, F.lit(role).alias("role"), rule.version(columns).alias("version"))
+
+    def best_of(condition: Column) -> Column:
+        return rule.extreme(F.when(condition, F.col("version")))
+
+    offers = in_role(batch, "new")
+    if revoked is not None:
+        offers = offers.union(revoked.select(key, F.lit("revoked"), F.lit(None)))
+    role = F.col("role")
+    compared = (
+        offers.union(in_role(rows_with_keys(table, offers, key), "stored"))
+        .groupBy(key)
+        .agg(
+            best_of(role == "new").alias("new"),
+            best_of(role == "stored").alias("previous"),
+            rule.extreme(F.col("version")).alias("best"),
+            F.bool_or(role == "revoked").alias("is_revoked"),
+        )
+        .withColumn("best", F.when(F.col("is_revoked"), F.col("new")).otherwise(F.col("best")))
     )
     changed = compared.where(~F.col("best").eqNullSafe(F.col("previous")))
-    return changed.select(rule.key, "best.*", "previous").select(*stored.columns, "previous")
+    flat = changed.select(key, "best.*", "previous", F.isnull("best").alias("is_deleted"))
+    return flat.select(*columns, "previous", "is_deleted")
 
 
 def apply_changes(table: Table, changes: DataFrame, key: str) -> None:
     """Store what :func:`better_versions` found. Each change tells where its old row lies."""
     replaced = changes.where(F.col("previous").isNotNull()).select(key, "previous.*")
     with Revision(table) as revision:
-        revision.draft.append(changes)
+        revision.draft.append(changes.where(~F.col("is_deleted")))
         stale = table.partitions_of(replaced)
         if stale:
             losing = table.read().where(table.in_partitions(stale))
@@ -95,16 +122,44 @@ def apply_changes(table: Table, changes: DataFrame, key: str) -> None:
         revision.commit(replacing=stale)
 
 
+def add_to_counts(table: Table, steps: DataFrame, count: str, tag: str, keep: Keep) -> DataFrame:
+    """Add to the stored counts of some groups, once only; return their ``old`` and ``new`` values.
+
+    ``steps`` has a row of the table for each group. A stored row is ``updated_by`` the tag of the
+    last steps that changed it, and ignores them when they come again after a failure. Groups that
+    fall to zero disappear, and only the partitions with a change are read and written.
+    """
+    group = [name for name in table.schema.names if name not in (count, "updated_by")]
+    steps = keep(steps.select(*group, F.col(count).alias("step")).where(F.col("step") != 0))
+    touched = table.partitions_of(steps)
+    stored = table.recovered_rows().where(table.in_partitions(touched))
+
+    old = F.coalesce(count, F.lit(0))
+    is_due = F.col("step").isNotNull() & ~F.col("updated_by").eqNullSafe(tag)
+    new = F.when(is_due, F.greatest(old + F.col("step"), F.lit(0))).otherwise(old)
+    updated_by = F.when(is_due, tag).otherwise(F.col("updated_by")).alias("updated_by")
+    joined = stored.join(steps, group, "full")
+    counts = keep(joined.select(*group, old.alias("old"), new.alias("new"), updated_by))
+    table.revise(counts.where(F.col("new") > 0).withColumnRenamed("new", count), replacing=touched)
+    return counts.where(F.col("old") != F.col("new")).drop("updated_by")
+
+
 def merge_best(table: Table, batch: DataFrame, rule: Survivor) -> None:
     """Merge a batch so that each key keeps its best version, in whatever order batches arrive."""
     if not table.exists():
         table.revise(rule.choose(batch))
         return
     with Scratch(table.spark) as scratch:
-        changes = scratch.keep(better_versions(table.recovered_rows(), batch, rule))
+        changes = scratch.keep(better_versions(table, batch, rule))
         apply_changes(table, changes, rule.key)
 
 
+def _partitions_with(table: Table, stored: DataFrame, batch: DataFrame, key: str) -> set[Partition]:
+    """A key may have moved from any day, so all days are searched, but only their key column."""
+    others = set(stored.columns) - {key, table.partition_by}
+    return table.partitions_of(lookup_join(stored.drop(*others), batch, key, "left_semi"))
+
+
 def _carry_over(rows: DataFrame, deleted_keys: DataFrame, revision: Revision) -> None:
     """Copy the rows that stay to the draft. After a broadcast join they still lie day by day."""
     kept = lookup_join(rows, deleted_keys, deleted_keys.columns, "left_anti")

@@ -1,10 +1,11 @@
 """Declared data-quality checks that can report, list what fails, or stop a job."""
 
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 
@@ -20,6 +21,15 @@ class RowCheck:
     column: str
     fails: Callable[[Column], Column]
 
+    @property
+    def label(self) -> str:
+        """A column name that no other check of a suite has."""
+        return f"{self.name}_{self.column}"
+
+    def tally(self) -> Column:
+        """The aggregate that counts the failing rows."""
+        return F.count_if(self.fails(F.col(self.column))).alias(self.label)
+
 
 @dataclass(frozen=True)
 class ValueCheck:
@@ -28,11 +38,12 @@ class ValueCheck:
     name: str
     column: str
     failures: Callable[[Column, Column], Column]
+    expects_few_values: bool = False
 
-    def per_value(self, rows: DataFrame) -> DataFrame:
+    def per_value(self, rows: DataFrame, *aggregates: Column) -> DataFrame:
         """Each distinct ``value`` with its ``occurrences`` and the ``failures`` it counts for."""
         counted = rows.groupBy(F.col(self.column).alias("value")).agg(
-            F.count("*").alias("occurrences")
+            F.count("*").alias("occurrences"), *aggregates
         )
         failures = self.failures(F.col("value"), F.col("occurrences")).cast("long")
         return counted.withColumn("failures", failures)
@@ -50,7 +61,7 @@ def allowed_values(column: str, values: Collection[str]) -> RowCheck:
 
 def accepted_values(column: str, values: Collection[str]) -> ValueCheck:
     """Counts the distinct values outside a list; null is ignored."""
-    return ValueCheck("accepted_values", column, lambda value, _: ~value.isin(*values))
+    return ValueCheck("accepted_values", column, lambda value, _: ~value.isin(*values), True)
 
 
 def unique(column: str) -> ValueCheck:
@@ -67,8 +78,9 @@ def one_row_per(column: str) -> ValueCheck:
 class Suite:
     """The checks declared for one table.
 
-    All row checks share a single scan. Each value check scans its one column and counts before it
-    shuffles, so a value that fills much of the table costs no more than any other.
+    Each value check scans its column and counts before it shuffles, so a value that fills much of
+    the table costs no more than any other. All row checks share a single scan, which is that of a
+    value check if one expects few values.
     """
 
     name: str
@@ -76,27 +88,17 @@ class Suite:
 
     def report(self, rows: DataFrame) -> DataFrame:
         """One row for each check, with the table's ``row_count``, ``failures`` and ``passed``."""
-        missing = sorted({check.column for check in self.checks} - set(rows.columns))
-        if missing:
-            raise QualityError(f"{self.name}: missing column {', '.join(missing)}")
-
-        parts = [
-            check.per_value(rows).select(
-                _total("occurrences").alias("row_count"),
-                F.array(_outcome(check, _total("failures"))).alias("outcomes"),
-            )
-            for check in self.checks
-            if isinstance(check, ValueCheck)
-        ]
-        outcomes = [
-            _outcome(check, F.count_if(check.fails(F.col(check.column))))
-            for check in self.checks
-            if isinstance(check, RowCheck)
-        ]
-        if outcomes:
-            parts.append(
-                rows.select(F.count("*").alias("row_count"), F.array(*outcomes).alias("outcomes"))
-            )
+        self._require_columns(rows)
+        pending = [check for check in self.checks if isinstance(check, RowCheck)]
+        parts = []
+        for check in self.checks:
+            if isinstance(check, ValueCheck):
+                riders, pending = (pending, []) if check.expects_few_values else ([], pending)
+                counted = check.per_value(rows, *map(RowCheck.tally, riders))
+                parts.append(_summed(counted, riders, _outcome(check, _total("failures"))))
+        if pending:
+            tallies = F.count("*").alias("occurrences"), *map(RowCheck.tally, pending)
+            parts.append(_summed(rows.select(*tallies), pending))
         return (
             reduce(DataFrame.unionByName, parts)
             .select("row_count", F.inline("outcomes"))
@@ -107,15 +109,20 @@ class Suite:
     def enforce(self, rows: DataFrame) -> int:
         """Return the number of rows, or raise :class:`QualityError` naming every failed check."""
         outcomes = self.report(rows).collect()
-        failed = [
-            f"{outcome.check_name} on {outcome.column_name} ({outcome.failures})"
-            for outcome in outcomes
-            if not outcome.passed
-        ]
-        if failed:
-            raise QualityError(f"{self.name}: failed {', '.join(failed)}")
+        self._raise_for([(each.check_name, each.column_name, each.failures) for each in outcomes])
         return outcomes[0].row_count
 
+    def enforce_during(self, rows: DataFrame, consume: Callable[[DataFrame], object]) -> int:
+        """Like :meth:`enforce` for row checks, but counted while ``consume`` reads the rows."""
+        self._require_columns(rows)
+        observation, size = Observation(), F.count("*").alias("rows")
+        consume(rows.observe(observation, size, *map(RowCheck.tally, self.checks)))
+        # Spark drops a step from its plan, and its counts with it, once no row has come out of it.
+        if not (tallies := _observed(observation)).get("rows"):
+            return self.enforce(rows)
+        self._raise_for([(check.name, check.column, tallies[check.label]) for check in self.checks])
+        return tallies["rows"]
+
     def failing_rows(self, rows: DataFrame, check_name: str) -> DataFrame:
         """Each row once for every ``column_name`` in which it fails the named row check."""
         failed_columns = [
@@ -134,6 +141,30 @@ class Suite:
         ]
         return reduce(DataFrame.unionByName, parts).where(F.col("failures") > 0)
 
+    def _require_columns(self, rows: DataFrame) -> None:
+        missing = sorted({check.column for check in self.checks} - set(rows.columns))
+        if missing:
+            raise QualityError(f"{self.name}: missing column {', '.join(missing)}")
+
+    def _raise_for(self, outcomes: list[tuple[str, str, int]]) -> None:
+        failed = [f"{name} on {column} ({count})" for name, column, count in outcomes if count]
+        if failed:
+            raise QualityError(f"{self.name}: failed {', '.join(failed)}")
+
+
+def _observed(observation: Observation) -> dict[str, int]:
+    try:
+        return observation.get
+    except Py4JJavaError:
+        return {}
+
+
+def _summed(counted: DataFrame, row_checks: Sequence[RowCheck], *outcomes: Column) -> DataFrame:
+    of_rows = (_outcome(check, _total(check.label)) for check in row_checks)
+    return counted.select(
+        _total("occurrences").alias("row_count"), F.array(*outcomes, *of_rows).alias("outcomes")
+    )
+
 
 def _total(column: str) -> Column:
     return F.coalesce(F.sum(column), F.lit(0))

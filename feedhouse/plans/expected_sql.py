@@ -83,23 +83,23 @@ def _survivors(records: str) -> str:
         PARTITION BY id ORDER BY created_at_ts, type, actor_login, repo_name) = 1"""
 
 
-def _landed(run_time: str = "infinity") -> str:
+def _landed(run_time: str = "infinity", order: str = "DESC") -> str:
     return f"""
     SELECT * FROM checked JOIN (
         SELECT fetch_id, archive_hour FROM verdicts
         WHERE verdict = 'accepted' AND fetched_at <= TIMESTAMP '{run_time}'
         QUALIFY row_number() OVER (
-            PARTITION BY archive_hour ORDER BY fetched_at DESC, fetch_id DESC) = 1
+            PARTITION BY archive_hour ORDER BY fetched_at {order}, fetch_id {order}) = 1
     ) USING (fetch_id)"""
 
 
-def _facts_of_archives(run_time: str = "infinity") -> str:
+def _facts_of_archives(run_time: str = "infinity", order: str = "DESC") -> str:
     records = f"""(
         SELECT *, {PARSED_TIME} AS created_at_ts FROM (
             SELECT id ->> '$' AS id, type ->> '$' AS type, created_at ->> '$' AS created_at,
                 lower(trim(actor ->> 'login', ' ')) AS actor_login,
                 lower(trim(repo ->> 'name', ' ')) AS repo_name
-            FROM ({_landed(run_time)})))"""
+            FROM ({_landed(run_time, order)})))"""
     return f"""
     SELECT {FACT_COLUMNS} FROM (
         SELECT *, id AS event_id, type AS event_type, event_date AS event_day,
@@ -232,7 +232,8 @@ WITH {BRONZE_RECORDS},
 batch AS (
     SELECT * EXCLUDE (event_date), TIMESTAMP '2024-06-22 13:10:00' AS loaded_at
     FROM ({_survivors("records")})
-    ANTI JOIN warehouse_events USING (id, type, actor_login, repo_name, created_at_ts))
+    ANTI JOIN (FROM warehouse_events QUALIFY count(*) OVER (PARTITION BY id) = 1)
+        USING (id, type, actor_login, repo_name, created_at_ts))
 {_merged("warehouse_events", "batch", "id")}"""
 
 WHOLE_SOURCE = "SELECT * FROM warehouse_events"
@@ -245,7 +246,8 @@ WITH {STAGED_SOURCE},
 batch AS (
     SELECT * EXCLUDE (loaded_at) FROM staged
     WHERE loaded_at > TIMESTAMP '2024-06-22 12:10:00'
-        AND loaded_at <= TIMESTAMP '2024-06-22 13:10:00')
+        AND loaded_at <= TIMESTAMP '2024-06-22 13:10:00'
+    QUALIFY event_id IS NULL OR loaded_at = max(loaded_at) OVER (PARTITION BY event_id))
 {_merged("stored_staging", "batch", "event_id")}"""
 
 FULL_ACTORS = "SELECT DISTINCT actor_login FROM stored_staging WHERE actor_login IS NOT NULL"
@@ -375,6 +377,27 @@ first_run AS ({_facts_of_archives("2024-06-22 12:10:00")}),
 batch AS (SELECT * FROM ({_facts_of_archives("2024-06-22 13:10:00")}) WHERE {_RECENT})
 {_merged("first_run", "batch", "event_id")}"""
 
+FACTS_AFTER_COPY_AND_RUN = f"""
+WITH {VERDICTS}, {STAGED_SOURCE},
+copied AS (SELECT * EXCLUDE (event_category) FROM ({_facts_of_archives("2024-06-22 13:10:00")})),
+source AS (
+    SELECT * EXCLUDE (loaded_at) FROM staged ANTI JOIN copied USING (event_id)
+    UNION ALL BY NAME FROM copied),
+batch AS (FROM source WHERE {_RECENT}),
+merged AS ({_merged("stored_staging", "batch", "event_id")}),
+actors AS ({_merged_names("stored_actors", "merged", "actor_login")}),
+repos AS ({_merged_names("stored_repos", "merged", "repo_name")})
+{_merged_facts("merged", "actors", "repos")}"""
+
+FACTS_CHANGED_BY_LATER_FILES = f"""
+WITH {VERDICTS}, old AS ({_facts_of_archives(order="ASC")}), new AS ({_facts_of_archives()})
+SELECT event_id, if(old.event_day IS NULL, 'inserted', 'replaced') AS change_kind, c.event_type,
+    c.actor_login, c.repo_name, c.created_at_ts, old.event_day AS previous_event_day
+FROM (FROM new EXCEPT FROM old) c LEFT JOIN old USING (event_id)
+UNION ALL
+SELECT event_id, 'deleted', event_type, actor_login, repo_name, created_at_ts, event_day
+FROM old ANTI JOIN new USING (event_id)"""
+
 LAYER_SIZES = f"""
 WITH {VERDICTS}, facts AS ({_facts_of_archives()})
 SELECT 'bronze' AS layer, count(*) AS row_count FROM ({_landed()})

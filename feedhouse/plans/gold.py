@@ -2,17 +2,22 @@
 
 Each model is built in full if its table does not exist or no look-back is given. Otherwise it
 deletes and inserts the rows of the look-back window by key.
+
+Where a function takes ``by_day``, the caller can vouch that the source is partitioned by an
+``event_date`` that is the day of every row's time, as silver is. Other days then stay unread.
 """
 
 from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import date, datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedhouse.functions.times import as_utc, time_literal
 from feedhouse.operators import star
+from feedhouse.operators.joins import lookup_join
 from feedhouse.operators.merge import delete_insert, merge_keys
 from feedhouse.plans.lakehouse import Warehouse
 from feedhouse.session import run_together
@@ -43,50 +48,106 @@ class Lookback:
         """Where the window of the actor and repository dimensions starts."""
         return as_utc(self.run_time).date() - timedelta(days=self.days)
 
-    def recent_events(self, events: DataFrame) -> DataFrame:
-        """The events from ``first_time`` on. Of silver, only the folders of those days are read."""
-        if _lies_by_day(events):
+    def recent_events(self, events: DataFrame, *, by_day: bool = False) -> DataFrame:
+        """The events from ``first_time`` on."""
+        if by_day:
             events = events.where(F.col("event_date") >= self.first_time.date())
         return events.where(F.col("created_at_ts") >= time_literal(self.first_time))
 
 
-def run_gold(source: DataFrame, warehouse: Warehouse, lookback: Lookback | None = None) -> None:
+def run_gold(
+    source: DataFrame,
+    warehouse: Warehouse,
+    lookback: Lookback | None = None,
+    *,
+    by_day: bool = False,
+) -> None:
     """Bring all five models up to date from the flat events of ``source``."""
-    update_staging(source, warehouse.staging, lookback)
-    staged = warehouse.staging.read()
-    update_dimensions(staged, warehouse, lookback)
-    update_facts(staged, warehouse, lookback)
+    update_staging(source, warehouse.staging, lookback, by_day=by_day)
+    update_star(warehouse.staging.read(), warehouse, lookback)
 
 
-def update_staging(source: DataFrame, staging: Table, lookback: Lookback | None = None) -> None:
+def update_staging(
+    source: DataFrame, staging: Table, lookback: Lookback | None = None, *, by_day: bool = False
+) -> None:
     """Build or merge the staging table."""
     if lookback and staging.exists():
-        delete_insert(staging, star.staging_rows(lookback.recent_events(source)), "event_id")
+        recent = lookback.recent_events(source, by_day=by_day)
+        delete_insert(staging, star.staging_rows(recent), "event_id")
     else:
-        staging.overwrite(star.staging_rows(source), rebalance=not _lies_by_day(source))
+        staging.overwrite(star.staging_rows(source), rebalance=not by_day)
 
 
-def merge_loads(source: DataFrame, staging: Table, after: datetime, until: datetime) -> None:
-    """Merge into staging what was loaded between two runs, however old its events are.
+def update_star(
+    staged: DataFrame, warehouse: Warehouse, lookback: Lookback | None = None, *, names: bool = True
+) -> None:
+    """Update the dimensions side by side, and then the facts. Without ``names``, those two stay.
 
-    Choosing rows by ``loaded_at`` instead of by their own time loses no late event. The price is
-    that a late correction rewrites the day on which its event lies.
+    Spark skips no file by a zoneless time, and a stored day may disagree with its row's time. So a
+    merge scans two columns of staging once, for the types and for the days that hold recent rows.
     """
-    loaded_at = F.col("loaded_at")
-    loads = source.where((loaded_at > time_literal(after)) & (loaded_at <= time_literal(until)))
-    delete_insert(staging, star.staging_rows(loads), "event_id")
+    merges = lookback is not None and warehouse.facts.exists()
+
+    def types_then_batch() -> DataFrame:
+        if not merges:
+            rebuild_event_types(staged, warehouse.event_types)
+            return staged
+        is_recent = (F.col("created_at_ts") >= time_literal(lookback.first_time)).alias("is_recent")
+        with Scratch(warehouse.spark) as scratch:
+            outline = scratch.keep(staged.select("event_type", "event_day", is_recent).distinct())
+            rebuild_event_types(outline, warehouse.event_types)
+            days = warehouse.staging.partitions_of(outline.where("is_recent"))
+        return lookback.recent_events(staged.where(warehouse.staging.in_partitions(days)))
+
+    name_tables = (warehouse.actors, warehouse.repos)
+    updates = (partial(update_names, staged, table, lookback) for table in name_tables if names)
+    batch, *_ = run_together(warehouse.spark, types_then_batch, *updates)
+    facts = star.fact_rows(batch, *map(Table.read, (*name_tables, warehouse.event_types)))
+    if merges:
+        delete_insert(warehouse.facts, facts, "event_id")
+    else:
+        # Staging lies by day, and dimensions that were built from it are joined without a shuffle.
+        warehouse.facts.overwrite(facts, rebalance=False)
 
 
-def update_dimensions(
-    staged: DataFrame, warehouse: Warehouse, lookback: Lookback | None = None
-) -> None:
-    """Update the three dimensions side by side; none depends on another."""
+def merge_events(events: DataFrame, warehouse: Warehouse, deleted: DataFrame | None = None) -> None:
+    """Carry a batch of flat events of any age into all five models, and delete some ids.
+
+    The dimensions only gain keys. Nothing but the days of these ids is read or written.
+    """
+    staged, types = star.staging_rows(events), warehouse.event_types
+    deleting = None if deleted is None else deleted.select(F.col("id").alias("event_id"))
+    all_types = staged.select("event_type").union(types.recovered_rows().select("event_type"))
     run_together(
         warehouse.spark,
-        lambda: update_names(staged, warehouse.actors, lookback),
-        lambda: update_names(staged, warehouse.repos, lookback),
-        lambda: rebuild_event_types(staged, warehouse.event_types),
+        lambda: delete_insert(warehouse.staging, staged, "event_id", deleting=deleting),
+        lambda: merge_keys(warehouse.actors, staged, "actor_login"),
+        lambda: merge_keys(warehouse.repos, staged, "repo_name"),
+        lambda: rebuild_event_types(all_types, types),
     )
+    delete_insert(warehouse.facts, star.source_facts(events), "event_id", deleting=deleting)
+
+
+def merge_loads(
+    source: DataFrame, warehouse: Warehouse, until: datetime, after: datetime = datetime.min
+) -> None:
+    """Merge all that was loaded since the last such run, however old its events are.
+
+    Choosing rows by ``loaded_at`` instead of by their own time loses no late event, and a skipped
+    run loses no load. Only the first run starts at ``after``. Of several loads of an id the last
+    counts, as if each had been merged in turn.
+    """
+    loaded_at = F.col("loaded_at")
+    after = warehouse.merged_loads.recovered_rows().agg(F.max("loaded_until")).first()[0] or after
+    with Scratch(warehouse.spark) as scratch:
+        is_due = (loaded_at > time_literal(after)) & (loaded_at <= time_literal(until))
+        loads = scratch.keep(source.where(is_due))
+        times = F.min(loaded_at).alias("first_load"), F.max(loaded_at).alias("last_load")
+        reloaded = loads.groupBy("id").agg(*times).where(F.col("first_load") < F.col("last_load"))
+        dated = lookup_join(loads, scratch.keep(reloaded), "id", "left")
+        merge_events(dated.where(loaded_at == F.coalesce("last_load", loaded_at)), warehouse)
+        # The last load that was seen, not the run time: a copy may still have been under way.
+        warehouse.merged_loads.revise(loads.select(F.max(loaded_at).alias("loaded_until")).dropna())
 
 
 def update_names(staged: DataFrame, dimension: Table, lookback: Lookback | None = None) -> None:
@@ -103,20 +164,6 @@ def rebuild_event_types(staged: DataFrame, dimension: Table) -> None:
     dimension.overwrite(star.event_type_dimension(staged))
 
 
-def update_facts(staged: DataFrame, warehouse: Warehouse, lookback: Lookback | None = None) -> None:
-    """Build or merge the fact table, with the dimensions as they stand."""
-    dimensions = (warehouse.actors.read(), warehouse.repos.read(), warehouse.event_types.read())
-    if lookback and warehouse.facts.exists():
-        # Spark skips no file by a zoneless time, and a stored day may disagree with its row's time.
-        # So one column is scanned for the days that hold recent rows, and only those are read.
-        recent, staging = lookback.recent_events(staged), warehouse.staging
-        recent = recent.where(staging.in_partitions(staging.partitions_of(recent)))
-        delete_insert(warehouse.facts, star.fact_rows(recent, *dimensions), "event_id")
-    else:
-        # Staging lies by day, and dimensions that were built from it are joined without a shuffle.
-        warehouse.facts.overwrite(star.fact_rows(staged, *dimensions), rebalance=False)
-
-
 def catch_up_staging(source: DataFrame, staging: Table, runs: Iterable[Lookback]) -> None:
     """Make up for missed runs, oldest first. Each sees the rows loaded by its own run time.
 
@@ -141,12 +188,17 @@ def catch_up_staging(source: DataFrame, staging: Table, runs: Iterable[Lookback]
 
 
 def backfill_facts(
-    source: DataFrame, warehouse: Warehouse, first_day: date, last_day: date
+    source: DataFrame,
+    warehouse: Warehouse,
+    first_day: date,
+    last_day: date,
+    *,
+    by_day: bool = False,
 ) -> None:
     """Reload a range of days into the fact table, after adding their names to the dimensions."""
     if first_day > last_day:
         raise ValueError(f"The first day, {first_day}, is after the last, {last_day}")
-    if _lies_by_day(source):
+    if by_day:
         source = source.where(F.col("event_date").between(first_day, last_day))
     batch = star.source_facts(source).where(F.col("event_day").between(first_day, last_day))
     run_together(
@@ -156,8 +208,3 @@ def backfill_facts(
     )
     days = [str(first_day + timedelta(ahead)) for ahead in range((last_day - first_day).days + 1)]
     delete_insert(warehouse.facts, batch, "event_id", replacing=days)
-
-
-def _lies_by_day(events: DataFrame) -> bool:
-    """Whether flat events come from a table that is partitioned like silver."""
-    return "event_date" in events.columns

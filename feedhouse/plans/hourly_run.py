@@ -1,23 +1,33 @@
-"""The whole scheduled job: land the archives, refresh silver and update gold."""
+"""The whole scheduled job: land the archives, refresh silver, copy it and update gold."""
 
 import logging
 from collections.abc import Callable
 from datetime import datetime
-from functools import reduce
+from functools import partial, reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedhouse.functions.times import time_literal
-from feedhouse.plans import gold, landing
+from feedhouse.plans import gold
 from feedhouse.plans.gold import Lookback
 from feedhouse.plans.lakehouse import Lakehouse
+from feedhouse.plans.landing import LandingSummary, land, landed_lines
 from feedhouse.plans.silver import refresh_silver
+from feedhouse.plans.warehouse_load import copy_to_warehouse
 from feedhouse.sources.tables import Table
 
 log = logging.getLogger(__name__)
 
 
+class Copy(NamedTuple):
+    """The warehouse's source table, and the load time of the rows that a run copies into it."""
+
+    source: Table
+    loaded_at: datetime
+
+
 def run_all(
     fetches: DataFrame,
     lines: DataFrame,
@@ -25,28 +35,30 @@ def run_all(
     lookback: Lookback | None = None,
     *,
     update_silver: Callable[[str, Table], object] = refresh_silver,
-    stop_after: str = "fact",
-) -> None:
+    copy: Copy | None = None,
+    on_step: Callable[[str], object] = partial(log.info, "Finished step %s"),
+) -> LandingSummary:
     """Run the stages in order, each only when the one before has finished.
 
     A failure stops the run. Every stage can be repeated, so the remedy is to run again on the same
-    folders. ``update_silver`` takes the bronze folder and the silver table.
+    folders. A bad file stops nothing; ``enforce()`` on the result signals it afterwards.
+    ``update_silver`` takes the bronze folder and the silver table. With a ``copy``, gold reads the
+    warehouse's source instead of silver. ``on_step`` is told of each step that has finished.
     """
     silver, warehouse = lakehouse.silver, lakehouse.warehouse
-    stages = {
-        "bronze": lambda: landing.land(fetches, lines, lakehouse.bronze_path),
-        "silver": lambda: update_silver(lakehouse.bronze_path, silver),
-        "staging": lambda: gold.update_staging(silver.read(), warehouse.staging, lookback),
-        "dimensions": lambda: gold.update_dimensions(warehouse.staging.read(), warehouse, lookback),
-        "fact": lambda: gold.update_facts(warehouse.staging.read(), warehouse, lookback),
-    }
-    if stop_after not in stages:
-        raise ValueError(f"Unknown stage {stop_after!r}; the stages are {', '.join(stages)}")
-    for name, stage in stages.items():
-        stage()
-        log.info("Finished stage %s", name)
-        if name == stop_after:
-            return
+    summary = land(fetches, lines, lakehouse.bronze_path, on_written=partial(on_step, "hours"))
+    on_step("ledger")
+    update_silver(lakehouse.bronze_path, silver)
+    on_step("silver")
+    if copy:
+        copy_to_warehouse(silver.read(), copy.source, copy.loaded_at)
+        on_step("source")
+    events = copy.source.read() if copy else silver.read()
+    gold.update_staging(events, warehouse.staging, lookback, by_day=True)
+    on_step("staging")
+    gold.update_star(warehouse.staging.read(), warehouse, lookback)
+    on_step("star")
+    return summary
 
 
 def fetched_by(fetches: DataFrame, run_time: datetime) -> DataFrame:
@@ -57,7 +69,7 @@ def fetched_by(fetches: DataFrame, run_time: datetime) -> DataFrame:
 def layer_sizes(lakehouse: Lakehouse) -> DataFrame:
     """The ``row_count`` of each ``layer`` as it is stored."""
     layers = {
-        "bronze": landing.landed_lines(lakehouse.spark, lakehouse.bronze_path),
+        "bronze": landed_lines(lakehouse.spark, lakehouse.bronze_path),
         "silver": lakehouse.silver.read(),
         **lakehouse.warehouse.relations(),
     }

@@ -8,13 +8,13 @@ from feedhouse.sources.tables import Table
 
 def silver_table(spark: SparkSession, path: str) -> Table:
     """The cleaned events, one row for each id."""
-    return Table(spark, path, schemas.SILVER, "event_date")
+    return Table(spark, path, schemas.SILVER, "event_date", "id")
 
 
 def source_table(spark: SparkSession, path: str) -> Table:
     """The warehouse's own copy of the events, with the time each row was loaded."""
     schema = schemas.columns(schemas.WAREHOUSE_EVENTS, event_date=schemas.DATE)
-    return Table(spark, path, schema, "event_date")
+    return Table(spark, path, schema, "event_date", "id")
 
 
 class Warehouse:
@@ -23,11 +23,13 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str) -> None:
         root = root.rstrip("/")
         self.spark = spark
-        self.staging = Table(spark, f"{root}/staging/events", schemas.STAGING, "event_day")
+        layout = {"partition_by": "event_day", "sort_by": "event_id"}
+        self.staging = Table(spark, f"{root}/staging/events", schemas.STAGING, **layout)
+        self.merged_loads = Table(spark, f"{root}/staging/merged_loads", schemas.MERGED_LOADS)
         self.actors = Table(spark, f"{root}/gold/dim_actors", schemas.ACTORS)
         self.repos = Table(spark, f"{root}/gold/dim_repos", schemas.REPOS)
         self.event_types = Table(spark, f"{root}/gold/dim_event_types", schemas.EVENT_TYPES)
-        self.facts = Table(spark, f"{root}/gold/fact_events", schemas.FACTS, "event_day")
+        self.facts = Table(spark, f"{root}/gold/fact_events", schemas.FACTS, **layout)
 
     def tables(self) -> dict[str, Table]:
         """Every table, under the name by which tests and reports refer to it."""
@@ -57,4 +59,5 @@ class Lakehouse:
         self.spark = spark
         self.bronze_path = f"{root}/bronze"
         self.silver = silver_table(spark, f"{root}/silver")
+        self.checkpoint = f"{root}/silver.checkpoint"
         self.warehouse = Warehouse(spark, root)

@@ -1,7 +1,7 @@
 """The landing job: check downloaded archives and put the accepted ones into bronze."""
 
 import logging
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -12,16 +12,23 @@ from feedhouse import schemas
 from feedhouse.functions.strict_json import is_blank
 from feedhouse.functions.times import time_literal
 from feedhouse.operators.contract import check_lines, judge_fetches
-from feedhouse.operators.joins import lookup_join, within_key_range
+from feedhouse.operators.joins import lookup_join
+from feedhouse.operators.key_ranges import within_key_ranges
+from feedhouse.operators.quality import QualityError
 from feedhouse.operators.versions import Survivor
 from feedhouse.sources import bronze
 from feedhouse.sources.tables import Revision, Table
 
 log = logging.getLogger(__name__)
 
+FIRST_FETCH = Survivor("archive_hour", ("fetched_at", "fetch_id"), F.min)
 LAST_FETCH = Survivor("archive_hour", ("fetched_at", "fetch_id"), F.max)
 
 
+class BadFilesError(QualityError):
+    """Some files could not be landed. All the others were."""
+
+
 @dataclass(frozen=True)
 class LandingSummary:
     """How many new fetches got each verdict, and the valid lines of the accepted ones."""
@@ -32,6 +39,13 @@ class LandingSummary:
     not_available: int = 0
     valid_lines: int = 0
 
+    def enforce(self) -> None:
+        """Raise :class:`BadFilesError` if a file was rejected or failed. A 404 is no failure."""
+        if self.rejected or self.failed:
+            raise BadFilesError(
+                f"{self.rejected} files were rejected and {self.failed} failed; the ledger says why"
+            )
+
 
 def ledger_table(spark: SparkSession, bronze_path: str) -> Table:
     """The verdict on every fetch that a bronze folder has seen, hidden from its readers."""
@@ -43,19 +57,21 @@ def land(
     lines: DataFrame,
     bronze_path: str,
     hours: Collection[datetime] | None = None,
+    on_written: Callable[[], object] = lambda: None,
 ) -> LandingSummary:
     """Make each hour's folder hold its last accepted file, for the given hours or for all.
 
     Only fetches that the folder's ledger does not know are checked. An hour is written only if one
     of them is its last accepted fetch, so a 404, a failed download, a rejected file and an older
-    copy all leave it untouched. The ledger is written last: a stopped run lands its hours again.
+    copy all leave it untouched. The ledger is written last, after ``on_written`` is called, so a
+    stopped run lands its hours again.
     """
     ledger = ledger_table(fetches.sparkSession, bronze_path)
     if hours is not None:
         fetches = fetches.where(F.col("archive_hour").isin([time_literal(hour) for hour in hours]))
     judged = ledger.recovered_rows()
     fetches = fetches.join(judged, "fetch_id", "left_anti")
-    lines = within_key_range(lines, fetches, "fetch_id")
+    lines = within_key_ranges(lines, fetches, "fetch_id")
 
     with Revision(ledger) as revision:
         new_lines = lookup_join(lines, fetches, "fetch_id", "left_semi")
@@ -65,6 +81,7 @@ def land(
             accepted = verdicts.unionByName(judged).where(F.col("verdict") == "accepted")
             files = LAST_FETCH.choose(accepted).join(judged, "fetch_id", "left_anti")
             bronze.replace_hours(_lines_of(files, lines), bronze_path)
+        on_written()
         revision.commit()
 
     level = logging.WARNING if summary.rejected or summary.failed else logging.INFO

@@ -7,6 +7,7 @@ from feedhouse.functions.evaluation import estimated_bytes
 from feedhouse.functions.event_types import fact_category
 from feedhouse.functions.times import day_of, hour_floor
 from feedhouse.operators.joins import lookup_join
+from feedhouse.operators.key_ranges import within_key_ranges
 from feedhouse.sources.tables import Partition, Table
 from feedhouse.sources.workspace import Scratch
 
@@ -28,20 +29,22 @@ def repair_facts(facts: Table, staged: DataFrame) -> set[Partition]:
         "event_hour": hour_floor(F.col("created_at_ts")),
     }
     is_sound = F.least(*(F.col(name).eqNullSafe(value) for name, value in mended.items()))
+    lacks_name = F.greatest(*map(F.isnull, _NAMES))
 
     with Scratch(facts.spark) as scratch:
-        nameless = stored.where(F.greatest(*map(F.isnull, _NAMES))).select("event_id")
+        nameless = scratch.keep(stored.where(lacks_name))
+        searched = within_key_ranges(staged, nameless, "event_id")
         names = scratch.keep(
-            lookup_join(staged, scratch.keep(nameless), "event_id", "left_semi")
+            lookup_join(searched, nameless, "event_id", "left_semi")
             .groupBy("event_id")
             .agg(*(_agreed_value(name).alias(f"staged_{name}") for name in _NAMES))
         )
-        checked = lookup_join(stored, names, "event_id", "left")
+        looked_up = lookup_join(nameless, names, "event_id", "left")
+        checked = stored.where(~lacks_name).unionByName(looked_up, allowMissingColumns=True)
         faulty_days = facts.partitions_of(checked.where(~is_sound))
         if faulty_days:
-            rows = stored.where(facts.in_partitions(faulty_days))
-            rows = lookup_join(rows, names, "event_id", "left").withColumns(mended)
-            facts.revise(rows, replacing=faulty_days)
+            rows = checked.where(facts.in_partitions(faulty_days))
+            facts.revise(rows.withColumns(mended), replacing=faulty_days)
     return faulty_days
 
 

@@ -4,6 +4,9 @@ Each function works in a new shared work folder, starting from written copies of
 where the job needs a target, and returns its result as read back.
 """
 
+import sys
+from collections.abc import Callable
+from contextlib import suppress
 from datetime import date, datetime
 from functools import partial
 
@@ -13,7 +16,7 @@ from pyspark.sql import functions as F
 from feedhouse import schemas
 from feedhouse.functions.times import HOUR, time_literal
 from feedhouse.operators import cleaning, contract, star
-from feedhouse.plans import checks, gold, hourly_run, landing, maintenance, rollup, silver
+from feedhouse.plans import arrivals, checks, gold, hourly_run, landing, maintenance, rollup, silver
 from feedhouse.plans.gold import Lookback
 from feedhouse.plans.lakehouse import Lakehouse, Warehouse, source_table
 from feedhouse.plans.warehouse_load import copy_to_warehouse
@@ -22,11 +25,13 @@ from feedhouse.sources import bronze
 from feedhouse.sources.inputs import load, load_all
 from feedhouse.sources.snapshots import replace_snapshot
 from feedhouse.sources.tables import Table
-from feedhouse.sources.workspace import work_folder, work_path
+from feedhouse.sources.workspace import materialize, work_folder, work_path
+from feedhouse.streaming.layers import merge_new_files
 
 NEXT_RUN = Lookback(run_time=datetime(2024, 6, 22, 13, 10))
 START_OF_TODAY = datetime(2024, 6, 22)
 
+_STORED_TABLES = ("staging", "actors", "repos", "facts")
 _RELATION_INPUTS = {
     "source": "warehouse_events",
     "staging": "stored_staging",
@@ -45,7 +50,8 @@ def land_archives(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def contract_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The verdict on every download attempt, and where its file first breaks the contract."""
-    return contract.judge_fetches(*_archives(spark, data_dir)).drop("fetched_at", "http_status")
+    verdicts = contract.judge_fetches(*_archives(spark, data_dir))
+    return verdicts.drop("fetched_at", "http_status", "violation", "field")
 
 
 def contract_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -161,12 +167,10 @@ def warehouse_copy(
 ) -> DataFrame:
     """Refresh silver, copy it into the warehouse source table and return that table."""
     table = _new_lakehouse(spark).silver
-    source = source_table(spark, work_path(spark, "source"))
-    held = cleaning.with_event_date(load(spark, data_dir, "warehouse_events"))
-    run_together(
+    _, source = run_together(
         spark,
         lambda: silver.replace_silver(load(spark, data_dir, "bronze_events"), table),
-        lambda: source.overwrite(held),
+        lambda: _stored_source(spark, data_dir),
     )
     copy_to_warehouse(table.read(), source, loaded_at)
     return source.read().drop("event_date")
@@ -200,10 +204,11 @@ def staging_upsert(spark: SparkSession, data_dir: str, lookback: Lookback = NEXT
 def staging_load_merge(
     spark: SparkSession, data_dir: str, run_time: datetime = NEXT_RUN.run_time
 ) -> DataFrame:
-    """Merge the last hour's loads into the stored staging table, late events included."""
-    staging = _stored_warehouse(spark, data_dir, "staging").staging
-    gold.merge_loads(load(spark, data_dir, "warehouse_events"), staging, run_time - HOUR, run_time)
-    return staging.read()
+    """Merge the last hour's loads, late events included, into all models; returns staging."""
+    warehouse = _stored_warehouse(spark, data_dir, *_STORED_TABLES)
+    source = load(spark, data_dir, "warehouse_events")
+    gold.merge_loads(source, warehouse, until=run_time, after=run_time - HOUR)
+    return warehouse.staging.read()
 
 
 def dim_actors_build(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -248,9 +253,7 @@ def dim_event_types_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
 def fact_upsert(spark: SparkSession, data_dir: str, lookback: Lookback = NEXT_RUN) -> DataFrame:
     """Merge the staged look-back window into the stored facts, with dimensions that may lag."""
     warehouse = _stored_warehouse(spark, data_dir, "actors", "repos", "facts")
-    staged = load(spark, data_dir, "stored_staging")
-    gold.rebuild_event_types(staged, warehouse.event_types)
-    gold.update_facts(staged, warehouse, lookback)
+    gold.update_star(load(spark, data_dir, "stored_staging"), warehouse, lookback, names=False)
     return warehouse.facts.read()
 
 
@@ -265,7 +268,7 @@ def gold_incremental_run(
     spark: SparkSession, data_dir: str, lookback: Lookback = NEXT_RUN
 ) -> DataFrame:
     """An hourly run of the gold job on the stored tables; returns the fact table."""
-    warehouse = _stored_warehouse(spark, data_dir, "staging", "actors", "repos", "facts")
+    warehouse = _stored_warehouse(spark, data_dir, *_STORED_TABLES)
     gold.run_gold(load(spark, data_dir, "warehouse_events"), warehouse, lookback)
     return warehouse.facts.read()
 
@@ -304,11 +307,11 @@ def hourly_rollup_refresh(
     spark: SparkSession, data_dir: str, lookback: Lookback = NEXT_RUN
 ) -> DataFrame:
     """Update the hourly counts of the stored staging table for a merge; returns the changes."""
-    staged = load(spark, data_dir, "stored_staging")
-    counts = Table(spark, work_path(spark, "hourly_counts"), schemas.HOURLY_COUNTS)
-    counts.overwrite(rollup.hourly_counts(staged))
+    staging = _stored_warehouse(spark, data_dir, "staging").staging
+    counts = rollup.rollup_table(spark, work_path(spark, "hourly_counts"))
+    counts.overwrite(rollup.hourly_counts(staging.read()))
     batch = star.staging_rows(lookback.recent_events(load(spark, data_dir, "warehouse_events")))
-    return rollup.refresh_rollup(counts, staged, batch)
+    return rollup.refresh_rollup(counts, staging, materialize(batch), lookback.run_time)
 
 
 def declared_tests_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -355,17 +358,71 @@ def archive_to_gold_next_hour(
 def archive_to_gold_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """A recovery drill: stop the job twice, restart it, and return the size of every layer.
 
-    The first attempt ends with only the hours before today landed, the second after staging.
+    The first attempt breaks off inside the landing stage: the hours before today are written, but
+    the ledger does not know them. The second breaks off between staging and the facts.
     """
     fetches, lines = _archives(spark, data_dir)
     lakehouse = _new_lakehouse(spark)
     earlier_hours = fetches.where(F.col("archive_hour") < time_literal(START_OF_TODAY))
-    hourly_run.run_all(earlier_hours, lines, lakehouse, NEXT_RUN, stop_after="bronze")
-    hourly_run.run_all(fetches, lines, lakehouse, NEXT_RUN, stop_after="staging")
+    for seen, last_step in ((earlier_hours, "hours"), (fetches, "staging")):
+        with suppress(_DrillStop):
+            hourly_run.run_all(seen, lines, lakehouse, NEXT_RUN, on_step=_stopping_after(last_step))
     hourly_run.run_all(fetches, lines, lakehouse, NEXT_RUN)
     return hourly_run.layer_sizes(lakehouse)
 
 
+def scheduled_warehouse_run(
+    spark: SparkSession, data_dir: str, lookback: Lookback = NEXT_RUN
+) -> DataFrame:
+    """Land, refresh silver, copy it and merge gold on a warehouse in use; returns the facts."""
+    fetches, lines = _archives(spark, data_dir)
+    lakehouse = _new_lakehouse(spark)
+    source, _ = run_together(
+        spark,
+        lambda: _stored_source(spark, data_dir),
+        lambda: _store(lakehouse.warehouse, data_dir, *_STORED_TABLES),
+    )
+    seen = hourly_run.fetched_by(fetches, lookback.run_time)
+    copy = hourly_run.Copy(source, loaded_at=lookback.run_time)
+    hourly_run.run_all(seen, lines, lakehouse, lookback, copy=copy)
+    return lakehouse.warehouse.facts.read()
+
+
+def replaced_hours_reload(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build from each hour's first file, reload those received again; returns the fact changes."""
+    fetches, lines = _archives(spark, data_dir)
+    lakehouse = _new_lakehouse(spark)
+    merge = partial(merge_new_files, lakehouse.bronze_path, lakehouse.silver, lakehouse.checkpoint)
+    report = Table(spark, work_path(spark, "fact_changes"), schemas.FACT_CHANGES)
+
+    def carry_on(changes: DataFrame) -> None:
+        arrivals.carry_to_gold(changes, lakehouse.warehouse)
+        report.append(arrivals.fact_changes(changes))
+
+    accepted = contract.judge_fetches(fetches, lines).where(F.col("verdict") == "accepted")
+    first_files = materialize(landing.FIRST_FETCH.choose(accepted).select(*fetches.columns))
+    landing.land(first_files, lines, lakehouse.bronze_path)
+    merge()
+    gold.run_gold(lakehouse.silver.recovered_rows(), lakehouse.warehouse, by_day=True)
+    landing.land(fetches, lines, lakehouse.bronze_path)
+    # In one batch, so that an id is reported once.
+    merge(carry_on, batch_bytes=sys.maxsize)
+    checks.SILVER_GATE.enforce(lakehouse.silver.recovered_rows())
+    return report.recovered_rows()
+
+
+class _DrillStop(Exception):
+    """Stands for whatever ends a run halfway."""
+
+
+def _stopping_after(last_step: str) -> Callable[[str], None]:
+    def on_step(step: str) -> None:
+        if step == last_step:
+            raise _DrillStop(step)
+
+    return on_step
+
+
 def _archives(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     return load_all(spark, data_dir, "archive_fetches", "archive_lines")
 
@@ -384,10 +441,19 @@ def _new_warehouse(spark: SparkSession) -> Warehouse:
 
 def _stored_warehouse(spark: SparkSession, data_dir: str, *tables: str) -> Warehouse:
     """A warehouse that holds written copies of some of the stored tables."""
-    warehouse = _new_warehouse(spark)
+    return _store(_new_warehouse(spark), data_dir, *tables)
+
+
+def _store(warehouse: Warehouse, data_dir: str, *tables: str) -> Warehouse:
+    spark = warehouse.spark
     copies = (
         partial(getattr(warehouse, table).overwrite, load(spark, data_dir, f"stored_{table}"))
         for table in tables
     )
     run_together(spark, *copies)
     return warehouse
+
+
+def _stored_source(spark: SparkSession, data_dir: str) -> Table:
+    held = cleaning.with_event_date(load(spark, data_dir, "warehouse_events"))
+    return source_table(spark, work_path(spark, "source")).overwrite(held)

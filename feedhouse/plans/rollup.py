@@ -1,44 +1,44 @@
 """A stored table of hourly event counts that is kept in step with staging."""
 
-from pyspark.sql import DataFrame
+from datetime import datetime
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedhouse.operators.joins import lookup_join, within_key_range
+from feedhouse import schemas
+from feedhouse.functions.times import day_of
+from feedhouse.operators.merge import add_to_counts, rows_with_keys
 from feedhouse.sources.tables import Table
-from feedhouse.sources.workspace import Scratch, materialize
+from feedhouse.sources.workspace import materialize
 
 _GROUP = ["event_hour", "event_type"]
 
 
+def rollup_table(spark: SparkSession, path: str) -> Table:
+    """The stored form of :func:`hourly_counts`."""
+    return Table(spark, path, schemas.HOURLY_COUNTS, "day")
+
+
 def hourly_counts(staged: DataFrame) -> DataFrame:
     """The number of staged rows for each hour and type; rows that lack either are left out."""
-    return staged.dropna(subset=_GROUP).groupBy(*_GROUP).agg(F.count("*").alias("events"))
+    return _summed(staged.withColumn("events", F.lit(1)))
 
 
-def refresh_rollup(rollup: Table, staged: DataFrame, batch: DataFrame) -> DataFrame:
+def refresh_rollup(
+    rollup: Table, staging: Table, batch: DataFrame, run_time: datetime
+) -> DataFrame:
     """Update the rollup for a batch that is about to be merged, and return the changed counts.
 
-    Only the hours that lose or gain a row are counted. They are counted afresh instead of being
-    adjusted by a difference, so a run that stops before the staging merge can be repeated.
+    The batch's rows are added and the staged rows of its ids subtracted, so no hour is recounted.
+    A run that stops before the staging merge can be repeated with the same ``run_time``.
     """
-    stored = rollup.recovered_rows()
-    staged = staged.select("event_id", *_GROUP)
-
-    with Scratch(rollup.spark) as scratch:
-        batch = scratch.keep(batch.select(*staged.columns))
-        searched = within_key_range(staged, batch, "event_id")
-        deleted = lookup_join(searched, batch, "event_id", "left_semi")
-        hours = scratch.keep(deleted.unionByName(batch).select("event_hour").distinct())
-        touched = lookup_join(staged, hours, "event_hour", "left_semi")
-        merged = lookup_join(touched, batch, "event_id", "left_anti").unionByName(batch)
-        old = lookup_join(stored, hours, "event_hour", "left_semi")
-        changes = materialize(
-            old.withColumnRenamed("events", "old_events")
-            .join(hourly_counts(merged).withColumnRenamed("events", "new_events"), _GROUP, "full")
-            .fillna(0, ["old_events", "new_events"])
-            .where(F.col("old_events") != F.col("new_events"))
-        )
-
-    recounted = changes.where(F.col("new_events") > 0).select(*_GROUP, "new_events")
-    rollup.overwrite(stored.join(changes, _GROUP, "left_anti").union(recounted))
-    return changes
+    deleted = rows_with_keys(staging, batch, "event_id").select(*_GROUP, F.lit(-1).alias("events"))
+    steps = _summed(deleted.union(batch.select(*_GROUP, F.lit(1))))
+    changes = add_to_counts(rollup, steps, "events", run_time.isoformat(), materialize)
+    return changes.drop("day").withColumnsRenamed({"old": "old_events", "new": "new_events"})
+
+
+def _summed(rows: DataFrame) -> DataFrame:
+    counts = rows.dropna(subset=_GROUP).groupBy(*_GROUP).agg(F.sum("events").alias("events"))
+    untagged = F.lit(None).cast("string")
+    return counts.withColumns({"updated_by": untagged, "day": day_of(F.col("event_hour"))})

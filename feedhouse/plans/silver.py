@@ -3,7 +3,7 @@
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedhouse import schemas
@@ -31,11 +31,16 @@ def refresh_silver(bronze_path: str, silver: Table) -> SilverSummary:
 
 
 def replace_silver(records: DataFrame, silver: Table) -> SilverSummary:
-    """Replace the silver table with the cleaned records. A failed gate leaves it as it was."""
-    with Scratch(silver.spark) as scratch, Revision(silver) as revision:
-        records = _parsed_once(records, scratch)
-        records_read = BRONZE_GATE.enforce(records)
-        events = revision.draft.overwrite(cleaning.clean_events(records)).read()
+    """Replace the silver table with the cleaned records. A failed gate leaves it as it was.
+
+    The records are read once and the events written once. Records that a lost executor had already
+    read count again in ``records_read``.
+    """
+    with Revision(silver) as revision:
+        records_read = BRONZE_GATE.enforce_during(
+            records, lambda gated: revision.draft.overwrite(cleaning.clean_events(gated))
+        )
+        events = revision.draft.read()
         summary = SilverSummary(records_read, records_kept=SILVER_GATE.enforce(events))
         revision.commit(replacing=[WHOLE_TABLE])
     log.info("Replaced %s: %s", silver.path, summary)
@@ -46,24 +51,35 @@ def merge_into_silver(records: DataFrame, silver: Table, keep: Keep = materializ
     """Merge new records so that silver equals a refresh, and return the rows that changed.
 
     A stored event is its id's best copy so far, so older bronze records are not needed again.
+    That holds only if none was withdrawn; :mod:`feedhouse.plans.arrivals` follows replaced hours.
     Both gates are passed before silver is touched. ``change_kind`` is ``inserted`` or
     ``replaced``, the latter with a ``previous_event_date``; ``keep`` stores these changes.
     """
     with Scratch(silver.spark) as scratch:
-        records = _parsed_once(records, scratch)
+        # A Parquet copy without payloads lets the gate and the merge share one JSON scan.
+        unused = set(records.columns) - set(schemas.BRONZE_RECORD.names)
+        records = scratch.keep(records.drop(*unused))
         BRONZE_GATE.enforce(records)
-        batch = cleaning.passing_events(records)
-        changes = keep(better_versions(silver.recovered_rows(), batch, cleaning.EARLIEST_COPY))
-    changed_rows = SILVER_GATE.enforce(changes)
+        changes = gated_changes(silver, cleaning.passing_events(records), keep)
     apply_changes(silver, changes, "id")
-    log.info("Merged %d changed events into %s", changed_rows, silver.path)
+    previous_day = F.col("previous.event_date").alias("previous_event_date")
+    return changes.select(*schemas.SILVER.names, change_kind(), previous_day)
+
+
+def gated_changes(
+    silver: Table, copies: DataFrame, keep: Keep, revoked: DataFrame | None = None
+) -> DataFrame:
+    """What some passing copies change in silver, once the changes have passed the silver gate."""
+    changes = keep(better_versions(silver, copies, cleaning.EARLIEST_COPY, revoked))
+    changed_rows = SILVER_GATE.enforce(changes.where(~F.col("is_deleted")))
+    log.info("Found %d new or changed events for %s", changed_rows, silver.path)
+    return changes
 
-    kind = F.when(F.col("previous").isNull(), "inserted").otherwise("replaced")
-    return changes.select(
-        *schemas.SILVER.names,
-        kind.alias("change_kind"),
-        F.col("previous.event_date").alias("previous_event_date"),
-    )
+
+def change_kind() -> Column:
+    """Whether one of the :func:`gated_changes` is ``inserted``, ``replaced`` or ``deleted``."""
+    kind = F.when(F.col("previous").isNull(), "inserted").when(F.col("is_deleted"), "deleted")
+    return kind.otherwise("replaced").alias("change_kind")
 
 
 def quarantine_rejects(records: DataFrame, path: str) -> Table:
@@ -71,9 +87,3 @@ def quarantine_rejects(records: DataFrame, path: str) -> Table:
     schema = schemas.columns(schemas.FLAT_EVENT, reason=schemas.TEXT)
     table = Table(records.sparkSession, path, schema, "reason")
     return table.overwrite(cleaning.rejected_events(records))
-
-
-def _parsed_once(records: DataFrame, scratch: Scratch) -> DataFrame:
-    """A Parquet copy without payloads, so that the gate and the cleaning share one JSON scan."""
-    unused = set(records.columns) - set(schemas.BRONZE_RECORD.names)
-    return scratch.keep(records.drop(*unused))

@@ -7,20 +7,33 @@ or that need to know when each row arrived.
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from feedhouse import schemas
 from feedhouse.functions.times import time_literal
-from feedhouse.operators.joins import within_key_range
-from feedhouse.operators.merge import delete_insert
-from feedhouse.sources.tables import Table
+from feedhouse.operators.merge import delete_insert, rows_with_keys
+from feedhouse.sources.tables import Partition, Table
+from feedhouse.sources.workspace import Scratch
 
+_DAY_DIGESTS = schemas.columns(event_date=schemas.DATE, events=schemas.LONG, digest=schemas.LONG)
 
-def copy_to_warehouse(silver: DataFrame, source: Table, loaded_at: datetime) -> None:
-    """Load the silver events that are new or changed, replacing the earlier rows of their ids.
 
-    Unchanged rows keep their ``loaded_at``, so copying again changes nothing.
+def copy_to_warehouse(silver: DataFrame, source: Table, loaded_at: datetime) -> set[Partition]:
+    """Make the source hold each silver id once, with silver's values; return the compared days.
+
+    An id that is already held so keeps its ``loaded_at``, and rows of other ids stay. Silver is
+    scanned for a digest of each day, and only the days that changed since the last copy are joined.
     """
-    columns = schemas.FLAT_EVENT.names
-    held = within_key_range(source.recovered_rows(), silver, "id").select(*columns).distinct()
-    changed = silver.join(held, columns, "left_anti")
-    delete_insert(source, changed.withColumn("loaded_at", time_literal(loaded_at)), "id")
+    copied = Table(source.spark, f"{source.path}/_copied/days", _DAY_DIGESTS)
+    event = F.struct(*schemas.FLAT_EVENT.names)
+    digest = F.count("*").alias("events"), F.bit_xor(F.xxhash64(event)).alias("digest")
+    with Scratch(source.spark) as scratch:
+        digests = scratch.keep(silver.groupBy("event_date").agg(*digest))
+        days = source.partitions_of(digests.exceptAll(copied.recovered_rows()))
+        offered = silver.where(source.in_partitions(days))
+        held = rows_with_keys(source, offered, "id").groupBy("id")
+        held = held.agg(F.when(F.count("*") == 1, F.min(event)).alias("held"))
+        changed = offered.join(held, "id", "left").where(~F.col("held").eqNullSafe(event))
+        delete_insert(source, changed.withColumn("loaded_at", time_literal(loaded_at)), "id")
+        copied.overwrite(digests)
+    return days

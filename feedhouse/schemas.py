@@ -20,7 +20,13 @@ FETCHES = columns(fetch_id=LONG, archive_hour=TIME, fetched_at=TIME, http_status
 RAW_LINES = columns(fetch_id=LONG, line_no=LONG, raw_line=TEXT)
 CHECKED_LINES = columns(RAW_LINES, violation=TEXT, field=TEXT, outcome=TEXT)
 FETCH_VERDICTS = columns(
-    FETCHES, valid_lines=LONG, invalid_lines=LONG, first_invalid_line_no=LONG, verdict=TEXT
+    FETCHES,
+    valid_lines=LONG,
+    invalid_lines=LONG,
+    first_invalid_line_no=LONG,
+    violation=TEXT,
+    field=TEXT,
+    verdict=TEXT,
 )
 
 ACCOUNT = columns(id=LONG, login=TEXT)
@@ -54,6 +60,16 @@ FACTS = columns(
     event_day=DATE,
     event_hour=TIME,
 )
-HOURLY_COUNTS = columns(event_hour=TIME, event_type=TEXT, events=LONG)
+FACT_CHANGES = columns(
+    event_id=TEXT,
+    change_kind=TEXT,
+    event_type=TEXT,
+    actor_login=TEXT,
+    repo_name=TEXT,
+    created_at_ts=TIME,
+    previous_event_day=DATE,
+)
+MERGED_LOADS = columns(loaded_until=TIME)
+HOURLY_COUNTS = columns(event_hour=TIME, event_type=TEXT, events=LONG, updated_by=TEXT, day=DATE)
 
 ACCOUNT_LABELS = columns(actor_login=TEXT, is_automated=FLAG, reviewed_on=DATE)

@@ -10,6 +10,8 @@ from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
+_MOST_THREADS = 16
+
 # The jobs give the same results in any session; these settings only make them faster.
 _SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -54,6 +56,6 @@ def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
 
 def run_together(spark: SparkSession, *steps: Callable[[], T]) -> list[T]:
     """Run independent steps side by side, wait for all of them and raise the first failure."""
-    with ThreadPoolExecutor(len(steps)) as pool:
+    with ThreadPoolExecutor(_MOST_THREADS) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
     return [future.result() for future in futures]

@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 
 from feedhouse import schemas
 from feedhouse.functions.evaluation import compute_once
+from feedhouse.functions.strict_json import is_blank
 from feedhouse.sources.locations import Location
 from feedhouse.sources.tables import gathered_by_folder
 
 _DAY_FOLDERS = {"year": schemas.INT, "month": schemas.INT, "day": schemas.INT}
-_JSON_OPTIONS = {"lineSep": "\n", "allowSingleQuotes": False}
+_STRICT_QUOTES = {"allowSingleQuotes": "false"}
+_JSON_OPTIONS = {"lineSep": "\n", **_STRICT_QUOTES}
 
 
 def replace_hours(lines: DataFrame, bronze_path: str) -> None:
@@ -65,9 +67,15 @@ def read_days(
 
 
 def stream_records(spark: SparkSession, bronze_path: str, **options: str | int) -> DataFrame:
-    """The records of a bronze folder as a stream of arriving files."""
-    reader = spark.readStream.schema(schemas.BRONZE_RECORD).options(**_JSON_OPTIONS, **options)
-    return reader.json(bronze_path, recursiveFileLookup=True)
+    """The lines of a bronze folder as a stream of records, each with its ``file``.
+
+    A line that ``is_blank`` holds no record, but shows that its hour was replaced by an empty file.
+    A file that is replaced before it is read gives no lines.
+    """
+    reader = spark.readStream.options(ignoreMissingFiles=True, recursiveFileLookup=True, **options)
+    lines = reader.text(bronze_path, lineSep="\n").withColumn("file", F.col("_metadata.file_path"))
+    parsed = compute_once(lines, record=F.from_json("value", schemas.BRONZE_RECORD, _STRICT_QUOTES))
+    return parsed.select("record.*", "file", is_blank(F.col("value")).alias("is_blank"))
 
 
 def _read_in_full(records: DataFrame) -> DataFrame:

@@ -1,68 +1,118 @@
 """A folder of downloaded hourly archives, read as the two tables that the landing job takes."""
 
+import logging
+from collections.abc import Collection, Iterator
+from datetime import datetime
+from functools import reduce
+from itertools import islice
+
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedhouse.functions.times import HOUR, utc_time
+from feedhouse.functions.times import HOUR, time_literal, utc_time
 from feedhouse.operators.contract import HTTP_OK
 from feedhouse.operators.joins import lookup_join
 from feedhouse.sources.workspace import materialize
 
+log = logging.getLogger(__name__)
+
 # An archive's name ends in its day and its hour, padded or not: 2024-06-22-12.json.gz.
 _ARCHIVE_NAME = r"(\d{4}-\d\d-\d\d)-([01]?\d|2[0-3])\.json\.gz$"
 _ARCHIVE_FILES = {"pathGlobFilter": "*.json.gz", "recursiveFileLookup": True}
+_FILES_PER_READ = 2000
 
 
 def read_downloads(
-    spark: SparkSession, folder: str, known: DataFrame | None = None
+    spark: SparkSession,
+    folder: str,
+    known: DataFrame | None = None,
+    hours: Collection[datetime] | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """The fetches and the numbered lines of the ``.json.gz`` files below a folder or a pattern.
 
-    Each file is one successful fetch, made when the file was last written, so a file that is
-    downloaded again is a new fetch. The files of ``known`` fetches are not opened. A file that is
-    no whole gzip file, or whose name does not tell its hour, is an error.
+    Each file is one fetch, made when the file was last written, so a file that is downloaded again
+    is a new fetch. The files of ``known`` fetches and of other ``hours`` are not opened. A file
+    that cannot be read to its end, or whose name does not tell its hour, has no lines and no status
+    but a ``failure``: ``unreadable_file`` or ``misnamed_file``.
     """
     fetches = _fetches(spark, folder)
+    if hours is not None:
+        fetches = fetches.where(F.col("archive_hour").isin([time_literal(hour) for hour in hours]))
     if known is not None:
         fetches = fetches.join(known, "fetch_id", "left_anti")
-    # One number for each new file, which is less than Spark's own listing of the folder.
-    fetch_ids = [row.fetch_id for row in fetches.select("fetch_id").collect()]
-    lines = _lines(spark, folder, fetch_ids)
+    fetches = materialize(fetches)
+
+    reader = _LineReader(spark, folder)
+    for fetch_ids in _groups(fetches.where(F.col("archive_hour").isNotNull())):
+        reader.read(fetch_ids)
+    failure = F.when(F.col("archive_hour").isNull(), "misnamed_file").when(
+        F.col("fetch_id").isin(reader.unreadable), "unreadable_file"
+    )
     # A file that changed or went in the meantime would otherwise pass for an empty one.
-    return fetches.join(_fetches(spark, folder), "fetch_id", "left_semi"), lines
+    fetches = fetches.join(_fetches(spark, folder), "fetch_id", "left_semi").withColumns(
+        {"http_status": F.when(failure.isNull(), HTTP_OK), "failure": failure}
+    )
+    for bad in fetches.where(F.col("failure").isNotNull()).toLocalIterator():
+        log.warning("%s: %s", bad.failure, bad.path)
+    return fetches.drop("path"), reader.lines()
 
 
 def _fetches(spark: SparkSession, folder: str) -> DataFrame:
     files = spark.read.load(folder, "binaryFile", **_ARCHIVE_FILES)
     day = F.regexp_extract("path", _ARCHIVE_NAME, 1).try_cast("timestamp_ntz")
     hour = F.regexp_extract("path", _ARCHIVE_NAME, 2).try_cast("int")
-    fetches = files.select(
+    return files.select(
         _fetch_id(),
         (day + hour * F.lit(HOUR)).alias("archive_hour"),
         utc_time(F.col("modificationTime")).alias("fetched_at"),
-        F.lit(HTTP_OK).alias("http_status"),
         "path",
     )
-    misnamed = fetches.where(F.col("archive_hour").isNull()).first()
-    if misnamed:
-        raise ValueError(f"{misnamed.path} is not named like 2024-06-22-12.json.gz")
-    return fetches.drop("path")
 
 
-def _lines(spark: SparkSession, folder: str, fetch_ids: list[int]) -> DataFrame:
-    text = spark.read.text(folder, lineSep="\n", **_ARCHIVE_FILES)
-    # One task reads a gzip file from its start to its end, so its lines get consecutive ids.
-    lines = materialize(
-        text.where(_fetch_id().isin(fetch_ids)).select(
+def _groups(fetches: DataFrame) -> Iterator[list[int]]:
+    ids = (row.fetch_id for row in fetches.select("fetch_id").toLocalIterator())
+    return iter(lambda: list(islice(ids, _FILES_PER_READ)), [])
+
+
+class _LineReader:
+    """Reads groups of files whole or not at all, halving a group until its bad files are alone."""
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        reader = spark.read.option("ignoreCorruptFiles", False)
+        self._text = reader.text(folder, lineSep="\n", **_ARCHIVE_FILES)
+        self._parts = [self._positioned([]).limit(0)]
+        self.unreadable: list[int] = []
+
+    def read(self, fetch_ids: list[int]) -> None:
+        """Add the lines of some files."""
+        try:
+            self._parts.append(materialize(self._positioned(fetch_ids)))
+        except (Py4JJavaError, PySparkException) as error:
+            if "FAILED_READ_FILE" not in str(error):
+                raise
+            if len(fetch_ids) == 1:
+                self.unreadable += fetch_ids
+            else:
+                self.read(fetch_ids[0::2])
+                self.read(fetch_ids[1::2])
+
+    def lines(self) -> DataFrame:
+        """All lines so far, numbered within their files."""
+        lines = reduce(DataFrame.union, self._parts)
+        starts = materialize(lines.groupBy("fetch_id").agg(F.min("position").alias("start")))
+        return lookup_join(lines, starts, "fetch_id").select(
+            "fetch_id",
+            (F.col("position") - F.col("start") + 1).alias("line_no"),
+            F.col("value").alias("raw_line"),
+        )
+
+    def _positioned(self, fetch_ids: list[int]) -> DataFrame:
+        # One task reads a gzip file from its start to its end, so its lines get consecutive ids.
+        return self._text.where(_fetch_id().isin(fetch_ids)).select(
             _fetch_id(), F.monotonically_increasing_id().alias("position"), "value"
         )
-    )
-    starts = materialize(lines.groupBy("fetch_id").agg(F.min("position").alias("start")))
-    return lookup_join(lines, starts, "fetch_id").select(
-        "fetch_id",
-        (F.col("position") - F.col("start") + 1).alias("line_no"),
-        F.col("value").alias("raw_line"),
-    )
 
 
 def _fetch_id() -> Column:

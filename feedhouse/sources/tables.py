@@ -11,13 +11,14 @@ import logging
 from collections.abc import Collection, Iterator
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass, replace
+from functools import partial
 from urllib.parse import quote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from feedhouse.session import setting
+from feedhouse.session import run_together, setting, shuffle_partitions
 from feedhouse.sources.locations import Location, OwnFolder
 
 log = logging.getLogger(__name__)
@@ -33,7 +34,10 @@ _LEAST_SHUFFLE_PIECES = 128
 _NULL_PARTITION_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 _DRAFT = "rows"
 _REPLACED = "replaced.json"
+_EMPTIED = "emptied"
 _APPLIED = "applied"
+_WRITTEN = "_SUCCESS"
+_MARK_WRITTEN = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 
 class UnfinishedTableError(RuntimeError):
@@ -47,7 +51,7 @@ def gathered_by_folder(rows: DataFrame, *folders: str) -> Iterator[DataFrame]:
     Even few rows are spread over all cores, because their cost lies in opening the files.
     """
     spark = rows.sparkSession
-    pieces = max(int(spark.conf.get("spark.sql.shuffle.partitions")), _LEAST_SHUFFLE_PIECES)
+    pieces = max(shuffle_partitions(spark), _LEAST_SHUFFLE_PIECES)
     with setting(spark, "spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k"):
         yield rows.hint("rebalance", pieces, *folders)
 
@@ -58,13 +62,15 @@ class Table:
 
     Writes to a partitioned table ``rebalance`` their rows: each day is gathered into few files,
     and a day that is too large for one task is split. Rows that are read from another table with
-    the same partitions can do without that shuffle.
+    the same partitions can do without that shuffle. Each file is sorted by ``sort_by``, so that a
+    search for some of its values skips most pages.
     """
 
     spark: SparkSession
     path: str
     schema: StructType
     partition_by: str | None = None
+    sort_by: str | None = None
 
     def exists(self) -> bool:
         """Whether the table has been built, so that later runs merge into it."""
@@ -112,14 +118,6 @@ class Table:
         self._write(rows, "append", rebalance=rebalance)
         return self
 
-    def overwrite_partitions(self, rows: DataFrame) -> None:
-        """Replace the partitions that occur in the rows without a draft. After a stop, repeat."""
-        self.recover()
-        if self._is_written():
-            self._write(rows, "overwrite", rebalance=True, dynamic=True)
-        else:
-            self.revise(rows)
-
     def recover(self) -> None:
         """Finish the revision that a stopped run had committed, if there is one."""
         for folder in self._pending_revisions():
@@ -147,7 +145,7 @@ class Table:
         return Location(self.spark, f"{self.path.rstrip('/')}.revisions")
 
     def _is_written(self) -> bool:
-        return Location(self.spark, f"{self.path}/_SUCCESS").exists()
+        return Location(self.spark, f"{self.path}/{_WRITTEN}").exists()
 
     def _is_vacant(self) -> bool:
         """Whether the folder holds neither a table nor files of unknown state."""
@@ -166,51 +164,46 @@ class Table:
     def _load(self, path: str) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(path).select(*self.schema.names)
 
-    def _write(
-        self, rows: DataFrame, mode: str, *, rebalance: bool = False, dynamic: bool = False
-    ) -> None:
-        options = {
-            "partitionOverwriteMode": "dynamic" if dynamic else "static",
-            "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
-        }
+    def _write(self, rows: DataFrame, mode: str, *, rebalance: bool) -> None:
+        options = {"partitionOverwriteMode": "static", _MARK_WRITTEN: "true"}
         with ExitStack() as stack:
             rows = rows.select(*self.schema.names)
             if rebalance and self.partition_by:
                 rows = stack.enter_context(gathered_by_folder(rows, self.partition_by))
+            if self.sort_by:
+                rows = rows.sortWithinPartitions(*filter(None, (self.partition_by, self.sort_by)))
             rows.write.options(**options).parquet(self.path, mode, self.partition_by)
 
+    def _empty(self, folder: Location) -> None:
+        """Overwrite a folder with no rows. Being partitioned, they do not even make a file."""
+        nothing = self.spark.range(0, 0, 1, 1).withColumn("partition", F.lit(0))
+        options = {"partitionOverwriteMode": "static", _MARK_WRITTEN: "false"}
+        nothing.write.options(**options).parquet(folder.uri, "overwrite", "partition")
+
     def _folder_of(self, partition: Partition) -> str:
         return f"{self.partition_by}={quote(partition or _NULL_PARTITION_FOLDER, safe='+')}"
 
     def _apply(self, revision: Location) -> None:
         """Put a committed revision in place. Doing so again, even halfway, changes nothing."""
+        root, draft = Location(self.spark, self.path), revision / _DRAFT
         replaced = json.loads((revision / _REPLACED).read_text())
-        draft = revision / _DRAFT
-        if WHOLE_TABLE in replaced:
-            self._write(self._load(draft.uri), "overwrite")
-            return
-
-        root = Location(self.spark, self.path)
-        folders = set(map(self._folder_of, replaced))
-        drafted = {child.name for child in draft.children()}
-        for name in drafted - folders:
-            (draft / name).move_into(root)
-        if folders:
-            rows = self._load(draft.uri).where(self.in_partitions(replaced))
-            self._write(rows, "overwrite", dynamic=True)
-            # A dynamic overwrite skips the partitions that get no rows.
-            for name in folders - drafted:
-                if (root / name).exists():
-                    nothing = rows.drop(self.partition_by).limit(0)
-                    nothing.write.parquet((root / name).uri, "overwrite")
+        if replaced and not (revision / _EMPTIED).exists():
+            folders = [root / self._folder_of(partition) for partition in replaced]
+            folders = [root] if WHOLE_TABLE in replaced else filter(Location.exists, folders)
+            run_together(self.spark, *(partial(self._empty, folder) for folder in folders))
+            (revision / _EMPTIED).write_text("")
+
+        drafted = [child for child in draft.children() if child.name != _WRITTEN]
+        run_together(self.spark, *(partial(child.move_into, root) for child in drafted))
+        if (draft / _WRITTEN).exists():
+            (draft / _WRITTEN).move_into(root)
 
 
 class Revision:
     """A change to a table, written to a ``draft`` beside it before the table is touched.
 
-    Spark overwrites a partition by dropping the old files and then moving the new ones in. A run
-    that stopped between the two would lose the partition's unchanged rows for good. With a
-    committed draft beside the table, :meth:`Table.recover` finishes the change instead. A draft
+    Replaced partitions are emptied, and then the draft's own files are moved in. If a run stops in
+    between, :meth:`Table.recover` finishes the change from the committed draft. A draft
     that was not committed, because a check on it failed for example, leaves no trace.
     """
 
@@ -230,7 +223,7 @@ class Revision:
     def commit(self, replacing: Collection[Partition] = ()) -> None:
         """Add the draft's rows to the table, in place of all that some partitions hold.
 
-        The draft's files for all other partitions are moved in, so they are written only once.
+        The draft's files are moved in, so every row is written only once.
         """
         if self._table._is_vacant():
             replacing = ()

@@ -15,10 +15,10 @@ from feedhouse.operators.contract import check_lines
 from feedhouse.operators.merge import merge_best
 from feedhouse.operators.star import source_facts
 from feedhouse.operators.versions import Survivor
-from feedhouse.plans.silver import merge_into_silver
+from feedhouse.plans.arrivals import OnChanges, copies_table, merge_files
+from feedhouse.plans.silver import refresh_silver
 from feedhouse.sources import bronze
 from feedhouse.sources.tables import Table
-from feedhouse.sources.workspace import Scratch
 from feedhouse.streaming.runner import drain
 
 # Of the versions of an event the one loaded last survives; the other columns only break ties.
@@ -38,30 +38,34 @@ def split_by_contract(lines: DataFrame, path: str) -> DataStreamWriter:
     return writer.partitionBy("outcome").option("path", path)
 
 
-def keep_silver_current(records: DataFrame, silver: Table) -> DataStreamWriter:
-    """Gate, clean and merge each batch of bronze records, so that silver equals a full refresh."""
-
-    def merge(batch: DataFrame, _batch_id: int) -> None:
-        with Scratch(silver.spark) as scratch:
-            merge_into_silver(batch, silver, scratch.keep)
-
-    return records.writeStream.foreachBatch(merge)
+def keep_silver_current(
+    lines: DataFrame, silver: Table, on_changes: OnChanges | None = None
+) -> DataStreamWriter:
+    """Gate, clean and merge each batch of a bronze stream, so that silver equals a full refresh."""
+    return lines.writeStream.foreachBatch(lambda batch, _: merge_files(batch, silver, on_changes))
 
 
 def merge_new_files(
-    bronze_path: str, silver: Table, checkpoint: str, batch_bytes: int = 100 << 30
+    bronze_path: str,
+    silver: Table,
+    checkpoint: str,
+    on_changes: OnChanges | None = None,
+    batch_bytes: int = 100 << 30,
 ) -> None:
     """Merge the bronze files that a checkpoint has not seen into silver, and stop.
 
-    Unlike a refresh, this keeps the events that an hour lost when its file was replaced.
+    A silver table that other jobs built is refreshed once, as nothing tells what it got from where.
     """
-    records = bronze.stream_records(silver.spark, bronze_path, maxBytesPerTrigger=batch_bytes)
-    drain(keep_silver_current(records, silver), checkpoint)
+    if silver.exists() and not copies_table(silver).exists():
+        refresh_silver(bronze_path, silver)
+    lines = bronze.stream_records(silver.spark, bronze_path, maxBytesPerTrigger=batch_bytes)
+    drain(keep_silver_current(lines, silver, on_changes), checkpoint)
 
 
 def live_facts_table(spark: SparkSession, path: str) -> Table:
     """A fact table that records when each event's version was loaded."""
-    return Table(spark, path, schemas.columns(schemas.FACTS, loaded_at=schemas.TIME), "event_day")
+    schema = schemas.columns(schemas.FACTS, loaded_at=schemas.TIME)
+    return Table(spark, path, schema, "event_day", "event_id")
 
 
 def keep_facts_current(source: DataFrame, facts: Table) -> DataStreamWriter:
@@ -71,15 +75,24 @@ def keep_facts_current(source: DataFrame, facts: Table) -> DataStreamWriter:
 
 
 def dimension_keys_table(spark: SparkSession, path: str) -> Table:
-    """The names of both key dimensions, with when each was first and last seen."""
+    """When the names of both key dimensions were seen; :func:`current_keys` reads it.
+
+    The ``folded`` part has one row for each name, the ``recent`` part one for each name and batch.
+    """
     schema = schemas.columns(
         dimension=schemas.TEXT,
         key_value=schemas.TEXT,
         is_new=schemas.FLAG,
         first_seen=schemas.TIME,
         last_seen=schemas.TIME,
+        part=schemas.TEXT,
     )
-    return Table(spark, path, schema)
+    return Table(spark, path, schema, "part")
+
+
+def current_keys(keys: Table) -> DataFrame:
+    """Each name once, with whether it ``is_new`` and when it was first and last seen."""
+    return _folded(keys.read())
 
 
 def known_keys(actors: DataFrame, repos: DataFrame) -> DataFrame:
@@ -92,13 +105,15 @@ def known_keys(actors: DataFrame, repos: DataFrame) -> DataFrame:
         .dropna()
         .distinct()
         .withColumns({"is_new": F.lit(False), "first_seen": never, "last_seen": never})
+        .withColumn("part", F.lit("folded"))
     )
 
 
 def keep_dimension_keys_current(source: DataFrame, keys: Table) -> DataStreamWriter:
     """Add each batch's new names and widen the periods of the known ones.
 
-    Active names lie all over the table, so it is rewritten whole; it has one row for each name.
+    Active names lie all over the table, so a batch only appends its own. The table is folded once
+    it has doubled, which on average costs each batch no more than twice its own size.
     """
     sightings = source.select(
         dimension_keys(F.col("actor_login"), F.col("repo_name")),
@@ -108,16 +123,18 @@ def keep_dimension_keys_current(source: DataFrame, keys: Table) -> DataStreamWri
     ).where(F.col("key_value").isNotNull())
 
     def merge(batch: DataFrame, _batch_id: int) -> None:
-        merged = (
-            keys.recovered_rows()
-            .unionByName(batch)
-            .groupBy(*_KEY)
-            .agg(
-                F.bool_and("is_new").alias("is_new"),
-                F.min("first_seen").alias("first_seen"),
-                F.max("last_seen").alias("last_seen"),
-            )
-        )
-        keys.overwrite(merged)
+        keys.revise(_folded(batch).withColumn("part", F.lit("recent")), rebalance=False)
+        stored = keys.read()
+        folded, recent = (stored.where(keys.in_partitions([part])) for part in ("folded", "recent"))
+        if recent.count() > folded.count():
+            keys.overwrite(_folded(stored).withColumn("part", F.lit("folded")), rebalance=False)
 
     return sightings.writeStream.foreachBatch(merge)
+
+
+def _folded(sightings: DataFrame) -> DataFrame:
+    return sightings.groupBy(*_KEY).agg(
+        F.bool_and("is_new").alias("is_new"),
+        F.min("first_seen").alias("first_seen"),
+        F.max("last_seen").alias("last_seen"),
+    )

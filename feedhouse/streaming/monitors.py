@@ -11,9 +11,12 @@ from pyspark.sql.types import StructType
 from feedhouse import schemas
 from feedhouse.functions.event_types import WAREHOUSE_TYPES
 from feedhouse.functions.times import HOUR, day_of, hour_floor
+from feedhouse.operators.key_ranges import within_key_ranges
+from feedhouse.operators.merge import add_to_counts
 from feedhouse.operators.sliding import SlidingWindows
 from feedhouse.session import setting
 from feedhouse.sources.tables import Revision, Table
+from feedhouse.sources.workspace import Keep, Scratch
 
 
 def load_counters(source: DataFrame) -> DataFrame:
@@ -54,8 +57,8 @@ class DistinctCounter:
     """Exact counts of distinct ``member`` values for each ``group`` and window of event time.
 
     Without a limit on lateness, every member has to be remembered for good. That memory is a table
-    partitioned by day instead of stream state: a batch appends to it and recounts only the days
-    that it touches. Members appended twice count once, so repeating a batch changes nothing.
+    partitioned by day instead of stream state. A batch looks its own members up there, adds those
+    that are new to a window to the counts, and stores them. Nothing is ever recounted.
     """
 
     group: str
@@ -63,37 +66,51 @@ class DistinctCounter:
     windows: SlidingWindows
     at_least: int = 1
 
+    def current(self, spark: SparkSession, folder: str) -> DataFrame:
+        """The counts of the windows that have enough members."""
+        counts = self.counts_table(spark, folder).recovered_rows()
+        return counts.where(F.col("members") >= self.at_least).drop("updated_by")
+
     def counts_table(self, spark: SparkSession, folder: str) -> Table:
-        """The ``window_start`` and number of ``members`` of each window that has enough."""
-        schema = schemas.columns(
-            **{self.group: schemas.TEXT}, window_start=schemas.TIME, members=schemas.LONG
-        )
+        """The ``window_start`` and number of ``members`` of each window."""
+        window = {self.group: schemas.TEXT, "window_start": schemas.TIME}
+        schema = schemas.columns(**window, members=schemas.LONG, updated_by=schemas.TEXT)
         return _by_day(spark, f"{folder}/counts", schema)
 
     def marks_table(self, spark: SparkSession, folder: str) -> Table:
         """Who was seen in which windows."""
         names = {self.group: schemas.TEXT, self.member: schemas.TEXT}
         schema = schemas.columns(**names, block=schemas.LONG, marks=schemas.LONG)
-        return _by_day(spark, f"{folder}/marks", schema)
+        return _by_day(spark, f"{folder}/marks", schema, self.member)
 
     def keep_current(self, source: DataFrame, folder: str) -> DataStreamWriter:
         """Maintain both tables below a folder from a stream of flat events."""
         marks = self.marks_table(source.sparkSession, folder)
         counts = self.counts_table(source.sparkSession, folder)
 
-        def add(batch: DataFrame, _batch_id: int) -> None:
-            with Revision(marks) as revision:
-                days = marks.partitions_of(revision.draft.append(batch).read())
+        def add(batch: DataFrame, batch_id: int) -> None:
+            stream_id = marks.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+            with Scratch(marks.spark) as scratch, Revision(marks) as revision:
+                unseen = revision.draft.append(self._unseen(batch, marks, scratch.keep)).read()
+                steps = self.windows.count(unseen, [self.group, "day"], self.member)
+                add_to_counts(counts, steps, "members", f"{stream_id}/{batch_id}", scratch.keep)
                 revision.commit()
-            touched = marks.read().where(marks.in_partitions(days))
-            recount = self.windows.count(touched, [self.group, "day"], self.member, self.at_least)
-            counts.overwrite_partitions(recount)
 
         sightings = source.select(self.group, self.member, "created_at_ts").dropna()
         day = day_of(self.windows.start_of(F.col("block")))
         marked = self.windows.mark(sightings, "created_at_ts").withColumn("day", day)
         return marked.writeStream.foreachBatch(add)
 
+    def _unseen(self, batch: DataFrame, marks: Table, keep: Keep) -> DataFrame:
+        """A row for each member and block with the marks that are not stored yet."""
+        key = [self.group, self.member, "block", "day"]
+        folded = keep(batch.groupBy(*key).agg(F.bit_or("marks").alias("marks")))
+        stored = marks.recovered_rows().where(marks.in_partitions(marks.partitions_of(folded)))
+        stored = within_key_ranges(stored, folded, self.member).join(folded, key, "left_semi")
+        seen = stored.groupBy(*key).agg(F.bit_or("marks").alias("seen"))
+        unseen = F.col("marks").bitwiseAND(F.bitwise_not(F.coalesce("seen", F.lit(0))))
+        return folded.join(seen, key, "left").withColumn("marks", unseen).where(F.col("marks") != 0)
+
 
 # Events for each hour and type, where an event that is delivered again counts once.
 HOURLY_EVENTS = DistinctCounter("type", "id", SlidingWindows(length=HOUR, slide=HOUR))
@@ -104,5 +121,7 @@ REPO_SURGES = DistinctCounter(
 )
 
 
-def _by_day(spark: SparkSession, path: str, schema: StructType) -> Table:
-    return Table(spark, path, schemas.columns(schema, day=schemas.DATE), "day")
+def _by_day(
+    spark: SparkSession, path: str, schema: StructType, sort_by: str | None = None
+) -> Table:
+    return Table(spark, path, schemas.columns(schema, day=schemas.DATE), "day", sort_by)

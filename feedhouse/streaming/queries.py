@@ -56,7 +56,7 @@ def stream_dimension_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     keys = layers.dimension_keys_table(spark, work_path(spark, "dimension_keys"))
     keys.overwrite(layers.known_keys(*load_all(spark, data_dir, "stored_actors", "stored_repos")))
     _replay_loads(spark, data_dir, partial(layers.keep_dimension_keys_current, keys=keys))
-    return keys.read()
+    return layers.current_keys(keys)
 
 
 def stream_hourly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,7 +84,7 @@ def stream_load_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
 def _counted(spark: SparkSession, data_dir: str, counter: monitors.DistinctCounter) -> DataFrame:
     folder = work_folder(spark, "counter")
     _replay_loads(spark, data_dir, partial(counter.keep_current, folder=folder))
-    return counter.counts_table(spark, folder).recovered_rows()
+    return counter.current(spark, folder)
 
 
 def _replay_loads(

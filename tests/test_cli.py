@@ -66,6 +66,38 @@ def test_each_stage_as_its_own_command(run, lakehouse, tmp_path):
     assert set(rows_of(lakehouse.silver.read(), "id")) == {("new",), ("old",)}
 
 
+def test_a_cut_off_download_is_signalled_after_the_other_hours_have_gone_through(
+    run, lakehouse, tmp_path
+):
+    write_gzip(tmp_path / "in/2024-06-22-11.json.gz", line("good"))
+    whole = (tmp_path / "in/2024-06-22-11.json.gz").read_bytes()
+    (tmp_path / "in/2024-06-22-12.json.gz").write_bytes(whole[:-20])
+    assert run("land --downloads ~/in --bronze ~/bronze --hours 2024-06-22T11") == 0
+    assert run("land --downloads ~/in --bronze ~/bronze") == 1
+    assert run("run --downloads ~/in --lakehouse ~/lake --source ~/source") == 1
+    assert fact_ids(lakehouse) == ["good"]
+    assert rows_of(lakehouse.spark.read.parquet(f"{tmp_path}/source"), "id") == {("good",): 1}
+
+
+def test_an_event_three_days_late_reaches_the_facts_after_a_skipped_run(
+    spark, run, lakehouse, tmp_path
+):
+    source = [
+        event("first", loaded="22 12:05"),
+        event(None, loaded="22 12:05"),
+        event("late", "19 12:00", "bo", loaded="22 13:05"),
+        event("corrected", login="typo", loaded="22 13:05"),
+        event("corrected", loaded="22 14:05"),
+        event("next", loaded="22 15:05"),
+    ]
+    events(spark, *source).write.parquet(f"{tmp_path}/source")
+    for time in ("2024-06-22T12:10", "2024-06-22T14:10"):
+        assert run(f"loads --source ~/source --warehouse ~/lake --run-time {time}") == 0
+    facts = rows_of(lakehouse.warehouse.facts.read(), "event_id", "actor_login")
+    expected = [("first", "ann"), (None, "ann"), ("late", "bo"), ("corrected", "ann")]
+    assert facts == dict.fromkeys(expected, 1)
+
+
 def test_a_named_query_writes_its_whole_result(spark, run, data_dir, tmp_path):
     assert run(f"query declared_tests_report --data {data_dir} --output ~/report") == 0
     assert spark.read.parquet(f"{tmp_path}/report").count() == 23

@@ -4,6 +4,7 @@ from collections import Counter
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from feedhouse import schemas
 from feedhouse.operators import star
@@ -47,6 +48,15 @@ def test_the_look_back_starts_an_hour_before_the_current_one_and_has_no_end(spar
     assert Lookback(at("22 00:10"), hours=3).first_time == at("21 21:00")
 
 
+def test_a_column_that_is_only_named_like_the_day_of_silver_hides_no_row(spark, warehouse):
+    source = events(spark, *ARRIVALS).withColumn("event_date", F.lit(None).cast("date"))
+    gold.run_gold(events(spark, *HISTORY), warehouse)
+    gold.run_gold(source, warehouse, RUN)
+    assert_has_arrivals(warehouse)
+    gold.backfill_facts(source, warehouse, date(2024, 6, 22), date(2024, 6, 22))
+    assert ("late",) in rows_of(warehouse.facts.read(), "event_id")
+
+
 def test_a_lagging_dimension_gives_null_and_a_repeating_one_multiplies(spark, any_size):
     source = [event("1"), event("2", login="bo", type=None), event("3", login=None, repo="")]
     staged = star.staging_rows(events(spark, *source))
@@ -109,25 +119,36 @@ def test_a_backfill_refuses_a_reversed_range(spark, warehouse):
         gold.backfill_facts(events(spark), warehouse, date(2024, 6, 2), date(2024, 6, 1))
 
 
-def test_the_refreshed_rollup_equals_a_recount_of_merged_staging(spark, tmp_path, any_size):
+def test_the_refreshed_rollup_equals_a_recount(spark, warehouse, tmp_path, any_size):
     staged = star.staging_rows(events(spark, *HISTORY, event("stays", "22 11:30")))
     batch = star.staging_rows(events(spark, *ARRIVALS))
-    merged = staged.where("event_id != 'moves'").union(batch)
-    counts = Table(spark, f"{tmp_path}/counts", schemas.HOURLY_COUNTS)
+    recount = rollup.hourly_counts(staged.where("event_id != 'moves'").union(batch))
+    staging = warehouse.staging.overwrite(staged)
+    counts = rollup.rollup_table(spark, f"{tmp_path}/counts")
     counts.overwrite(rollup.hourly_counts(staged))
+    untouched = data_files(counts.path, "day=2024-06-01")
 
-    assert rollup.refresh_rollup(counts, staged, batch).count() == 3
-    assert rollup.refresh_rollup(counts, staged, batch).isEmpty()
-    assert rows_of(counts.read()) == rows_of(rollup.hourly_counts(merged))
+    assert rollup.refresh_rollup(counts, staging, batch, RUN.run_time).count() == 3
+    assert rollup.refresh_rollup(counts, staging, batch, RUN.run_time).isEmpty()
+    assert rows_of(counts.read().drop("updated_by")) == rows_of(recount.drop("updated_by"))
+    assert data_files(counts.path, "day=2024-06-01") == untouched
 
 
-def test_copying_silver_reloads_only_new_and_changed_events(spark, tmp_path):
+def test_copying_silver_joins_only_changed_days_and_reloads_only_changed_events(spark, tmp_path):
     source = source_table(spark, f"{tmp_path}/source")
-    for loaded_at, rows in (("22 12:10", HISTORY), ("22 13:10", [HISTORY[0], *ARRIVALS])):
-        silver = with_event_date(events(spark, *rows).drop("loaded_at"))
-        copy_to_warehouse(silver, source, at(loaded_at))
+    held = [event("held", "01 12:00"), *[event("twice", "01 12:00")] * 2, event("foreign")]
+    source.overwrite(with_event_date(events(spark, *held)))
+
+    def copy(loaded_at, *rows):
+        silver = with_event_date(events(spark, *held[:2], *rows).drop("loaded_at"))
+        return copy_to_warehouse(silver, source, at(loaded_at))
+
+    assert copy("22 14:10", *HISTORY) == {"2024-06-01", "2024-06-20"}
+    assert copy("22 15:10", HISTORY[0], *ARRIVALS) == {"2024-06-22"}
+    assert copy("22 16:10", HISTORY[0], *ARRIVALS) == set()
+    loads = {"13:05": ["held", "foreign"], "14:10": ["twice", "old"], "15:10": ["moves", "late"]}
     assert rows_of(source.read(), "id", "loaded_at") == Counter(
-        [("old", at("22 12:10")), ("moves", at("22 13:10")), ("late", at("22 13:10"))]
+        (id, at(f"22 {time}")) for time, ids in loads.items() for id in ids
     )
 
 

@@ -5,7 +5,7 @@ from pathlib import Path
 import pytest
 
 from feedhouse.operators.quality import QualityError
-from feedhouse.plans import hourly_run
+from feedhouse.plans import hourly_run, landing, queries
 from feedhouse.plans.gold import Lookback
 from feedhouse.plans.lakehouse import Lakehouse
 from feedhouse.sources.tables import Table
@@ -64,3 +64,24 @@ def test_a_failed_gate_stops_the_run(spark, lakehouse, tmp_path):
         hourly_run.run_all(*archives(spark, *FETCHES), lakehouse, RUN)
     assert not lakehouse.silver.exists()
     assert not lakehouse.warehouse.staging.exists()
+
+
+def test_the_drill_first_stops_with_landed_hours_that_the_ledger_does_not_know(
+    spark, data_dir, monkeypatch
+):
+    run_all, states = hourly_run.run_all, []
+
+    def observed(fetches, lines, lakehouse, *arguments, **options):
+        try:
+            run_all(fetches, lines, lakehouse, *arguments, **options)
+        finally:
+            ledger = landing.ledger_table(spark, lakehouse.bronze_path)
+            tables = ledger, lakehouse.warehouse.staging, lakehouse.warehouse.facts
+            landed = landing.landed_lines(spark, lakehouse.bronze_path).count()
+            states.append((landed, [table.exists() for table in tables]))
+
+    monkeypatch.setattr(hourly_run, "run_all", observed)
+    queries.archive_to_gold_restart(spark, data_dir)
+    landed, tables = zip(*states)
+    assert 0 < landed[0] < landed[1] == landed[2]
+    assert tables == ([False, False, False], [True, True, False], [True, True, True])

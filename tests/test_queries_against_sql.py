@@ -55,6 +55,8 @@ EXPECTED = {
     plans.archive_to_gold: plans_sql.FACTS_OF_ARCHIVES,
     plans.archive_to_gold_next_hour: plans_sql.FACTS_OF_TWO_RUNS,
     plans.archive_to_gold_restart: plans_sql.LAYER_SIZES,
+    plans.scheduled_warehouse_run: plans_sql.FACTS_AFTER_COPY_AND_RUN,
+    plans.replaced_hours_reload: plans_sql.FACTS_CHANGED_BY_LATER_FILES,
     audits.archive_gaps: audits_sql.UNCOVERED_STRETCHES,
     audits.archive_replacement_changes: audits_sql.REPLACEMENT_CHANGES,
     audits.feed_schema_drift: audits_sql.KEY_INVENTORY,

@@ -33,11 +33,18 @@ def test_a_refresh_replaces_the_whole_table_and_reports_its_counts(table, tmp_pa
     assert {file.parent.name for file in data_files(table.path)} == {"event_date=2024-06-22"}
 
 
+def test_a_refresh_over_an_existing_table_writes_each_event_once(spark, table, written_rows):
+    silver.replace_silver(records(spark, *EARLIER, *EARLIER, record("new")), table)
+    assert [rows for _, rows in written_rows if rows] == [4]
+    assert table.read().count() == 4
+
+
+@pytest.mark.parametrize("others", [[record("1")], []])
 @pytest.mark.parametrize("job", [silver.replace_silver, silver.merge_into_silver])
-def test_a_failed_bronze_gate_leaves_the_old_table(spark, table, job):
+def test_a_failed_bronze_gate_leaves_the_old_table(spark, table, job, others):
     before = data_files(table.path)
     with pytest.raises(QualityError, match="bronze gate"):
-        job(records(spark, record("1"), record(None)), table)
+        job(records(spark, *others, record(None)), table)
     assert data_files(table.path) == before
     assert table.read().count() == len(EARLIER)
 

@@ -82,7 +82,24 @@ def test_a_flood_of_identical_rows_is_spread_too(spark, many_tasks):
 
 
 def test_hot_values_are_found(skewed):
-    assert hot_values(skewed.dropna(), F.col("key")) == [0]
+    assert hot_values(skewed.dropna(), F.col("key")) == pytest.approx({0: 0.5}, abs=0.005)
+
+
+@pytest.mark.parametrize("how", ["inner", "left_semi", "left_anti"])
+def test_a_key_of_half_a_percent_is_split_if_it_fills_a_partition(spark, without_broadcast, how):
+    """Adaptive execution is on, but does not split a join whose other side is an aggregate."""
+    key = F.when(F.col("id") % 200 == 0, -1).otherwise(F.col("id")).alias("key")
+    rows = spark.range(0, 400_000, 1, 2).select("id", key)
+    keys = spark.range(0 if how == "left_anti" else -1, 100, 1, 1).toDF("key")
+    lookup = keys.groupBy("key").count()
+    with (
+        setting(spark, "spark.sql.shuffle.partitions", "256"),
+        setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"),
+    ):
+        joined = lookup_join(rows, lookup, "key", how).select("key", F.spark_partition_id())
+        tasks = joined.toPandas().query("key == -1").value_counts()
+    assert tasks.sum() == 2000
+    assert tasks.max() < 400_000 / 256 / 2
 
 
 def test_only_what_is_within_the_sessions_limit_is_broadcast(spark):

@@ -3,6 +3,7 @@
 from datetime import date
 from functools import partial
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -11,7 +12,7 @@ from feedhouse.plans.lakehouse import silver_table
 from feedhouse.streaming import layers, monitors
 from feedhouse.streaming.runner import drain, replay
 from tests.comparison import rows_of
-from tests.samples import at, event, events, frame, line, record, records
+from tests.samples import arrow_table, at, event, events, frame, line, record, records, write_gzip
 
 
 @pytest.fixture
@@ -31,6 +32,10 @@ def deliver(spark, tmp_path):
     return run
 
 
+def streamed(spark, *rows):
+    return records(spark, *rows).selectExpr("*", "'a.json.gz' AS file", "false AS is_blank")
+
+
 def test_a_replay_brings_every_row_once_in_the_order_of_arrival(spark):
     rows = frame(spark, "arrival int", [(value,) for value in (3, 3, 2, 2, 1, 1, None)])
     batches = []
@@ -46,17 +51,19 @@ def test_a_replay_brings_every_row_once_in_the_order_of_arrival(spark):
 def test_a_better_copy_that_comes_later_replaces_the_silver_row(spark, deliver, tmp_path):
     silver = silver_table(spark, f"{tmp_path}/silver")
     job = partial(layers.keep_silver_current, silver=silver)
-    deliver(job, records(spark, record("1"), record("2")))
+    deliver(job, streamed(spark, record("1"), record("2")))
     later = [record("1", "2023-01-01T00:00:00Z"), record("2", "2024-06-23T00:00:00Z")]
-    deliver(job, records(spark, *later), twice=True)
+    deliver(job, streamed(spark, *later), twice=True)
     days = rows_of(silver.read(), "id", "event_date")
     assert days == {("1", date(2023, 1, 1)): 1, ("2", date(2024, 6, 22)): 1}
 
 
-def test_a_batch_that_fails_a_gate_stops_the_stream(spark, deliver, tmp_path):
+@pytest.mark.parametrize("bad_line", [line(None), "<html>"])
+def test_a_batch_that_fails_a_gate_stops_the_stream(spark, tmp_path, bad_line):
     silver = silver_table(spark, f"{tmp_path}/silver")
+    write_gzip(tmp_path / "bronze/a.json.gz", line("1"), bad_line)
     with pytest.raises(StreamingQueryException, match="bronze gate"):
-        deliver(partial(layers.keep_silver_current, silver=silver), records(spark, record(None)))
+        layers.merge_new_files(f"{tmp_path}/bronze", silver, f"{tmp_path}/checkpoint")
     assert not silver.exists()
 
 
@@ -85,7 +92,7 @@ def test_dimension_keys_grow_with_each_batch(spark, deliver, tmp_path):
     job = partial(layers.keep_dimension_keys_current, keys=keys)
     deliver(job, events(spark, event("1", repo=None)))
     deliver(job, events(spark, event("2", "01 12:00", repo="ann")), twice=True)
-    assert rows_of(keys.read()) == {
+    assert rows_of(layers.current_keys(keys)) == {
         ("actor", "ann", False, at("01 12:00"), at("22 12:00")): 1,
         ("actor", "idle", False, None, None): 1,
         ("repo", "ann", True, at("01 12:00"), at("01 12:00")): 1,
@@ -104,14 +111,36 @@ def test_an_event_that_is_delivered_again_counts_once(spark, deliver, tmp_path):
 
 def test_a_surge_is_found_across_batches_and_midnight(spark, deliver, tmp_path):
     job = partial(monitors.REPO_SURGES.keep_current, folder=f"{tmp_path}/counter")
-    surges = monitors.REPO_SURGES.counts_table(spark, f"{tmp_path}/counter")
+    surges = partial(monitors.REPO_SURGES.current, spark, f"{tmp_path}/counter")
     deliver(job, events(spark, event("1", "22 00:20"), event("2", "22 00:00", "bo")))
-    assert surges.read().isEmpty()
+    assert surges().isEmpty()
     deliver(job, events(spark, event("3", "21 23:45", "cy")), twice=True)
-    windows = rows_of(surges.read(), "window_start", "members")
+    windows = rows_of(surges(), "window_start", "members")
     assert windows == {(at("21 23:30"), 3): 1, (at("21 23:45"), 3): 1}
 
 
+def test_the_work_of_a_batch_does_not_grow_over_a_day_of_loads(spark, tmp_path, written_rows):
+    """Each of 24 loads has 50 new events of one day, and repeats the 50 before."""
+    for load in range(24):
+        numbers = range(max(load - 1, 0) * 50, (load + 1) * 50)
+        rows = [event(str(no), f"22 {no // 50:02}:00", f"user{no}") for no in numbers]
+        pq.write_table(arrow_table(schemas.WAREHOUSE_EVENTS, rows), tmp_path / f"{load}.parquet")
+    reader = spark.readStream.schema(schemas.WAREHOUSE_EVENTS).option("maxFilesPerTrigger", 1)
+    loads = reader.parquet(f"{tmp_path}/*.parquet")
+
+    drain(monitors.HOURLY_EVENTS.keep_current(loads, f"{tmp_path}/counter"), f"{tmp_path}/counted")
+    assert max(rows for _, rows in written_rows) <= 100
+    assert sum(rows for path, rows in written_rows if "/marks" in path) == 1200
+    counts = monitors.HOURLY_EVENTS.current(spark, f"{tmp_path}/counter")
+    assert rows_of(counts, "members") == {(50,): 24}
+
+    written_rows.clear()
+    keys = layers.dimension_keys_table(spark, f"{tmp_path}/keys")
+    drain(layers.keep_dimension_keys_current(loads, keys), f"{tmp_path}/keyed")
+    assert sum(rows for _, rows in written_rows) <= 3 * 24 * 101
+    assert layers.current_keys(keys).count() == 1201
+
+
 def test_load_counters_equal_those_of_the_whole_table(spark, deliver, tmp_path):
     first, second = events(spark, event("1")), events(spark, event("1"), event(None, "01 12:00"))
     expected = monitors.load_counters(first.union(second))
