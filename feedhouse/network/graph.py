@@ -1,14 +1,14 @@
 """The network of accounts and repositories, prepared for iterative algorithms."""
 
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedhouse.functions.names import dimension_keys, is_app_account
-from feedhouse.operators.joins import SaltedRows, lookup_join
+from feedhouse.operators.joins import SaltedRows, fits_broadcast, lookup_join
 from feedhouse.session import setting
 from feedhouse.sources.workspace import Scratch, materialize
 
@@ -29,11 +29,13 @@ class Network:
 
     ``nodes`` has ``node``, ``node_kind`` and ``node_name``; ``links`` has ``actor``, ``repo`` and
     ``weight``. Numbers are cheaper to shuffle than names, and they rise with the names, so the
-    least number stands for the least name.
+    least number stands for the least name. Large links are laid out once by actor and once by
+    repository, so that an iteration shuffles only the values of the nodes.
     """
 
-    def __init__(self, named_links: DataFrame, scratch: Scratch) -> None:
-        self.keep = scratch.keep
+    def __init__(self, named_links: DataFrame, resources: ExitStack) -> None:
+        self._resources = resources
+        self.keep = resources.enter_context(Scratch(named_links.sparkSession)).keep
         links = self.keep(named_links)
         self.nodes = self.keep(
             links.select(dimension_keys(F.col("actor_login"), F.col("repo_name")))
@@ -66,11 +68,17 @@ class Network:
 
     @cached_property
     def _by_repo(self) -> SaltedRows:
-        return SaltedRows(self.links, "repo")
+        return self._arranged_by("repo")
 
     @cached_property
     def _by_actor(self) -> SaltedRows:
-        return SaltedRows(self.links, "actor")
+        return self._arranged_by("actor")
+
+    def _arranged_by(self, end: str) -> SaltedRows:
+        links = SaltedRows(self.links, end)
+        if fits_broadcast(self.links):
+            return links
+        return self._resources.enter_context(links.laid_out())
 
 
 @contextmanager
@@ -78,5 +86,5 @@ def open_network(named_links: DataFrame) -> Iterator[Network]:
     """A :class:`Network` whose intermediate tables are removed at the end of the block."""
     spark = named_links.sparkSession
     # Without stage numbers in class names, every iteration reuses the code compiled for the first.
-    with Scratch(spark) as scratch, setting(spark, "spark.sql.codegen.useIdInClassName", "false"):
-        yield Network(named_links, scratch)
+    with ExitStack() as resources, setting(spark, "spark.sql.codegen.useIdInClassName", "false"):
+        yield Network(named_links, resources)

@@ -4,6 +4,10 @@ If a repository must share ``n`` actors with a partner, its ``n - 1`` most widel
 be set aside: one of the others is shared too. Candidates are therefore only found through those
 rarer actors (Chaudhuri, Ganti and Kaushik, ICDE 2006). An account that touches a third of all
 repositories is set aside by all of them and pairs none; it is only looked up for the candidates.
+
+Under a Jaccard threshold, the smaller repository of a pair must share more of its actors than the
+larger, so it sets more aside (Xiao, Wang, Lin and Yu, WWW 2008). One that has too few actors to
+share with a partner of its own size is never the smaller side of the join.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -17,6 +21,8 @@ _BLOCK_SIZE = 500
 # Keeps a product that is a whole number from being rounded up by a floating-point error.
 _EPSILON = 1e-9
 
+_ACTOR_BLOCK = ["actor_login", "block"]
+
 
 def overlapping_repos(
     links: DataFrame, *, min_shared: int = 1, min_jaccard: float = 0.0, min_actors: int = 1
@@ -30,8 +36,13 @@ def overlapping_repos(
         by_jaccard = min_jaccard / (1 + min_jaccard) * (size + other_size)
         return F.greatest(F.lit(min_shared), F.ceil(by_jaccard - _EPSILON))
 
-    smallest_partner = F.greatest(F.lit(min_actors), min_jaccard * F.col("size"))
-    members = _members(links, needed_by_pair(F.col("size"), smallest_partner), min_actors)
+    size = F.col("size")
+    smallest_partner = F.greatest(F.lit(min_actors), min_jaccard * size)
+    needed = {
+        "as_smaller": needed_by_pair(size, size),
+        "as_larger": needed_by_pair(size, smallest_partner),
+    }
+    members = _members(links, needed, min_actors)
     candidates = _candidates(members, needed_by_pair(F.col("size"), F.col("other_size")))
 
     shared = F.col("shared_actors")
@@ -48,31 +59,34 @@ def overlapping_repos(
     )
 
 
-def _members(links: DataFrame, needed: Column, min_actors: int) -> DataFrame:
+def _members(links: DataFrame, needed: dict[str, Column], min_actors: int) -> DataFrame:
     """The links that can be shared, with their actor's ``reach`` and facts about their repository.
 
-    A repository has ``size`` actors. The ``spare`` ones whose reach is above its ``cut`` are set
-    aside; they are fewer than ``needed``.
+    A repository has ``size`` actors. In each of its roles, the ``spare`` ones whose reach is above
+    a ``cut`` are set aside; they are fewer than it needs to share in that role.
     """
     with Scratch(links.sparkSession) as scratch:
         links = scratch.keep(links.select("actor_login", "repo_name"))
         reach = links.groupBy("actor_login").agg(F.count("*").alias("reach"))
-        links = scratch.keep(lookup_join(links, reach, "actor_login"))
+        links = scratch.keep(lookup_join(links, scratch.keep(reach), "actor_login"))
 
         # Actors of equal reach are taken together, so even the largest repository orders few rows.
         repo = Window.partitionBy("repo_name")
         from_widest = F.sum("count").over(repo.orderBy(F.desc("reach")))
-        repos = (
+        spare = (F.col("from_widest") - F.col("count")).alias("spare")
+        prefix = F.struct(F.col("reach").alias("cut"), spare)
+        prefixes = (
+            F.max(F.when(F.col("from_widest") >= count, prefix)).alias(role)
+            for role, count in needed.items()
+        )
+        repos = scratch.keep(
             links.groupBy("repo_name", "reach")
             .count()
             .withColumns({"size": F.sum("count").over(repo), "from_widest": from_widest})
-            .where((F.col("size") >= min_actors) & (F.col("from_widest") >= needed))
+            .where(F.col("size") >= min_actors)
             .groupBy("repo_name", "size")
-            .agg(
-                F.max("reach").alias("cut"),
-                F.min(F.col("from_widest") - F.col("count")).alias("spare"),
-            )
-            .where(F.col("cut") > 1)
+            .agg(*prefixes)
+            .where(F.col("as_larger.cut") > 1)
         )
         return materialize(lookup_join(links.where(F.col("reach") > 1), repos, "repo_name"))
 
@@ -80,45 +94,48 @@ def _members(links: DataFrame, needed: Column, min_actors: int) -> DataFrame:
 def _candidates(members: DataFrame, needed: Column) -> DataFrame:
     """The pairs that can still reach ``needed``, with the number of ``rare`` actors they share.
 
-    The repository with the lower cut comes first. Every shared actor up to that cut is rare for
+    The repository with the lower ``cut`` comes first. Every shared actor up to that cut is rare for
     both, so only the first repository's spare actors remain to be looked up.
     """
-    rare = members.where(F.col("reach") <= F.col("cut"))
-    others = rare.select(
-        "actor_login",
-        _every_block(among="reach"),
-        F.col("repo_name").alias("other_name"),
-        F.col("size").alias("other_size"),
-        F.col("cut").alias("other_cut"),
-    )
-    comes_first = (F.col("cut") < F.col("other_cut")) | (
-        (F.col("cut") == F.col("other_cut")) & (F.col("repo_name") < F.col("other_name"))
-    )
+
+    def rare_links(role: str, block: Column) -> DataFrame:
+        most_spare = F.col("as_smaller.spare").alias("most_spare")
+        repo = F.struct("size", "repo_name", f"{role}.cut", f"{role}.spare", most_spare)
+        rare = members.where(F.col("reach") <= F.col(f"{role}.cut"))
+        return rare.select("actor_login", block, repo.alias(role))
+
+    smaller, larger = F.col("as_smaller"), F.col("as_larger")
+    first = F.when(smaller["cut"] <= larger["cut"], smaller).otherwise(larger)
+    other = F.when(smaller["cut"] <= larger["cut"], larger).otherwise(smaller)
+    others = other["repo_name"].alias("other_name"), other["size"].alias("other_size")
     # The join multiplies rows, so even a small one is shuffled: its blocks go to different tasks.
-    return (
-        rare.select("*", _own_block("repo_name", among="reach"))
-        .join(others.hint("merge"), ["actor_login", "block"])
-        .where(comes_first & (F.least("size", "other_size") >= needed))
-        .groupBy("repo_name", "size", "spare", "other_name", "other_size")
-        .agg(F.count("*").alias("rare"))
-        .where(F.col("rare") + F.col("spare") >= needed)
+    pairs = (
+        rare_links("as_larger", _own_block("repo_name", among="reach"))
+        .join(rare_links("as_smaller", _every_block(among="reach")).hint("merge"), _ACTOR_BLOCK)
+        .where((smaller < larger) & (smaller["repo_name"] != larger["repo_name"]))
+        .select(first.alias("first"), *others)
+        .select("first.*", "other_name", "other_size")
+        .where(F.least("size", "other_size") >= needed)
     )
+    counted = pairs.groupBy(*pairs.columns).agg(F.count("*").alias("rare"))
+    return counted.where(F.col("rare") + F.col("spare") >= needed)
 
 
 def _with_shared_actors(candidates: DataFrame, members: DataFrame) -> DataFrame:
     """Look the first repository's spare actors up in the other one, a block of them at a time."""
-    spare = members.where(F.col("reach") > F.col("cut")).select(
-        "repo_name", _own_block("actor_login", among="spare"), "actor_login"
+    spare = members.where(F.col("reach") > F.col("as_smaller.cut")).select(
+        "repo_name", _own_block("actor_login", among="as_smaller.spare"), "actor_login", "reach"
     )
     of_other = members.select(
         F.col("repo_name").alias("other_name"), "actor_login", F.lit(True).alias("is_shared")
     )
-    blocks = materialize(candidates.select("*", _every_block(among="spare")))
+    blocks = materialize(candidates.select("*", _every_block(among="most_spare")))
     probes = lookup_join(blocks, spare, ["repo_name", "block"], "left")
+    shared_spare = F.count_if(F.col("is_shared") & (F.col("reach") > F.col("cut")))
     return (
         lookup_join(probes, of_other, ["other_name", "actor_login"], "left")
         .groupBy(*candidates.columns)
-        .agg((F.col("rare") + F.count("is_shared")).alias("shared_actors"))
+        .agg((F.col("rare") + shared_spare).alias("shared_actors"))
     )
 
 

@@ -12,9 +12,12 @@ from pyspark.sql import functions as F
 from feedhouse.network.graph import Network, open_network
 from feedhouse.operators.joins import lookup_join
 from feedhouse.operators.ranking import most_frequent
+from feedhouse.sources.workspace import Keep
 
 # Iterations between two written results: planning slows down as a query grows.
 _ITERATIONS_PER_QUERY = 3
+# Below this share of fallen nodes, writing the remaining links anew is not worth its cost.
+_FEW_NODES = 0.1
 
 
 def influence(links: DataFrame, iterations: int = 15, damping: float = 0.85) -> DataFrame:
@@ -65,27 +68,45 @@ def communities(links: DataFrame, iterations: int = 5) -> DataFrame:
 
 
 def dense_core(links: DataFrame, min_links: int = 3) -> DataFrame:
-    """The largest set of nodes in which each has at least ``min_links`` links to the others."""
-
-    def well_linked(live_links: DataFrame, end: str) -> DataFrame:
-        counted = live_links.groupBy(end).agg(F.count("*").alias("core_links"))
-        return counted.where(F.col("core_links") >= min_links)
+    """The largest set of nodes in which each has at least ``min_links`` links to the others.
 
+    Each pass drops the links of the nodes with too few, so the next works on less. Once only few
+    nodes fall, their fall is followed through their neighbours without counting all links again.
+    """
     with open_network(links) as network:
-
-        def actors_of(repos: DataFrame) -> DataFrame:
-            return well_linked(network.from_repos(repos), "actor")
-
-        def step(repos: DataFrame) -> DataFrame:
-            return well_linked(network.from_actors(actors_of(repos)), "repo")
-
-        # The set only ever shrinks, so it is final once its size stays the same.
-        repos, sizes = well_linked(network.links, "repo"), []
-        while len(sizes) < 2 or sizes[-1] != sizes[-2]:
-            repos = _iterate(network, repos, step, _ITERATIONS_PER_QUERY)
-            sizes.append(repos.count())
-        core = network.named(repos.union(actors_of(repos)).toDF("node", "core_links"), "node")
-    return core.select("node_kind", "node_name", "core_links")
+        live = network.links.select("actor", "repo")
+        while True:
+            counted = _ends(live).groupBy("node").agg(F.count("*").alias("core_links"))
+            degrees = network.keep(counted)
+            is_weak = F.col("core_links") < min_links
+            nodes, weak = degrees.select(F.count("*"), F.count_if(is_weak)).first()
+            if not weak:
+                return network.named(degrees, "node").select("node_kind", "node_name", "core_links")
+            fallen = degrees.where(is_weak).select("node")
+            if weak < _FEW_NODES * nodes:
+                fallen = _unravelled(live, degrees, min_links, _FEW_NODES * nodes, network.keep)
+            for end in ("actor", "repo"):
+                live = lookup_join(live, fallen.toDF(end), end, "left_anti")
+            live = network.keep(live)
+
+
+def _unravelled(
+    links: DataFrame, degrees: DataFrame, min_links: int, enough: float, keep: Keep
+) -> DataFrame:
+    """The weak nodes and those that fall with them, until none does or they are ``enough``."""
+    fallen, sizes = keep(degrees.where(F.col("core_links") < min_links).select("node")), [0]
+    while sizes[-1] < (size := fallen.count()) < enough:
+        sizes.append(size)
+        cut = lookup_join(_ends(links), fallen.toDF("partner"), "partner", "left_semi")
+        losses = lookup_join(degrees, keep(cut.groupBy("node").count()), "node")
+        falling = losses.where(F.col("core_links") - F.col("count") < min_links).select("node")
+        fallen = keep(fallen.union(falling).distinct())
+    return fallen
+
+
+def _ends(links: DataFrame) -> DataFrame:
+    both_ways = F.stack(F.lit(2), "actor", "repo", "repo", "actor")
+    return links.select(both_ways.alias("node", "partner"))
 
 
 def _iterate(

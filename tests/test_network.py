@@ -68,6 +68,16 @@ def test_the_core_is_what_peeling_leaves(spark, tmp_path, any_size):
     assert rows_of(queries.collaboration_core(spark, data_dir)) == expected
 
 
+def test_the_work_of_peeling_shrinks_with_what_is_left_to_peel(spark, written_rows):
+    leaves = [(f"leaf{no}", "r0") for no in range(3000)]
+    ring = [(f"r{no}", f"r{(no + step) % 400}") for no in range(400) for step in range(3)]
+    band = [(f"b{no}", f"b{no + step}") for no in range(8) for step in range(3)]
+    assert propagation.dense_core(links_of(spark, leaves + ring + band)).count() == 800
+    sizes = [rows for _, rows in written_rows]
+    assert sum(size > 3000 for size in sizes) == 4
+    assert sum(size > 100 for size in sizes) < 10 < len(sizes)
+
+
 def test_influence_adds_up_to_one_and_flows_to_the_shared_repository(spark, without_broadcast):
     pairs = [(f"a{no}", repo) for no in range(5) for repo in (f"own{no}", "shared")]
     scores = dict(propagation.influence(links_of(spark, pairs), iterations=4).collect())
@@ -117,3 +127,15 @@ def test_accounts_that_work_everywhere_do_not_pair_all_repositories(spark):
         F.explode(logins).alias("actor_login"), number.cast("string").alias("repo_name")
     )
     assert overlapping_repos(links, min_shared=3).count() == 50_000
+
+
+def test_three_shared_scripts_pair_no_repositories_that_have_their_own_people_too(spark):
+    """Only the last two repositories have more than the scripts in common."""
+    number = F.col("id")
+    people = (F.concat(F.lit(name), F.least(number, F.lit(99_998))) for name in "ab")
+    logins = F.array(*(F.lit(f"script{no}") for no in range(3)), *people)
+    links = spark.range(100_000).select(
+        F.explode(logins).alias("actor_login"), number.cast("string").alias("repo_name")
+    )
+    pairs = overlapping_repos(links, min_jaccard=0.5, min_actors=4)
+    assert rows_of(pairs) == {("99998", "99999", 5, 1.0): 1}

@@ -3,13 +3,17 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from feedhouse.functions.evaluation import spread_if_small
+from feedhouse.network.graph import open_network
 from feedhouse.operators import cleaning, contract, star
-from feedhouse.operators.joins import fits_broadcast, within_key_range
+from feedhouse.operators.joins import fits_broadcast
+from feedhouse.operators.key_ranges import within_key_ranges
 from feedhouse.plans.checks import BRONZE_GATE
 from feedhouse.plans.gold import Lookback
 from feedhouse.plans.lakehouse import silver_table
+from feedhouse.plans.queries import declared_tests_report
 from feedhouse.session import setting
 from feedhouse.sources.inputs import load, load_all
 from feedhouse.sources.workspace import materialize
@@ -58,14 +62,31 @@ def test_all_row_checks_share_one_scan(spark, data_dir, plan_of):
 def test_the_look_back_prunes_the_days_of_silver(spark, tmp_path, plan_of):
     silver = silver_table(spark, f"{tmp_path}/silver")
     silver.overwrite(cleaning.clean_events(records(spark, record("1"))))
-    plan = plan_of(Lookback(at("22 00:10")).recent_events(silver.read()))
+    plan = plan_of(Lookback(at("22 00:10")).recent_events(silver.read(), by_day=True))
     assert re.search(r"PartitionFilters: \[[^]]*event_date#\d+ >= 2024-06-21", plan)
 
 
-def test_a_batchs_key_range_reaches_the_scan(spark, data_dir, plan_of, without_broadcast):
+def test_a_batchs_key_ranges_reach_the_scan(spark, data_dir, plan_of, without_broadcast):
     batch = frame(spark, "event_id string", [("5",), ("7",), (None,)])
-    plan = plan_of(within_key_range(load(spark, data_dir, "stored_staging"), batch, "event_id"))
-    assert "GreaterThanOrEqual(event_id,5), LessThanOrEqual(event_id,7)" in plan
+    plan = plan_of(within_key_ranges(load(spark, data_dir, "stored_staging"), batch, "event_id"))
+    ranges = (f"And(GreaterThanOrEqual(event_id,{n}),LessThanOrEqual(event_id,{n}))" for n in "57")
+    assert f"PushedFilters: [Or({','.join(ranges)})]" in plan
+
+
+def test_the_data_tests_scan_each_relation_twice(spark, data_dir, plan_of):
+    assert plan_of(declared_tests_report(spark, data_dir)).count("FileScan") == 12
+
+
+def test_an_iteration_shuffles_the_values_of_the_nodes_but_not_the_links(spark, without_broadcast):
+    repo = F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id") % 500)
+    links = spark.range(6000).select(F.col("id").cast("string"), repo.cast("string"), F.lit(1))
+    with open_network(links.toDF("actor_login", "repo_name", "weight")) as network:
+        for end, spread in (("repo", network.from_repos), ("actor", network.from_actors)):
+            joined = spread(network.nodes.select(F.col("node").alias(end)))
+            assert len(joined.collect()) == 6000
+            plan = joined._jdf.queryExecution().executedPlan().toString()
+            above_links = plan[plan.index("Join") : plan.index("InMemoryTableScan")]
+            assert shuffles(above_links) == 0
 
 
 def test_facts_need_no_shuffle_even_if_the_dimensions_are_too_large_to_broadcast(
