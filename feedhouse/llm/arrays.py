@@ -12,6 +12,8 @@ from xxhash import xxh3_64_intdigest
 
 # Odd 64-bit multipliers, those of the SplitMix64 generator. Each gives another window hash.
 FIRST_BASE, SECOND_BASE = 0xBF58476D1CE4E5B9, 0x94D049BB133111EB
+# The Spark type of :meth:`Spans.to_arrow`.
+SPANS = "array<struct<start: int, end: int>>"
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -51,6 +53,11 @@ def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.repeat(starts - offsets[:-1], sizes) + np.arange(offsets[-1])
 
 
+def ordinals(sizes: np.ndarray) -> np.ndarray:
+    """``arange(size)`` for each size, concatenated."""
+    return ranges(np.zeros_like(sizes), sizes)
+
+
 def covered(starts: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:
     """Which of so many positions lie in at least one of the half-open intervals."""
     steps = np.bincount(starts, minlength=size + 1) - np.bincount(ends, minlength=size + 1)
@@ -93,7 +100,9 @@ def texts_of(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.StringArray.from_buffers(len(offsets) - 1, bounds, pa.py_buffer(data))
 
 
-def without(data: np.ndarray, offsets: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
+def without(
+    data: np.ndarray, offsets: np.ndarray, starts: np.ndarray, ends: np.ndarray
+) -> pa.Array:
     """The texts less some ranges of bytes, which are in order and each within one text."""
     edges = np.concatenate([[0], np.column_stack([starts, ends]).ravel(), [len(data)]])
     stays = np.repeat(np.arange(len(edges) - 1) % 2 == 0, np.diff(edges))
@@ -130,7 +139,7 @@ class Tokens:
     @cached_property
     def positions(self) -> np.ndarray:
         """The position of each token in its text."""
-        return np.arange(len(self.codes)) - np.repeat(self.offsets[:-1], self.sizes)
+        return ordinals(self.sizes)
 
     @cached_property
     def distinct_hashes(self) -> np.ndarray:

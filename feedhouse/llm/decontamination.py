@@ -133,7 +133,12 @@ class _SizeClass:
     """All windows of the items of one class. Any ``size`` words hold a window of a document."""
 
     def __init__(
-        self, size: int, items: np.ndarray, words: arrays.Tokens, simhash: WindowSimHash, radius: int
+        self,
+        size: int,
+        items: np.ndarray,
+        words: arrays.Tokens,
+        simhash: WindowSimHash,
+        radius: int,
     ) -> None:
         self._step = max(size // 5, 1)
         self._width = size - self._step + 1
@@ -145,7 +150,7 @@ class _SizeClass:
         """Rows of a document, an item, and the word at which the item would begin."""
         counts = np.maximum((words.sizes - self._width) // self._step + 1, 0)
         documents = np.repeat(np.arange(len(counts)), counts)
-        starts = words.offsets[documents] + self._step * arrays.ranges(np.zeros_like(counts), counts)
+        starts = words.offsets[documents] + self._step * arrays.ordinals(counts)
         asking, found = self._index.search(simhash.at(starts, self._width))
         beginnings = starts[asking] - self._positions[found]
         return np.column_stack([documents[asking], self._items[found], beginnings])
@@ -178,5 +183,6 @@ class _ItemIndex:
             end = min(beginning + size + size // 4, words.offsets[text + 1])
             passage = set(shingles[start : end - width + 1].tolist())
             held = sum(weight for shingle, weight in weights.items() if shingle in passage)
-            if (similarity := round(held / sum(weights.values()), 9)) >= self._matching.min_similarity:
+            similarity = round(held / sum(weights.values()), 9)
+            if similarity >= self._matching.min_similarity:
                 yield text, self._ids[item], similarity

@@ -41,7 +41,7 @@ def link_groups(members: DataFrame, likeness: Likeness, cell_bytes: int, keep: K
 
     ``members`` is a written table of ``group``, ``row`` and a text or binary ``payload``.
     """
-    cells = F.ceil(F.sum(F.octet_length("payload")) / cell_bytes)
+    cells = F.floor(F.sum(F.octet_length("payload")) / cell_bytes) + 1
     sizes = members.groupBy("group").agg(cells.alias("cells"), F.min("row").alias("pivot"))
     large = keep(sizes.where(F.col("cells") > 1))
     whole = lookup_join(members, large, "group", "left_anti")
@@ -56,7 +56,7 @@ def link_groups(members: DataFrame, likeness: Likeness, cell_bytes: int, keep: K
 
     rooted = dealt.join(within_cells, ["group", "row"], "left")
     strays = keep(rooted.where(F.coalesce("root", "row") != F.col("pivot")).drop("root"))
-    stray_cells = keep(strays.groupBy("group").agg(F.greatest(cells, F.lit(1)).alias("stray_cells")))
+    stray_cells = keep(strays.groupBy("group").agg(cells.alias("stray_cells")))
 
     def tiled(rows: DataFrame, cell: Column, stray_cell: Column) -> DataFrame:
         counted = lookup_join(rows, stray_cells, "group").withColumn("cell", F.explode(cell))

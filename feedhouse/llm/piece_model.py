@@ -87,7 +87,8 @@ class PieceModel:
         is_cut[1:-1] = ~self._joins.ravel().take(data[:-1].astype(np.uint16) << 8 | data[1:])
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
-        return arrays.Tokens.of(arrays.lists(arrays.texts_of(data, cuts), cuts.searchsorted(offsets)))
+        pre_tokens = arrays.texts_of(data, cuts)
+        return arrays.Tokens.of(arrays.lists(pre_tokens, cuts.searchsorted(offsets)))
 
     def library_ids(self, pre_tokens: list[str]) -> list[list[int]]:
         """The ids that the sentencepiece library gives to each pre-token."""

@@ -55,7 +55,7 @@ def find_repeats(rows: DataFrame, places: Callable[[Batches], Iterator[Places]])
 
 
 def repeated_spans(marks: DataFrame) -> DataFrame:
-    """Each ``row`` with the ``spans`` of its :data:`MARKS` that are known or share a fingerprint."""
+    """Each ``row`` with the ``spans`` of its marks that are known or share a fingerprint."""
     is_shared = F.count("*").over(Window.partitionBy("high", "low")) > 1
     repeated = marks.withColumn("known", F.col("known") | is_shared).where("known")
     spans = F.collect_list(F.struct("start", "end")).alias("spans")

@@ -21,7 +21,7 @@ from feedhouse.llm.difference_cover import DifferenceCover
 from feedhouse.llm.repeats import Places, find_repeats, read_spans
 from feedhouse.sources.workspace import materialize
 
-_CUT = "struct<text: string, n_words: long, n_removed: long, spans: array<struct<start: int, end: int>>>"
+_CUT = f"struct<text: string, n_words: long, n_removed: long, spans: {arrays.SPANS}>"
 
 
 def remove_repeated_passages(docs: DataFrame, window_words: int = 35) -> DataFrame:
@@ -65,7 +65,7 @@ class _Windows:
             words = arrays.words(batch["text"])
             room = np.where(words.sizes < self._width, 0, words.sizes - self._anchor_width + 1)
             counts = self._cover.count_below(room)
-            ordinals = arrays.ranges(np.zeros_like(counts), counts)
+            ordinals = arrays.ordinals(counts)
             starts = np.repeat(words.offsets[:-1], counts) + self._cover.position(ordinals)
             hashes = arrays.window_hashes(words.hashes, self._anchor_width)[starts]
             rows = np.repeat(batch["row"].to_numpy(), counts)

@@ -19,7 +19,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedhouse.llm import arrays
-from feedhouse.llm.batches import Batches, Columns, map_batches, map_column, text_slices, whole_groups
+from feedhouse.llm.batches import (
+    Batches,
+    Columns,
+    map_batches,
+    map_column,
+    text_slices,
+    whole_groups,
+)
 from feedhouse.llm.corpus import Corpus, steps, unpacked
 from feedhouse.llm.repeats import MARKS, Places, known_marks, read_spans, repeated_spans
 from feedhouse.llm.suffix_sort import rank_suffixes
@@ -27,7 +34,7 @@ from feedhouse.operators.joins import lookup_join
 from feedhouse.sources.workspace import materialize
 
 _STRETCHES = "bucket long, row long, start int, suffixes int, seeds int"
-_CUT = "struct<kept: binary, n_removed: long, spans: array<struct<start: int, end: int>>>"
+_CUT = f"struct<kept: binary, n_removed: long, spans: {arrays.SPANS}>"
 _BYTE_HASHES = arrays.mix(np.arange(1, 257))
 _HASHED_BYTES = 1 << 16
 
@@ -78,7 +85,7 @@ def remove_repeated_bytes(
 
 
 def _stretches(depth: int, batches: Batches) -> Iterator[Columns]:
-    """Runs of at most ``depth`` suffixes of one bucket; ``seeds`` is 2 if it occurs twice or more."""
+    """Runs of at most ``depth`` suffixes of one bucket; ``seeds`` is 2 if its seed recurs there."""
     for batch in text_slices(batches):
         found = [_stretches_of(depth, part) for part in text_slices([batch], _HASHED_BYTES)]
         yield map(np.concatenate, zip(*found))
@@ -94,11 +101,11 @@ def _stretches_of(depth: int, batch: pa.RecordBatch) -> Columns:
 
     runs = arrays.group_offsets(owners, seeds[least])
     pieces = -(-np.diff(runs) // depth)
-    firsts = np.repeat(runs[:-1], pieces) + depth * arrays.ranges(np.zeros_like(pieces), pieces)
+    firsts = np.repeat(runs[:-1], pieces) + depth * arrays.ordinals(pieces)
     sizes, owners = np.diff(firsts, append=len(starts)), owners[firsts]
     occurrences = 1 + (least[firsts] != least[firsts + sizes - 1])
-    rows = batch["row"].to_numpy()[owners]
-    return seeds[least[firsts]].view(np.int64), rows, starts[firsts] - offsets[owners], sizes, occurrences
+    buckets, rows = seeds[least[firsts]].view(np.int64), batch["row"].to_numpy()[owners]
+    return buckets, rows, starts[firsts] - offsets[owners], sizes, occurrences
 
 
 def _sliding_argmin(hashes: np.ndarray, width: int) -> np.ndarray:

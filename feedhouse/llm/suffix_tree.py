@@ -1,10 +1,8 @@
 """Scoring documents with a probabilistic suffix tree over words.
 
-A node of the tree is a context: the words before a token, its parent being the context without the
-earliest of them. A context is retained if it is frequent, and if its next-token distribution
-diverges from its parent's and from the root's. Divergence is estimated with each token left out in
-turn, since otherwise every sparse context would seem informative. A token is scored in the state of
-its longest retained context:
+A frequent context is retained if its next-token distribution diverges from its parent's and from
+the root's. Divergence is estimated with each token left out in turn, since otherwise every sparse
+context would seem informative. A token is scored in the state of its longest retained context:
 
     root:    P(w) = (c(w) + 1/2) / (N + (V + 1) / 2)
     others:  P(w | s) = (max(c(s, w) - d, 0) + (1 + d) T(s) P(w)) / (c(s) + T(s))
@@ -13,7 +11,8 @@ N and V count all and distinct tokens, T(s) the distinct tokens after s, and d i
 sum to one over the known tokens and one unknown.
 
 The contexts are bounded by their least share and are broadcast. The distributions grow with the
-corpus and stay in a table. Tokens and contexts are known by 64-bit hashes.
+corpus and stay in a table. Its columns ``uses``, ``count``, ``total`` and ``types`` are c(w),
+c(s, w), c(s) and T(s).
 """
 
 from __future__ import annotations
@@ -26,20 +25,18 @@ from functools import partial
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedhouse.llm import arrays
-from feedhouse.llm.batches import Batches, Columns, map_batches, summed, text_slices
+from feedhouse.llm.batches import Batches, Columns, map_batches, text_slices
+from feedhouse.llm.contexts import ROOT, ContextTree, Symbols
 from feedhouse.llm.corpus import Corpus, steps, unpacked, whole_text
 from feedhouse.llm.frequent import most_frequent
 from feedhouse.operators.joins import lookup_join
 from feedhouse.sources.workspace import materialize
 
-_ROOT = 0
-_START, _END = arrays.mix(np.array([1, 2]))
 _DISCOUNT = 0.75
 _LOOKED_UP = "row long, n_tokens long, n_known long, base double, lift double, rare array<long>"
 
@@ -56,13 +53,13 @@ class Growth:
 
 @dataclass(frozen=True)
 class SuffixTreeModel:
-    """A fitted tree.
+    """A fitted tree, in which scoring is a sum over lookups.
 
-    A log probability is that of an unknown token, plus the state's ``backoff``, plus the ``weights``
-    of the token at the root and in the state if it was seen there. So scoring is a sum over lookups.
+    A log probability is that of an ``unknown`` token, plus the state's ``backoff``, plus the
+    ``weights`` that the token has at the root and in the state if it was seen there.
     """
 
-    contexts: _Contexts
+    tree: ContextTree
     state_of: np.ndarray
     backoff: np.ndarray
     weights: DataFrame
@@ -77,41 +74,26 @@ class SuffixTreeModel:
         tokens are the one unknown and have probability 1.
         """
         spark, texts = docs.sparkSession, docs.select(whole_text("text").alias("text"))
-        contexts = _frequent_contexts(texts, growth)
+        tree = ContextTree.of(texts, growth.min_share, growth.max_depth)
         with steps(spark) as keep:
-            seen = map_batches(texts, partial(_count, contexts), "node int, token long, count long")
-            counts = keep(seen.groupBy("node", "token").agg(F.sum("count").alias("count")))
-            sizes = F.sum("count").alias("total"), F.count("*").alias("types")
-            measured = counts.groupBy("node").agg(*sizes).toArrow().to_pandas()
-            nodes = contexts.nodes.merge(measured, "left", "node").fillna(0).astype(np.int64)
-            tokens, types = int(nodes.total[_ROOT]), int(nodes.types[_ROOT])
-            mass = tokens + (types + 1) / 2
+            counts = keep(tree.count_followers(texts))
+            nodes = _node_sizes(tree, counts)
+            tokens = int(nodes.total[ROOT])
+            mass = tokens + (int(nodes.types[ROOT]) + 1) / 2
 
             least = max(growth.min_share * tokens, growth.min_count, 2)
-            frequent = nodes[(nodes.node != _ROOT) & (nodes.total >= least)]
-            described = F.broadcast(spark.createDataFrame(pa.table(dict(frequent.items()))))
-            at_root = counts.where(F.col("node") == _ROOT).select("token", F.col("count").alias("uses"))
+            frequent = nodes[(nodes.node != ROOT) & (nodes.total >= least)]
+            described = spark.createDataFrame(pa.Table.from_pandas(frequent, preserve_index=False))
+            is_root = F.col("node") == ROOT
+            vocabulary = counts.where(is_root).select("token", F.col("count").alias("uses"))
             # A token has one row for each context at most, so no key of this join is unbounded.
-            followers = keep(counts.where(F.col("node") != _ROOT).join(at_root, "token"))
-            followers = followers.join(described, "node")
-            retained = _divergent(followers, mass, growth.min_divergence)
-
-            uses, count = F.col("uses"), F.col("count")
-            inherited = (1 + _DISCOUNT) * F.col("types") * (uses + 0.5) / mass
-            key = F.col("token").bitwiseXOR(F.col("context"))
-            in_states = followers.where(F.col("node").isin(retained)).select(
-                key, F.log10(1 + (count - _DISCOUNT) / inherited), count, F.lit(False)
-            )
-            weights = at_root.select("token", F.log10(1 + 2 * uses), uses, F.lit(True)).union(in_states)
-            weights = materialize(weights.toDF("key", "weight", "count", "is_root"))
+            followers = keep(counts.where(~is_root).join(vocabulary, "token"))
+            followers = followers.join(F.broadcast(described), "node")
 
-        state_of, backoff = np.full(len(nodes), _ROOT), np.zeros(len(nodes))
-        for node in nodes.itertuples():
-            state_of[node.node] = state_of[node.parent]
-            if node.node in retained:
-                state_of[node.node] = node.node
-                backoff[node.node] = math.log10((1 + _DISCOUNT) * node.types / (node.total + node.types))
-        return cls(contexts, state_of, backoff, weights, tokens, math.log10(0.5 / mass))
+            retained = _divergent(followers, mass, growth.min_divergence)
+            in_states = followers.where(F.col("node").isin(retained))
+            weights = materialize(_weights(vocabulary, in_states, mass))
+        return cls(tree, *_states(nodes, retained), weights, tokens, math.log10(0.5 / mass))
 
     def score(self, docs: DataFrame, broadcast_rows: int = 400_000) -> DataFrame:
         """Add ``n_tokens``, ``n_known`` and the log10 probabilities ``score`` and ``base_score``.
@@ -123,7 +105,7 @@ class SuffixTreeModel:
         corpus = Corpus(docs)
         head = most_frequent(self.weights, "count", broadcast_rows).select("key", "weight")
         frequent = head.toArrow().to_pandas().groupby("key").weight.sum()
-        tables = self.contexts, self.state_of, self.backoff, frequent
+        tables = self.tree, self.state_of, self.backoff, frequent
         look_up = partial(_look_up, corpus.spark.sparkContext.broadcast(tables))
         with steps(corpus.spark) as keep:
             partial_sums = keep(map_batches(corpus.texts, look_up, _LOOKED_UP))
@@ -146,83 +128,10 @@ class SuffixTreeModel:
         )
 
 
-class _Symbols:
-    """The tokens of several texts in a row, each text closed by the end."""
-
-    def __init__(self, texts: pa.Array) -> None:
-        words = arrays.words(pc.ascii_lower(texts))
-        self.hashes = np.insert(words.hashes, words.offsets[1:], _END)
-        self.offsets = arrays.offsets_of(words.sizes + 1)
-        self._positions = arrays.ranges(np.zeros_like(words.sizes), words.sizes + 1)
-
-    def extend(self, contexts: np.ndarray, at: np.ndarray, depth: int) -> np.ndarray:
-        """Lengthen the contexts of some tokens to this depth. Starts fill in before a text."""
-        earlier = np.where(self._positions[at] >= depth, self.hashes.take(at - depth, mode="clip"), _START)
-        return arrays.mix(contexts.view(np.uint64) + earlier).view(np.int64)
-
-
-class _Contexts:
-    """Candidate contexts as ``nodes``, numbered so that parents come before their children."""
-
-    def __init__(self, found: pd.DataFrame) -> None:
-        found = found.sort_values(["depth", "context"])
-        self.hashes = np.append(0, found.context.to_numpy(np.int64))
-        self._index = pd.Index(self.hashes)
-        parents = self._index.get_indexer(np.append(0, found.parent.to_numpy(np.int64)))
-        self.nodes = pd.DataFrame({"node": range(len(parents)), "context": self.hashes, "parent": parents})
-
-    def descend(self, symbols: _Symbols) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """For each depth from the root on, the tokens that have a context there and its node."""
-        at, depth = np.arange(len(symbols.hashes)), 0
-        nodes = np.full(len(at), _ROOT)
-        while len(at):
-            yield at, nodes
-            depth += 1
-            nodes = self._index.get_indexer(symbols.extend(self.hashes[nodes], at, depth))
-            at, nodes = at[nodes >= 0], nodes[nodes >= 0]
-
-
-def _frequent_contexts(texts: DataFrame, growth: Growth) -> _Contexts:
-    """All contexts with the least share, among at most ``2 / min_share`` for each depth.
-
-    Each slice reports its contexts that have half that share. What goes unreported is less than
-    half the share of the whole corpus, so a frequent context is reported for the other half.
-    """
-    half_share = growth.min_share / 2
-
-    def reports(batches: Batches) -> Iterator[pa.Table]:
-        for batch in text_slices(batches):
-            symbols = _Symbols(batch["text"])
-            at = np.arange(len(symbols.hashes))
-            parents = contexts = np.zeros(len(at), np.int64)
-            for depth in range(growth.max_depth + 1):
-                codes, _ = pd.factorize(contexts)
-                common = np.bincount(codes)[codes] >= half_share * len(symbols.hashes)
-                at, contexts, parents = at[common], contexts[common], parents[common]
-                ones = np.ones_like(at)
-                yield pa.table([contexts, parents, depth * ones, ones], ["context", "parent", "depth", "count"])
-                parents, contexts = contexts, symbols.extend(contexts, at, depth + 1)
-
-    def tally(batches: Batches) -> Iterator[Columns]:
-        return summed(reports(batches))
-
-    with steps(texts.sparkSession) as keep:
-        reported = map_batches(texts, tally, "context long, parent long, depth int, count long")
-        totals = keep(reported.groupBy("context", "parent", "depth").agg(F.sum("count").alias("count")))
-        tokens = totals.where(F.col("depth") == 0).agg(F.sum("count")).first()[0] or 0
-        found = totals.where((F.col("depth") > 0) & (F.col("count") >= half_share * tokens))
-        return _Contexts(found.toArrow().to_pandas())
-
-
-def _count(contexts: _Contexts, batches: Batches) -> Iterator[Columns]:
-    def occurrences() -> Iterator[pa.Table]:
-        for batch in text_slices(batches):
-            symbols = _Symbols(batch["text"])
-            for at, nodes in contexts.descend(symbols):
-                columns = nodes.astype(np.int32), symbols.hashes[at].view(np.int64), np.ones_like(at)
-                yield pa.table(list(columns), ["node", "token", "count"])
-
-    return summed(occurrences())
+def _node_sizes(tree: ContextTree, counts: DataFrame) -> pd.DataFrame:
+    sizes = counts.groupBy("node").agg(F.sum("count").alias("total"), F.count("*").alias("types"))
+    nodes = pd.DataFrame({"context": tree.hashes, "parent": tree.parents}).reset_index(names="node")
+    return nodes.merge(sizes.toArrow().to_pandas(), "left", "node").fillna(0).astype(np.int64)
 
 
 def _divergent(followers: DataFrame, mass: float, least: float) -> set[int]:
@@ -231,30 +140,52 @@ def _divergent(followers: DataFrame, mass: float, least: float) -> set[int]:
     by_root = (F.col("uses") - 0.5) / (mass - 1)
     discounted = F.greatest(count - 1 - _DISCOUNT, F.lit(0.0))
     own = (discounted + (1 + _DISCOUNT) * types * by_root) / (F.col("total") - 1 + types)
-    left_out = followers.select("node", "parent", "token", "count", own.alias("own"), by_root.alias("rival"))
+    left_out = followers.withColumn("own", own)
 
+    against_root = left_out.withColumns({"parent": F.lit(ROOT), "rival": by_root})
     parents = left_out.select(F.col("node").alias("parent"), "token", F.col("own").alias("rival"))
-    against_parent = left_out.where(F.col("parent") != _ROOT).drop("rival").join(parents, ["parent", "token"])
-    contests = left_out.withColumn("parent", F.lit(_ROOT)).unionByName(against_parent)
+    against_parent = left_out.where(F.col("parent") != ROOT).join(parents, ["parent", "token"])
+    contests = against_root.unionByName(against_parent).groupBy("node", "parent")
     divergence = F.sum(count * F.log10(F.col("own") / F.col("rival"))) / F.sum(count)
-    results = contests.groupBy("node", "parent").agg(divergence.alias("divergence")).collect()
+    results = contests.agg(divergence.alias("divergence")).collect()
     return {row.node for row in results} - {row.node for row in results if row.divergence < least}
 
 
+def _weights(vocabulary: DataFrame, followers: DataFrame, mass: float) -> DataFrame:
+    """By how much each token is likelier at the root, and in a state, than one unseen there."""
+    uses, count = F.col("uses"), F.col("count")
+    at_root = vocabulary.select("token", F.log10(1 + 2 * uses), uses, F.lit(True))
+    inherited = (1 + _DISCOUNT) * F.col("types") * (uses + 0.5) / mass
+    key = F.col("token").bitwiseXOR(F.col("context"))
+    weight = F.log10(1 + (count - _DISCOUNT) / inherited)
+    in_states = followers.select(key, weight, count, F.lit(False))
+    return at_root.union(in_states).toDF("key", "weight", "count", "is_root")
+
+
+def _states(nodes: pd.DataFrame, retained: set[int]) -> tuple[np.ndarray, np.ndarray]:
+    """Each node's longest retained suffix, and each state's log share for the root's estimate."""
+    state_of, backoff = np.full(len(nodes), ROOT), np.zeros(len(nodes))
+    for node, parent, total, types in zip(nodes.node, nodes.parent, nodes.total, nodes.types):
+        if node in retained:
+            backoff[node] = math.log10((1 + _DISCOUNT) * types / (total + types))
+        state_of[node] = node if node in retained else state_of[parent]
+    return state_of, backoff
+
+
 def _look_up(tables: Broadcast, batches: Batches) -> Iterator[Columns]:
     """Each text's sums of the frequent weights, and the keys of the ``rare`` ones."""
-    contexts, state_of, backoff, frequent = tables.value
+    tree, state_of, backoff, frequent = tables.value
     weight_or_zero = np.append(frequent.to_numpy(), 0.0)
     for batch in text_slices(batches):
-        symbols = _Symbols(batch["text"])
-        states = np.full(len(symbols.hashes), _ROOT)
-        for at, nodes in contexts.descend(symbols):
+        symbols = Symbols(batch["text"])
+        states = np.full(len(symbols.hashes), ROOT)
+        for at, nodes in tree.descend(symbols):
             states[at] = state_of[nodes]
 
         # Each token has a key at the root, and another in its state unless that is the root.
         tokens = symbols.hashes.view(np.int64)
-        keys = np.column_stack([tokens, tokens ^ contexts.hashes[states]])
-        is_needed = np.column_stack([np.ones(len(states), bool), states != _ROOT])
+        keys = np.column_stack([tokens, tokens ^ tree.hashes[states]])
+        is_needed = np.column_stack([np.ones(len(states), bool), states != ROOT])
         found = np.full(keys.shape, -1)
         found[is_needed] = frequent.index.get_indexer(keys[is_needed])
         is_rare, (base, lift) = is_needed & (found < 0), weight_or_zero[found].T

@@ -58,11 +58,11 @@ def write_warc(
     spark, target = pages.sparkSession, Location(pages.sparkSession, folder)
     if target.children():
         raise FileExistsError(f"{folder} is not empty")
-    corpus = Corpus(pages.select(F.col("page_id").alias("doc_id"), "url", F.col("html").alias("text")))
-    payload = F.coalesce("doc.text", F.lit("")).cast("binary")
-    captures = corpus.rows.select(
-        "row", "doc.doc_id", "doc.url", payload.alias("payload"), F.sha2(payload, 256).alias("digest")
-    )
+    renamed = F.col("page_id").alias("doc_id"), F.col("html").alias("text")
+    corpus = Corpus(pages.select(*renamed, "url"))
+    payload = F.coalesce("doc.text", F.lit("")).cast("binary").alias("payload")
+    captures = corpus.rows.select("row", "doc.doc_id", "doc.url", payload)
+    captures = captures.withColumn("digest", F.sha2("payload", 256))
     date = f"{fetched_at or datetime.now(timezone.utc):%Y-%m-%dT%H:%M:%SZ}"
     write = partial(_write_file, target.qualified_uri(), uuid.uuid4(), date)
 
@@ -217,7 +217,8 @@ class _Archive:
         skip = offset - self._block_start
         reaches_end = self._block_start + len(self._block) >= self._file.size()
         if skip < 0 or (skip + _READ_BYTES > len(self._block) and not reaches_end):
-            self._block_start, self._block, skip = offset, self._file.read_at(SLICE_BYTES, offset), 0
+            self._block = self._file.read_at(SLICE_BYTES, offset)
+            self._block_start, skip = offset, 0
         return self._block[skip : skip + _READ_BYTES]
 
     def _next_magic(self, start: int, stop: int) -> int | None:

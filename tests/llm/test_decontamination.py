@@ -35,7 +35,7 @@ def test_a_window_has_the_same_simhash_after_the_counters_have_wrapped():
 def test_exact_quotations_are_found_at_every_length_and_offset(spark, shard_words):
     prose = Prose()
     items = [prose.words(size) for size in (*range(5, 70), 300, 6000)]
-    quoting = [f"{prose.words(at % 13)} {item} {prose.words(at % 3)}" for at, item in enumerate(items)]
+    quoting = [f"{prose.words(n % 13)} {item} {prose.words(n % 3)}" for n, item in enumerate(items)]
     clean = [prose.words(300), items[40][:100], items[40][100:], *ODD_TEXTS]
     texts = [*quoting, f"{items[9]} {prose.words(40_000)} {items[3]}", *clean]
     benchmark = frame(spark, ITEMS, enumerate(items))
@@ -65,7 +65,8 @@ def test_a_shared_template_and_odd_items_convict_nobody(spark):
     odd = [items[0], (50, None), (51, ""), (52, "word"), (None, unnamed)]
     docs = documents(spark, [f"{template} {prose.words(8)}", items[0][1], "word", unnamed])
     result = find_contamination(docs, frame(spark, ITEMS, items + odd))
-    assert by_id(result, "contaminated", "item_ids") == [(False, []), (True, [0]), (False, []), (True, [])]
+    assert by_id(result, "contaminated") == [False, True, False, True]
+    assert by_id(result, "item_ids") == [[], [0], [], []]
     assert not any(by_id(find_contamination(docs, frame(spark, ITEMS, [])), "contaminated"))
 
 

@@ -19,7 +19,7 @@ def measured_by_hand(text):
     lines = [line for line in (text or "").split("\n") if words_of(line)]
     windows = windows_of(words, 3)
     counts = Counter(windows)
-    repeats = {at + step for at, each in enumerate(windows) if counts[each] > 1 for step in range(3)}
+    repeats = {at + n for at, window in enumerate(windows) if counts[window] > 1 for n in range(3)}
     symbols = re.findall("[#*$%&|<>]", text or "")
     duplicates = len(lines) - len(set(lines))
     return len(words), sum(map(len, words)), len(symbols), duplicates, len(repeats), len(lines)
@@ -47,7 +47,8 @@ def test_each_rule_at_its_limit(spark):
         prose.words(100) + "\nmenu" * 4: ["repeated_lines"],
         prose.words(60) + "x" * 1200: ["word_length"],
     }
-    assert by_id(judge_quality(documents(spark, list(cases))), "failed_rules") == list(cases.values())
+    result = judge_quality(documents(spark, list(cases)))
+    assert by_id(result, "failed_rules") == list(cases.values())
 
 
 def test_a_large_bad_host_loses_its_good_documents_but_a_small_one_does_not(spark, any_size):
@@ -55,7 +56,9 @@ def test_a_large_bad_host_loses_its_good_documents_but_a_small_one_does_not(spar
     hosts = {f"fine{no}": (20 - no % 4, no % 4) for no in range(60)}
     hosts |= {"spam": (4, 16), "unlucky": (1, 2), None: (1, 30)}
     texts = [
-        (text, host) for host, (passing, failing) in hosts.items() for text in [good] * passing + ["x"] * failing
+        (text, host)
+        for host, (passing, failing) in hosts.items()
+        for text in [good] * passing + ["x"] * failing
     ]
     docs = frame(spark, DOCUMENTS, [(at, *row) for at, row in enumerate(texts)])
     kept = rows_of(judge_quality(docs).where("kept"), "source")

@@ -24,7 +24,7 @@ def removed_by_all_pairs(texts):
 
 
 def test_the_first_of_similar_lines_stays(spark):
-    notice = "All rights to this made-up page are reserved by its made-up owner, since the year 2023."
+    notice = "All rights to this made-up page are reserved by its made-up owner, since 2023."
     texts = [
         f"Title\n\n{notice}\n\ntitle ",
         f"{notice.upper().replace('2023', '2024')}\r\nSomething else\n",
@@ -59,8 +59,12 @@ def test_pairs_just_over_the_threshold_are_found_without_python(spark, monkeypat
     texts = [f"{line}\n{prose.edited(line, 1)}" for line in (prose.words(22) for _ in range(500))]
     expected = [removed_by_all_pairs([text])[0] for text in texts]
     write = workspace._write_and_read
-    monkeypatch.setattr(workspace, "_write_and_read", lambda *args: args[1].explain() or write(*args))
 
+    def explain_and_write(spark, rows, path):
+        rows.explain()
+        return write(spark, rows, path)
+
+    monkeypatch.setattr(workspace, "_write_and_read", explain_and_write)
     result = dedup_lines(documents(spark, texts))
     result.explain()
     found = by_id(result, "removed_lines")

@@ -47,13 +47,17 @@ def test_components_equal_those_of_all_pairs(spark, texts, cell_bytes, without_b
 
 def test_the_query_on_sample_documents(spark, data_dir):
     expected = grouped_by_all_pairs(by_id(queries.load(spark, data_dir), "text"))
-    assert by_id(queries.near_dedup(spark, data_dir), "n_shingles", "component_id", "kept") == expected
+    result = queries.near_dedup(spark, data_dir)
+    assert by_id(result, "n_shingles", "component_id", "kept") == expected
 
 
-@pytest.mark.parametrize("signatures", [Signatures(), Signatures(16, 6, 7, 2), Signatures(32, 9, 3, 0)])
+@pytest.mark.parametrize(
+    "signatures", [Signatures(), Signatures(16, 6, 7, 2), Signatures(32, 9, 3, 0)]
+)
 def test_signatures_within_the_radius_share_a_bucket_even_with_evenly_spread_errors(signatures):
     def shared_buckets(errors):
-        symbols = np.zeros((signatures.chunk_symbols, signatures.chunks), f"<u{signatures.bits // 8}")
+        shape = signatures.chunk_symbols, signatures.chunks
+        symbols = np.zeros(shape, f"<u{signatures.bits // 8}")
         original = symbols.tobytes()
         symbols.flat[:errors] = 1
         return np.intersect1d(*signatures.buckets(pa.array([original, symbols.T.tobytes()]))).size

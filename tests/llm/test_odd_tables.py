@@ -31,7 +31,8 @@ CLASHING = ("row", "doc", "spans", "lines", "cut", "root", "count", "odd.name")
 
 
 def decontaminate(docs):
-    return find_contamination(docs, frame(docs.sparkSession, "item_id long, text string", [(1, SINGLE)]))
+    items = frame(docs.sparkSession, "item_id long, text string", [(1, SINGLE)])
+    return find_contamination(docs, items)
 
 
 def score(docs):

@@ -16,7 +16,8 @@ ITEM = Prose(9).words(30)
 
 @pytest.fixture
 def folder(spark, tmp_path):
-    frame(spark, "item_id long, text string", [(1, ITEM)]).write.parquet(f"{tmp_path}/benchmark.parquet")
+    items = frame(spark, "item_id long, text string", [(1, ITEM)])
+    items.write.parquet(f"{tmp_path}/benchmark.parquet")
     return str(tmp_path)
 
 
@@ -54,7 +55,8 @@ def test_the_decisions_of_every_stage_take_effect(spark, folder):
 )
 def test_each_stage_on_odd_rows_and_on_none(spark, folder, stage, kept_ids):
     prose, apply = Prose(), dict(corpus_pipeline.STAGES)[stage]
-    rows = [(1, prose.words(60), "a")] * 2 + [(None, prose.words(60), None), (2, None, "b"), (3, "", "b")]
+    rows = [(1, prose.words(60), "a")] * 2
+    rows += [(None, prose.words(60), None), (2, None, "b"), (3, "", "b")]
     clashing = {name: F.lit(name) for name in ("kept", "others", "contaminated", "n_lines", "a.b")}
     docs = frame(spark, DOCUMENTS, rows).withColumns(clashing)
     result = apply(spark, docs, folder)

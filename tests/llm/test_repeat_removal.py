@@ -1,7 +1,7 @@
 """Repeated passages and repeated bytes, against counting every window."""
 
-import hashlib
 from collections import Counter
+from hashlib import sha256
 from itertools import groupby, product
 
 import numpy as np
@@ -40,7 +40,8 @@ def texts():
             texts.append(f"{prose.words(shift % 5 * 7)} {passage}{' ' * (shift % 4)}")
     shared, halved = prose.words(90), prose.words(100)
     texts += [f"{prose.words(n)} {prose.edited(shared, n % 3)} {prose.words(n)}" for n in range(30)]
-    texts += [shared.replace(" ", "\t\n"), halved, *(halved[at : at + 150] for at in range(0, 700, 150))]
+    texts += [shared.replace(" ", "\t\n"), halved]
+    texts += [halved[at : at + 150] for at in range(0, 700, 150)]
     texts += ["la " * 35, "lo " * 36, "é" * 200, "ñ" * 201, "ab" * 3000, prose.words(40) * 3]
     return [*texts, f"{prose.words(30_000)} {shared}", *ODD_TEXTS, *ODD_TEXTS]
 
@@ -71,7 +72,8 @@ def test_repeated_passages(spark, texts, width, without_broadcast):
     result = remove_repeated_passages(documents(spark, texts), width)
     sequences = [tuple(words_of(text)) for text in texts]
     found = by_id(result, "text", "n_words", "n_removed", "removed_words")
-    for text, row, (kept, ranges) in zip(texts, found, cut_by_counting(sequences, width), strict=True):
+    expected = cut_by_counting(sequences, width)
+    for text, row, (kept, ranges) in zip(texts, found, expected, strict=True):
         assert words_of(row[0]) == kept
         assert row[1:] == (len(words_of(text)), len(words_of(text)) - len(kept), ranges)
         assert ranges or row[0] == text
@@ -96,7 +98,7 @@ def test_repeated_bytes(spark, texts, width, part_stretches, without_broadcast):
 def test_the_digests_of_the_remaining_bytes(spark, data_dir):
     contents = [text.encode() for text in by_id(queries.load(spark, data_dir), "text")]
     expected = [
-        (len(content), len(content) - len(kept), len(ranges), hashlib.sha256(bytes(kept)).hexdigest())
+        (len(content), len(content) - len(kept), len(ranges), sha256(bytes(kept)).hexdigest())
         for content, (kept, ranges) in zip(contents, cut_by_counting(contents, 400))
     ]
     result = queries.suffix_array_dedup(spark, data_dir)

@@ -29,7 +29,8 @@ class PlainTree:
             context
             for context, total in self.totals.items()
             if context and total >= least
-            if all(self.divergence(context, rival) >= growth.min_divergence for rival in (context[1:], ()))
+            if self.divergence(context, context[1:]) >= growth.min_divergence
+            if self.divergence(context, ()) >= growth.min_divergence
         }
 
     def events(self, text):
@@ -45,10 +46,11 @@ class PlainTree:
         return (max(count - 0.75, 0) + inherited) / (total + types)
 
     def divergence(self, context, rival):
-        return sum(
-            count * math.log10(self.probability(context, token, 1) / self.probability(rival, token, 1))
-            for token, count in self.next[context].items()
-        ) / self.totals[context]
+        def gain(token):
+            return self.probability(context, token, 1) / self.probability(rival, token, 1)
+
+        gains = (count * math.log10(gain(token)) for token, count in self.next[context].items())
+        return sum(gains) / self.totals[context]
 
     def scores(self, text):
         events = self.events(text)
@@ -79,7 +81,8 @@ def test_scores_equal_those_of_a_plain_tree(spark, without_broadcast):
     draw, growth = random.Random(0), Growth(min_share=0.002)
     training = [*(chain_text(draw) for _ in range(300)), *ODD_TEXTS[:5], "w1 w1 w2 " * 3000]
     scored = [*training[-20:], *(chain_text(draw) for _ in range(30)), *ODD_TEXTS]
-    plain, model = PlainTree(training, growth), SuffixTreeModel.fit(documents(spark, training), growth)
+    plain = PlainTree(training, growth)
+    model = SuffixTreeModel.fit(documents(spark, training), growth)
     assert {len(state) for state in plain.states} == {0, 1, 2, 3}
     for broadcast_rows in (0, 100, 10**6):
         result = model.score(documents(spark, scored), broadcast_rows)
@@ -105,8 +108,10 @@ def test_held_out_documents_are_predicted_better_than_by_word_counts(spark, data
     held_out = [zlib.crc32(str(doc_id).encode()) % 5 == 1 for doc_id, _ in docs]
     plain = PlainTree([doc.text for doc, is_held in zip(docs, held_out) if not is_held], Growth())
     rows = sorted(queries.suffix_tree_scores(spark, data_dir).collect())
-    assert [(row.held_out, row.train_tokens) for row in rows] == [(each, plain.totals[()]) for each in held_out]
+    assert [row.held_out for row in rows] == held_out
+    assert {row.train_tokens for row in rows} == {plain.totals[()]}
     found = [(row.n_tokens, row.n_known, row.base_score, row.score) for row in rows]
     assert found == [plain.scores(doc.text) for doc in docs]
     tested = [row for row in rows if row.held_out]
-    assert sum(row.score - row.base_score for row in tested) > 0.05 * sum(row.n_tokens for row in tested)
+    gain = sum(row.score - row.base_score for row in tested)
+    assert gain > 0.05 * sum(row.n_tokens for row in tested)

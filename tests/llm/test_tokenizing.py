@@ -15,7 +15,9 @@ from feedhouse.llm.token_counts import count_tokens
 from tests.llm.samples import ODD_TEXTS, Prose, by_id, documents
 from tests.samples import frame
 
-TRICKY_PARTS = st.sampled_from([" ", "    ", "▁", "\r", "\n", ");", "the", "ing", "aa", "=", "é", "1"])
+TRICKY_PARTS = st.sampled_from([" ", "    ", "▁", "\r", "\n", ");", "the", "ing", "aa", "=", "é"])
+# Control pieces, bytes and runs of spaces; then the begin piece, the bytes of "é" and one space.
+TRICKY_IDS = st.integers(0, 300) | st.sampled_from([1, 198, 172, 28705])
 
 
 @pytest.fixture(scope="module")
@@ -43,7 +45,7 @@ def test_any_texts_are_encoded_and_decoded_as_the_library_does(model, library, b
 
 
 @settings(deadline=None, database=None, max_examples=500)
-@given(st.lists(st.lists(st.integers(0, 300) | st.sampled_from([1, 198, 172, 28705]), min_size=1), min_size=1))
+@given(st.lists(st.lists(TRICKY_IDS, min_size=1), min_size=1))
 def test_any_ids_are_decoded_as_the_library_does(model, library, id_lists):
     decoded = model.decode(pa.array(id_lists, pa.list_(pa.int32())))
     assert decoded.to_pylist() == library.decode(id_lists)

@@ -36,9 +36,13 @@ def test_pages_come_back_whole_and_copies_as_revisits(spark, tmp_path, any_size)
     resolved = warc.with_originals(records, ["page_id", "payload"])
     columns = "page_id", "record_type", "payload", "original.page_id", "original.payload"
     revisits = [(page, "revisit", b"", 3, "é".encode() * 50) for page in (9, 3, None)]
-    responses = [(page, "response", (html or "").encode(), None, None) for page, _, html in [pages[1], *pages[4:]]]
+    responses = [
+        (page, "response", (html or "").encode(), None, None)
+        for page, _, html in [pages[1], *pages[4:]]
+    ]
     assert rows_of(resolved, *columns) == Counter(revisits + responses)
-    assert set(rows_of(records, "url")) == {("u",), ("about:blank",), ("http://a.example/%20b%0D%0AX:%20y",)}
+    urls = {url for (url,) in rows_of(records, "url")}
+    assert urls == {"u", "about:blank", "http://a.example/%20b%0D%0AX:%20y"}
     for file in Path(folder).glob("*.warc.gz"):
         assert gzip.decompress(file.read_bytes()).startswith(b"WARC/1.1\r\nWARC-Type: re")
 
@@ -57,7 +61,8 @@ def test_each_record_is_read_once_despite_false_starts(spark, tmp_path, split_by
 
 
 def test_an_archive_that_was_compressed_as_a_whole_is_refused(spark, tmp_path):
-    (tmp_path / "a.warc.gz").write_bytes(gzip.compress(gzip.decompress(member(b"a") + member(b"b"))))
+    both = gzip.decompress(member(b"a") + member(b"b"))
+    (tmp_path / "a.warc.gz").write_bytes(gzip.compress(both))
     with pytest.raises(PySparkException, match="several records"):
         warc.read_warc(spark, str(tmp_path)).collect()
 
