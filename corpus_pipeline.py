@@ -103,7 +103,8 @@ def main() -> None:
     parser.add_argument("data", help="folder with documents.parquet and benchmark.parquet")
     parser.add_argument("output", help="new folder for the tokenized documents")
     options = parser.parse_args()
-    run(session_builder("corpus-pipeline").getOrCreate(), options.data).write.parquet(options.output)
+    spark = session_builder("corpus-pipeline").getOrCreate()
+    run(spark, options.data).write.parquet(options.output)
 
 
 if __name__ == "__main__":
