@@ -24,13 +24,13 @@ from pyspark.sql import functions as F
 from feedhouse.llm import arrays
 from feedhouse.llm.batches import Batches, Columns, map_batches, text_slices
 from feedhouse.llm.corpus import Corpus, steps, unpacked, whole_text
-from feedhouse.llm.simhash import LONGEST_WINDOW, HammingIndex, WindowSimHash
+from feedhouse.llm.simhash import LONGEST_WINDOW, HammingIndex, WindowSimHash, word_weights
 from feedhouse.operators.joins import lookup_join
 from feedhouse.sources.workspace import Keep, materialize
 
 _PUNCTUATION_TO_SPACE = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
-# Every word of a slice has 128 bytes of counters.
-_SEARCHED_BYTES = 1 << 17
+# A word has 128 bytes of counters, so windows are searched in stretches of this many starts.
+_SEARCHED_WORDS = 1 << 13
 
 
 @dataclass(frozen=True)
@@ -115,7 +115,7 @@ def _shards(items: DataFrame, shard_words: int) -> Iterator[list[Row]]:
 
 
 def _search(index: Broadcast, batches: Batches) -> Iterator[Columns]:
-    for batch in text_slices(batches, _SEARCHED_BYTES):
+    for batch in text_slices(batches):
         if quotations := list(index.value.quotations(batch["text"])):
             documents, item_ids, similarities = map(list, zip(*quotations))
             yield batch["row"].take(documents), item_ids, similarities
@@ -141,19 +141,21 @@ class _SizeClass:
         radius: int,
     ) -> None:
         self._step = max(size // 5, 1)
-        self._width = size - self._step + 1
-        starts = arrays.ranges(words.offsets[items], words.sizes[items] - self._width + 1)
+        self.width = size - self._step + 1
+        starts = arrays.ranges(words.offsets[items], words.sizes[items] - self.width + 1)
         self._items, self._positions = words.owners[starts], words.positions[starts]
-        self._index = HammingIndex(simhash.at(starts, self._width), radius)
+        self._index = HammingIndex(simhash.at(starts, self.width), radius)
 
-    def candidates(self, words: arrays.Tokens, simhash: WindowSimHash) -> np.ndarray:
-        """Rows of a document, an item, and the word at which the item would begin."""
-        counts = np.maximum((words.sizes - self._width) // self._step + 1, 0)
-        documents = np.repeat(np.arange(len(counts)), counts)
-        starts = words.offsets[documents] + self._step * arrays.ordinals(counts)
-        asking, found = self._index.search(simhash.at(starts, self._width))
-        beginnings = starts[asking] - self._positions[found]
-        return np.column_stack([documents[asking], self._items[found], beginnings])
+    def starts_in(self, words: arrays.Tokens) -> np.ndarray:
+        """Where the windows of some documents begin."""
+        counts = np.maximum((words.sizes - self.width) // self._step + 1, 0)
+        return np.repeat(words.offsets[:-1], counts) + self._step * arrays.ordinals(counts)
+
+    def candidates(self, starts: np.ndarray, simhash: WindowSimHash) -> Iterator[tuple]:
+        """The start of a window, an item, and the start of a near window in that item."""
+        asking, found = self._index.search(simhash.at(starts, self.width))
+        columns = starts[asking], self._items[found], self._positions[found]
+        return zip(*(column.tolist() for column in columns))
 
 
 class _ItemIndex:
@@ -161,7 +163,8 @@ class _ItemIndex:
 
     def __init__(self, items: list[Row], matching: Matching) -> None:
         words = _plain_words(pa.array([item.text for item in items]))
-        simhash, classes = WindowSimHash(words), np.array(list(map(_size_class, words.sizes)))
+        simhash = WindowSimHash(words.hashes, word_weights(words))
+        classes = np.array(list(map(_size_class, words.sizes)))
         self._classes = [
             _SizeClass(size, np.flatnonzero(classes == size), words, simhash, matching.radius)
             for size in np.unique(classes).tolist()
@@ -173,10 +176,8 @@ class _ItemIndex:
     def quotations(self, texts: pa.Array) -> Iterator[tuple[int, int | None, float]]:
         """The index of the text, the item's id and the similarity of each verified candidate."""
         words, width = _plain_words(texts), self._matching.shingle_words
-        simhash = WindowSimHash(words)
-        candidates = np.vstack([each.candidates(words, simhash) for each in self._classes])
         shingles = arrays.window_hashes(words.hashes, width).view(np.int64)
-        for text, item, beginning in set(map(tuple, candidates.tolist())):
+        for text, item, beginning in set(self._candidates(words)):
             # The passage has room for words that were put into the quotation.
             size, weights = self._sizes[item], self._weights[item]
             start = max(beginning - size // 4, words.offsets[text])
@@ -186,3 +187,14 @@ class _ItemIndex:
             similarity = round(held / sum(weights.values()), 9)
             if similarity >= self._matching.min_similarity:
                 yield text, self._ids[item], similarity
+
+    def _candidates(self, words: arrays.Tokens) -> Iterator[tuple[int, int, int]]:
+        """A text, an item, and the word at which that item would begin."""
+        weights, starts = word_weights(words), [each.starts_in(words) for each in self._classes]
+        for first in range(0, len(weights), _SEARCHED_WORDS):
+            reached = slice(first, first + _SEARCHED_WORDS + self._classes[-1].width)
+            simhash = WindowSimHash(words.hashes[reached], weights[reached])
+            for each, own_starts in zip(self._classes, starts):
+                low, high = own_starts.searchsorted([first, first + _SEARCHED_WORDS])
+                for start, item, offset in each.candidates(own_starts[low:high] - first, simhash):
+                    yield words.owners[first + start], item, first + start - offset

@@ -14,18 +14,22 @@ LONGEST_WINDOW = 0xFFFF // _HEAVIEST_WORD
 _BLOCKS, _BLOCK_BITS = 4, 16
 
 
+def word_weights(words: arrays.Tokens) -> np.ndarray:
+    """How many votes each word has."""
+    lengths = pc.utf8_length(words.distinct).to_numpy()
+    return np.minimum(lengths, _HEAVIEST_WORD).astype(np.uint16)[words.codes]
+
+
 class WindowSimHash:
-    """Running totals of the words' votes for each of 64 bits, so any window costs the same."""
+    """Running totals of some words' votes for each of 64 bits, so any window costs the same."""
 
-    def __init__(self, words: arrays.Tokens) -> None:
-        lengths = pc.utf8_length(words.distinct).to_numpy()
-        weights = np.minimum(lengths, _HEAVIEST_WORD).astype(np.uint16)
-        bits = np.unpackbits(words.distinct_hashes.view(np.uint8)).reshape(-1, 64)
+    def __init__(self, hashes: np.ndarray, weights: np.ndarray) -> None:
+        votes = np.zeros((len(hashes) + 1, 64), np.uint16)
+        bits = np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64)
+        np.multiply(bits, weights[:, None], out=votes[1:])
         # Four counters share an integer. Their carries cancel when two totals are subtracted.
-        votes = (bits * weights[:, None]).view(np.uint64)
-        self._votes = np.zeros((len(words.codes) + 1, votes.shape[1]), np.uint64)
-        np.cumsum(votes.take(words.codes, axis=0), axis=0, out=self._votes[1:])
-        self._weights = arrays.offsets_of(weights[words.codes])
+        self._votes = np.cumsum(votes.view(np.uint64), axis=0)
+        self._weights = arrays.offsets_of(weights)
 
     def at(self, starts: np.ndarray, width: int) -> np.ndarray:
         """The fingerprints of some windows: each bit is that of the weighted majority."""

@@ -54,7 +54,7 @@ def remove_repeated_bytes(
     content = F.coalesce("doc.text", F.lit("")).cast("binary")
     texts = corpus.rows.select("row", content.alias("text"))
     with steps(corpus.spark) as keep:
-        stretches = keep(map_batches(texts, partial(_stretches, match_bytes), _STRETCHES))
+        stretches = keep(_stretches(texts, match_bytes))
         parts = F.ceil(F.count("*") / part_stretches).alias("parts")
         sized = stretches.groupBy("bucket").agg(parts, F.sum("seeds").alias("seeds"))
         buckets = keep(sized.where(F.col("seeds") > 1).drop("seeds"))
@@ -84,11 +84,21 @@ def remove_repeated_bytes(
     )
 
 
-def _stretches(depth: int, batches: Batches) -> Iterator[Columns]:
-    """Runs of at most ``depth`` suffixes of one bucket; ``seeds`` is 2 if its seed recurs there."""
-    for batch in text_slices(batches):
-        found = [_stretches_of(depth, part) for part in text_slices([batch], _HASHED_BYTES)]
-        yield map(np.concatenate, zip(*found))
+def _stretches(texts: DataFrame, depth: int) -> DataFrame:
+    """Runs of at most ``depth`` suffixes of one bucket; ``seeds`` is 2 if its seed recurs there.
+
+    A long text is hashed in overlapping chunks, each of which holds its own suffixes' first bytes.
+    """
+
+    def find_stretches(batches: Batches) -> Iterator[Columns]:
+        for batch in text_slices(batches):
+            found = [_stretches_of(depth, part) for part in text_slices([batch], _HASHED_BYTES)]
+            yield map(np.concatenate, zip(*found))
+
+    origins = F.sequence(F.lit(0), F.length("text") - depth, F.lit(_HASHED_BYTES))
+    chunks = texts.where(F.length("text") >= depth).withColumn("origin", F.explode(origins))
+    chunk = F.substring("text", F.col("origin") + 1, _HASHED_BYTES + depth - 1)
+    return map_batches(chunks.withColumn("text", chunk), find_stretches, _STRETCHES)
 
 
 def _stretches_of(depth: int, batch: pa.RecordBatch) -> Columns:
@@ -105,7 +115,8 @@ def _stretches_of(depth: int, batch: pa.RecordBatch) -> Columns:
     sizes, owners = np.diff(firsts, append=len(starts)), owners[firsts]
     occurrences = 1 + (least[firsts] != least[firsts + sizes - 1])
     buckets, rows = seeds[least[firsts]].view(np.int64), batch["row"].to_numpy()[owners]
-    return buckets, rows, starts[firsts] - offsets[owners], sizes, occurrences
+    positions = batch["origin"].to_numpy()[owners] + starts[firsts] - offsets[owners]
+    return buckets, rows, positions, sizes, occurrences
 
 
 def _sliding_argmin(hashes: np.ndarray, width: int) -> np.ndarray:

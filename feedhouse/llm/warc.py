@@ -23,6 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedhouse.functions.times import as_utc
 from feedhouse.llm.batches import SLICE_BYTES, Batches, Columns, map_batches, text_slices
 from feedhouse.llm.corpus import Corpus, steps
 from feedhouse.operators.joins import lookup_join
@@ -63,7 +64,7 @@ def write_warc(
     payload = F.coalesce("doc.text", F.lit("")).cast("binary").alias("payload")
     captures = corpus.rows.select("row", "doc.doc_id", "doc.url", payload)
     captures = captures.withColumn("digest", F.sha2("payload", 256))
-    date = f"{fetched_at or datetime.now(timezone.utc):%Y-%m-%dT%H:%M:%SZ}"
+    date = f"{as_utc(fetched_at or datetime.now(timezone.utc)):%Y-%m-%dT%H:%M:%SZ}"
     write = partial(_write_file, target.qualified_uri(), uuid.uuid4(), date)
 
     with steps(spark) as keep:

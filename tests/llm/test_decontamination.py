@@ -6,7 +6,7 @@ import pytest
 
 from feedhouse.llm import arrays, queries
 from feedhouse.llm.decontamination import find_contamination
-from feedhouse.llm.simhash import HammingIndex, WindowSimHash
+from feedhouse.llm.simhash import HammingIndex, WindowSimHash, word_weights
 from tests.llm.samples import ODD_TEXTS, Prose, by_id, documents
 from tests.samples import frame
 
@@ -26,7 +26,8 @@ def test_the_index_finds_exactly_the_fingerprints_within_its_radius(radius):
 def test_a_window_has_the_same_simhash_after_the_counters_have_wrapped():
     prose = Prose()
     window = prose.words(30)
-    simhash = WindowSimHash(arrays.words(pa.array([window, f"{prose.words(60_000)} {window}"])))
+    words = arrays.words(pa.array([window, f"{prose.words(60_000)} {window}"]))
+    simhash = WindowSimHash(words.hashes, word_weights(words))
     first, last, other = simhash.at(np.array([0, 60_030, 500]), 30)
     assert first == last != other
 
