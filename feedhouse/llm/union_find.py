@@ -5,29 +5,34 @@ at roots, and the links move to those roots. A root that gained no child has a l
 the next pass, so both the passes and the halvings are logarithmically few.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedhouse.operators.joins import lookup_join
 from feedhouse.sources.workspace import Keep
 
+_LINKS_PER_TASK = 100_000
+
 
 def find_roots(links: DataFrame, keep: Keep) -> DataFrame:
     """Each ``node`` that is not the least of its component, with that least one as ``root``.
 
     ``links`` has two columns of any one ordered type. Loops, repeats and nulls are ignored.
     """
-    links = keep(_ordered(links))
-    forests = []
-    while not links.isEmpty():
-        hooks = keep(links.groupBy("node").agg(F.min("root").alias("root")))
-        forests.append(_compressed(hooks, keep))
-        moved = with_root(with_root(links, forests[-1], "node"), forests[-1], "root")
-        links = keep(_ordered(moved))
-
-    roots = forests.pop() if forests else links
-    for forest in reversed(forests):
-        roots = keep(with_root(forest, roots, "root").unionByName(roots))
+    links, forests = keep(_ordered(links)), []
+    while size := links.count():
+        # Links thin out fast, and a pass should not take more tasks and files than they need.
+        keep_compact = partial(_kept_in, size // _LINKS_PER_TASK + 1, keep)
+        hooks = keep_compact(links.groupBy("node").agg(F.min("root").alias("root")))
+        forest = _compressed(hooks, keep_compact)
+        links = keep_compact(_ordered(with_root(with_root(links, forest, "node"), forest, "root")))
+        forests.append((forest, keep_compact))
+
+    roots = forests.pop()[0] if forests else links
+    for forest, keep_compact in reversed(forests):
+        roots = keep_compact(with_root(forest, roots, "root").unionByName(roots))
     return roots
 
 
@@ -37,6 +42,10 @@ def with_root(rows: DataFrame, roots: DataFrame, column: str) -> DataFrame:
     return joined.withColumn(column, F.coalesce("_root", column)).select(rows.columns)
 
 
+def _kept_in(tasks: int, keep: Keep, rows: DataFrame) -> DataFrame:
+    return keep(rows.coalesce(tasks))
+
+
 def _ordered(links: DataFrame) -> DataFrame:
     ends = F.greatest(*links.columns).alias("node"), F.least(*links.columns).alias("root")
     return links.select(*ends).where(F.col("node") != F.col("root")).distinct()
