@@ -11,7 +11,7 @@
 A line is known by the struct ``line`` of its document's ``row`` and its ``number``.
 """
 
-import random
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 from operator import add
@@ -23,13 +23,13 @@ from feedhouse.functions.evaluation import compute_once
 from feedhouse.llm.corpus import Corpus, steps, unpacked, whole_text
 from feedhouse.llm.union_find import find_roots, with_root
 from feedhouse.operators.joins import lookup_join
+from feedhouse.session import setting
 from feedhouse.sources.workspace import Keep, materialize
 
 _WHITE_SPACE = " \t\x0b\x0c\r"
-# Lines are encoded with four bytes a character, so that any shingle is found in constant time.
-_CHARSET, _CHAR_BYTES = "UTF-32", 4
-_PARITY_WORDS = 32
+_PARITY_WORDS = [f"parity_{word}" for word in range(32)]
 _LINES_PER_SALT = 256
+_BLOOM_FILTER_FROM = "spark.sql.optimizer.runtime.bloomFilter.applicationSideScanSizeThreshold"
 
 
 @dataclass(frozen=True)
@@ -75,7 +75,7 @@ def _exact_copies(corpus: Corpus, keep: Keep) -> DataFrame:
     """Each ``line`` that equals an earlier one."""
     numbered = corpus.texts.select("row", F.posexplode(_split("text")).alias("number", "text"))
     digest = [F.xxhash64(F.lit(half), "text").alias(half) for half in ("high", "low")]
-    lines = keep(_comparable(numbered).select("line", *digest))
+    lines = keep(numbered.where(_is_filled()).select(_line(), *digest))
     groups = lines.groupBy("high", "low").agg(F.min("line").alias("first"), F.count("*").alias("n"))
     repeated = lookup_join(lines, keep(groups.where(F.col("n") > 1)), ["high", "low"])
     return repeated.where(F.col("line") != F.col("first")).select("line")
@@ -89,12 +89,14 @@ def _candidates(
     own_text = F.transform(_numbers_except_listed(), _numbered_text)
     distinct = documents.withColumn("lines", _split("text")).select("row", F.inline(own_text))
 
-    with steps(corpus.spark) as keep_briefly:
-        banded = keep_briefly(_bands(_comparable(distinct), similarity))
-        members = banded.select("row", "number", F.explode("bands").alias("bucket"))
-        shared = keep_briefly(members.groupBy("bucket").count().where(F.col("count") > 1))
-        wanted = (
-            lookup_join(members, shared, "bucket")
+    # Few bands and documents find a partner, so Spark sifts them with Bloom filters before it
+    # shuffles. It does so where the partners' side has a condition, and splits hot buckets itself.
+    with steps(corpus.spark) as keep_briefly, setting(corpus.spark, _BLOOM_FILTER_FROM, "0"):
+        members = keep_briefly(_bands(_comparable(distinct), similarity))
+        is_shared = F.col("count") > 1
+        shared = keep_briefly(members.groupBy("bucket").count().where(is_shared))
+        wanted = keep_briefly(
+            members.join(shared.where(is_shared), "bucket")
             .groupBy("row", "number")
             .agg(F.collect_list("bucket").alias("buckets"), F.sum("count").alias("centrality"))
             .groupBy("row")
@@ -103,35 +105,38 @@ def _candidates(
         with_text = F.transform(
             "wanted", lambda line: line.withField("text", F.col("lines")[line["number"]])
         )
-        holders = corpus.texts.join(keep_briefly(wanted), "row").withColumn("lines", _split("text"))
-        return keep(_comparable(holders.select("row", F.inline(with_text))))
+        holders = corpus.texts.join(wanted.where(F.size("wanted") > 0), "row")
+        lines = holders.withColumn("lines", _split("text")).select("row", F.inline(with_text))
+        return keep(_comparable(lines))
 
 
 def _bands(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """The ``bands`` of each ``row`` and ``number``.
+    """Each ``row`` and ``number`` with the ``bucket`` of each band, by one-permutation MinHash.
 
-    Shingles are dealt into one bin for each row of a band, and a band holds every bin's minimum
-    under one permutation. So a shingle is hashed once for each band instead of once for each row.
+    The hashes lie on a ring, and each band holds the least ones from its own origin on. So a line
+    is hashed and sorted once, and as with separate permutations, each row of a band agrees about
+    as often as the lines are similar. A band that equals the next is left out.
     """
-    encoded = lines.select("line.*", F.encode("text", _CHARSET).alias("chars"))
-    start = F.explode(_shingle_starts(F.col("chars"), similarity)).alias("start")
-    shingle = _shingle(F.col("chars"), F.col("start"), similarity).alias("shingle")
-    shingles = encoded.select("*", start).select("row", "number", shingle)
-    dealt = shingles.select(
-        "row",
-        "number",
-        (F.shiftrightunsigned("shingle", 33).cast("int") % similarity.band_rows).alias("bin"),
-        F.col("shingle").bitwiseAND(0xFFFFFFFF).alias("value"),
+    origins = [(band << 32) // similarity.bands - (1 << 31) for band in range(similarity.bands + 1)]
+    hashes = _shingles("text", similarity.shingle_chars, "UTF-16BE", 2, F.hash)
+    ordered = compute_once(lines, hashes=hashes).withColumn("hashes", F.sort_array("hashes"))
+    rings = compute_once(
+        ordered.select("line.*", "hashes"),
+        ring=F.concat("hashes", "hashes"),
+        with_origins=F.sort_array(F.concat("hashes", F.lit(origins[:-1]))),
     )
+    arcs = rings.select("*", F.posexplode(F.lit(origins[:-1])).alias("band", "origin"))
+    start = F.array_position("with_origins", F.col("origin")).cast("int") - F.col("band")
+    arcs = compute_once(arcs, start=start)
 
-    multipliers = random.Random(0).sample(range((1 << 30) + 1, 1 << 31, 2), similarity.bands)
-    minima = {
-        f"band_{band}": F.min((F.col("value") * multiplier).bitwiseAND(0xFFFFFFFF))
-        for band, multiplier in enumerate(multipliers)
-    }
-    bins = dealt.groupBy("row", "number", "bin").agg(*(minima[name].alias(name) for name in minima))
-    bands = (F.bit_xor(F.xxhash64(F.lit(name), "bin", name)) for name in minima)
-    return bins.groupBy("row", "number").agg(F.array(*bands).alias("bands"))
+    start, size, rows = F.col("start"), F.shiftright(F.size("ring"), 1), similarity.band_rows
+    arc_end = F.lit(origins[1:])[F.col("band")]
+    filled = arcs.where((start <= size) & (F.element_at("ring", start) < arc_end))
+    # Few lines repeat a shingle, so their ring is freed of repeats only if a band meets one.
+    nearest = F.slice("ring", start, rows)
+    nearest_distinct = F.slice(F.array_distinct(F.slice("ring", start, size)), 1, rows)
+    least = F.when(F.size(F.array_distinct(nearest)) == rows, nearest).otherwise(nearest_distinct)
+    return filled.select("row", "number", F.xxhash64(least).alias("bucket"))
 
 
 def _near_copies(candidates: DataFrame, similarity: LineSimilarity, keep: Keep) -> DataFrame:
@@ -169,8 +174,7 @@ def _undecided_pairs(
     strays = sketched.where(is_stray).withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     others = sketched.withColumn("salt", F.pmod(F.xxhash64("line"), salts))
     differing_bits = (
-        F.bit_count(F.col("a.parity")[word].bitwiseXOR(F.col("b.parity")[word]))
-        for word in range(_PARITY_WORDS)
+        F.bit_count(F.col(f"a.{word}").bitwiseXOR(F.col(f"b.{word}"))) for word in _PARITY_WORDS
     )
     left_size, right_size = F.col("a.shingles"), F.col("b.shingles")
     differing = F.greatest(reduce(add, differing_bits), F.abs(left_size - right_size))
@@ -184,18 +188,20 @@ def _undecided_pairs(
 
 
 def _parity_sketches(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """Each line's number of ``shingles``, and a ``parity`` bitmap in which each flips one bit."""
-    encoded = lines.select("line.*", F.encode("text", _CHARSET).alias("chars"))
-    shingle = F.explode(_shingle_set(F.col("chars"), similarity)).alias("shingle")
-    word = F.pmod(F.shiftright("shingle", 6), _PARITY_WORDS).alias("word")
-    bit = F.expr("shiftleft(1L, int(shingle & 63))").alias("bit")
-    flips = encoded.select("row", "number", shingle).select("row", "number", word, bit)
-    parities = (
-        F.bit_xor(F.when(F.col("word") == word, F.col("bit")).otherwise(0))
-        for word in range(_PARITY_WORDS)
+    """Each line's number of ``shingles``, and the words of a bitmap in which each flips one bit."""
+    shingle = F.explode(_shingle_set("text", similarity)).alias("shingle")
+    word = F.pmod(F.shiftright("shingle", 6), len(_PARITY_WORDS)).alias("word")
+    flipped = F.bit_xor(F.expr("shiftleft(1L, int(shingle & 63))")).alias("bits")
+    words = lines.select("line.*", shingle).groupBy("row", "number", word)
+    columns = (
+        F.bit_xor(F.when(F.col("word") == word, F.col("bits")).otherwise(0)).alias(name)
+        for word, name in enumerate(_PARITY_WORDS)
+    )
+    return (
+        words.agg(flipped, F.count("*").alias("flips"))
+        .groupBy(_line())
+        .agg(F.sum("flips").alias("shingles"), *columns)
     )
-    sketch = F.count("*").alias("shingles"), F.array(*parities).alias("parity")
-    return flips.groupBy("row", "number").agg(*sketch).select(_line(), "shingles", "parity")
 
 
 def _verified(
@@ -207,8 +213,9 @@ def _verified(
         texts = candidates.select(F.col("line").alias(side), F.col("text").alias(f"{side}_text"))
         pairs = lookup_join(pairs, texts, side)
     a, b = F.col("a"), F.col("b")
-    chars = compute_once(pairs, a=F.encode("left_text", _CHARSET), b=F.encode("right_text", _CHARSET))
-    sets = compute_once(chars, a=_shingle_set(a, similarity), b=_shingle_set(b, similarity))
+    sets = compute_once(
+        pairs, a=_shingle_set("left_text", similarity), b=_shingle_set("right_text", similarity)
+    )
     total = F.size(a).cast("long") + F.size(b)
     differing = total - 2 * F.size(F.array_intersect(a, b))
     return sets.where(_is_similar(total, differing, similarity)).select("left", "right")
@@ -219,27 +226,36 @@ def _is_similar(total: Column, differing: Column, similarity: LineSimilarity) ->
     return 100 * (total - differing) >= similarity.percent * (total + differing)
 
 
-def _shingle_set(chars: Column, similarity: LineSimilarity) -> Column:
-    starts = _shingle_starts(chars, similarity)
-    return F.array_distinct(F.transform(starts, lambda start: _shingle(chars, start, similarity)))
+def _shingle_set(text: str, similarity: LineSimilarity) -> Column:
+    return F.array_distinct(_shingles(text, similarity.shingle_chars, "UTF-32", 4, F.xxhash64))
 
 
-def _shingle_starts(chars: Column, similarity: LineSimilarity) -> Column:
-    last = F.greatest(F.length(chars) - _CHAR_BYTES * similarity.shingle_chars + 1, F.lit(1))
-    return F.sequence(F.lit(1), last, F.lit(_CHAR_BYTES))
+def _shingles(
+    text: str, chars: int, charset: str, char_bytes: int, hash_of: Callable[[Column], Column]
+) -> Column:
+    """The hash of every shingle, which an encoding of fixed width finds in constant time."""
+    width = chars * char_bytes
 
+    def hashes(encoded: Column) -> Column:
+        last = F.greatest(F.length(encoded) - width + 1, F.lit(1))
+        starts = F.sequence(F.lit(1), last, F.lit(char_bytes))
+        return F.transform(starts, lambda start: hash_of(F.substring(encoded, start, width)))
 
-def _shingle(chars: Column, start: Column, similarity: LineSimilarity) -> Column:
-    return F.xxhash64(F.substring(chars, start, _CHAR_BYTES * similarity.shingle_chars))
+    # A lambda's argument is read in place, whereas a column would be copied for every shingle.
+    return F.transform(F.array(F.encode(text, charset)), hashes)[0]
 
 
 def _comparable(numbered: DataFrame) -> DataFrame:
     """The lines that are not blank, with ``text`` spelled as it is compared."""
-    trimmed = F.btrim("text", F.lit(_WHITE_SPACE))
-    lines = numbered.where(trimmed != "").withColumn("text", F.lower(trimmed))
+    spelled = F.lower(F.btrim("text", F.lit(_WHITE_SPACE)))
+    lines = numbered.where(_is_filled()).withColumn("text", spelled)
     return lines.select(_line(), "*").drop("row", "number")
 
 
+def _is_filled() -> Column:
+    return F.ltrim("text", F.lit(_WHITE_SPACE)) != ""
+
+
 def _line() -> Column:
     return F.struct("row", "number").alias("line")
 
