@@ -18,7 +18,7 @@ def removed_by_all_pairs(texts):
             if line := line.strip(" \t\x0b\x0c\r").lower():
                 sets[doc_id, number] = set(windows_of(line, 8) or [line])
     pairs = combinations(sets.items(), 2)
-    links = [(a, b) for (a, x), (b, y) in pairs if 100 * len(x & y) >= 80 * len(x | y)]
+    links = [(a, b) for (a, x), (b, y) in pairs if 180 * len(x & y) >= 80 * (len(x) + len(y))]
     gone = [line for line, first in least_reachable(sets, links).items() if line != first]
     return [[number for doc_id, number in gone if doc_id == at] for at in range(len(texts))]
 

@@ -103,3 +103,9 @@ def test_the_digests_of_the_remaining_bytes(spark, data_dir):
     ]
     result = queries.suffix_array_dedup(spark, data_dir)
     assert by_id(result, "n_bytes", "n_removed", "n_spans", "kept_sha256") == expected
+
+
+def test_lost_shuffle_files_change_no_result(spark, texts, without_broadcast, losing_shuffle_files):
+    result = remove_repeated_passages(documents(spark, texts).repartition(5, "doc_id"))
+    expected = cut_by_counting([tuple(words_of(text)) for text in texts], 35)
+    assert by_id(result, "removed_words") == [ranges for _, ranges in expected]
