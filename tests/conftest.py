@@ -2,6 +2,8 @@
 
 import os
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
+from threading import Event
 
 import pyarrow.parquet as pq
 import pytest
@@ -14,6 +16,8 @@ from tests.samples import data_files
 
 pytest.register_assert_rewrite("tests.comparison")
 
+MOST_LOSSES = 30
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -92,3 +96,21 @@ def any_size(request):
     """Run a test on the paths for small tables and on those for large ones."""
     if request.param == "large":
         request.getfixturevalue("without_broadcast")
+
+
+@pytest.fixture
+def losing_shuffle_files(spark):
+    """Makes shuffle files vanish again and again, as they do with a lost executor."""
+    environment = spark.sparkContext._jsc.sc().env()
+    finished = Event()
+
+    def lose_repeatedly():
+        for _ in range(MOST_LOSSES):
+            if not finished.wait(0.3):
+                environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+
+    with ThreadPoolExecutor(1) as pool:
+        losses = pool.submit(lose_repeatedly)
+        yield
+        finished.set()
+    losses.result()

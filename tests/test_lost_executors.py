@@ -1,8 +1,5 @@
 """Results stay whole when shuffle files vanish while a job runs, as they do with an executor."""
 
-from concurrent.futures import ThreadPoolExecutor
-from threading import Event
-
 import pytest
 
 from feedhouse.network import expected_sql as network_sql
@@ -15,24 +12,6 @@ EXPECTED = {
     gold_incremental_run: plans_sql.FACTS_AFTER_HOURLY_RUN,
     repo_communities: network_sql.COMMUNITIES,
 }
-MOST_LOSSES = 30
-
-
-@pytest.fixture
-def losing_shuffle_files(spark):
-    environment = spark.sparkContext._jsc.sc().env()
-    finished = Event()
-
-    def lose_repeatedly():
-        for _ in range(MOST_LOSSES):
-            if not finished.wait(0.3):
-                environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
-
-    with ThreadPoolExecutor(1) as pool:
-        losses = pool.submit(lose_repeatedly)
-        yield
-        finished.set()
-    losses.result()
 
 
 @pytest.mark.parametrize("query", EXPECTED, ids=lambda query: query.__name__)
