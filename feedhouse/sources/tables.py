@@ -203,8 +203,8 @@ class Revision:
     """A change to a table, written to a ``draft`` beside it before the table is touched.
 
     Replaced partitions are emptied, and then the draft's own files are moved in. If a run stops in
-    between, :meth:`Table.recover` finishes the change from the committed draft. A draft
-    that was not committed, because a check on it failed for example, leaves no trace.
+    between, :meth:`Table.recover` finishes the change from the committed draft. A draft that was
+    not committed, because a check on it failed for example, leaves no trace.
     """
 
     def __init__(self, table: Table) -> None:
