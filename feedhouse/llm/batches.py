@@ -7,8 +7,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import SparkContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import DataType
@@ -18,19 +17,24 @@ from feedhouse.llm import arrays
 # Array code needs some tens of bytes for each byte of text, and is fastest within the CPU's cache.
 SLICE_BYTES = 1 << 20
 
+_BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 Batches = Iterator[pa.RecordBatch]
 # Equally long Arrow arrays, numpy arrays or lists, in the order of a schema's columns.
 Columns = Iterable
 
 
-def map_batches(rows: DataFrame, task: Callable[[Batches], Iterator[Columns]], schema: str):
+def map_batches(
+    rows: DataFrame, task: Callable[[Batches], Iterator[Columns]], schema: str
+) -> DataFrame:
     """``mapInArrow`` for a task that yields plain columns, which are given the schema's types."""
-    _put_library_on_worker_path()
+    _prepare_workers()
     arrow_schema = to_arrow_schema(DataType.fromDDL(schema))
 
     def typed(batches: Batches) -> Batches:
         for columns in task(batches):
             yield pa.record_batch(list(columns), schema=arrow_schema)
+        pa.default_memory_pool().release_unused()
 
     typed.__name__ = getattr(task, "func", task).__name__
     return rows.mapInArrow(typed, schema)
@@ -46,21 +50,20 @@ def map_column(
 
     The array holds texts, lists, or structs that begin with one of these.
     """
-    _put_library_on_worker_path()
+    _prepare_workers()
     arrow_type = to_arrow_type(DataType.fromDDL(data_type))
 
     def sliced(arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for array in arrays:
             for part in _slices(array, slice_bytes):
                 yield function(array[part]).cast(arrow_type)
+        pa.default_memory_pool().release_unused()
 
     # Spark would copy a deterministic call into every filter that mentions its result.
     return F.arrow_udf(sliced, data_type).asNondeterministic()(column)
 
 
-def text_slices(
-    batches: Batches, slice_bytes: int = SLICE_BYTES, column: str = "text"
-) -> Batches:
+def text_slices(batches: Batches, slice_bytes: int = SLICE_BYTES, column: str = "text") -> Batches:
     """Batches with about so many bytes of text. A longer text is never cut."""
     for batch in batches:
         for part in _slices(batch[column], slice_bytes):
@@ -115,9 +118,16 @@ def _slices(array: pa.Array, slice_bytes: int) -> Iterator[slice]:
     return map(slice, firsts.tolist(), [*firsts[1:].tolist(), len(array)])
 
 
-def _put_library_on_worker_path() -> None:
-    """Let Python workers import a checkout of this library that is not installed."""
-    environment = SparkContext.getOrCreate().environment
+def _prepare_workers() -> None:
+    """Let Python workers import this library even if it is not installed, and send them less.
+
+    Spark's batches of 64 MB leave buffers of several times that size outside the heap, in the JVM
+    and in each worker. The limit is read when a query runs, so unless set, it is set here for good.
+    """
+    spark = SparkSession.active()
+    if spark.conf.get(_BATCH_LIMIT, None) is None:
+        spark.conf.set(_BATCH_LIMIT, str(4 * SLICE_BYTES))
+    environment = spark.sparkContext.environment
     paths = [path for path in environment.get("PYTHONPATH", "").split(os.pathsep) if path]
     root = str(Path(__file__).resolve().parents[2])
     if root not in paths:

@@ -22,7 +22,7 @@ DEFAULT_MODEL = "piece_bpe_32k.model"
 _SPACE_MARK = "▁"
 _PIECE = ModelProto.SentencePiece
 # A worker remembers the ids of so many pre-tokens, each of so many characters at most.
-_REMEMBERED, _REMEMBERED_LENGTH = 600_000, 32
+_REMEMBERED, _REMEMBERED_LENGTH = 300_000, 32
 
 codecs.register_error("replace_each_byte", lambda error: ("�", error.start + 1))
 
