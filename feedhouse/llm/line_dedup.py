@@ -61,7 +61,8 @@ def dedup_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity())
         near_copies = _near_copies(candidates, similarity, keep)
         removed = materialize(_numbers_by_row(copies.union(near_copies)))
 
-    rows = corpus.beside(removed).withColumn("lines", _split(whole_text()))
+    # Lists of small numbers compress so well that their files' size is no bound for a broadcast.
+    rows = corpus.beside(removed.hint("merge")).withColumn("lines", _split(whole_text()))
     remaining = F.transform(_numbers_except_listed(), lambda number: F.col("lines")[number])
     return unpacked(
         rows,
