@@ -1,4 +1,4 @@
-"""Removing lines that repeat anywhere in a corpus, exactly or nearly, in DataFrame functions alone.
+"""Removing lines that repeat anywhere in a corpus, exactly or nearly.
 
 1. Exact copies are found by an aggregate and set aside, so a ubiquitous line counts once.
 2. Each distinct line gets MinHash bands of its character shingles. Lines that agree in a band meet
@@ -8,44 +8,28 @@
    a bucket that are still in different components are decided, so no link inside a bucket is lost.
 4. Union-find joins the verified pairs, and the first line of each component stays.
 
-A line is known by the struct ``line`` of its document's ``row`` and its ``number``.
+All of it is DataFrame functions, unless the caller chooses the Arrow form of the shingling. A line
+is known by the struct ``line`` of its document's ``row`` and its ``number``.
 """
 
-from collections.abc import Callable
-from dataclasses import dataclass
 from functools import reduce
 from operator import add
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedhouse.functions.evaluation import compute_once
 from feedhouse.llm.corpus import Corpus, steps, unpacked, whole_text
+from feedhouse.llm.line_similarity import PARITY_WORDS, LineSimilarity
 from feedhouse.llm.union_find import find_roots, with_root
 from feedhouse.operators.joins import lookup_join
 from feedhouse.session import setting
 from feedhouse.sources.workspace import Keep, materialize
 
 _WHITE_SPACE = " \t\x0b\x0c\r"
-_PARITY_WORDS = [f"parity_{word}" for word in range(32)]
 _LINES_PER_SALT = 256
 _BLOOM_FILTER_FROM = "spark.sql.optimizer.runtime.bloomFilter.applicationSideScanSizeThreshold"
 
 
-@dataclass(frozen=True)
-class LineSimilarity:
-    """When two lines are near copies, and how candidates are found.
-
-    With the defaults, a pair that just reaches the threshold shares a band in 99% of cases, and
-    one of 90% similarity is missed about once in 100,000.
-    """
-
-    shingle_chars: int = 8
-    percent: int = 80
-    bands: int = 14
-    band_rows: int = 5
-
-
 def dedup_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity()) -> DataFrame:
     """Drop the repeated lines from ``text``; add ``n_lines`` and ``removed_lines``, from 0 on.
 
@@ -93,7 +77,7 @@ def _candidates(
     # Few bands and documents find a partner, so Spark sifts them with Bloom filters before it
     # shuffles. It does so where the partners' side has a condition, and splits hot buckets itself.
     with steps(corpus.spark) as keep_briefly, setting(corpus.spark, _BLOOM_FILTER_FROM, "0"):
-        members = keep_briefly(_bands(_comparable(distinct), similarity))
+        members = keep_briefly(similarity.buckets(_comparable(distinct)))
         is_shared = F.col("count") > 1
         shared = keep_briefly(members.groupBy("bucket").count().where(is_shared))
         wanted = keep_briefly(
@@ -111,35 +95,6 @@ def _candidates(
         return keep(_comparable(lines))
 
 
-def _bands(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """Each ``row`` and ``number`` with the ``bucket`` of each band, by one-permutation MinHash.
-
-    The hashes lie on a ring, and each band holds the least ones from its own origin on. So a line
-    is hashed and sorted once, and as with separate permutations, each row of a band agrees about
-    as often as the lines are similar. A band that equals the next is left out.
-    """
-    origins = [(band << 32) // similarity.bands - (1 << 31) for band in range(similarity.bands + 1)]
-    hashes = _shingles("text", similarity.shingle_chars, "UTF-16BE", 2, F.hash)
-    ordered = compute_once(lines, hashes=hashes).withColumn("hashes", F.sort_array("hashes"))
-    rings = compute_once(
-        ordered.select("line.*", "hashes"),
-        ring=F.concat("hashes", "hashes"),
-        with_origins=F.sort_array(F.concat("hashes", F.lit(origins[:-1]))),
-    )
-    arcs = rings.select("*", F.posexplode(F.lit(origins[:-1])).alias("band", "origin"))
-    start = F.array_position("with_origins", F.col("origin")).cast("int") - F.col("band")
-    arcs = compute_once(arcs, start=start)
-
-    start, size, rows = F.col("start"), F.shiftright(F.size("ring"), 1), similarity.band_rows
-    arc_end = F.lit(origins[1:])[F.col("band")]
-    filled = arcs.where((start <= size) & (F.element_at("ring", start) < arc_end))
-    # Few lines repeat a shingle, so their ring is freed of repeats only if a band meets one.
-    nearest = F.slice("ring", start, rows)
-    nearest_distinct = F.slice(F.array_distinct(F.slice("ring", start, size)), 1, rows)
-    least = F.when(F.size(F.array_distinct(nearest)) == rows, nearest).otherwise(nearest_distinct)
-    return filled.select("row", "number", F.xxhash64(least).alias("bucket"))
-
-
 def _near_copies(candidates: DataFrame, similarity: LineSimilarity, keep: Keep) -> DataFrame:
     """Each candidate that is not the first of its component."""
     members = candidates.select("line", "centrality", F.explode("buckets").alias("bucket"))
@@ -168,14 +123,14 @@ def _undecided_pairs(
     """
     is_stray = F.col("component") != F.col("leader")
     unsettled = keep(lookup_join(placed, placed.where(is_stray), "bucket", "left_semi"))
-    sketches = _parity_sketches(candidates.join(unsettled, "line", "left_semi"), similarity)
+    sketches = similarity.sketches(candidates.join(unsettled, "line", "left_semi"))
     sketched = keep(unsettled.join(sketches, "line"))
 
     salts = F.ceil(F.col("bucket_size") / _LINES_PER_SALT)
     strays = sketched.where(is_stray).withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     others = sketched.withColumn("salt", F.pmod(F.xxhash64("line"), salts))
     differing_bits = (
-        F.bit_count(F.col(f"a.{word}").bitwiseXOR(F.col(f"b.{word}"))) for word in _PARITY_WORDS
+        F.bit_count(F.col(f"a.{word}").bitwiseXOR(F.col(f"b.{word}"))) for word in PARITY_WORDS
     )
     left_size, right_size = F.col("a.shingles"), F.col("b.shingles")
     differing = F.greatest(reduce(add, differing_bits), F.abs(left_size - right_size))
@@ -183,28 +138,11 @@ def _undecided_pairs(
         strays.alias("a")
         .join(others.alias("b"), ["bucket", "salt"])
         .where(F.col("a.component") != F.col("b.component"))
-        .where(_is_similar(left_size + right_size, differing, similarity))
+        .where(similarity.is_reached(left_size + right_size, differing))
         .select(F.least("a.line", "b.line"), F.greatest("a.line", "b.line"))
     )
 
 
-def _parity_sketches(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """Each line's number of ``shingles``, and the words of a bitmap in which each flips one bit."""
-    shingle = F.explode(_shingle_set("text", similarity)).alias("shingle")
-    word = F.pmod(F.shiftright("shingle", 6), len(_PARITY_WORDS)).alias("word")
-    flipped = F.bit_xor(F.expr("shiftleft(1L, int(shingle & 63))")).alias("bits")
-    words = lines.select("line.*", shingle).groupBy("row", "number", word)
-    columns = (
-        F.bit_xor(F.when(F.col("word") == word, F.col("bits")).otherwise(0)).alias(name)
-        for word, name in enumerate(_PARITY_WORDS)
-    )
-    return (
-        words.agg(flipped, F.count("*").alias("flips"))
-        .groupBy(_line())
-        .agg(F.sum("flips").alias("shingles"), *columns)
-    )
-
-
 def _verified(
     pairs: DataFrame, candidates: DataFrame, similarity: LineSimilarity, keep: Keep
 ) -> DataFrame:
@@ -213,37 +151,7 @@ def _verified(
     for side in pairs.columns:
         texts = candidates.select(F.col("line").alias(side), F.col("text").alias(f"{side}_text"))
         pairs = lookup_join(pairs, texts, side)
-    a, b = F.col("a"), F.col("b")
-    sets = compute_once(
-        pairs, a=_shingle_set("left_text", similarity), b=_shingle_set("right_text", similarity)
-    )
-    total = F.size(a).cast("long") + F.size(b)
-    differing = total - 2 * F.size(F.array_intersect(a, b))
-    return sets.where(_is_similar(total, differing, similarity)).select("left", "right")
-
-
-def _is_similar(total: Column, differing: Column, similarity: LineSimilarity) -> Column:
-    """The Jaccard threshold, from the summed sizes of two sets and their symmetric difference."""
-    return 100 * (total - differing) >= similarity.percent * (total + differing)
-
-
-def _shingle_set(text: str, similarity: LineSimilarity) -> Column:
-    return F.array_distinct(_shingles(text, similarity.shingle_chars, "UTF-32", 4, F.xxhash64))
-
-
-def _shingles(
-    text: str, chars: int, charset: str, char_bytes: int, hash_of: Callable[[Column], Column]
-) -> Column:
-    """The hash of every shingle, which an encoding of fixed width finds in constant time."""
-    width = chars * char_bytes
-
-    def hashes(encoded: Column) -> Column:
-        last = F.greatest(F.length(encoded) - width + 1, F.lit(1))
-        starts = F.sequence(F.lit(1), last, F.lit(char_bytes))
-        return F.transform(starts, lambda start: hash_of(F.substring(encoded, start, width)))
-
-    # A lambda's argument is read in place, whereas a column would be copied for every shingle.
-    return F.transform(F.array(F.encode(text, charset)), hashes)[0]
+    return similarity.similar_pairs(pairs).select("left", "right")
 
 
 def _comparable(numbered: DataFrame) -> DataFrame:

@@ -3,13 +3,18 @@
 import random
 from itertools import combinations, pairwise
 
+import pytest
+
 from feedhouse.llm.corpus import steps
-from feedhouse.llm.line_dedup import LineSimilarity, dedup_lines
+from feedhouse.llm.line_dedup import dedup_lines
+from feedhouse.llm.line_similarity import ArrowLineSimilarity, LineSimilarity
 from feedhouse.llm.union_find import find_roots
 from feedhouse.sources import workspace
 from tests.llm.samples import ODD_TEXTS, Prose, by_id, documents, least_reachable, windows_of
 from tests.samples import frame
 
+both_forms = pytest.mark.parametrize("form", [LineSimilarity, ArrowLineSimilarity])
+
 
 def removed_by_all_pairs(texts):
     sets = {}
@@ -39,7 +44,8 @@ def test_the_first_of_similar_lines_stays(spark):
     ]
 
 
-def test_no_link_inside_a_crowded_bucket_is_lost(spark, without_broadcast):
+@both_forms
+def test_no_link_inside_a_crowded_bucket_is_lost(spark, form, without_broadcast):
     """Bands of one row put hundreds of lines into a bucket, most of them unlike its leader."""
     prose = Prose()
     lines = [prose.words(30)]
@@ -50,28 +56,32 @@ def test_no_link_inside_a_crowded_bucket_is_lost(spark, without_broadcast):
     lines += [long_line, prose.edited(long_line, 300)]
     prose.random.shuffle(lines)
     texts = [*("\n".join(lines[at::60]) for at in range(60)), *ODD_TEXTS, *ODD_TEXTS]
-    result = dedup_lines(documents(spark, texts), LineSimilarity(bands=10, band_rows=1))
+    result = dedup_lines(documents(spark, texts), form(bands=10, band_rows=1))
     assert by_id(result, "removed_lines") == removed_by_all_pairs(texts)
 
 
-def test_pairs_just_over_the_threshold_are_found_without_python(spark, monkeypatch, capsys):
+@both_forms
+def test_pairs_just_over_the_threshold_are_found(spark, form):
     prose = Prose()
     texts = [f"{line}\n{prose.edited(line, 1)}" for line in (prose.words(22) for _ in range(500))]
     expected = [removed_by_all_pairs([text])[0] for text in texts]
-    write = workspace._write_and_read
+    found = by_id(dedup_lines(documents(spark, texts), form()), "removed_lines")
+    assert all(own in (wanted, []) for own, wanted in zip(found, expected))
+    assert sum(map(len, found)) >= 0.98 * sum(map(len, expected)) > 200
+
+
+def test_by_default_no_step_runs_python(spark, monkeypatch, capsys):
+    write, line = workspace._write_and_read, Prose().words(30)
 
     def explain_and_write(spark, rows, path):
         rows.explain()
         return write(spark, rows, path)
 
     monkeypatch.setattr(workspace, "_write_and_read", explain_and_write)
-    result = dedup_lines(documents(spark, texts))
-    result.explain()
-    found = by_id(result, "removed_lines")
-    assert all(own in (wanted, []) for own, wanted in zip(found, expected))
-    assert sum(map(len, found)) >= 0.98 * sum(map(len, expected)) > 200
+    dedup_lines(documents(spark, [line, f"{line}."])).explain()
     plans = capsys.readouterr().out
-    assert "xxhash64" in plans and not any(kind in plans for kind in ("Python", "Arrow", "Pandas"))
+    assert "array_intersect" in plans
+    assert not any(kind in plans for kind in ("Python", "Arrow", "Pandas"))
 
 
 def test_union_find_follows_chains_stars_and_loops(spark):
