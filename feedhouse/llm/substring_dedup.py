@@ -35,7 +35,8 @@ def remove_repeated_passages(docs: DataFrame, window_words: int = 35) -> DataFra
     corpus, windows = Corpus(docs), _Windows(window_words)
     with steps(corpus.spark) as keep:
         anchors = keep(find_repeats(corpus.texts, windows.anchors))
-        repeated = materialize(find_repeats(corpus.texts.join(anchors, "row"), windows.extensions))
+        anchored = keep(corpus.texts.join(anchors, "row"))
+        repeated = materialize(find_repeats(anchored, windows.extensions))
 
     marked = F.struct(whole_text().alias("text"), "spans")
     cut = map_column(marked, partial(_cut, window_words), _CUT)
