@@ -19,10 +19,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedhouse.llm.corpus import Corpus, steps, unpacked, whole_text
-from feedhouse.llm.line_similarity import PARITY_WORDS, LineSimilarity
+from feedhouse.llm.line_similarity import LINE, PARITY_WORDS, LineSimilarity
 from feedhouse.llm.union_find import find_roots, with_root
 from feedhouse.operators.joins import lookup_join
-from feedhouse.session import setting
+from feedhouse.session import setting, shuffle_partitions
 from feedhouse.sources.workspace import Keep, materialize
 
 _WHITE_SPACE = " \t\x0b\x0c\r"
@@ -70,7 +70,10 @@ def _candidates(
     corpus: Corpus, copies: DataFrame, similarity: LineSimilarity, keep: Keep
 ) -> DataFrame:
     """Each ``line`` that shares ``buckets``, with its ``text`` and those buckets' summed sizes."""
-    documents = corpus.texts.join(_numbers_by_row(copies), "row", "left")
+    # A task holds the signatures of all its lines, which take about twice the room of their text.
+    tasks = 2 * shuffle_partitions(corpus.spark)
+    listed = _numbers_by_row(copies).repartition(tasks, "row")
+    documents = corpus.texts.repartition(tasks, "row").join(listed, "row", "left")
     own_text = F.transform(_numbers_except_listed(), _numbered_text)
     distinct = documents.withColumn("lines", _split("text")).select("row", F.inline(own_text))
 
@@ -92,7 +95,7 @@ def _candidates(
         )
         holders = corpus.texts.join(wanted.where(F.size("wanted") > 0), "row")
         lines = holders.withColumn("lines", _split("text")).select("row", F.inline(with_text))
-        return keep(_comparable(lines))
+        return keep(_comparable(lines).select(_line(), "text", "buckets", "centrality"))
 
 
 def _near_copies(candidates: DataFrame, similarity: LineSimilarity, keep: Keep) -> DataFrame:
@@ -123,7 +126,8 @@ def _undecided_pairs(
     """
     is_stray = F.col("component") != F.col("leader")
     unsettled = keep(lookup_join(placed, placed.where(is_stray), "bucket", "left_semi"))
-    sketches = similarity.sketches(candidates.join(unsettled, "line", "left_semi"))
+    lines = candidates.join(unsettled, "line", "left_semi").select("line.*", "text")
+    sketches = similarity.sketches(lines).select(_line(), "shingles", *PARITY_WORDS)
     sketched = keep(unsettled.join(sketches, "line"))
 
     salts = F.ceil(F.col("bucket_size") / _LINES_PER_SALT)
@@ -157,8 +161,7 @@ def _verified(
 def _comparable(numbered: DataFrame) -> DataFrame:
     """The lines that are not blank, with ``text`` spelled as it is compared."""
     spelled = F.lower(F.btrim("text", F.lit(_WHITE_SPACE)))
-    lines = numbered.where(_is_filled()).withColumn("text", spelled)
-    return lines.select(_line(), "*").drop("row", "number")
+    return numbered.where(_is_filled()).withColumn("text", spelled)
 
 
 def _is_filled() -> Column:
@@ -166,7 +169,7 @@ def _is_filled() -> Column:
 
 
 def _line() -> Column:
-    return F.struct("row", "number").alias("line")
+    return F.struct(*LINE).alias("line")
 
 
 def _split(text: Column | str) -> Column:

@@ -1,10 +1,9 @@
 """Comparing lines by their character shingles, in DataFrame functions or in Arrow batches.
 
 Both forms follow the same method. The first needs no Python on the executors. The second takes
-about a quarter of the CPU time, because Spark interprets a lambda once for every character.
+less CPU time, because it hashes many characters at once.
 """
 
-from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,8 +16,11 @@ from feedhouse.functions.evaluation import compute_once
 from feedhouse.llm import arrays
 from feedhouse.llm.batches import map_column
 
+LINE = ("row", "number")
 PARITY_WORDS = [f"parity_{word}" for word in range(32)]
 
+_EMPTY_BIN = -1
+
 # In the Arrow form, an integer holds the index of a line above this many bits of a shingle's hash.
 _HASH_BITS = 44
 _SLICE_BYTES = 1 << 17
@@ -28,12 +30,12 @@ _SLICE_BYTES = 1 << 17
 class LineSimilarity:
     """When two lines are near copies, and how candidates are found.
 
-    Signatures come from one-permutation MinHash: the hashes lie on a ring, and each band holds the
-    least ones from its own origin on. As with separate permutations, each row of a band agrees
-    about as often as the lines are similar. With the defaults, a pair that just reaches the
-    threshold shares a band in 99% of cases.
+    Signatures come from one-permutation MinHash: the hashes are dealt into a ring of bins, and each
+    bin keeps its least one. A band takes the next filled bins from its own first one on. As with
+    separate permutations, each row of a band agrees about as often as the lines are similar. With
+    the defaults, a pair that just reaches the threshold shares a band in 99% of cases.
 
-    The methods take rows with a ``text`` and the struct ``line`` of ``row`` and ``number``.
+    A line is its document's ``row``, its ``number`` and its ``text``.
     """
 
     shingle_chars: int = 8
@@ -43,70 +45,78 @@ class LineSimilarity:
 
     def is_reached(self, total: Column, differing: Column) -> Column:
         """The threshold, from the summed sizes of two sets and their symmetric difference."""
-        return 100 * (total - differing) >= self.percent * (total + differing)
+        return (100 + self.percent) * differing <= (100 - self.percent) * total
 
     def buckets(self, lines: DataFrame) -> DataFrame:
-        """Each ``row`` and ``number`` with a ``bucket`` for each band unlike the next."""
-        origins = [(band << 32) // self.bands - (1 << 31) for band in range(self.bands + 1)]
-        hashes = self._shingles("text", "UTF-16BE", 2, F.hash)
-        ordered = compute_once(lines, hashes=hashes).withColumn("hashes", F.sort_array("hashes"))
-        rings = compute_once(
-            ordered.select("line.*", "hashes"),
-            ring=F.concat("hashes", "hashes"),
-            with_origins=F.sort_array(F.concat("hashes", F.lit(origins[:-1]))),
-        )
-        arcs = rings.select("*", F.posexplode(F.lit(origins[:-1])).alias("band", "origin"))
-        place = F.array_position("with_origins", F.col("origin")).cast("int")
-        arcs = compute_once(arcs, start=place - F.col("band"))
-
-        start, size, rows = F.col("start"), F.shiftright(F.size("ring"), 1), self.band_rows
-        arc_end = F.lit(origins[1:])[F.col("band")]
-        filled = arcs.where((start <= size) & (F.element_at("ring", start) < arc_end))
-        # Few lines repeat a shingle, so their ring is freed of repeats only if a band meets one.
-        nearest = F.slice("ring", start, rows)
-        distinct = F.slice(F.array_distinct(F.slice("ring", start, size)), 1, rows)
-        least = F.when(F.size(F.array_distinct(nearest)) == rows, nearest).otherwise(distinct)
-        return filled.select("row", "number", F.xxhash64(least).alias("bucket"))
+        """Each ``row`` and ``number`` with a ``bucket`` for each band unlike the next.
+
+        If the lines are partitioned by ``row``, nothing is shuffled.
+        """
+        rows, bins = self.band_rows, self.bands * self.band_rows
+        rings = self._signatures(lines).select(*LINE, F.concat("minima", "minima").alias("ring"))
+        # The generator reads the ring, or Spark would build it anew for every band.
+        starts = F.sequence(F.lit(1), F.size("ring") - bins, F.lit(rows))
+        bands = rings.withColumn("start", F.explode(starts))
+        own = F.slice("ring", "start", rows)
+        borrowing = F.slice(F.array_remove(F.slice("ring", "start", bins), _EMPTY_BIN), 1, rows)
+        least = F.when(F.array_min(own) > _EMPTY_BIN, own).otherwise(borrowing)
+        filled = bands.where(F.array_max(own) > _EMPTY_BIN)
+        return filled.select(*LINE, F.xxhash64(least).alias("bucket"))
 
     def sketches(self, lines: DataFrame) -> DataFrame:
-        """Each ``line`` with its number of ``shingles`` and a bitmap in which each flips a bit."""
-        shingle = F.explode(self._shingle_set("text")).alias("shingle")
-        word = F.pmod(F.shiftright("shingle", 6), len(PARITY_WORDS)).alias("word")
-        flipped = F.bit_xor(F.expr("shiftleft(1L, int(shingle & 63))")).alias("bits")
-        words = lines.select("line.*", shingle).groupBy("row", "number", word)
-        columns = (
-            F.bit_xor(F.when(F.col("word") == word, F.col("bits")).otherwise(0)).alias(name)
-            for word, name in enumerate(PARITY_WORDS)
+        """Each line's number of ``shingles``, and a bitmap in which each of them flips a bit."""
+        shingles = lines.select(*LINE, F.explode(self._shingle_set("text")).alias("shingle"))
+        flips = shingles.select(
+            *LINE,
+            F.pmod(F.shiftright("shingle", 6), len(PARITY_WORDS)).alias("word"),
+            F.expr("shiftleft(1L, int(shingle & 63)) AS flip"),
         )
-        return (
-            words.agg(flipped, F.count("*").alias("flips"))
-            .groupBy(F.struct("row", "number").alias("line"))
-            .agg(F.sum("flips").alias("shingles"), *columns)
+        words = (
+            F.coalesce(F.expr(f"bit_xor(flip) FILTER (WHERE word = {word})"), F.lit(0)).alias(name)
+            for word, name in enumerate(PARITY_WORDS)
         )
+        return flips.groupBy(*LINE).agg(F.count("*").alias("shingles"), *words)
 
     def similar_pairs(self, pairs: DataFrame) -> DataFrame:
         """The rows whose ``left_text`` and ``right_text`` reach the exact Jaccard threshold."""
         sets = {"a": self._shingle_set("left_text"), "b": self._shingle_set("right_text")}
         total = F.size("a").cast("long") + F.size("b")
-        differing = total - 2 * F.size(F.array_intersect("a", "b"))
-        return compute_once(pairs, **sets).where(self.is_reached(total, differing))
+        common = F.size("a") - F.size(F.array_except("a", "b"))
+        return compute_once(pairs, **sets).where(self.is_reached(total, total - 2 * common))
+
+    def _signatures(self, lines: DataFrame) -> DataFrame:
+        """Each ``row`` and ``number`` with the ``minima`` of its bins.
+
+        Spark interprets a lambda for every element, but compiles a generator and an aggregate into
+        one loop. With a filter on each minimum, that loop updates just one of them for a shingle.
+        """
+        bins, width = self.bands * self.band_rows, 2 * self.shingle_chars
+        # Small consecutive numbers collide in the aggregate's first hash table, but their hash not.
+        encoded = compute_once(lines, spread=F.xxhash64(*LINE), units=F.encode("text", "UTF-16BE"))
+        shingle = F.substring("units", F.col("start"), width)
+        shingles = (
+            encoded.withColumn("start", F.explode(self._starts(F.col("units"), 2)))
+            .withColumn("hash", F.shiftrightunsigned(F.xxhash64(shingle), 1))
+            .withColumn("bin", F.col("hash") % bins)
+        )
+        least = (F.expr(f"min(hash) FILTER (WHERE bin = {no})") for no in range(bins))
+        minima = F.array(*(F.coalesce(value, F.lit(_EMPTY_BIN)) for value in least))
+        return shingles.groupBy(*LINE, "spread").agg(minima.alias("minima"))
 
     def _shingle_set(self, text: str) -> Column:
-        return F.array_distinct(self._shingles(text, "UTF-32", 4, F.xxhash64))
-
-    def _shingles(
-        self, text: str, charset: str, char_bytes: int, hash_of: Callable[[Column], Column]
-    ) -> Column:
-        """The hash of every shingle, which an encoding of fixed width finds in constant time."""
-        width = self.shingle_chars * char_bytes
+        """The distinct hashes of all shingles."""
 
         def hashes(encoded: Column) -> Column:
-            last = F.greatest(F.length(encoded) - width + 1, F.lit(1))
-            starts = F.sequence(F.lit(1), last, F.lit(char_bytes))
-            return F.transform(starts, lambda start: hash_of(F.substring(encoded, start, width)))
+            width, starts = 4 * self.shingle_chars, self._starts(encoded, 4)
+            return F.transform(starts, lambda at: F.xxhash64(F.substring(encoded, at, width)))
 
         # A lambda's argument is read in place, whereas a column would be copied for every shingle.
-        return F.transform(F.array(F.encode(text, charset)), hashes)[0]
+        return F.array_distinct(F.transform(F.array(F.encode(text, "UTF-32")), hashes)[0])
+
+    def _starts(self, encoded: Column, char_bytes: int) -> Column:
+        """Where the shingles start in an encoding of fixed width. A short line is one shingle."""
+        last = F.length(encoded) - self.shingle_chars * char_bytes + 1
+        return F.sequence(F.lit(1), F.greatest(last, F.lit(1)), F.lit(char_bytes))
 
 
 class ArrowLineSimilarity(LineSimilarity):
@@ -114,13 +124,13 @@ class ArrowLineSimilarity(LineSimilarity):
 
     def buckets(self, lines: DataFrame) -> DataFrame:
         bands = map_column(F.col("text"), self._bands_of, "array<long>", _SLICE_BYTES)
-        banded = lines.select("line.*", bands.alias("bands"))
+        banded = lines.select("row", "number", bands.alias("bands"))
         return banded.select("row", "number", F.explode("bands").alias("bucket"))
 
     def sketches(self, lines: DataFrame) -> DataFrame:
         fields = ", ".join(f"{name}: long" for name in ("shingles", *PARITY_WORDS))
         sketch = map_column(F.col("text"), self._sketches_of, f"struct<{fields}>", _SLICE_BYTES)
-        return lines.select("line", sketch.alias("sketch")).select("line", "sketch.*")
+        return lines.select(*LINE, sketch.alias("sketch")).select(*LINE, "sketch.*")
 
     def similar_pairs(self, pairs: DataFrame) -> DataFrame:
         texts, fields = F.struct("left_text", "right_text"), "struct<total: long, differing: long>"
