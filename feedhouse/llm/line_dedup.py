@@ -103,11 +103,14 @@ def _near_copies(candidates: DataFrame, similarity: LineSimilarity, keep: Keep)
     members = candidates.select("line", "centrality", F.explode("buckets").alias("bucket"))
     leader = F.max(F.struct("centrality", "line"))["line"].alias("leader")
     buckets = keep(members.groupBy("bucket").agg(leader, F.count("*").alias("bucket_size")))
-    led = keep(lookup_join(members.drop("centrality"), buckets, "bucket"))
-    spokes = led.where(F.col("line") != F.col("leader")).select("line", "leader")
+    led = lookup_join(members.drop("centrality"), buckets, "bucket")
+    followers = keep(led.where(F.col("line") != F.col("leader")))
+    spokes = followers.select("line", "leader")
     roots = find_roots(_verified(spokes, candidates, similarity, keep), keep)
 
-    placed = with_root(led.withColumn("component", F.col("line")), roots, "component")
+    # Every pair with a leader is decided now, which leaves the buckets with several followers.
+    crowded = followers.where(F.col("bucket_size") > 2)
+    placed = with_root(crowded.withColumn("component", F.col("line")), roots, "component")
     placed = keep(with_root(placed, roots, "leader"))
     pairs = _undecided_pairs(placed, candidates, similarity, keep)
     links = keep(_verified(pairs, candidates, similarity, keep))
