@@ -136,9 +136,9 @@ def _undecided_pairs(
     salts = F.ceil(F.col("bucket_size") / _LINES_PER_SALT)
     strays = sketched.where(is_stray).withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     others = sketched.withColumn("salt", F.pmod(F.xxhash64("line"), salts))
-    differing_bits = (
-        F.bit_count(F.col(f"a.{word}").bitwiseXOR(F.col(f"b.{word}"))) for word in PARITY_WORDS
-    )
+    unequal = (F.col(f"a.{word}").bitwiseXOR(F.col(f"b.{word}")) for word in PARITY_WORDS)
+    # Doubles add these small counts exactly, and without an overflow check for each of them.
+    differing_bits = (F.bit_count(bits).cast("double") for bits in unequal)
     left_size, right_size = F.col("a.shingles"), F.col("b.shingles")
     differing = F.greatest(reduce(add, differing_bits), F.abs(left_size - right_size))
     return (
