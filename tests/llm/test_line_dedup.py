@@ -80,7 +80,7 @@ def test_by_default_no_step_runs_python(spark, monkeypatch, capsys):
     monkeypatch.setattr(workspace, "_write_and_read", explain_and_write)
     dedup_lines(documents(spark, [line, f"{line}."])).explain()
     plans = capsys.readouterr().out
-    assert "array_intersect" in plans
+    assert "array_except" in plans
     assert not any(kind in plans for kind in ("Python", "Arrow", "Pandas"))
 
 
