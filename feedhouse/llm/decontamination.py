@@ -5,6 +5,9 @@ over every document, in steps so short that one window lies wholly inside any qu
 SimHash is looked up among those of all the items' windows, so an exact quotation is never missed.
 Each candidate is then verified by the weighted share of the item's shingles that the passage holds.
 
+A part of an item is too unlike the whole for that search. So each document's shingles are looked
+up among the items', and a long stretch made of one item's shingles counts whatever its share.
+
 The index is broadcast, so documents are searched where they are read. A benchmark too large for one
 index is cut into shards of bounded size, and the documents are read once for each.
 """
@@ -31,6 +34,9 @@ from feedhouse.sources.workspace import Keep, materialize
 _PUNCTUATION_TO_SPACE = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
 # A word has 128 bytes of counters, so windows are searched in stretches of this many starts.
 _SEARCHED_WORDS = 1 << 13
+# A shingle belongs to a template if it weighs no more than this share of its item's heaviest.
+_TEMPLATE_WEIGHT = 0.5
+_SHINGLE_SLOTS = 1 << 18
 
 
 @dataclass(frozen=True)
@@ -40,6 +46,7 @@ class Matching:
     shingle_words: int = 5
     min_similarity: float = 0.75
     radius: int = 11
+    excerpt_words: int = 13
 
 
 def find_contamination(
@@ -47,6 +54,10 @@ def find_contamination(
 ) -> DataFrame:
     """Add ``contaminated``, the quoted ``item_ids`` in order, and the best ``similarity`` or null.
 
+    The similarity is the weighted share of an item that a passage holds. An item is quoted if that
+    reaches ``min_similarity``, or if ``excerpt_words`` consecutive words of the document all lie in
+    shingles of the item, as they do in an excerpt and in a quotation that has lost some lines.
+
     ``items`` has ``item_id`` and ``text``. Case and ASCII punctuation are ignored. A shingle weighs
     less the more items hold it, so a template that items share does not convict a document. Items
     with fewer words than a shingle, null ones among them, match nothing; an item with a null id
@@ -158,6 +169,41 @@ class _SizeClass:
         return zip(*(column.tolist() for column in columns))
 
 
+class _Excerpts:
+    """The items' shingles outside templates, each with the place where its item first has it."""
+
+    def __init__(self, words: arrays.Tokens, weights: list[dict], matching: Matching) -> None:
+        self._width, self._least_words = matching.shingle_words, matching.excerpt_words
+        shingles = arrays.window_hashes(words.hashes, self._width).view(np.int64)
+        floors, firsts = [_TEMPLATE_WEIGHT * max(own.values()) for own in weights], {}
+        for start in words.window_starts(self._width):
+            item, shingle = words.owners[start], shingles[start]
+            if weights[item][shingle] > floors[item]:
+                firsts.setdefault((item, shingle), start)
+        starts = np.array(list(firsts.values()))
+        self._shingles = shingles[starts]
+        self._items, self._positions = words.owners[starts], words.positions[starts]
+        slots = self._shingles % _SHINGLE_SLOTS
+        self._filed = arrays.Postings(slots, np.arange(len(starts)), _SHINGLE_SLOTS)
+
+    def find(self, words: arrays.Tokens, shingles: np.ndarray) -> Iterator[tuple[int, int, int]]:
+        """A text, an item of which it holds a long stretch, and where that item would begin."""
+        starts = words.window_starts(self._width)
+        slots = shingles[starts] % _SHINGLE_SLOTS
+        starts, found = np.repeat(starts, self._filed.sizes[slots]), self._filed.of(slots)
+        equal = np.flatnonzero(shingles[starts] == self._shingles[found])
+        by_item = equal[np.argsort(self._items[found[equal]], kind="stable")]
+        starts, found = starts[by_item], found[by_item]
+
+        texts, items = words.owners[starts], self._items[found]
+        gaps = np.cumsum(np.diff(starts, prepend=0) > self._width)
+        stretches = arrays.group_offsets(texts, items, gaps)
+        firsts, lasts = stretches[:-1], stretches[1:] - 1
+        long = firsts[starts[lasts] + self._width - starts[firsts] >= self._least_words]
+        columns = texts, items, starts - self._positions[found]
+        return zip(*(column[long].tolist() for column in columns))
+
+
 class _ItemIndex:
     """One shard of the benchmark, ready for searching."""
 
@@ -172,12 +218,14 @@ class _ItemIndex:
         self._matching, self._sizes = matching, words.sizes.tolist()
         self._ids = [item.item_id for item in items]
         self._weights = [dict(item.shingles) for item in items]
+        self._excerpts = _Excerpts(words, self._weights, matching)
 
     def quotations(self, texts: pa.Array) -> Iterator[tuple[int, int | None, float]]:
         """The index of the text, the item's id and the similarity of each verified candidate."""
         words, width = _plain_words(texts), self._matching.shingle_words
         shingles = arrays.window_hashes(words.hashes, width).view(np.int64)
-        for text, item, beginning in set(self._candidates(words)):
+        excerpts = set(self._excerpts.find(words, shingles))
+        for text, item, beginning in excerpts.union(self._candidates(words)):
             # The passage has room for words that were put into the quotation.
             size, weights = self._sizes[item], self._weights[item]
             start = max(beginning - size // 4, words.offsets[text])
@@ -185,7 +233,7 @@ class _ItemIndex:
             passage = set(shingles[start : end - width + 1].tolist())
             held = sum(weight for shingle, weight in weights.items() if shingle in passage)
             similarity = round(held / sum(weights.values()), 9)
-            if similarity >= self._matching.min_similarity:
+            if similarity >= self._matching.min_similarity or (text, item, beginning) in excerpts:
                 yield text, self._ids[item], similarity
 
     def _candidates(self, words: arrays.Tokens) -> Iterator[tuple[int, int, int]]:

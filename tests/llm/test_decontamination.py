@@ -7,7 +7,7 @@ import pytest
 from feedhouse.llm import arrays, queries
 from feedhouse.llm.decontamination import find_contamination
 from feedhouse.llm.simhash import HammingIndex, WindowSimHash, word_weights
-from tests.llm.samples import ODD_TEXTS, Prose, by_id, documents
+from tests.llm.samples import ODD_TEXTS, Prose, by_id, documents, windows_of
 from tests.samples import frame
 
 ITEMS = "item_id long, text string"
@@ -37,13 +37,16 @@ def test_exact_quotations_are_found_at_every_length_and_offset(spark, shard_word
     prose = Prose()
     items = [prose.words(size) for size in (*range(5, 70), 300, 6000)]
     quoting = [f"{prose.words(n % 13)} {item} {prose.words(n % 3)}" for n, item in enumerate(items)]
-    clean = [prose.words(300), items[40][:100], items[40][100:], *ODD_TEXTS]
-    texts = [*quoting, f"{items[9]} {prose.words(40_000)} {items[3]}", *clean]
+    parts, shingles = [items[40][:100], items[40][100:]], windows_of(items[40].split(), 5)
+    held = [sum(shingle in shingles for shingle in windows_of(part.split(), 5)) for part in parts]
+    clean = [prose.words(300), *(" ".join(part.split()[:12]) for part in parts), *ODD_TEXTS]
+    texts = [*quoting, f"{items[9]} {prose.words(40_000)} {items[3]}", *parts, *clean]
     benchmark = frame(spark, ITEMS, enumerate(items))
     result = find_contamination(documents(spark, texts), benchmark, shard_words=shard_words)
     assert by_id(result, "contaminated", "item_ids", "similarity") == [
         *((True, [at], 1.0) for at in range(len(items))),
         (True, [3, 9], 1.0),
+        *((True, [40], pytest.approx(count / len(shingles))) for count in held),
         *[(False, [], None)] * len(clean),
     ]
 
@@ -59,6 +62,31 @@ def test_respelled_and_lightly_edited_quotations_are_found(spark):
     assert all(found[:100]) and sum(found[100:200]) >= 95 and not any(found[200:])
 
 
+def test_excerpts_of_thirteen_words_are_found_anywhere_in_an_item(spark):
+    prose = Prose()
+    items = [prose.words(size) for size in (30, 59, 300)]
+    cuts = [
+        (no, excerpt) for no, item in enumerate(items) for excerpt in windows_of(item.split(), 13)
+    ]
+    quoting = [f"{prose.words(at % 7)} {' '.join(cut)}" for at, (_, cut) in enumerate(cuts)]
+    shorter = [" ".join(cut[:12]) for _, cut in cuts]
+    scattered = [" ".join([*cut[:7], prose.word(), *cut[7:]]) for _, cut in cuts]
+    docs = documents(spark, [*quoting, *shorter, *scattered])
+    result = find_contamination(docs, frame(spark, ITEMS, enumerate(items)))
+    assert by_id(result, "item_ids", "similarity") == [
+        *(([no], pytest.approx(9 / (len(items[no].split()) - 4))) for no, _ in cuts),
+        *[([], None)] * (2 * len(cuts)),
+    ]
+
+
+def test_an_excerpt_that_a_few_items_share_names_them_all(spark):
+    prose = Prose()
+    story = prose.words(20)
+    items = [f"{story if no < 4 else ''} {prose.words(40)}" for no in range(100)]
+    result = find_contamination(documents(spark, [story]), frame(spark, ITEMS, enumerate(items)))
+    assert by_id(result, "item_ids") == [[0, 1, 2, 3]]
+
+
 def test_a_shared_template_and_odd_items_convict_nobody(spark):
     prose = Prose()
     template, unnamed = prose.words(60), prose.words(20)

@@ -43,6 +43,17 @@ def test_the_decisions_of_every_stage_take_effect(spark, folder):
     ]
 
 
+def test_a_quotation_that_lost_a_repeated_line_is_still_dropped(spark, tmp_path):
+    prose = Prose()
+    shapes = (20, 25, 6), (8, 25, 8)
+    items = ["\n".join(map(prose.words, line_words)) for line_words in shapes]
+    quoting = [f"{prose.words(60)} {item} {prose.words(60)}" for item in items * 2]
+    benchmark = frame(spark, "item_id long, text string", enumerate(items))
+    benchmark.write.parquet(f"{tmp_path}/benchmark.parquet")
+    documents(spark, [prose.words(100), *quoting]).write.parquet(f"{tmp_path}/documents.parquet")
+    assert by_id(corpus_pipeline.run(spark, str(tmp_path)), "doc_id") == [0]
+
+
 @pytest.mark.parametrize(
     ("stage", "kept_ids"),
     [
