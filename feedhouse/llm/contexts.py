@@ -1,7 +1,7 @@
-"""The frequent contexts of a corpus, where a context is the words before a token.
+"""The contexts of a corpus and what follows them, where a context is the words before a token.
 
 They form a tree in which a context's parent lacks its earliest word. Tokens and contexts are known
-by 64-bit hashes.
+by 64-bit hashes, and a token after a context by a key, the exclusive or of the two.
 """
 
 from __future__ import annotations
@@ -9,20 +9,22 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedhouse.llm import arrays
 from feedhouse.llm.batches import Batches, Columns, map_batches, summed, text_slices
-from feedhouse.llm.corpus import steps
 
-# The number, and also the hash, of the empty context.
+# The hash of the empty context.
 ROOT = 0
 
 _START, _END = arrays.mix(np.array([1, 2]))
+_MOST_SIEVE_WORDS = 1 << 23
+# Where in a hash its three bits in a sieve's word are read, and where that word is.
+_BIT_SHIFTS, _WORD_SHIFT = (0, 6, 12), 18
 
 
 class Symbols:
@@ -34,81 +36,62 @@ class Symbols:
         self.offsets = arrays.offsets_of(words.sizes + 1)
         self._positions = arrays.ordinals(words.sizes + 1)
 
-    def extend(self, contexts: np.ndarray, at: np.ndarray, depth: int) -> np.ndarray:
-        """Lengthen the contexts of some tokens to this depth. Starts fill in before a text."""
-        earlier = self.hashes.take(at - depth, mode="clip")
-        earlier[self._positions[at] < depth] = _START
-        return arrays.mix(contexts.view(np.uint64) + earlier).view(np.int64)
-
-
-class ContextTree:
-    """The ``hashes`` and ``parents`` of nodes, numbered so that parents come before children."""
-
-    def __init__(self, found: pd.DataFrame) -> None:
-        found = found.sort_values(["depth", "context"])
-        self.hashes = np.append(ROOT, found.context.to_numpy(np.int64))
-        self._index = pd.Index(self.hashes)
-        self.parents = self._index.get_indexer(np.append(ROOT, found.parent.to_numpy(np.int64)))
-
-    @classmethod
-    def of(cls, texts: DataFrame, min_share: float, max_depth: int) -> ContextTree:
-        """All contexts that precede such a share of the tokens; ``2 / min_share`` a depth at most.
-
-        Each slice of text reports its contexts that have half the share. What goes unreported is
-        less than half the share of the corpus, so a frequent context is reported for the rest.
-        """
-
-        def report(batches: Batches) -> Iterator[Columns]:
-            return summed(
-                table
-                for batch in text_slices(batches)
-                for table in _common_contexts(Symbols(batch["text"]), min_share / 2, max_depth)
-            )
-
-        reports = map_batches(texts, report, "context long, parent long, depth int, count long")
-        totals = reports.groupBy("context", "parent", "depth").agg(F.sum("count").alias("count"))
-        with steps(texts.sparkSession) as keep:
-            totals = keep(totals)
-            tokens = totals.where(F.col("depth") == 0).agg(F.sum("count")).first()[0] or 0
-            found = totals.where((F.col("depth") > 0) & (F.col("count") >= min_share / 2 * tokens))
-            return cls(found.toArrow().to_pandas())
-
-    def descend(self, symbols: Symbols) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """For each depth from the root on, the tokens that have a context there and its node."""
-        at, depth = np.arange(len(symbols.hashes)), 0
-        nodes = np.full(len(at), ROOT)
-        while len(at):
-            yield at, nodes
-            depth += 1
-            nodes = self._index.get_indexer(symbols.extend(self.hashes[nodes], at, depth))
-            at, nodes = at[nodes >= 0], nodes[nodes >= 0]
-
-    def count_followers(self, texts: DataFrame) -> DataFrame:
-        """The ``count`` of each ``token`` after each ``node``."""
-
-        def occurrences(batches: Batches) -> Iterator[pa.Table]:
-            for batch in text_slices(batches):
-                symbols = Symbols(batch["text"])
-                for at, nodes in self.descend(symbols):
-                    tokens = symbols.hashes[at].view(np.int64)
-                    yield pa.table({"node": nodes, "token": tokens, "count": np.ones_like(at)})
-
-        def tally(batches: Batches) -> Iterator[Columns]:
-            return summed(occurrences(batches))
-
-        seen = map_batches(texts, tally, "node int, token long, count long")
-        return seen.groupBy("node", "token").agg(F.sum("count").alias("count"))
-
-
-def _common_contexts(symbols: Symbols, share: float, max_depth: int) -> Iterator[pa.Table]:
-    at = np.arange(len(symbols.hashes))
-    parents = contexts = np.full(len(at), ROOT)
-    for depth in range(max_depth + 1):
-        codes, distinct = pd.factorize(contexts)
-        counts, parent_of = np.bincount(codes), np.zeros_like(distinct)
-        parent_of[codes] = parents
-        is_common = counts >= share * len(symbols.hashes)
-        node = {"context": distinct, "parent": parent_of, "depth": np.full(len(counts), depth)}
-        yield pa.table({**node, "count": counts}).filter(is_common)
-        at, parents = at[is_common[codes]], contexts[is_common[codes]]
-        contexts = symbols.extend(parents, at, depth + 1)
+    def contexts(self, max_depth: int) -> list[np.ndarray]:
+        """Each token's context at each depth from the root on. Starts fill in before a text."""
+        levels = [np.full(len(self.hashes), ROOT)]
+        for depth in range(1, max_depth + 1):
+            earlier = np.where(self._positions < depth, _START, np.roll(self.hashes, depth))
+            levels.append(arrays.mix(levels[-1].view(np.uint64) + earlier).view(np.int64))
+        return levels
+
+
+class Sieve:
+    """A Bloom filter of 64 MB at most over a column of hashes. None of them fails to pass."""
+
+    def __init__(self, hashes: DataFrame) -> None:
+        size = min(1 << (hashes.count() // 3).bit_length(), _MOST_SIEVE_WORDS)
+        word = F.shiftright("hash", _WORD_SHIFT).bitwiseAND(size - 1).alias("word")
+        bits = " | ".join(f"shiftleft(1L, int(shiftright(hash, {by}) & 63))" for by in _BIT_SHIFTS)
+        filled = hashes.toDF("hash").groupBy(word).agg(F.expr(f"bit_or({bits}) AS bits")).toArrow()
+        self._words = np.zeros(size, np.int64)
+        self._words[filled["word"].to_numpy()] = filled["bits"].to_numpy()
+
+    def passes(self, hashes: np.ndarray) -> np.ndarray:
+        """Which of some hashes may be in the column."""
+        words = self._words[(hashes >> _WORD_SHIFT) & (len(self._words) - 1)]
+        first, second, third = (words >> ((hashes >> by) & 63) for by in _BIT_SHIFTS)
+        return (first & second & third & 1).astype(bool)
+
+
+def follower_key(context: str = "context") -> Column:
+    """The key of ``token`` after a context."""
+    return F.col("token").bitwiseXOR(F.col(context))
+
+
+def count_followers(texts: DataFrame, depth: int, sieve: Broadcast | None = None) -> DataFrame:
+    """The ``count`` of each ``token`` after each ``context`` of a depth, with its ``parent``.
+
+    A context occurs as often as its last word follows its other words. So a :class:`Sieve` of the
+    frequent keys of the depth before spares most rare contexts, and leaves all others whole.
+    """
+
+    def occurrences(batches: Batches) -> Iterator[pa.Table]:
+        for batch in text_slices(batches):
+            symbols = Symbols(batch["text"])
+            tokens, levels = symbols.hashes.view(np.int64), symbols.contexts(depth)
+            parents = levels[max(depth - 1, 0)]
+            columns = {"context": levels[depth], "parent": parents, "token": tokens}
+            table = pa.table({**columns, "count": np.ones_like(tokens)})
+            if sieve is not None:
+                is_wanted = np.roll(sieve.value.passes(parents ^ tokens), 1)
+                is_wanted[symbols.offsets[:-1]] = True
+                table = table.filter(is_wanted)
+            yield table
+
+    def tally(batches: Batches) -> Iterator[Columns]:
+        return summed(occurrences(batches))
+
+    # The tasks have added up what repeats often. Spark's partial sums would only spill the rest.
+    seen = map_batches(texts, tally, "context long, parent long, token long, count long")
+    groups = seen.repartition("context", "token").groupBy("context", "parent", "token")
+    return groups.agg(F.sum("count").alias("count"))

@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedhouse.operators.joins import fits_broadcast
+
 
 def most_frequent(rows: DataFrame, count: str, most_rows: int) -> DataFrame:
     """The rows above the lowest level of ``count`` that leaves no more than ``most_rows``.
@@ -17,3 +19,17 @@ def most_frequent(rows: DataFrame, count: str, most_rows: int) -> DataFrame:
             break
         lowest = value
     return rows.where(level >= F.lit(lowest))
+
+
+def join_frequent_first(
+    rows: DataFrame, lookup: DataFrame, key: str, count: str, most_rows: int
+) -> DataFrame:
+    """An inner join that broadcasts the frequent keys, so that only rows of rare ones are shuffled.
+
+    The lookup has each key once, with a ``count`` that bounds its number of rows.
+    """
+    if fits_broadcast(lookup):
+        return rows.join(F.broadcast(lookup), key)
+    head = most_frequent(lookup, count, most_rows)
+    rare = rows.join(F.broadcast(head.select(key)), key, "left_anti")
+    return rows.join(F.broadcast(head), key).unionByName(rare.join(lookup, key))

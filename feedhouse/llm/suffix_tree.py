@@ -10,9 +10,9 @@ context would seem informative. A token is scored in the state of its longest re
 N and V count all and distinct tokens, T(s) the distinct tokens after s, and d is a discount. Both
 sum to one over the known tokens and one unknown.
 
-The contexts are bounded by their least share and are broadcast. The distributions grow with the
-corpus and stay in a table. Its columns ``uses``, ``count``, ``total`` and ``types`` are c(w),
-c(s, w), c(s) and T(s).
+Every context that occurs often enough is tested, one depth after another. States and distributions
+grow with the corpus and stay in tables, of which only the frequent heads are broadcast. The columns
+``uses``, ``count``, ``total`` and ``types`` are c(w), c(s, w), c(s) and T(s).
 """
 
 from __future__ import annotations
@@ -20,33 +20,41 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pandas as pd
-import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedhouse.functions.evaluation import estimated_bytes
 from feedhouse.llm import arrays
 from feedhouse.llm.batches import Batches, Columns, map_batches, text_slices
-from feedhouse.llm.contexts import ROOT, ContextTree, Symbols
+from feedhouse.llm.contexts import ROOT, Sieve, Symbols, count_followers, follower_key
 from feedhouse.llm.corpus import Corpus, steps, unpacked, whole_text
-from feedhouse.llm.frequent import most_frequent
+from feedhouse.llm.frequent import join_frequent_first, most_frequent
 from feedhouse.operators.joins import lookup_join
-from feedhouse.sources.workspace import materialize
+from feedhouse.sources.workspace import Keep, materialize
 
 _DISCOUNT = 0.75
-_LOOKED_UP = "row long, n_tokens long, n_known long, base double, lift double, rare array<long>"
+_LOOKED_UP = (
+    "row long, n_tokens long, n_known long, base double, lift double, rare array<long>, "
+    "unresolved array<struct<context: long, token: long>>"
+)
+# Many rare weights are joined in several parts, so that only one part's shuffle is on disk at once.
+_JOIN_PART_BYTES, _MOST_JOIN_PARTS = 1 << 27, 4
 
 
 @dataclass(frozen=True)
 class Growth:
-    """Which contexts are retained. ``min_divergence`` is in decimal digits for each token."""
+    """Which contexts are retained. ``min_divergence`` is in decimal digits for each token.
+
+    For a smaller tree, a caller can also ask that a context precede ``min_share`` of all tokens.
+    """
 
     max_depth: int = 3
-    min_share: float = 2e-4
+    min_share: float = 0.0
     min_count: int = 10
     min_divergence: float = 0.01
 
@@ -55,68 +63,62 @@ class Growth:
 class SuffixTreeModel:
     """A fitted tree, in which scoring is a sum over lookups.
 
-    A log probability is that of an ``unknown`` token, plus the state's ``backoff``, plus the
-    ``weights`` that the token has at the root and in the state if it was seen there.
+    A log probability is that of an ``unknown`` token, plus the state's backoff, plus the
+    ``weights`` that the token has at the root and in the state if it was seen there. Each of the
+    ``states`` has a ``fallback``, its longest retained suffix, and a ``step`` from that one's
+    backoff to its own.
     """
 
-    tree: ContextTree
-    state_of: np.ndarray
-    backoff: np.ndarray
+    states: DataFrame
     weights: DataFrame
+    max_depth: int
     train_tokens: int
     unknown: float
 
     @classmethod
-    def fit(cls, docs: DataFrame, growth: Growth = Growth()) -> SuffixTreeModel:
+    def fit(
+        cls, docs: DataFrame, growth: Growth = Growth(), broadcast_rows: int = 200_000
+    ) -> SuffixTreeModel:
         """Learn from all texts. Tokens are words with A to Z in lower case, and then one end.
 
         A null or empty text gives just the end, and a repeated row counts again. Without texts, all
-        tokens are the one unknown and have probability 1.
+        tokens are the one unknown and have probability 1. ``broadcast_rows`` bounds the heads of
+        large tables that are broadcast, and has no effect on the result.
         """
-        spark, texts = docs.sparkSession, docs.select(whole_text("text").alias("text"))
-        tree = ContextTree.of(texts, growth.min_share, growth.max_depth)
-        with steps(spark) as keep:
-            counts = keep(tree.count_followers(texts))
-            nodes = _node_sizes(tree, counts)
-            tokens = int(nodes.total[ROOT])
-            mass = tokens + (int(nodes.types[ROOT]) + 1) / 2
-
-            least = max(growth.min_share * tokens, growth.min_count, 2)
-            frequent = nodes[(nodes.node != ROOT) & (nodes.total >= least)]
-            described = spark.createDataFrame(pa.Table.from_pandas(frequent, preserve_index=False))
-            is_root = F.col("node") == ROOT
-            vocabulary = counts.where(is_root).select("token", F.col("count").alias("uses"))
-            # A token has one row for each context at most, so no key of this join is unbounded.
-            followers = keep(counts.where(~is_root).join(vocabulary, "token"))
-            followers = followers.join(F.broadcast(described), "node")
-
-            retained = _divergent(followers, mass, growth.min_divergence)
-            in_states = followers.where(F.col("node").isin(retained))
-            weights = materialize(_weights(vocabulary, in_states, mass))
-        return cls(tree, *_states(nodes, retained), weights, tokens, math.log10(0.5 / mass))
+        texts = docs.select(whole_text("text").alias("text"))
+        with steps(docs.sparkSession) as keep:
+            tree = _GrowingTree(texts, growth, broadcast_rows, keep)
+            for depth in range(1, growth.max_depth + 1):
+                tree.grow(depth)
+        step = (_backoff() - F.col("fallback_backoff")).alias("step")
+        retained = reduce(DataFrame.unionByName, tree.levels).where("retained")
+        states = retained.select("context", "total", "fallback", step)
+        weights = reduce(DataFrame.union, tree.weights).toDF("key", "weight", "count", "is_root")
+        return cls(states, weights, growth.max_depth, tree.tokens, math.log10(0.5 / tree.mass))
 
     def score(self, docs: DataFrame, broadcast_rows: int = 400_000) -> DataFrame:
         """Add ``n_tokens``, ``n_known`` and the log10 probabilities ``score`` and ``base_score``.
 
         The base is the root's alone. A null or empty text has one token, the end; see
-        :mod:`feedhouse.llm.corpus` for other odd input. The most frequent weights, at most
-        ``broadcast_rows``, are looked up in the reading tasks and the others by a join.
+        :mod:`feedhouse.llm.corpus` for other odd input. The most frequent states and weights, at
+        most ``broadcast_rows`` of each, are looked up in the reading tasks and the others by joins.
         """
         corpus = Corpus(docs)
-        head = most_frequent(self.weights, "count", broadcast_rows).select("key", "weight")
-        frequent = head.toArrow().to_pandas().groupby("key").weight.sum()
-        tables = self.tree, self.state_of, self.backoff, frequent
-        look_up = partial(_look_up, corpus.spark.sparkContext.broadcast(tables))
+        tables = (
+            _head(self.states, "context", "step", "total", broadcast_rows),
+            _head(self.weights, "key", "weight", "count", broadcast_rows),
+            Sieve(self.states.select("context")),
+        )
+        look_up = partial(_look_up, corpus.spark.sparkContext.broadcast(tables), self.max_depth)
         with steps(corpus.spark) as keep:
             partial_sums = keep(map_batches(corpus.texts, look_up, _LOOKED_UP))
-            rare = partial_sums.select("row", F.explode("rare").alias("key"))
-            is_root, weight = F.col("is_root").cast("long"), F.col("weight")
-            rest = lookup_join(rare, self.weights, "key").select(
-                "row", F.lit(0), is_root, is_root * weight, (1 - is_root) * weight
-            )
-            terms = partial_sums.drop("rare").union(rest)
-            totals = (F.sum(name).alias(name) for name in terms.columns[1:])
-            sums = materialize(terms.groupBy("row").agg(*totals))
+            moves = keep(self._moves(partial_sums))
+            terms = [
+                partial_sums.drop("rare", "unresolved"),
+                moves.select("row", F.lit(0), F.lit(0), F.lit(0.0), "step"),
+                *map(keep, self._rare_weights(partial_sums, moves)),
+            ]
+            sums = materialize(_sums_by_row(reduce(DataFrame.union, terms)))
 
         base_score = F.col("base") + F.col("n_tokens") * self.unknown
         return unpacked(
@@ -127,64 +129,158 @@ class SuffixTreeModel:
             score=base_score + F.col("lift"),
         )
 
+    def _moves(self, partial_sums: DataFrame) -> DataFrame:
+        """Each move of a token from a fallback to a rare state, with the keys it gains and loses.
+
+        A token's moves lead from its longest broadcast state to its longest state of all.
+        """
+        unresolved = partial_sums.select("row", F.inline("unresolved"))
+        lost = F.when(F.col("fallback") != ROOT, follower_key("fallback"))
+        resolved = lookup_join(unresolved, self.states, "context")
+        return resolved.select("row", "step", follower_key().alias("gained"), lost.alias("lost"))
+
+    def _rare_weights(self, partial_sums: DataFrame, moves: DataFrame) -> Iterator[DataFrame]:
+        """Each text's sums of the weights that were not broadcast, for each part of the keys."""
+        asked = (
+            partial_sums.select("row", F.explode("rare").alias("key"), F.lit(1).alias("sign"))
+            .union(moves.select("row", "gained", F.lit(1)))
+            .union(moves.where(F.col("lost").isNotNull()).select("row", "lost", F.lit(-1)))
+        )
+        is_root, weight = F.col("is_root").cast("long"), F.col("sign") * F.col("weight")
+        parts = min(estimated_bytes(partial_sums) // _JOIN_PART_BYTES + 1, _MOST_JOIN_PARTS)
+        for part in range(parts):
+            in_part = F.pmod("key", F.lit(parts)) == part
+            found = lookup_join(asked.where(in_part), self.weights.where(in_part), "key")
+            terms = found.select("row", F.lit(0), is_root, is_root * weight, (1 - is_root) * weight)
+            yield _sums_by_row(terms.toDF("row", "n_tokens", "n_known", "base", "lift"))
+
 
-def _node_sizes(tree: ContextTree, counts: DataFrame) -> pd.DataFrame:
-    sizes = counts.groupBy("node").agg(F.sum("count").alias("total"), F.count("*").alias("types"))
-    nodes = pd.DataFrame({"context": tree.hashes, "parent": tree.parents}).reset_index(names="node")
-    return nodes.merge(sizes.toArrow().to_pandas(), "left", "node").fillna(0).astype(np.int64)
+class _GrowingTree:
+    """The tested contexts, in ``levels``, and the ``weights`` of each depth from the root on.
 
+    A weight says by how much a token is likelier at the root, or in a state, than one unseen there.
+    """
 
-def _divergent(followers: DataFrame, mass: float, least: float) -> set[int]:
-    """The nodes that predict their left-out tokens better than parent and root do, by so much."""
-    count, types = F.col("count"), F.col("types") - (F.col("count") == 1).cast("int")
-    by_root = (F.col("uses") - 0.5) / (mass - 1)
+    def __init__(self, texts: DataFrame, growth: Growth, broadcast_rows: int, keep: Keep) -> None:
+        self._texts, self._growth, self._keep = texts, growth, keep
+        self._join = partial(join_frequent_first, most_rows=broadcast_rows)
+        counts, count = materialize(count_followers(texts, 0)), F.col("count")
+        self.tokens, types = counts.agg(F.coalesce(F.sum(count), F.lit(0)), F.count("*")).first()
+        self.mass = self.tokens + (types + 1) / 2
+        self._least = max(growth.min_share * self.tokens, growth.min_count, 2)
+        self._vocabulary = counts.select("token", count.alias("uses"))
+        self._repeated = _repeated(counts)
+
+        sizes = {"context": ROOT, "total": self.tokens, "types": types, "fallback": ROOT}
+        root = {**sizes, "fallback_backoff": 0.0, "retained": False}
+        columns = (F.lit(value).alias(name) for name, value in root.items())
+        self.levels = [texts.sparkSession.range(1, numPartitions=1).select(*columns)]
+        self.weights = [counts.select("token", F.log10(1 + 2 * count), count, F.lit(True))]
+
+    def grow(self, depth: int) -> None:
+        """Test the frequent contexts of the next depth, and weigh what follows its states."""
+        spark, count = self._texts.sparkSession, F.col("count")
+        frequent_keys = self._repeated.where(F.col("parent_count") >= self._least).select("link")
+        sieve = spark.sparkContext.broadcast(Sieve(frequent_keys))
+        with steps(spark) as keep:
+            counts = keep(count_followers(self._texts, depth, sieve))
+            sieve.destroy()
+            nodes = keep(self._frequent_contexts(counts))
+            followers = self._join(counts, self._vocabulary, "token", "uses")
+            if depth > 1:
+                linked = followers.withColumn("link", follower_key("parent")).drop("parent")
+                followers = keep(linked.join(self._repeated, "link", "left").drop("link"))
+
+            verdicts = self._verdicts(self._join(followers, nodes, "context", "total"), depth)
+            judged = nodes.join(verdicts, "context")
+            level = materialize(judged.drop("parent_total", "parent_types"))
+            in_states = self._join(followers, level, "context", "total").where("retained")
+            # The three counts take less room than the weight that follows from them.
+            key = follower_key().alias("key")
+            stored = materialize(in_states.select(key, "count", "types", "uses"))
+            if depth < self._growth.max_depth:
+                self._repeated = self._keep(_repeated(counts))
+
+        inherited = (1 + _DISCOUNT) * F.col("types") * (F.col("uses") + 0.5) / self.mass
+        weight = F.log10(1 + (count - _DISCOUNT) / inherited)
+        self.levels.append(level)
+        self.weights.append(stored.select("key", weight, count, F.lit(False)))
+
+    def _frequent_contexts(self, counts: DataFrame) -> DataFrame:
+        """Each frequent ``context`` with its own and its parent's sizes, and its fallback."""
+        retained = F.col("retained")
+        parents = self.levels[-1].select(
+            *("context", "total", "types"),
+            F.when(retained, F.col("context")).otherwise(F.col("fallback").cast("long")),
+            F.when(retained, _backoff()).otherwise(F.col("fallback_backoff")),
+        )
+        names = "parent", "parent_total", "parent_types", "fallback", "fallback_backoff"
+        sizes = F.sum("count").alias("total"), F.count("*").alias("types")
+        nodes = counts.groupBy("context", "parent").agg(*sizes).where(F.col("total") >= self._least)
+        return nodes.join(parents.toDF(*names), "parent").drop("parent")
+
+    def _verdicts(self, followers: DataFrame, depth: int) -> DataFrame:
+        """Whether each context predicts its left-out tokens enough better than parent and root."""
+        count, by_root = F.col("count"), (F.col("uses") - 0.5) / (self.mass - 1)
+        own, rivals = _left_out(count, F.col("total"), F.col("types"), by_root), [by_root]
+        if depth > 1:
+            # What follows a context also follows its parent: once, unless it is listed as repeated.
+            seen = F.coalesce("parent_count", F.lit(1))
+            rivals.append(_left_out(seen, F.col("parent_total"), F.col("parent_types"), by_root))
+        divergences = (F.sum(count * F.log10(own / rival)) / F.sum(count) for rival in rivals)
+        retained = F.array_min(F.array(*divergences)) >= self._growth.min_divergence
+        return followers.groupBy("context").agg(retained.alias("retained"))
+
+
+def _repeated(counts: DataFrame) -> DataFrame:
+    """The keys that occur more than once, named as the next depth looks them up."""
+    repeated = counts.where(F.col("count") > 1)
+    return repeated.select(follower_key().alias("link"), F.col("count").alias("parent_count"))
+
+
+def _left_out(count: Column, total: Column, types: Column, by_root: Column) -> Column:
+    """A token's probability after a context, had one of its occurrences there not been seen."""
+    types = types - (count == 1).cast("int")
     discounted = F.greatest(count - 1 - _DISCOUNT, F.lit(0.0))
-    own = (discounted + (1 + _DISCOUNT) * types * by_root) / (F.col("total") - 1 + types)
-    left_out = followers.withColumn("own", own)
-
-    against_root = left_out.withColumns({"parent": F.lit(ROOT), "rival": by_root})
-    parents = left_out.select(F.col("node").alias("parent"), "token", F.col("own").alias("rival"))
-    against_parent = left_out.where(F.col("parent") != ROOT).join(parents, ["parent", "token"])
-    contests = against_root.unionByName(against_parent).groupBy("node", "parent")
-    divergence = F.sum(count * F.log10(F.col("own") / F.col("rival"))) / F.sum(count)
-    results = contests.agg(divergence.alias("divergence")).collect()
-    return {row.node for row in results} - {row.node for row in results if row.divergence < least}
-
-
-def _weights(vocabulary: DataFrame, followers: DataFrame, mass: float) -> DataFrame:
-    """By how much each token is likelier at the root, and in a state, than one unseen there."""
-    uses, count = F.col("uses"), F.col("count")
-    at_root = vocabulary.select("token", F.log10(1 + 2 * uses), uses, F.lit(True))
-    inherited = (1 + _DISCOUNT) * F.col("types") * (uses + 0.5) / mass
-    key = F.col("token").bitwiseXOR(F.col("context"))
-    weight = F.log10(1 + (count - _DISCOUNT) / inherited)
-    in_states = followers.select(key, weight, count, F.lit(False))
-    return at_root.union(in_states).toDF("key", "weight", "count", "is_root")
-
-
-def _states(nodes: pd.DataFrame, retained: set[int]) -> tuple[np.ndarray, np.ndarray]:
-    """Each node's longest retained suffix, and each state's log share for the root's estimate."""
-    state_of, backoff = np.full(len(nodes), ROOT), np.zeros(len(nodes))
-    for node, parent, total, types in zip(nodes.node, nodes.parent, nodes.total, nodes.types):
-        if node in retained:
-            backoff[node] = math.log10((1 + _DISCOUNT) * types / (total + types))
-        state_of[node] = node if node in retained else state_of[parent]
-    return state_of, backoff
-
-
-def _look_up(tables: Broadcast, batches: Batches) -> Iterator[Columns]:
-    """Each text's sums of the frequent weights, and the keys of the ``rare`` ones."""
-    tree, state_of, backoff, frequent = tables.value
-    weight_or_zero = np.append(frequent.to_numpy(), 0.0)
+    return (discounted + (1 + _DISCOUNT) * types * by_root) / (total - 1 + types)
+
+
+def _backoff() -> Column:
+    """A state's log share for the root's estimate; null for the root of an empty corpus."""
+    types = F.col("types")
+    return F.log10(F.try_divide((1 + _DISCOUNT) * types, F.col("total") + types))
+
+
+def _head(table: DataFrame, key: str, value: str, count: str, most_rows: int) -> pd.Series:
+    head = most_frequent(table, count, most_rows).select(key, value)
+    return head.toArrow().to_pandas().groupby(key)[value].sum()
+
+
+def _sums_by_row(terms: DataFrame) -> DataFrame:
+    return terms.groupBy("row").agg(*(F.sum(name).alias(name) for name in terms.columns[1:]))
+
+
+def _look_up(tables: Broadcast, max_depth: int, batches: Batches) -> Iterator[Columns]:
+    """Each text's sums in the frequent states, its ``rare`` keys and ``unresolved`` contexts."""
+    state_steps, frequent, sieve = tables.value
+    step_of, weight_or_zero = state_steps.to_numpy(), np.append(frequent.to_numpy(), 0.0)
     for batch in text_slices(batches):
         symbols = Symbols(batch["text"])
-        states = np.full(len(symbols.hashes), ROOT)
-        for at, nodes in tree.descend(symbols):
-            states[at] = state_of[nodes]
+        tokens, levels = symbols.hashes.view(np.int64), np.array(symbols.contexts(max_depth))
+        states, backoff = np.full(len(tokens), ROOT), np.zeros(len(tokens))
+        is_unresolved = np.zeros((len(tokens), len(levels)), bool)
+        for depth, contexts in enumerate(levels[1:], 1):
+            at = np.flatnonzero(sieve.passes(contexts))
+            nodes = state_steps.index.get_indexer(contexts[at])
+            is_unresolved[at[nodes < 0], depth] = True
+            at, nodes = at[nodes >= 0], nodes[nodes >= 0]
+            states[at] = contexts[at]
+            backoff[at] += step_of[nodes]
+        at, depths = np.nonzero(is_unresolved)
+        unresolved = arrays.struct(context=levels[depths, at], token=tokens[at])
 
         # Each token has a key at the root, and another in its state unless that is the root.
-        tokens = symbols.hashes.view(np.int64)
-        keys = np.column_stack([tokens, tokens ^ tree.hashes[states]])
+        keys = np.column_stack([tokens, tokens ^ states])
         is_needed = np.column_stack([np.ones(len(states), bool), states != ROOT])
         found = np.full(keys.shape, -1)
         found[is_needed] = frequent.index.get_indexer(keys[is_needed])
@@ -194,6 +290,7 @@ def _look_up(tables: Broadcast, batches: Batches) -> Iterator[Columns]:
             np.diff(symbols.offsets),
             arrays.sums(found[:, 0] >= 0, symbols.offsets),
             np.add.reduceat(base, symbols.offsets[:-1]),
-            np.add.reduceat(lift + backoff[states], symbols.offsets[:-1]),
+            np.add.reduceat(lift + backoff, symbols.offsets[:-1]),
             arrays.lists(keys[is_rare], arrays.offsets_of(is_rare.ravel())[2 * symbols.offsets]),
+            arrays.lists(unresolved, at.searchsorted(symbols.offsets)),
         )

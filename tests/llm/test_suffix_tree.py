@@ -7,7 +7,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from feedhouse.llm import queries
+from feedhouse.llm import queries, suffix_tree
 from feedhouse.llm.suffix_tree import Growth, SuffixTreeModel
 from tests.llm.samples import ODD_TEXTS, ascii_lower, by_id, documents, words_of
 
@@ -90,6 +90,20 @@ def test_scores_equal_those_of_a_plain_tree(spark, without_broadcast):
         assert found == list(map(plain.scores, scored))
 
 
+def test_rare_contexts_of_a_large_corpus_are_states_too(spark, without_broadcast, monkeypatch):
+    monkeypatch.setattr(suffix_tree, "_JOIN_PART_BYTES", 1)
+    draw = random.Random(2)
+    training = [*(chain_text(draw) for _ in range(300)), *["a rare phrase"] * 10, "pad " * 200_000]
+    scored = ["so rare phrase", *(chain_text(draw) for _ in range(30))]
+    plain = PlainTree(training, Growth(min_share=0))
+    assert ("rare",) in plain.states and plain.totals[("rare",)] < 5e-5 * plain.totals[()]
+    model = SuffixTreeModel.fit(documents(spark, training), broadcast_rows=20)
+    result = model.score(documents(spark, scored), broadcast_rows=20)
+    found = by_id(result, "n_tokens", "n_known", "base_score", "score")
+    assert found == list(map(plain.scores, scored))
+    assert model.states.count() == len(plain.states - {()})
+
+
 def test_every_state_of_the_plain_tree_is_a_distribution():
     draw = random.Random(1)
     plain = PlainTree([chain_text(draw) for _ in range(100)], Growth())
