@@ -20,6 +20,8 @@ LINE = ("row", "number")
 PARITY_WORDS = [f"parity_{word}" for word in range(32)]
 
 _EMPTY_BIN = -1
+# With no more shingles than this, the bands of one permutation overlap too much to be relied on.
+_FEW_SHINGLES = 20
 
 # In the Arrow form, an integer holds the index of a line above this many bits of a shingle's hash.
 _HASH_BITS = 44
@@ -35,6 +37,9 @@ class LineSimilarity:
     separate permutations, each row of a band agrees about as often as the lines are similar. With
     the defaults, a pair that just reaches the threshold shares a band in 99% of cases.
 
+    Such a band is nearly the whole set of a line with few shingles. So these lines, and all that
+    are small enough to be similar to one, also get bands with a separate permutation for each row.
+
     A line is its document's ``row``, its ``number`` and its ``text``.
     """
 
@@ -48,20 +53,11 @@ class LineSimilarity:
         return (100 + self.percent) * differing <= (100 - self.percent) * total
 
     def buckets(self, lines: DataFrame) -> DataFrame:
-        """Each ``row`` and ``number`` with a ``bucket`` for each band unlike the next.
+        """Each ``row`` and ``number`` with a ``bucket`` for each of its bands.
 
         If the lines are partitioned by ``row``, nothing is shuffled.
         """
-        rows, bins = self.band_rows, self.bands * self.band_rows
-        rings = self._signatures(lines).select(*LINE, F.concat("minima", "minima").alias("ring"))
-        # The generator reads the ring, or Spark would build it anew for every band.
-        starts = F.sequence(F.lit(1), F.size("ring") - bins, F.lit(rows))
-        bands = rings.withColumn("start", F.explode(starts))
-        own = F.slice("ring", "start", rows)
-        borrowing = F.slice(F.array_remove(F.slice("ring", "start", bins), _EMPTY_BIN), 1, rows)
-        least = F.when(F.array_min(own) > _EMPTY_BIN, own).otherwise(borrowing)
-        filled = bands.where(F.array_max(own) > _EMPTY_BIN)
-        return filled.select(*LINE, F.xxhash64(least).alias("bucket"))
+        return self._ring_buckets(lines).union(self._small_set_buckets(lines))
 
     def sketches(self, lines: DataFrame) -> DataFrame:
         """Each line's number of ``shingles``, and a bitmap in which each of them flips a bit."""
@@ -84,6 +80,39 @@ class LineSimilarity:
         common = F.size("a") - F.size(F.array_except("a", "b"))
         return compute_once(pairs, **sets).where(self.is_reached(total, total - 2 * common))
 
+    @property
+    def _small_set_size(self) -> int:
+        """The most shingles that a line can have if it is similar to one with few."""
+        return _FEW_SHINGLES * 100 // max(self.percent, 1)
+
+    def _ring_buckets(self, lines: DataFrame) -> DataFrame:
+        """A bucket for each band of the one permutation that is unlike the next."""
+        rows, bins = self.band_rows, self.bands * self.band_rows
+        rings = self._signatures(lines).select(*LINE, F.concat("minima", "minima").alias("ring"))
+        # The generator reads the ring, or Spark would build it anew for every band.
+        starts = F.sequence(F.lit(1), F.size("ring") - bins, F.lit(rows))
+        bands = rings.withColumn("start", F.explode(starts))
+        own = F.slice("ring", "start", rows)
+        borrowing = F.slice(F.array_remove(F.slice("ring", "start", bins), _EMPTY_BIN), 1, rows)
+        least = F.when(F.array_min(own) > _EMPTY_BIN, own).otherwise(borrowing)
+        filled = bands.where(F.array_max(own) > _EMPTY_BIN)
+        return filled.select(*LINE, F.xxhash64(least).alias("bucket"))
+
+    def _small_set_buckets(self, lines: DataFrame) -> DataFrame:
+        """A bucket for each band of separate permutations, for the lines with small sets."""
+        most, shingles = self._small_set_size, self._shingle_set("text")
+        # A long line has a small set only if it repeats itself, which its beginning already shows.
+        beginning = self._shingle_set(F.substring("text", 1, most + self.shingle_chars))
+        small = lines.where(F.when(F.size(beginning) <= most, F.size(shingles) <= most))
+        bands = F.explode(F.sequence(F.lit(1), F.lit(self.bands)))
+        banded = compute_once(small, shingles=shingles).withColumn("band", bands)
+
+        def least(row: int) -> Column:
+            permuted = F.transform("shingles", lambda one: F.xxhash64(one, "band", F.lit(row)))
+            return F.array_min(permuted)
+
+        return banded.select(*LINE, F.xxhash64(*map(least, range(self.band_rows))).alias("bucket"))
+
     def _signatures(self, lines: DataFrame) -> DataFrame:
         """Each ``row`` and ``number`` with the ``minima`` of its bins.
 
@@ -103,7 +132,7 @@ class LineSimilarity:
         minima = F.array(*(F.coalesce(value, F.lit(_EMPTY_BIN)) for value in least))
         return shingles.groupBy(*LINE, "spread").agg(minima.alias("minima"))
 
-    def _shingle_set(self, text: str) -> Column:
+    def _shingle_set(self, text: Column | str) -> Column:
         """The distinct hashes of all shingles."""
 
         def hashes(encoded: Column) -> Column:
@@ -160,7 +189,21 @@ class ArrowLineSimilarity(LineSimilarity):
         steps = arcs[:, :-1][is_filled][:, None] - offsets[owners] + np.arange(self.band_rows)
         least = shingles[offsets[owners] + steps % np.diff(offsets)[owners]]
         buckets = arrays.mix(least - (owners << _HASH_BITS)).sum(axis=1).view(np.int64)
-        return arrays.lists(buckets, arrays.offsets_of(is_filled.sum(axis=1)))
+
+        sizes, counts = np.diff(offsets), is_filled.sum(axis=1)
+        is_small = sizes <= self._small_set_size
+        small_sets = shingles[np.repeat(is_small, sizes)] % (1 << _HASH_BITS)
+        places = np.repeat(np.cumsum(counts)[is_small], self.bands)
+        buckets = np.insert(buckets, places, self._small_set_bands(small_sets, sizes[is_small]))
+        return arrays.lists(buckets, arrays.offsets_of(counts + self.bands * is_small))
+
+    def _small_set_bands(self, shingles: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """The bands of separate permutations, for each of some consecutive sets in turn."""
+        firsts, bands = arrays.offsets_of(sizes)[:-1], np.zeros((len(sizes), self.bands), np.uint64)
+        for no in range(self.bands * self.band_rows):
+            permuted = arrays.mix(shingles | ((no + 1) << _HASH_BITS))
+            bands[:, no // self.band_rows] += np.minimum.reduceat(permuted, firsts)
+        return bands.ravel().view(np.int64)
 
     def _sketches_of(self, texts: pa.Array) -> pa.StructArray:
         shingles, offsets = self._sets_of(texts)

@@ -1,6 +1,7 @@
 """Fuzzy line deduplication and union-find, against comparing all pairs."""
 
 import random
+import string
 from itertools import combinations, pairwise
 
 import pytest
@@ -70,6 +71,25 @@ def test_pairs_just_over_the_threshold_are_found(spark, form):
     assert sum(map(len, found)) >= 0.98 * sum(map(len, expected)) > 200
 
 
+def threshold_pairs(length, count):
+    """Random lines, each followed by its longest extension that is still similar enough."""
+    draw, longer = random.Random(length), length + (length - 7) // 4
+    lines = ("".join(draw.choices(string.ascii_lowercase, k=longer)) for _ in range(count))
+    return [f"{line[:length]}\n{line}" for line in lines]
+
+
+@both_forms
+def test_lines_with_few_shingles_are_found_at_the_threshold(spark, form):
+    groups = [threshold_pairs(length, 500) for length in (*range(11, 21), 23, 27)]
+    periodic = [text[:8] * 10 for text in groups[0]]
+    groups += [[f"{line}\n{line}!?" for line in periodic], ["Back to top\nBack to top."]]
+    texts = [text for group in groups for text in group]
+    assert all(removed_by_all_pairs([text]) == [[1]] for text in texts)
+    found = iter(by_id(dedup_lines(documents(spark, texts), form()), "removed_lines"))
+    recalls = [sum(next(found) == [1] for _ in group) / len(group) for group in groups]
+    assert min(recalls) >= 0.98
+
+
 def test_by_default_no_step_runs_python(spark, monkeypatch, capsys):
     write, line = workspace._write_and_read, Prose().words(30)
 
