@@ -6,24 +6,30 @@ would span the table, so they are covered by several, cut at their widest gaps.
 """
 
 import math
+from functools import reduce
 from itertools import pairwise
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from feedhouse.functions.evaluation import compute_once
 from feedhouse.operators.joins import fits_broadcast
 
 MOST_RANGES = 64
 
 _BUCKETS_PER_DOUBLING = 64
 _LONGEST_NUMBER = 38
+_RANGES_IN_TURN = 4
 
 
 def within_key_ranges(rows: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     """At least the rows whose key is in the batch, chosen by a filter that reaches the scan."""
     if fits_broadcast(rows):
         return rows
-    return rows.where(_any([F.col(key).between(*ends) for ends in key_ranges(batch, key)]))
+    narrowed = rows.where(_in_any(F.col(key), _disjoint(key_ranges(batch, key))))
+    # In a join on the bare key, Spark would copy this long filter to the batch, to no effect.
+    return compute_once(narrowed, **{key: F.col(key)})
 
 
 def key_ranges(batch: DataFrame, key: str) -> list[tuple]:
@@ -54,9 +60,22 @@ def _gap(lower: Row, upper: Row) -> float:
     return upper.start - lower.end if lower.length == upper.length else math.inf
 
 
-def _any(conditions: list[Column]) -> Column:
-    """A balanced disjunction, since Spark and Parquet walk it by recursion."""
-    if len(conditions) <= 1:
-        return conditions[0] if conditions else F.lit(False)
-    middle = len(conditions) // 2
-    return _any(conditions[:middle]) | _any(conditions[middle:])
+def _disjoint(ranges: list[tuple]) -> list[tuple]:
+    """The same keys, in ranges that ascend and do not overlap."""
+    merged: list[tuple] = []
+    for least, greatest in sorted(ranges):
+        if merged and least <= merged[-1][1]:
+            merged[-1] = merged[-1][0], max(merged[-1][1], greatest)
+        else:
+            merged.append((least, greatest))
+    return merged
+
+
+def _in_any(value: Column, ranges: list[tuple]) -> Column:
+    """Whether a value lies in one of some disjoint ranges. By bisection, a row meets only a few."""
+    if len(ranges) <= _RANGES_IN_TURN:
+        return reduce(or_, (value.between(*ends) for ends in ranges), F.lit(False))
+    lower, upper = ranges[: len(ranges) // 2], ranges[len(ranges) // 2 :]
+    in_lower = (value <= lower[-1][1]) & _in_any(value, lower)
+    in_upper = (value >= upper[0][0]) & _in_any(value, upper)
+    return in_lower | in_upper

@@ -37,5 +37,14 @@ def test_the_ranges_cover_any_keys(spark, odd_keys):
     assert all(any(least <= key <= greatest for least, greatest in ranges) for key in keys)
 
 
+def test_ranges_that_overlap_as_text_pass_exactly_their_keys(spark, without_broadcast):
+    keys = [str(key) for key in (*range(20, 24), *range(215, 260), *range(3000, 9000, 61))]
+    batch = frame(spark, "id string", [(key,) for key in keys])
+    rows, ranges = spark.range(10_000).select(F.col("id").cast("string")), key_ranges(batch, "id")
+    expected = [id for id in map(str, range(10_000)) if any(a <= id <= b for a, b in ranges)]
+    assert [row.id for row in within_key_ranges(rows, batch, "id").collect()] == expected
+    assert within_key_ranges(rows, batch.limit(0), "id").isEmpty()
+
+
 def test_a_batch_without_keys_has_no_range(spark):
     assert key_ranges(frame(spark, "id long", [(None,)]), "id") == []

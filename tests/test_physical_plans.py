@@ -73,6 +73,14 @@ def test_a_batchs_key_ranges_reach_the_scan(spark, data_dir, plan_of, without_br
     assert f"PushedFilters: [Or({','.join(ranges)})]" in plan
 
 
+def test_a_join_does_not_copy_the_key_ranges_to_the_batch(spark, plan_of, without_broadcast):
+    stored = materialize(spark.range(1000))
+    batch = materialize(spark.range(0, 1000, 7))
+    found = within_key_ranges(stored, batch, "id").join(batch, "id", "left_semi")
+    assert len(re.findall(r"PushedFilters: \[.*GreaterThanOrEqual", plan_of(found))) == 1
+    assert sorted(found.collect()) == sorted(batch.collect())
+
+
 def test_the_data_tests_scan_each_relation_twice(spark, data_dir, plan_of):
     assert plan_of(declared_tests_report(spark, data_dir)).count("FileScan") == 12
 
