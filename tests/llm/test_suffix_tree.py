@@ -9,6 +9,8 @@ import pytest
 
 from feedhouse.llm import queries, suffix_tree
 from feedhouse.llm.suffix_tree import Growth, SuffixTreeModel
+from feedhouse.sources import workspace
+from feedhouse.sources.locations import Location
 from tests.llm.samples import ODD_TEXTS, ascii_lower, by_id, documents, words_of
 
 START, END = object(), object()
@@ -104,6 +106,28 @@ def test_rare_contexts_of_a_large_corpus_are_states_too(spark, without_broadcast
     assert model.states.count() == len(plain.states - {()})
 
 
+def test_the_lookups_of_a_large_corpus_are_never_all_on_disk(spark, monkeypatch):
+    draw, growth = random.Random(3), Growth(max_depth=1)
+    texts = [chain_text(draw) for _ in range(200)]
+    model = SuffixTreeModel.fit(documents(spark, texts), growth)
+    write, sizes, held = workspace._write_and_read, {}, []
+
+    def write_and_count(spark, rows, path):
+        written = write(spark, rows, path)
+        if "rare" in rows.columns:
+            sizes[path] = written.count()
+            held.append(sum(size for at, size in sizes.items() if Location(spark, at).exists()))
+        return written
+
+    monkeypatch.setattr(suffix_tree, "_JOIN_PART_BYTES", 1)
+    monkeypatch.setattr(workspace, "_write_and_read", write_and_count)
+    result = model.score(documents(spark, texts), broadcast_rows=20)
+    found = by_id(result, "n_tokens", "n_known", "base_score", "score")
+    assert found == list(map(PlainTree(texts, growth).scores, texts))
+    assert sum(sizes.values()) == len(texts)
+    assert max(held) < 0.6 * len(texts)
+
+
 def test_every_state_of_the_plain_tree_is_a_distribution():
     draw = random.Random(1)
     plain = PlainTree([chain_text(draw) for _ in range(100)], Growth())
