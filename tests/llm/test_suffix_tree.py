@@ -5,9 +5,10 @@ import random
 import zlib
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
 
-from feedhouse.llm import queries, suffix_tree
+from feedhouse.llm import arrays, contexts, queries, suffix_tree
 from feedhouse.llm.suffix_tree import Growth, SuffixTreeModel
 from feedhouse.sources import workspace
 from feedhouse.sources.locations import Location
@@ -128,6 +129,51 @@ def test_the_lookups_of_a_large_corpus_are_never_all_on_disk(spark, monkeypatch)
     assert max(held) < 0.6 * len(texts)
 
 
+def test_scores_do_not_depend_on_how_the_tree_is_dealt_out(spark, monkeypatch):
+    """Many buckets in several parts and copies, and most tokens without a code of their own."""
+    monkeypatch.setattr(contexts, "_BUCKET_TOKENS", 400)
+    monkeypatch.setattr(contexts, "most_frequent", lambda rows, *_: rows.where("count > 100"))
+    monkeypatch.setattr(suffix_tree, "_JOIN_PART_BYTES", 1)
+    draw, growth = random.Random(4), Growth(min_count=3)
+    texts = [*(chain_text(draw) for _ in range(500)), *ODD_TEXTS, "unseen " * 2000]
+    plain = PlainTree(texts[:100], growth)
+    model = SuffixTreeModel.fit(documents(spark, texts[:100]), growth, broadcast_rows=0)
+    assert model.branches.count() > 5
+    assert model.states.count() == len(plain.states - {()})
+    result = model.score(documents(spark, texts), broadcast_rows=20)
+    found = by_id(result, "n_tokens", "n_known", "base_score", "score")
+    assert found == list(map(plain.scores, texts))
+
+
+def test_rare_states_cost_no_lookup_row_for_each_token_and_depth(spark, monkeypatch):
+    draw, growth = random.Random(5), Growth(min_count=3)
+    phrases = [" ".join(f"w{no}-{at}" for at in range(10)) for no in range(100)]
+    texts = [" ".join(draw.choices(phrases, k=20)) for _ in range(50)]
+    model = SuffixTreeModel.fit(documents(spark, texts), growth)
+    write, entries = workspace._write_and_read, []
+
+    def write_and_count(spark, rows, path):
+        written = write(spark, rows, path)
+        for row in written.drop("rare").collect():
+            entries.append(1 + sum(len(value) for value in row if isinstance(value, list)))
+        return written
+
+    monkeypatch.setattr(workspace, "_write_and_read", write_and_count)
+    result = model.score(documents(spark, texts), broadcast_rows=0)
+    found = by_id(result, "n_tokens", "n_known", "base_score", "score")
+    assert found == list(map(PlainTree(texts, growth).scores, texts))
+    assert sum(entries) <= 10 * len(texts)
+
+
+def test_words_have_equal_hashes_only_if_they_are_equal():
+    draw, pieces = random.Random(6), ["abcdefgh", "hgfedcba", "a", "\0", "é", " ", "\r", "\x0e"]
+    texts = [*ODD_TEXTS[1:], *("".join(draw.choices(pieces, k=no % 40)) for no in range(2000))]
+    hashes, offsets = arrays.word_hashes(pa.array(["left out", *texts])[1:])
+    words = [word for text in texts for word in words_of(text)]
+    assert offsets.tolist() == arrays.offsets_of([len(words_of(text)) for text in texts]).tolist()
+    assert len(set(zip(words, hashes, strict=True))) == len(set(words)) == len(set(hashes))
+
+
 def test_every_state_of_the_plain_tree_is_a_distribution():
     draw = random.Random(1)
     plain = PlainTree([chain_text(draw) for _ in range(100)], Growth())
