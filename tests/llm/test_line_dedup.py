@@ -6,6 +6,7 @@ from itertools import combinations, pairwise
 
 import pytest
 
+from feedhouse.llm import queries
 from feedhouse.llm.corpus import steps
 from feedhouse.llm.line_dedup import dedup_lines
 from feedhouse.llm.line_similarity import ArrowLineSimilarity, LineSimilarity
@@ -104,6 +105,22 @@ def test_by_default_no_step_runs_python(spark, monkeypatch, capsys):
     assert not any(kind in plans for kind in ("Python", "Arrow", "Pandas"))
 
 
+def test_the_query_runs_no_python(spark, tmp_path, monkeypatch, capsys):
+    write, line = workspace._write_and_read, Prose().words(30)
+    documents(spark, [line, f"{line}."]).write.parquet(f"{tmp_path}/documents.parquet")
+
+    def explain_and_write(spark, rows, path):
+        rows.explain()
+        return write(spark, rows, path)
+
+    monkeypatch.setattr(workspace, "_write_and_read", explain_and_write)
+    result = queries.line_dedup(spark, str(tmp_path))
+    result.explain()
+    plans = capsys.readouterr().out
+    assert not any(kind in plans for kind in ("Python", "Arrow", "Pandas"))
+    assert by_id(result, "n_removed", "text") == [(0, line), (1, "")]
+
+
 def test_union_find_follows_chains_stars_and_loops(spark):
     shuffled = random.Random(0).sample(range(100, 200), 100)
     links = [*pairwise(range(40)), *pairwise(shuffled), *((999, leaf) for leaf in range(300, 400))]
