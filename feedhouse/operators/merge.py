@@ -122,16 +122,30 @@ def apply_changes(table: Table, changes: DataFrame, key: str) -> None:
         revision.commit(replacing=stale)
 
 
-def add_to_counts(table: Table, steps: DataFrame, count: str, tag: str, keep: Keep) -> DataFrame:
-    """Add to the stored counts of some groups, once only; return their ``old`` and ``new`` values.
+def add_to_counts(
+    table: Table,
+    steps: DataFrame,
+    count: str,
+    tag: str,
+    keep: Keep | None = None,
+    *,
+    touched: Collection[Partition] | None = None,
+) -> DataFrame | None:
+    """Add to the stored counts of some groups, once only.
 
     ``steps`` has a row of the table for each group. A stored row is ``updated_by`` the tag of the
     last steps that changed it, and ignores them when they come again after a failure. Groups that
-    fall to zero disappear, and only the partitions with a change are read and written.
+    fall to zero disappear, and only the ``touched`` partitions are read and written. These must
+    hold every step; naming them spares a pass over the steps.
+
+    With ``keep``, the changed groups are returned with their ``old`` and ``new`` values. Without
+    it nothing is written but the table, whose old values are then gone.
     """
     group = [name for name in table.schema.names if name not in (count, "updated_by")]
-    steps = keep(steps.select(*group, F.col(count).alias("step")).where(F.col("step") != 0))
-    touched = table.partitions_of(steps)
+    steps = steps.select(*group, F.col(count).alias("step")).where(F.col("step") != 0)
+    if touched is None:
+        steps = keep(steps) if keep else steps
+        touched = table.partitions_of(steps)
     stored = table.recovered_rows().where(table.in_partitions(touched))
 
     old = F.coalesce(count, F.lit(0))
@@ -139,9 +153,10 @@ def add_to_counts(table: Table, steps: DataFrame, count: str, tag: str, keep: Ke
     new = F.when(is_due, F.greatest(old + F.col("step"), F.lit(0))).otherwise(old)
     updated_by = F.when(is_due, tag).otherwise(F.col("updated_by")).alias("updated_by")
     joined = stored.join(steps, group, "full")
-    counts = keep(joined.select(*group, old.alias("old"), new.alias("new"), updated_by))
+    counts = joined.select(*group, old.alias("old"), new.alias("new"), updated_by)
+    counts = keep(counts) if keep else counts
     table.revise(counts.where(F.col("new") > 0).withColumnRenamed("new", count), replacing=touched)
-    return counts.where(F.col("old") != F.col("new")).drop("updated_by")
+    return counts.where(F.col("old") != F.col("new")).drop("updated_by") if keep else None
 
 
 def merge_best(table: Table, batch: DataFrame, rule: Survivor) -> None:

@@ -12,7 +12,7 @@ from collections.abc import Collection, Iterator
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass, replace
 from functools import partial
-from urllib.parse import quote
+from urllib.parse import quote, unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -136,6 +136,14 @@ class Table:
         partition = self.partition
         return F.when(partition.isNull(), None in partitions).otherwise(partition.isin(named))
 
+    def partitions(self) -> set[Partition]:
+        """The partitions that have a folder, even an emptied one. No file is read."""
+        if not self.partition_by:
+            return {WHOLE_TABLE}
+        names = (child.name.partition("=") for child in Location(self.spark, self.path).children())
+        values = (value for column, _, value in names if column == self.partition_by)
+        return {None if value == _NULL_PARTITION_FOLDER else unquote(value) for value in values}
+
     def partitions_of(self, rows: DataFrame) -> set[Partition]:
         """The partitions in which the rows lie: at most one value for each folder."""
         return {row[0] for row in rows.select(self.partition).distinct().collect()}

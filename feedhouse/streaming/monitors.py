@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 from feedhouse import schemas
 from feedhouse.functions.event_types import WAREHOUSE_TYPES
 from feedhouse.functions.times import HOUR, day_of, hour_floor
+from feedhouse.operators.joins import fits_broadcast
 from feedhouse.operators.key_ranges import within_key_ranges
 from feedhouse.operators.merge import add_to_counts
 from feedhouse.operators.sliding import SlidingWindows
@@ -91,9 +92,10 @@ class DistinctCounter:
         def add(batch: DataFrame, batch_id: int) -> None:
             stream_id = marks.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
             with Scratch(marks.spark) as scratch, Revision(marks) as revision:
-                unseen = revision.draft.append(self._unseen(batch, marks, scratch.keep)).read()
-                steps = self.windows.count(unseen, [self.group, "day"], self.member)
-                add_to_counts(counts, steps, "members", f"{stream_id}/{batch_id}", scratch.keep)
+                unseen = revision.draft.append(self._unseen(batch, marks, scratch.keep))
+                steps = self.windows.count(unseen.read(), [self.group, "day"], self.member)
+                tag = f"{stream_id}/{batch_id}"
+                add_to_counts(counts, steps, "members", tag, touched=unseen.partitions())
                 revision.commit()
 
         sightings = source.select(self.group, self.member, "created_at_ts").dropna()
@@ -104,12 +106,21 @@ class DistinctCounter:
     def _unseen(self, batch: DataFrame, marks: Table, keep: Keep) -> DataFrame:
         """A row for each member and block with the marks that are not stored yet."""
         key = [self.group, self.member, "block", "day"]
-        folded = keep(batch.groupBy(*key).agg(F.bit_or("marks").alias("marks")))
-        stored = marks.recovered_rows().where(marks.in_partitions(marks.partitions_of(folded)))
-        stored = within_key_ranges(stored, folded, self.member).join(folded, key, "left_semi")
-        seen = stored.groupBy(*key).agg(F.bit_or("marks").alias("seen"))
-        unseen = F.col("marks").bitwiseAND(F.bitwise_not(F.coalesce("seen", F.lit(0))))
-        return folded.join(seen, key, "left").withColumn("marks", unseen).where(F.col("marks") != 0)
+        folded = batch.groupBy(*key).agg(F.bit_or("marks").alias("marks"))
+        stored = marks.recovered_rows()
+        if not marks.exists():
+            return folded
+
+        folded = keep(folded)
+        stored = stored.where(marks.in_partitions(marks.partitions_of(folded)))
+        stored = within_key_ranges(stored, folded, self.member)
+        # Only a broadcast join thins the stored marks out before they are shuffled.
+        if fits_broadcast(folded.select(*key)):
+            stored = stored.join(folded, key, "left_semi")
+        offered = folded.select(*key, "marks", F.lit(0).alias("seen"))
+        both = offered.union(stored.select(*key, F.lit(0), "marks"))
+        unseen = F.bit_or("marks").bitwiseAND(F.bitwise_not(F.bit_or("seen")))
+        return both.groupBy(*key).agg(unseen.alias("marks")).where(F.col("marks") != 0)
 
 
 # Events for each hour and type, where an event that is delivered again counts once.

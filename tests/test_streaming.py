@@ -8,11 +8,25 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from feedhouse import schemas
+from feedhouse.operators.merge import add_to_counts
 from feedhouse.plans.lakehouse import silver_table
+from feedhouse.sources.workspace import materialize
 from feedhouse.streaming import layers, monitors
 from feedhouse.streaming.runner import drain, replay
 from tests.comparison import rows_of
-from tests.samples import arrow_table, at, event, events, frame, line, record, records, write_gzip
+from tests.samples import (
+    Stop,
+    arrow_table,
+    at,
+    data_files,
+    event,
+    events,
+    frame,
+    line,
+    record,
+    records,
+    write_gzip,
+)
 
 
 @pytest.fixture
@@ -119,6 +133,58 @@ def test_a_surge_is_found_across_batches_and_midnight(spark, deliver, tmp_path):
     assert windows == {(at("21 23:30"), 3): 1, (at("21 23:45"), 3): 1}
 
 
+def test_surges_ignore_incomplete_and_repeated_rows(spark, deliver, tmp_path, any_size):
+    job = partial(monitors.REPO_SURGES.keep_current, folder=f"{tmp_path}/counter")
+    counts = monitors.REPO_SURGES.counts_table(spark, f"{tmp_path}/counter")
+    incomplete = [event("1", None), event("2", login=None), event("3", repo=None)]
+    known = [event("4"), event("4"), event(None, login="")]
+    deliver(job, events(spark, *incomplete))
+    deliver(job, events(spark, *known))
+    before = data_files(counts.path)
+    deliver(job, events(spark, *incomplete, *known))
+    assert data_files(counts.path) == before
+
+    deliver(job, events(spark, event("4", "22 12:15"), event("4", "22 12:45", "Ann")))
+    members = {"11:15": 2, "11:30": 2, "11:45": 2, "12:00": 3, "12:15": 2, "12:30": 1, "12:45": 1}
+    expected = {(at(f"22 {start}"), count): 1 for start, count in members.items()}
+    assert rows_of(counts.read(), "window_start", "members") == expected
+
+
+def test_a_counter_compares_marks_in_one_pass_and_writes_its_counts_once(
+    spark, deliver, tmp_path, without_broadcast, written_rows
+):
+    counter, folder = monitors.REPO_SURGES, f"{tmp_path}/counter"
+    job = partial(counter.keep_current, folder=folder)
+    deliver(job, events(spark, event("1", "22 13:00")))
+    # The delivery itself, its mark, and the counts of its four windows.
+    assert [rows for _, rows in written_rows if rows] == [1, 1, 4]
+    written_rows.clear()
+    deliver(job, events(spark, event("2", "22 13:00", "bo")))
+    # A later batch is also kept in its folded form, to be compared with the stored marks.
+    assert [rows for _, rows in written_rows if rows] == [1, 1, 1, 4]
+
+    marks = counter.marks_table(spark, folder)
+    unseen = counter._unseen(marks.read(), marks, materialize)
+    plan = unseen._jdf.queryExecution().executedPlan().toString()
+    assert (plan.count("FileScan"), plan.count("Exchange")) == (2, 1)
+
+
+def test_a_stop_between_the_counts_and_the_marks_adds_nothing_twice(
+    spark, deliver, tmp_path, monkeypatch
+):
+    def add_then_stop(*arguments, **options):
+        add_to_counts(*arguments, **options)
+        raise Stop
+
+    job = partial(monitors.REPO_SURGES.keep_current, folder=f"{tmp_path}/counter")
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="Stop"):
+        patch.setattr(monitors, "add_to_counts", add_then_stop)
+        deliver(job, events(spark, event("1")))
+    deliver(job, events(spark, event("1"), event("2", login="bo")))
+    counts = monitors.REPO_SURGES.counts_table(spark, f"{tmp_path}/counter")
+    assert rows_of(counts.read(), "members") == {(2,): 4}
+
+
 def test_the_work_of_a_batch_does_not_grow_over_a_day_of_loads(spark, tmp_path, written_rows):
     """Each of 24 loads has 50 new events of one day, and repeats the 50 before."""
     for load in range(24):

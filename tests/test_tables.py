@@ -122,3 +122,12 @@ def test_no_row_is_doubled_if_a_run_stops_between_two_moves(spark, request, monk
 
     target.revise(frame(spark, SCHEMA, [("d", FIRST)]))
     assert rows_of(target.read()) == expected + Counter([*added, ("d", FIRST)])
+
+
+def test_the_folders_name_the_same_partitions_as_the_rows(spark, tmp_path):
+    schema = schemas.columns(value=schemas.INT, word=schemas.TEXT)
+    words = {"plain", "a=b/c 100%", None}
+    table = Table(spark, f"{tmp_path}/words", schema, "word")
+    assert table.partitions() == set()
+    table.overwrite(frame(spark, schema, enumerate(words)))
+    assert table.partitions() == table.partitions_of(table.read()) == words
