stream_fact_upsert: look a batch's stored versions up once and reuse them

Symptom: Keeping the fact table current read 21.8 million rows for 2.25 million events.
Evidence: Each merged batch was read whole five times, four of them only for its ids, and its changes were written to scratch files and read three times, although a few hundred of some 740,000 ids at most replaced a stored row.
Fix: merge_best finds the stored versions once, from a disk-only copy of the batch's ids that it then drops. Changes go straight to the draft, and the stored versions tell which days lose a row.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1227 -> 1014 s, shuffle 4.63 -> 3.16 GB, spill 0.00 -> 0.00 GB, read 4.93 -> 3.15 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 5134 -> 3749 s, shuffle 27.99 -> 19.21 GB, spill 0.25 -> 0.47 GB, read 31.88 -> 20.32 GB, longest task 40 -> 26 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 1235 -> 890 s, shuffle 4.37 -> 2.98 GB, spill 0.00 -> 0.00 GB, read 4.58 -> 2.95 GB, longest task 17 -> 10 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -6,6 +6,7 @@ merge can be repeated after a failure, and then loses no row and repeats no non-
 
 from collections.abc import Collection
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -43,11 +44,16 @@ def delete_insert(
         revision.commit(replacing=stale | set(replacing))
 
 
-def rows_with_keys(table: Table, batch: DataFrame, key: str) -> DataFrame:
-    """The stored rows whose key is in the batch. Whole rows are read only on the days with one."""
+def rows_with_keys(table: Table, batch: DataFrame, key: str, keep: Keep | None = None) -> DataFrame:
+    """The stored rows whose key is in the batch. Whole rows are read only on the days with one.
+
+    With ``keep``, a large batch is first cut down to its stored keys, and both joins take those.
+    """
     stored = table.recovered_rows()
     if not fits_broadcast(stored):
         stored = within_key_ranges(stored, batch, key)
+        if keep and not fits_broadcast(batch.select(key)):
+            batch = keep(_shared_keys(stored, batch, key))
         stored = stored.where(table.in_partitions(_partitions_with(table, stored, batch, key)))
     return lookup_join(stored, batch, key, "left_semi").select(*stored.columns)
 
@@ -75,12 +81,18 @@ def merge_keys(table: Table, rows: DataFrame, key: str) -> None:
 
 
 def better_versions(
-    table: Table, batch: DataFrame, rule: Survivor, revoked: DataFrame | None = None
+    table: Table,
+    batch: DataFrame,
+    rule: Survivor,
+    revoked: DataFrame | None = None,
+    *,
+    rivals: DataFrame | None = None,
 ) -> DataFrame:
     """The rows that change when each key of the batch keeps its best version, stored or new.
 
     The table has one row for each key. ``previous`` is that row, or null for a new key. The stored
     rows of ``revoked`` keys do not compete; such a key ``is_deleted`` if the batch lacks it.
+    ``rivals`` are the stored rows of all these keys, if the caller has looked them up already.
     """
     columns, key = table.schema.names, rule.key
 
@@ -93,9 +105,11 @@ def better_versions(
     offers = in_role(batch, "new")
     if revoked is not None:
         offers = offers.union(revoked.select(key, F.lit("revoked"), F.lit(None)))
+    if rivals is None:
+        rivals = rows_with_keys(table, offers, key)
     role = F.col("role")
     compared = (
-        offers.union(in_role(rows_with_keys(table, offers, key), "stored"))
+        offers.union(in_role(rivals, "stored"))
         .groupBy(key)
         .agg(
             best_of(role == "new").alias("new"),
@@ -110,11 +124,21 @@ def better_versions(
     return flat.select(*columns, "previous", "is_deleted")
 
 
-def apply_changes(table: Table, changes: DataFrame, key: str) -> None:
-    """Store what :func:`better_versions` found. Each change tells where its old row lies."""
-    replaced = changes.where(F.col("previous").isNotNull()).select(key, "previous.*")
-    with Revision(table) as revision:
-        revision.draft.append(changes.where(~F.col("is_deleted")))
+def apply_changes(
+    table: Table, changes: DataFrame, key: str, *, rivals: DataFrame | None = None
+) -> None:
+    """Store what :func:`better_versions` found. Each change tells where its old row lies.
+
+    Changes that delete no key are read only once if their ``rivals`` are given: the old rows are
+    then the rivals whose key has reached the draft.
+    """
+    with Scratch(table.spark) as scratch, Revision(table) as revision:
+        draft = revision.draft.append(changes.where(~F.col("is_deleted")))
+        if rivals is None:
+            replaced = changes.where(F.col("previous").isNotNull()).select(key, "previous.*")
+        else:
+            others = set(rivals.columns) - {key, table.partition_by}
+            replaced = scratch.keep(rivals.drop(*others).join(draft.read().select(key), key))
         stale = table.partitions_of(replaced)
         if stale:
             losing = table.read().where(table.in_partitions(stale))
@@ -165,8 +189,21 @@ def merge_best(table: Table, batch: DataFrame, rule: Survivor) -> None:
         table.revise(rule.choose(batch))
         return
     with Scratch(table.spark) as scratch:
-        changes = scratch.keep(better_versions(table, batch, rule))
-        apply_changes(table, changes, rule.key)
+        # Spark cannot prune a stream's batch: each pass over its keys would read it whole again.
+        keys = batch.select(rule.key).persist(StorageLevel.DISK_ONLY)
+        try:
+            rivals = scratch.keep(rows_with_keys(table, keys, rule.key, scratch.keep))
+        finally:
+            keys.unpersist()
+        changes = better_versions(table, batch, rule, rivals=rivals)
+        apply_changes(table, changes, rule.key, rivals=rivals)
+
+
+def _shared_keys(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """The distinct keys that both have. The copies of a key collapse before they are shuffled."""
+    keys = stored.select(key, F.lit(True).alias("is_stored")).union(batch.select(key, F.lit(False)))
+    is_shared = F.bool_or("is_stored") & ~F.bool_and("is_stored")
+    return keys.groupBy(key).agg(is_shared.alias("is_shared")).where("is_shared").select(key)
 
 
 def _partitions_with(table: Table, stored: DataFrame, batch: DataFrame, key: str) -> set[Partition]:

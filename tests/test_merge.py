@@ -86,3 +86,35 @@ def test_worse_and_equal_versions_change_no_file(table, rows):
     before = data_files(table.overwrite(rows(("a", 2, FIRST), ("b", 2, FIRST))).path)
     merge_best(table, rows(("a", 1, SECOND), ("b", 2, FIRST)), GREATEST_VALUE)
     assert data_files(table.path) == before
+
+
+def test_only_the_days_of_beaten_versions_are_rewritten(table, rows, any_size):
+    staying = [("wins", 2, FIRST), (None, 1, FIRST), ("equal", 1, SECOND), ("apart", 1, None)]
+    table.overwrite(rows(*staying, ("moves", 1, FIRST), ("", None, None)))
+    untouched = data_files(table.path, f"day={SECOND}")
+
+    better = [("moves", 2, None), ("", 1, THIRD), (None, 3, FIRST), ("new", 1, SECOND)]
+    worse = [("wins", 1, THIRD), ("equal", 1, SECOND), (None, 2, THIRD)]
+    merge_best(table, rows(*better, *better, *worse), GREATEST_VALUE)
+    merge_best(table, rows(), GREATEST_VALUE)
+    assert rows_of(table.read()) == Counter(staying + better)
+    assert untouched < data_files(table.path)
+
+
+def test_a_large_batch_is_read_twice_and_written_once(
+    spark, table, rows, without_broadcast, written_rows
+):
+    table.overwrite(rows(("0", 0, FIRST), ("stays", 0, FIRST)))
+    written_rows.clear()
+    reads = spark.sparkContext.accumulator(0)
+
+    def offer(number):
+        reads.add(1)
+        return str(number), 1, SECOND
+
+    batch = spark.createDataFrame(spark.sparkContext.range(100, numSlices=1).map(offer), SCHEMA)
+    merge_best(table, batch, GREATEST_VALUE)
+    assert reads.value == 200
+    assert [count for _, count in written_rows if count > 1] == [100]
+    assert not batch.select("key").storageLevel.useDisk
+    assert rows_of(table.read(), "day") == {(FIRST,): 1, (SECOND,): 100}
