actor_sessions: shuffle all but the hot accounts only once

Symptom: Cutting 0.04 GB of events into sessions wrote and read 225 MB of shuffle.
Evidence: Every account took the six shuffles that are meant to spread a hot one: three for its time slices (69 MB), one to join its rows back (81 MB) and two for the totals (75 MB).
Fix: Only hot accounts are sliced and salted now. All others are shuffled once, by account, and are cut and totalled in that task; they get twice the session's partitions, as a task sorts them twice.
Effect: at 1 GB of input CPU 363 -> 288 s, shuffle 2.22 -> 0.58 GB, spill 0.00 -> 0.00 GB, read 0.67 -> 0.92 GB, longest task 6 -> 3 s, peak JVM execution memory of a task 453 -> 201 MB; at 6 GB of input CPU 1272 -> 863 s, shuffle 13.43 -> 3.42 GB, spill 0.00 -> 0.00 GB, read 4.01 -> 5.53 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 386 -> 369 MB; with hot keys, at 1 GB of input CPU 345 -> 328 s, shuffle 2.24 -> 0.68 GB, spill 0.00 -> 0.00 GB, read 0.64 -> 0.98 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 487 -> 168 MB.

@@ -7,8 +7,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedhouse.functions.times import day_of, week_start
+from feedhouse.operators.joins import hot_values
 from feedhouse.operators.ranking import most_frequent
 from feedhouse.operators.sequences import trailing_counts, with_session_start
+from feedhouse.session import shuffle_partitions
+from feedhouse.sources.workspace import materialize
+
+_SESSION = ["actor_login", "session_start"]
 
 
 def profiles(events: DataFrame) -> DataFrame:
@@ -97,17 +102,19 @@ def weekly_retention(events: DataFrame) -> DataFrame:
 
 
 def sessions(events: DataFrame, gap: timedelta = timedelta(minutes=30)) -> DataFrame:
-    """Each account's working sessions; a pause of more than ``gap`` ends one."""
-    rows = _timed(events).select("actor_login", "created_at_ts", "repo_name")
-    return (
-        with_session_start(rows, "actor_login", "created_at_ts", gap)
-        .groupBy("actor_login", "session_start")
-        .agg(
-            F.max("created_at_ts").alias("session_end"),
-            F.count("*").alias("events"),
-            F.count_distinct("repo_name").alias("repos"),
-        )
-    )
+    """Each account's working sessions; a pause of more than ``gap`` ends one.
+
+    Spreading an account over many tasks takes six shuffles, so that is done only for the hot ones.
+    Any other account fits into one task, and its rows are shuffled once.
+    """
+    key, time = "actor_login", "created_at_ts"
+    rows = _timed(events).select(key, time, "repo_name")
+    is_hot = F.xxhash64(key).isin(*hot_values(rows, F.xxhash64(key)))
+    hot = with_session_start(materialize(rows.where(is_hot)), key, time, gap)
+    # A task holds these rows in two sorts at once, so it gets half the usual share of them.
+    others = rows.where(~is_hot).repartition(2 * shuffle_partitions(rows.sparkSession), key)
+    others = with_session_start(others, key, time, gap, has_hot_keys=False)
+    return _totals_across_tasks(hot).union(_totals_within_tasks(others))
 
 
 def bursts(events: DataFrame, span: timedelta = timedelta(minutes=10)) -> DataFrame:
@@ -123,5 +130,36 @@ def bursts(events: DataFrame, span: timedelta = timedelta(minutes=10)) -> DataFr
     )
 
 
+def _totals_across_tasks(rows: DataFrame) -> DataFrame:
+    """One row for each session, however large it is."""
+    return rows.groupBy(*_SESSION).agg(
+        F.max("created_at_ts").alias("session_end"),
+        F.count("*").alias("events"),
+        F.count_distinct("repo_name").alias("repos"),
+    )
+
+
+def _totals_within_tasks(rows: DataFrame) -> DataFrame:
+    """One row for each session, where each account's rows already lie in one task.
+
+    A distinct count would build four hash tables in that task; this takes one sort.
+    """
+    by_repo = Window.partitionBy(*_SESSION).orderBy(F.asc_nulls_last("repo_name"))
+    whole = by_repo.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    # The rank of a session's last row is its number of names, of which null is not one.
+    repos = F.dense_rank().over(by_repo) - F.isnull("repo_name").cast("long")
+    return (
+        rows.select(
+            *_SESSION,
+            F.max("created_at_ts").over(whole).alias("session_end"),
+            F.count("*").over(whole).alias("events"),
+            repos.alias("repos"),
+            F.row_number().over(by_repo).alias("position"),
+        )
+        .where(F.col("position") == F.col("events"))
+        .drop("position")
+    )
+
+
 def _timed(events: DataFrame) -> DataFrame:
     return events.dropna(subset=["actor_login", "created_at_ts"])

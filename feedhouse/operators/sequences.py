@@ -1,4 +1,4 @@
-"""Operators on each key's rows in time order that never sort a whole key in one task.
+"""Operators on each key's rows in time order that never sort a whole hot key in one task.
 
 A window partitioned by key alone would hand the busiest account or repository to a single task.
 Here time is cut into slices. Rows are only ordered within a (key, slice), and what crosses slices
@@ -16,15 +16,23 @@ from feedhouse.operators.joins import lookup_join
 SLICE = timedelta(minutes=15)
 
 
-def with_session_start(rows: DataFrame, key: str, time: str, gap: timedelta) -> DataFrame:
-    """Add ``session_start``, where a pause of more than ``gap`` starts a key's next session."""
+def with_session_start(
+    rows: DataFrame, key: str, time: str, gap: timedelta, *, has_hot_keys: bool = True
+) -> DataFrame:
+    """Add ``session_start``, where a pause of more than ``gap`` starts a key's next session.
+
+    Rows without hot keys need no slices. They are shuffled once, by key, and whatever is then
+    worked out for each key or session needs no further shuffle.
+    """
+    if not has_hot_keys:
+        in_order = Window.partitionBy(key).orderBy(time)
+        return rows.withColumn("session_start", _session_start(time, time, gap, in_order))
+
     # A slice as wide as the gap cannot hold a longer pause, so its rows share one session.
     sliced = rows.withColumn("slice", slot_of(F.col(time), gap))
     slices = sliced.groupBy(key, "slice").agg(F.min(time).alias("first"), F.max(time).alias("last"))
 
-    across = Window.partitionBy(key).orderBy("slice")
-    continues = F.col("first") - F.lag("last").over(across) <= F.lit(gap)
-    start = F.max(F.when(continues, None).otherwise(F.col("first"))).over(across)
+    start = _session_start("first", "last", gap, Window.partitionBy(key).orderBy("slice"))
     starts = slices.select(key, "slice", start.alias("session_start"))
     return lookup_join(sliced, starts, [key, "slice"]).drop("slice")
 
@@ -126,5 +134,11 @@ def value_runs(rows: DataFrame, key: str, time: str, value: str) -> DataFrame:
     )
 
 
+def _session_start(first: str, last: str, gap: timedelta, in_order: WindowSpec) -> Column:
+    """When the session began, for rows that each reach from a ``first`` to a ``last`` time."""
+    continues = F.col(first) - F.lag(last).over(in_order) <= F.lit(gap)
+    return F.max(F.when(continues, None).otherwise(F.col(first))).over(in_order)
+
+
 def _before(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, -1)

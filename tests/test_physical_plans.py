@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from feedhouse.functions.evaluation import spread_if_small
+from feedhouse.marts.queries import actor_sessions
 from feedhouse.network.graph import open_network
 from feedhouse.operators import cleaning, contract, star
 from feedhouse.operators.joins import fits_broadcast
@@ -85,6 +86,15 @@ def test_the_data_tests_scan_each_relation_twice(spark, data_dir, plan_of):
     assert plan_of(declared_tests_report(spark, data_dir)).count("FileScan") == 12
 
 
+def test_sessions_shuffle_all_but_the_hot_accounts_once(
+    spark, data_dir, plan_of, without_broadcast
+):
+    plan = plan_of(actor_sessions(spark, data_dir))
+    _, others = re.split(r"(?m)^   \+- ", plan)
+    assert plan.count("warehouse_events") == others.count("warehouse_events") == 1
+    assert shuffles(others) == 1
+
+
 def test_an_iteration_shuffles_the_values_of_the_nodes_but_not_the_links(spark, without_broadcast):
     repo = F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id") % 500)
     links = spark.range(6000).select(F.col("id").cast("string"), repo.cast("string"), F.lit(1))

@@ -8,13 +8,17 @@ from datetime import timedelta
 import pytest
 from pyspark.sql import functions as F
 
+from feedhouse.marts import accounts
+from feedhouse.marts.expected_sql import SESSIONS
+from feedhouse.marts.queries import actor_sessions
 from feedhouse.operators import sequences
-from feedhouse.operators.joins import fits_broadcast, hot_values, lookup_join
+from feedhouse.operators.joins import HOT_MIN_ROWS, fits_broadcast, hot_values, lookup_join
 from feedhouse.operators.ranking import rank_by_count
 from feedhouse.operators.repetition import repeat_rows
 from feedhouse.operators.sliding import SlidingWindows
 from feedhouse.session import setting
-from tests.comparison import rows_of
+from tests.comparison import assert_matches_sql, rows_of
+from tests.odd_tables import write_tables
 from tests.samples import at, frame
 
 MINUTE = timedelta(minutes=1)
@@ -126,7 +130,8 @@ def test_ranks_have_no_gaps_and_follow_the_counts(spark):
         assert list(counts) == sorted(counts, reverse=True)
 
 
-def test_session_starts(points, rows):
+@pytest.mark.parametrize("has_hot_keys", [True, False])
+def test_session_starts(points, rows, has_hot_keys):
     gap, starts = 10 * MINUTE, {}
     for key in "abc":
         times = times_of(points, key)
@@ -134,7 +139,37 @@ def test_session_starts(points, rows):
         for before, time in itertools.pairwise(times):
             starts[key, time] = time if time - before > gap else starts[key, before]
     expected = Counter((*point, starts[point[:2]]) for point in points)
-    assert rows_of(sequences.with_session_start(rows, "key", "time", gap)) == expected
+    started = sequences.with_session_start(rows, "key", "time", gap, has_hot_keys=has_hot_keys)
+    assert rows_of(started) == expected
+
+
+def test_hot_and_other_accounts_get_their_sessions_by_the_same_rules(spark, tmp_path, any_size):
+    """Ties, repeats, nulls, empty names, and pauses of just about half an hour."""
+    draw, made_up = random.Random(0), []
+    for login, count in (("busy", 2 * HOT_MIN_ROWS), ("ann", 200), ("", 200), (None, 200)):
+        time = START
+        for _ in range(count):
+            time += draw.choice([0 * MINUTE, 30 * MINUTE, 30 * MINUTE + timedelta(microseconds=1)])
+            repo = draw.choice([None, None, "", "a/b", "A/b"])
+            row = ("1", "PushEvent", login, repo, draw.choice([None, *[time] * 9]), START)
+            made_up += [row] * draw.randint(1, 2)
+    data_dir = write_tables(tmp_path, {"warehouse_events": made_up})
+    assert_matches_sql(actor_sessions(spark, data_dir), SESSIONS, data_dir)
+
+
+def test_a_hot_account_is_not_among_those_that_are_sorted_whole(spark, many_tasks, monkeypatch):
+    login = F.when(F.col("id") % 5 == 0, "busy").otherwise(F.col("id").cast("string"))
+    flood = spark.range(10_000).select(login, F.lit(START).cast("timestamp_ntz"), F.lit("a/b"))
+    totals, shares = accounts._totals_within_tasks, []
+
+    def measured(rows):
+        shares.append(largest_task_share(rows))
+        return totals(rows)
+
+    monkeypatch.setattr(accounts, "_totals_within_tasks", measured)
+    sessions = accounts.sessions(flood.toDF("actor_login", "created_at_ts", "repo_name"))
+    assert rows_of(sessions, "events") == {(2000,): 1, (1,): 8000}
+    assert max(shares) < 0.05
 
 
 def test_trailing_counts(points, rows):
